@@ -1,0 +1,72 @@
+"""Upserts into a partitioned Parquet table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starsift.sources import files
+from starsift.sources.tables import read_or_empty
+
+_PARTITION = "part"
+
+
+@dataclass(frozen=True, eq=False)
+class KeyedTable:
+    """A table with one row per key and one writer at a time. Null is a key value like any other.
+
+    `partition` maps the key to a whole number. An upsert reads and rewrites only the partitions
+    that its rows fall in, so its cost does not grow with the rest of the table.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str]
+    partition: Column
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return read_or_empty(self.spark, self.path, self.schema)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows, at most one per key, each replacing the stored row of its key."""
+        rows = rows.select(*self.schema.names)
+        if not files.exists(self.spark, self.path):
+            self._write(rows, "append")
+            return
+        rows.persist()
+        try:
+            stored = self._partitions_of(rows)
+            same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+            if stored is None or stored.join(rows.alias("new"), same_key, "left_semi").isEmpty():
+                self._write(rows, "append")
+            else:
+                kept = stored.join(rows.alias("new"), same_key, "left_anti")
+                self._write(kept.unionByName(rows), "overwrite")
+        finally:
+            rows.unpersist()
+
+    def _partitions_of(self, rows: DataFrame) -> DataFrame | None:
+        """The stored rows that share a partition with the given ones, if there are any."""
+        numbers = rows.agg(F.collect_set(self.partition)).first()[0]
+        folders = [f"{self.path}/{_PARTITION}={number}" for number in numbers]
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not folders:
+            return None
+        return self.spark.read.schema(self.schema).parquet(*folders).alias("old")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        # Rebalancing gives small partitions one file each and splits large ones across tasks.
+        # A dynamic overwrite swaps partitions in at commit, so a retried task still finds the
+        # files that it was reading.
+        (
+            rows.withColumn(_PARTITION, self.partition)
+            .hint("rebalance", _PARTITION)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_PARTITION)
+            .parquet(self.path)
+        )
