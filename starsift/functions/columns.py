@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,3 +21,8 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """Turn each input row into one row per mapping of column names to columns or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
     return F.inline(F.array(*structs))
+
+
+def constant_rows(spark: SparkSession, rows: list[dict[str, object]]) -> DataFrame:
+    """A few fixed rows, to add to an aggregate's input so that its empty groups show up too."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

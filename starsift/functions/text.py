@@ -11,53 +11,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\u3000") + 1))))
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 # Patterns use named classes where they can. On Java 17 a negated class of several ranges,
-# such as [^A-Za-z ], is about ten times slower once many threads match it.
+# such as [^A-Za-z ], is many times slower once several threads match it.
 _SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
-_WORD = rf"[^{_SPACES}]+"
+_NON_SPACE = rf"[^{_SPACES}]"
 _WORD_EDGE = rf"[^{_SPACES}\p{{Punct}}]"
-_BARE_WORD = rf"{_WORD_EDGE}(?:[^{_SPACES}]*{_WORD_EDGE})?"
 
-# What the served model never sees: markup tags and links.
+# What the served model never sees: markup tags, and links from these prefixes on.
 _TAG = r"<[^>]++>"
-_LINK = rf"(?:http|www){_WORD}"
+_LINK_PREFIXES = ("http", "www")
+_LINK_START = f"(?:{'|'.join(_LINK_PREFIXES)})"
 
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.when(_is_plain(text), F.trim(text)).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space. Never null."""
-    return text.isNull() | (strip(text) == "")
+    return text.isNull() | (F.ltrim(text, F.lit(_WHITE_SPACE)) == "")
 
 
 def is_ascii_blank(text: Column) -> Column:
     """Whether `collapse_ascii_space` would leave nothing of the text. Never null."""
-    return text.isNull() | (F.btrim(text, F.lit(" \t\n\v\f\r")) == "")
+    return text.isNull() | (F.ltrim(text, F.lit(" \t\n\v\f\r")) == "")
 
 
 def collapse_ascii_space(text: Column) -> Column:
     """Turn every run of ASCII white space into one space and trim the ends."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    collapsed = _is_plain(text) & ~text.contains("  ")
+    return F.trim(F.when(collapsed, text).otherwise(F.regexp_replace(text, r"\s+", " ")))
 
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than white space."""
-    return F.regexp_count(text, F.lit(_WORD))
-
-
-def occurrences(text: Column, character: str) -> Column:
-    """How often an ASCII character occurs in the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+    return F.regexp_count(text, F.lit(f"{_NON_SPACE}+"))
 
 
 def bare_words(text: Column) -> Column:
     """The words between white space, less the ASCII punctuation at their ends; none is empty."""
-    return F.regexp_extract_all(text, F.lit(_BARE_WORD), 0)
+    return _matches(text, f"{_WORD_EDGE}(?:{_NON_SPACE}*{_WORD_EDGE})?")
 
 
 def ascii_words(text: Column) -> Column:
@@ -67,13 +63,8 @@ def ascii_words(text: Column) -> Column:
 
 def letter_words(text: Column) -> Column:
     """Lower-case words made only of letters, once punctuation is deleted: "Don't" gives dont."""
-    joined = F.regexp_replace(F.lower(text), rf"[^\p{{L}}{_SPACES}\p{{N}}_]+", "")
-    return F.regexp_extract_all(joined, F.lit(rf"(?<![^{_SPACES}])\p{{L}}++(?![^{_SPACES}])"), 0)
-
-
-def is_capitals(word: Column) -> Column:
-    """Whether the word has an upper-case letter and no lower-case one."""
-    return ~word.rlike(r"\p{Ll}") & word.rlike(r"\p{Lu}")
+    joined = F.regexp_replace(F.lower(text), rf"[^\p{{L}}{_SPACES}\p{{N}}_]", "")
+    return _matches(joined, rf"(?<!{_NON_SPACE})\p{{L}}+(?!{_NON_SPACE})")
 
 
 def decode_entities(text: Column) -> Column:
@@ -84,16 +75,30 @@ def decode_entities(text: Column) -> Column:
 
 def clean_for_model(text: Column) -> Column:
     """Reduce a text to lower-case ASCII words, without entities, tags, links or digits."""
-    untagged = F.regexp_replace(decode_entities(text), _TAG, " ")
-    return _ascii_letters(F.regexp_replace(untagged, _LINK, " "))
+    decoded = decode_entities(text)
+    has_markup = decoded.contains("<")
+    for prefix in _LINK_PREFIXES:
+        has_markup |= decoded.contains(prefix)
+    untagged = F.regexp_replace(decoded, _TAG, " ")
+    unlinked = F.regexp_replace(untagged, f"{_LINK_START}{_NON_SPACE}+", " ")
+    return _ascii_letters(F.when(has_markup, unlinked).otherwise(decoded))
 
 
 def clean_one_for_model(text: str) -> str:
     """`clean_for_model` for a single text, for services that run outside a query."""
-    unlinked = re.sub(r"(?:http|www)\S+", " ", re.sub(_TAG, " ", html.unescape(text)))
+    unlinked = re.sub(rf"{_LINK_START}\S+", " ", re.sub(_TAG, " ", html.unescape(text)))
     return " ".join(re.findall("[A-Za-z]+", unlinked)).lower()
 
 
+def _is_plain(text: Column) -> Column:
+    """Whether the text is printable ASCII, as most are. The check is cheap and opens fast paths."""
+    return text.rlike(r"\A[ -~]*+\z")
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
 def _ascii_letters(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(text, r"\P{Alpha}+", " ")))
 

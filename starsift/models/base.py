@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASSES
 
+# How much of a text a model reads, unless it is told otherwise.
+MAX_TOKENS = 512
+
 Predict = Callable[[pa.Array], np.ndarray]
 """Maps texts, none of them null, to one row of negative, neutral and positive logits each."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASSES
 from starsift.functions.text import ascii_words
-from starsift.models.base import BatchModel, Predict, SentimentModel
+from starsift.models.base import MAX_TOKENS, BatchModel, Predict, SentimentModel
 from starsift.operators.lookup import look_up
 
 MAX_SHIPPED_WORDS = 1_000_000
@@ -28,7 +28,7 @@ def word_weight_model(
     weights: DataFrame,
     name: str = "word-weights",
     version: str = "1",
-    max_tokens: int = 512,
+    max_tokens: int = MAX_TOKENS,
     max_shipped_words: int = MAX_SHIPPED_WORDS,
 ) -> SentimentModel:
     """The model of a table with a unique `token` and its `w_neg`, `w_neu` and `w_pos`.

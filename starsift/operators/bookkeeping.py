@@ -5,9 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import as_rows
-from starsift.functions.numbers import ratio_or_zero
-from starsift.functions.times import parse_time
+from starsift.functions.times import format_time, parse_time
 from starsift.operators.ranking import last_per_key
 from starsift.schemas import LIVE_PREDICTIONS, PREDICTION_KEY
 
@@ -23,36 +21,28 @@ def as_live_rows(feed: DataFrame) -> DataFrame:
     return timed.select(*(name for name in LIVE_PREDICTIONS.names if name != "id"))
 
 
+def as_stored_rows(live: DataFrame) -> DataFrame:
+    """Live rows as the stores keep them, with their time as text."""
+    as_text = live.withColumn("processed_at", format_time(F.col("processed_at")))
+    return as_text.withColumnRenamed("id", "record_id")
+
+
 def batch_metrics(predictions: DataFrame) -> DataFrame:
     """Each batch's size, failures, mean confidence, mean latency and label counts, in long form."""
-    sums = {
-        "n": F.count("*"),
-        "n_failed": F.count("error"),
-        "n_confidence": F.count("confidence"),
-        "confidence": F.sum("confidence"),
-        "n_latency": F.count("api_latency_ms"),
-        "latency": F.sum("api_latency_ms"),
-    }
+    of_batch = """map(
+        'reviews_per_batch', double(count(*)),
+        'failed_inference_count', count(error),
+        'average_confidence', coalesce(avg(confidence), 0),
+        'avg_api_latency_ms', coalesce(avg(api_latency_ms), 0))"""
+    of_label = "map('sentiment_count', double(count(*)))"
     batch, label = F.col("batch_id"), F.col("prediction")
-    totals = predictions.groupingSets([[batch], [batch, label]], batch, label).agg(
-        (F.grouping(label) == 1).alias("whole_batch"), *(c.alias(name) for name, c in sums.items())
-    )
-    whole_batch = F.col("whole_batch")
-    metrics = [
-        ("reviews_per_batch", whole_batch, F.col("n")),
-        ("failed_inference_count", whole_batch, F.col("n_failed")),
-        ("average_confidence", whole_batch, ratio_or_zero(F.col("confidence"), F.col("n_confidence"))),
-        ("avg_api_latency_ms", whole_batch, ratio_or_zero(F.col("latency"), F.col("n_latency"))),
-        ("sentiment_count", ~whole_batch, F.col("n")),
-    ]
-    rows = as_rows(
-        {"metric_name": name, "applies": applies, "metric_value": value.cast("double")}
-        for name, applies, value in metrics
-    )
     return (
-        totals.select(batch, label.alias("sentiment"), rows)
-        .where("applies")
-        .select(batch, "metric_name", "sentiment", "metric_value", F.now().alias("metric_time"))
+        predictions.groupingSets([[batch], [batch, label]], batch, label)
+        .agg(F.expr(f"IF(grouping(prediction) = 1, {of_batch}, {of_label}) AS metrics"))
+        .select(batch, label, F.explode("metrics").alias("metric_name", "metric_value"))
+        .selectExpr(
+            "batch_id", "metric_name", "prediction AS sentiment", "metric_value", "now() AS metric_time"
+        )
     )
 
 

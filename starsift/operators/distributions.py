@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import as_rows
+from starsift.functions.columns import as_rows, constant_rows, once
 from starsift.functions.numbers import equal_bin
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -27,24 +27,29 @@ def histogram(
     values = df.select(value.cast("double").alias("value"))
     if span:
         counts = values.withColumn("n", F.lit(1))
-        low, high = F.lit(span[0]), F.lit(span[1])
+        extremes = F.struct(F.lit(span[0]).alias("low"), F.lit(span[1]).alias("high"))
     else:
         counts = values.groupBy("value").agg(F.count("*").alias("n"))
         # Asking for the total too makes this the same shuffle as below, so `df` is read once.
-        extremes = F.struct(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n"))
-        found = counts.agg(extremes).scalar()
-        low, high = found["low"], found["high"]
-    binned = counts.select(equal_bin(F.col("value"), bins, low, high).alias("bin"), "n")
-    empty = df.sparkSession.range(1, bins + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("bin"), F.lit(0).alias("n")
+        found = F.struct(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n"))
+        extremes = counts.agg(found).scalar()
+    low, high, number = F.col("span.low"), F.col("span.high"), F.col("bin")
+    empty = constant_rows(df.sparkSession, [{"bin": i + 1, "n": 0} for i in range(bins)])
+    return (
+        counts.withColumn("span", once(extremes))
+        .select(equal_bin(F.col("value"), bins, low, high).alias("bin"), "n")
+        .unionByName(empty)
+        .groupBy(number)
+        .agg(F.sum("n").alias("n"))
+        .withColumn("span", once(extremes))
+        .select(
+            number.cast("int"),
+            (low + (number - 1) * (high - low) / bins).alias("lo"),
+            (low + number * (high - low) / bins).alias("hi"),
+            "n",
+        )
+        .where(F.col("lo").isNotNull())
     )
-    totals = binned.unionByName(empty).groupBy("bin").agg(F.sum("n").alias("n"))
-    return totals.select(
-        "bin",
-        (low + (F.col("bin") - 1) * (high - low) / bins).alias("lo"),
-        (low + F.col("bin") * (high - low) / bins).alias("hi"),
-        "n",
-    ).where(F.col("lo").isNotNull())
 
 
 def sketched_quantiles(value: str, quantiles: Mapping[str, float]) -> list[Column]:
@@ -135,7 +140,8 @@ def bootstrap_means(
     draw = _poisson_one(F.xxhash64(F.lit(seed), group, "bucket", "resample"))
     size, total = (F.sum(F.col("times") * F.col(name)) for name in ("n", "total"))
     means = (
-        sums.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        sums.repartition(min(buckets, values.sparkSession.sparkContext.defaultParallelism), "bucket")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("times", F.when(is_data, 1).otherwise(draw))
         .where(F.col("times") > 0)
         .groupBy(group, "resample")

@@ -1,16 +1,17 @@
 """Judge the lexicon scorer and the model against the stars.
 
-The input is a scored table with `true_label`, `lexicon_label` and `model_label`. Each report is
-one aggregate of conditional counts, so it has all its rows even when a class, or everything, is
-missing. A review without a prediction counts as wrong, and a division by zero gives 0.
+The input is a scored table with `true_label`, `lexicon_label` and `model_label`. Each report counts
+it down to a handful of rows in one pass, and has all its lines even when a class is missing. A
+review without a prediction counts as wrong, and a division by zero gives 0.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import as_rows
+from starsift.functions.columns import as_rows, constant_rows
 from starsift.functions.labels import (
     CLASSES,
     NEGATIVE,
@@ -28,6 +29,7 @@ from starsift.operators.inference import PROBABILITY_COLUMNS
 SCORERS = ("lexicon", "model")
 
 _LABEL_COLUMNS = {"truth": "true_label", "lexicon": "lexicon_label", "model": "model_label"}
+_CELL = ("scorer", "actual", "predicted")
 _MEASURES = ("precision", "recall", "f1")
 _DECIMALS = 4
 
@@ -47,32 +49,14 @@ def with_labels(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> Dat
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """`n` for every `scorer`, `actual` class and `predicted` class."""
-    cells = [(s, actual, guess) for s in SCORERS for actual in CLASSES for guess in CLASSES]
-    counts = _outcomes(scored).agg(
-        *(_rows(_says("truth", a) & _says(s, p)).alias(f"{s}_{a}_{p}") for s, a, p in cells)
-    )
-    return counts.select(
-        as_rows(
-            {"scorer": s, "actual": a, "predicted": p, "n": F.col(f"{s}_{a}_{p}")}
-            for s, a, p in cells
-        )
-    )
+    return _cells(scored).where("predicted IS NOT NULL")
 
 
 def label_distribution(scored: DataFrame) -> DataFrame:
     """Count `n` and percentage `pct` of each `label` that the stars or a scorer (`source`) give."""
-    counts = _outcomes(scored).agg(
-        *(_rows(_says(s, c)).alias(f"{s}_{c}") for s in _LABEL_COLUMNS for c in CLASSES)
-    )
-    rows = []
-    for source in _LABEL_COLUMNS:
-        by_label = {label: F.col(f"{source}_{label}") for label in CLASSES}
-        whole = total(by_label.values())
-        rows += [
-            {"source": source, "label": label, "n": n, "pct": F.try_divide(100 * n, whole)}
-            for label, n in by_label.items()
-        ]
-    return counts.select(as_rows(rows)).where(F.col("n") > 0)
+    labels = as_rows({"source": s, "label": F.col(name)} for s, name in _LABEL_COLUMNS.items())
+    counts = scored.select(labels).dropna().groupBy("source", "label").agg(F.count("*").alias("n"))
+    return counts.withColumn("pct", 100 * F.col("n") / F.sum("n").over(Window.partitionBy("source")))
 
 
 def classification_report(scored: DataFrame) -> DataFrame:
@@ -113,6 +97,18 @@ def f1_comparison(scored: DataFrame) -> DataFrame:
     )
 
 
+def scorer_agreement(scored: DataFrame) -> DataFrame:
+    """For each pair of labels that the scorers give, how often each of them is the right one."""
+    labels = [_LABEL_COLUMNS[scorer] for scorer in SCORERS]
+    return scored.groupBy(*labels).agg(
+        F.count("*").alias("n"),
+        *(
+            F.count_if(F.col(label) == F.col("true_label")).alias(f"{scorer}_correct")
+            for scorer, label in zip(SCORERS, labels)
+        ),
+    )
+
+
 def flat_metrics(report: DataFrame) -> DataFrame:
     """A classification report as rounded, named metrics such as `model_f1_neutral`."""
     line = F.col("class_name")
@@ -159,21 +155,19 @@ def threshold_sweep(scored: DataFrame, hundredths: Sequence[int] = range(5, 100,
     neutral ones there, whatever the other threshold is. So one count per threshold gives all pairs.
     Of the best pairs, `is_best` marks the one closest to zero.
     """
-    compound, neutral = F.col("lex_compound"), _says("truth", NEUTRAL)
 
     def side(label: str, sign: int) -> Column:
-        gain = F.when(_says("truth", label), 1).when(neutral, -1)
-        beyond = [F.sum(F.when(sign * compound >= step / 100, gain)) for step in hundredths]
-        return F.array(
-            *(
-                F.struct(F.coalesce(won, F.lit(0)).alias("gain"), F.lit(-step).alias("closeness"))
-                for won, step in zip(beyond, hundredths)
-            )
+        gain = f"CASE true_label WHEN '{label}' THEN 1 WHEN '{NEUTRAL}' THEN -1 END"
+        options = (
+            f"struct(coalesce(sum({gain}) FILTER (WHERE {sign} * lex_compound >= {step} / 100), 0)"
+            f" AS gain, {-step} AS closeness)"
+            for step in hundredths
         )
+        return F.array(*map(F.expr, options))
 
     gains = scored.agg(
         F.count("*").alias("n"),
-        F.count_if(neutral & compound.isNotNull()).alias("neutral"),
+        F.count(F.when(F.col("true_label") == NEUTRAL, F.col("lex_compound"))).alias("neutral"),
         side(POSITIVE, 1).alias("upper"),
         side(NEGATIVE, -1).alias("lower"),
     )
@@ -192,33 +186,28 @@ def threshold_sweep(scored: DataFrame, hundredths: Sequence[int] = range(5, 100,
     )
 
 
-def _outcomes(scored: DataFrame) -> DataFrame:
-    """The few combinations of truth and predictions, with their row counts."""
-    return scored.groupBy(*_LABEL_COLUMNS.values()).count()
-
-
-def _rows(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-
-def _says(source: str, label: str | Column) -> Column:
-    return F.col(_LABEL_COLUMNS[source]) == label
+def _cells(scored: DataFrame) -> DataFrame:
+    """The confusion matrices, with further cells whose `predicted` is null."""
+    guesses = as_rows({"scorer": s, "predicted": F.col(_LABEL_COLUMNS[s])} for s in SCORERS)
+    seen = scored.select(guesses, F.col("true_label").alias("actual"), F.lit(1).alias("n"))
+    empty = [dict(zip(_CELL, cell), n=0) for cell in product(SCORERS, CLASSES, CLASSES)]
+    cells = seen.unionByName(constant_rows(scored.sparkSession, empty))
+    return cells.groupBy(*_CELL).agg(F.sum("n").alias("n"))
 
 
 def _per_class(scored: DataFrame) -> DataFrame:
-    everything = F.sum("count")
-    counts = _outcomes(scored).agg(
-        as_rows(
-            {
-                "scorer": scorer,
-                "label": label,
-                "support": _rows(_says("truth", label)),
-                "predicted": _rows(_says(scorer, label)),
-                "correct": _rows(_says("truth", label) & _says(scorer, label)),
-                "accuracy": ratio_or_zero(_rows(_says(scorer, F.col("true_label"))), everything),
-            }
-            for scorer in SCORERS
-            for label in CLASSES
+    def rows(condition: str) -> Column:
+        return F.expr(f"sum(IF({condition}, n, 0))")
+
+    counts = (
+        _cells(scored)
+        .withColumn("label", F.explode(F.lit(list(CLASSES))))
+        .groupBy("scorer", "label")
+        .agg(
+            rows("actual = label").alias("support"),
+            rows("predicted = label").alias("predicted"),
+            rows("actual = label AND predicted = label").alias("correct"),
+            ratio_or_zero(rows("actual = predicted"), F.sum("n")).alias("accuracy"),
         )
     )
     correct, predicted, support = F.col("correct"), F.col("predicted"), F.col("support")

@@ -14,12 +14,15 @@ from starsift.schemas import REVIEW_EVENT
 _STAMP = "processed_at"
 
 
-def build_events(records: DataFrame) -> DataFrame:
+def build_events(records: DataFrame, limit: int | None = None) -> DataFrame:
     """One event, stamped with the current time, per numbered CSV record that has a text.
 
     A record without an id gets its `row_no`. Votes that do not parse are 0, other numbers null.
+    With a `limit`, only the first records that have a text are taken.
     """
     filled = records.where(~is_blank(F.col("text"))).fillna("")
+    if limit:
+        filled = filled.orderBy("row_no").limit(limit)
     return filled.select(
         F.coalesce(F.nullif("review_id", F.lit("")), F.col("row_no").cast("string")).alias("review_id"),
         "product_id",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from starsift.functions.columns import as_rows
+from starsift.functions.columns import as_rows, constant_rows
 from starsift.functions.labels import star_label
 from starsift.functions.text import word_count
 from starsift.functions.times import epoch_year
@@ -134,9 +134,7 @@ def ratings_overview(reviews: DataFrame) -> DataFrame:
         "year": F.col("year").cast("string"),
         "overall": "all",
     }
-    always_present = reviews.sparkSession.range(1, numPartitions=1).select(
-        F.lit("overall").alias("axis"), F.lit("all").alias("bucket")
-    )
+    always_present = constant_rows(reviews.sparkSession, [{"axis": "overall", "bucket": "all"}])
     totals = (
         cells.select(*sums, as_rows({"axis": a, "bucket": b} for a, b in buckets.items()))
         .unionByName(always_present, allowMissingColumns=True)

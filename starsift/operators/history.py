@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import as_rows, once
 from starsift.functions.labels import agrees_with_stars
-from starsift.functions.numbers import round_computed
+from starsift.functions.numbers import equal_bin, round_computed
 from starsift.functions.times import HOUR, format_time, parse_time, period_start, utc_date
 from starsift.operators.live import confidence_by
 from starsift.operators.ranking import top_rows
@@ -123,6 +123,35 @@ def band_quality(history: DataFrame) -> DataFrame:
     )
 
 
+def calibration(history: DataFrame, bins: int = 10) -> DataFrame:
+    """Per confidence bin that has rated rows, how far the mean confidence exceeds the accuracy."""
+    right = F.count_if(agrees_with_stars(F.col("prediction"), F.col("score")))
+    return (
+        history.where(F.col("score").isNotNull() & F.col("confidence").between(0, 1))
+        .groupBy(equal_bin(F.col("confidence"), bins, 0.0, 1.0).alias("bin"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("confidence").alias("avg_confidence"),
+            (right / F.count("*")).alias("accuracy"),
+        )
+        .withColumn("overconfidence", F.col("avg_confidence") - F.col("accuracy"))
+    )
+
+
+def failure_reasons(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters per `reason`, which is the error with its numbers masked, and when it struck."""
+    return (
+        with_processed_ts(dead_letters)
+        .groupBy(F.regexp_replace("error", r"\d+", "#").alias("reason"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct("batch_id").alias("n_batches"),
+            F.min("processed_ts").alias("first_seen"),
+            F.max("processed_ts").alias("last_seen"),
+        )
+    )
+
+
 def label_moves(rescored: DataFrame) -> DataFrame:
     """How rows move from `old_prediction` to `prediction`, and which agrees more with the stars."""
     old, new, score = F.col("old_prediction"), F.col("prediction"), F.col("score")

@@ -5,21 +5,21 @@ of Social Media Text" (ICWSM 2014). They are array expressions over the words of
 scoring needs no row key, no shuffle and no Python.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import once
 from starsift.functions.labels import Thresholds, polarity_label
-from starsift.functions.numbers import ratio_or_zero
-from starsift.functions.text import bare_words, is_capitals, occurrences
+from starsift.functions.text import bare_words
 from starsift.operators.lookup import look_up
+from starsift.operators.reviews import is_valid
 
 SCORE_COLUMNS = ("lex_neg", "lex_neu", "lex_pos", "lex_compound")
 
 # The published strengths of the rules.
 _CAPITALS_BOOST = 0.733
 _MODIFIER_BOOST = 0.293
-_MODIFIER_REACH = (1.0, 0.95, 0.9)
+_TWO_BACK, _THREE_BACK = 0.95, 0.9
 _NEGATION_FACTOR = -0.74
 _BEFORE_BUT, _AFTER_BUT = 0.5, 1.5
 _PER_EXCLAMATION, _MAX_EXCLAMATIONS = 0.292, 4
@@ -29,10 +29,75 @@ _COMPOUND_SCALE = 15
 # Valences that cancel out leave float noise, which must not attract the emphasis.
 _NOISE = 1e-9
 
+# A word has a valence of its own, or it shifts or scales the valences that follow it.
+_ENTRY = f"""struct(
+    CASE kind WHEN 'valence' THEN valence END AS valence,
+    CASE kind WHEN 'booster' THEN {_MODIFIER_BOOST}D
+              WHEN 'dampener' THEN -{_MODIFIER_BOOST}D END AS shift,
+    CASE kind WHEN 'negator' THEN {_NEGATION_FACTOR}D END AS factor)"""
+
+
+def _in_capitals(word: str) -> str:
+    return rf"({word} NOT RLIKE r'\p{{Ll}}' AND {word} RLIKE r'\p{{Lu}}')"
+
+
+_CONTEXT = f"""struct(
+    int(array_position(_tokens, 'but')) - 1 AS but_index,
+    exists(_words, word -> NOT {_in_capitals("word")}) AS mixed_case)"""
+
+# For each word, its valence after capitals, modifiers, negation and contrast; null if it has none.
+_VALENCES = f"""transform(_entries.valence, (base, i) -> CASE WHEN base IS NOT NULL THEN
+    (base + signum(base) * (
+        IF(_words[i] <> _tokens[i] AND _context.mixed_case AND {_in_capitals("_words[i]")},
+           {_CAPITALS_BOOST}D, 0)
+        + coalesce(get(_entries, i - 1).shift, 0)
+        + coalesce(get(_entries, i - 2).shift * {_TWO_BACK}, 0)
+        + coalesce(get(_entries, i - 3).shift * {_THREE_BACK}, 0)))
+    * coalesce(get(_entries, i - 1).factor, 1)
+    * coalesce(get(_entries, i - 2).factor, 1)
+    * coalesce(get(_entries, i - 3).factor, 1)
+    * CASE WHEN _context.but_index IN (-1, i) THEN 1
+           WHEN i < _context.but_index THEN {_BEFORE_BUT}D ELSE {_AFTER_BUT}D END
+    END)"""
+
+_TALLY = """struct(
+    aggregate(_valences, 0D, (sum, v) -> IF(v > 0, sum + v, sum)) AS up,
+    aggregate(_valences, 0D, (sum, v) -> IF(v < 0, sum - v, sum)) AS down,
+    size(filter(_valences, v -> v > 0)) AS n_up,
+    size(filter(_valences, v -> v < 0)) AS n_down,
+    size(_words) AS n_words,
+    octet_length(text) - octet_length(replace(text, '!')) AS exclamations,
+    octet_length(text) - octet_length(replace(text, '?')) AS questions)"""
+
+_EMPHASIS = f"""({_PER_EXCLAMATION}D * least(_tally.exclamations, {_MAX_EXCLAMATIONS})
+    + CASE WHEN _tally.questions > 3 THEN {_MANY_QUESTIONS}D
+           WHEN _tally.questions > 1 THEN {_PER_QUESTION}D * _tally.questions ELSE 0 END)"""
+
+# The emphasis moves the sum away from zero, and goes to whichever side is larger.
+_NET, _UP, _DOWN = "(_tally.up - _tally.down)", "(_tally.up + _tally.n_up)", "(_tally.down + _tally.n_down)"
+_STRESSED = f"""struct(
+    IF(abs({_NET}) < {_NOISE}, 0, {_NET} + signum({_NET}) * {_EMPHASIS}) AS net,
+    {_DOWN} + IF({_DOWN} - {_UP} < {_NOISE}, 0, {_EMPHASIS}) AS neg,
+    _tally.n_words - _tally.n_up - _tally.n_down AS neu,
+    {_UP} + IF({_UP} - {_DOWN} < {_NOISE}, 0, {_EMPHASIS}) AS pos)"""
+
+_SCORES = {
+    **{
+        f"lex_{side}": f"coalesce(try_divide(_s.{side}, _s.neg + _s.neu + _s.pos), 0)"
+        for side in ("neg", "neu", "pos")
+    },
+    "lex_compound": f"_s.net / sqrt(_s.net * _s.net + {_COMPOUND_SCALE})",
+}
+
 
 def word_valences(reviews: DataFrame, lexicon: DataFrame, key: str = "review_id") -> DataFrame:
     """One row per sentiment word of `text`: `key`, `word_no` from 1, `token` and `valence`."""
-    return _with_sentiment_words(reviews, lexicon).select(key, F.inline("_sentiment_words"))
+    return (
+        _with_words(reviews, lexicon)
+        .select(key, "_tokens", F.posexplode(F.expr(_VALENCES)).alias("i", "valence"))
+        .where("valence IS NOT NULL")
+        .selectExpr(key, "i + 1 AS word_no", "_tokens[i] AS token", "valence")
+    )
 
 
 def with_lexicon_scores(
@@ -43,97 +108,43 @@ def with_lexicon_scores(
     The first three are the negative, neutral and positive shares of the text, and `lex_compound`
     is its polarity from -1 to 1.
     """
-    valences = F.col("_sentiment_words.valence")
-    tally = F.struct(
-        F.aggregate(valences, F.lit(0.0), lambda s, v: s + F.greatest(v, F.lit(0.0))).alias("up"),
-        F.aggregate(valences, F.lit(0.0), lambda s, v: s - F.least(v, F.lit(0.0))).alias("down"),
-        F.size(F.filter(valences, lambda v: v > 0)).alias("n_up"),
-        F.size(F.filter(valences, lambda v: v < 0)).alias("n_down"),
-        F.size("_words").alias("n_words"),
-        _emphasis(F.col("text")).alias("emphasis"),
-    )
     return (
-        _with_sentiment_words(reviews, lexicon)
-        .select(*reviews.columns, once(tally).alias("_tally"))
-        .withColumns(_scores(F.col("_tally")))
+        _with_words(reviews, lexicon)
+        .withColumn("_valences", once(F.array_compact(F.expr(_VALENCES))))
+        .withColumn("_tally", once(F.expr(_TALLY)))
+        .select(*reviews.columns, once(F.expr(_STRESSED)).alias("_s"))
+        .withColumns({name: F.expr(score) for name, score in _SCORES.items()})
         .withColumn("lexicon_label", polarity_label(F.col("lex_compound"), thresholds))
-        .drop("_tally")
+        .drop("_s")
     )
 
 
-def _with_sentiment_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    words, entries = F.col("_words"), F.col("_entries")
-    split = reviews.withColumn("_words", once(bare_words(F.coalesce("text", F.lit("")))))
-    split = split.withColumn("_tokens", once(F.transform(words, lambda word: F.lower(word))))
-    context = F.struct(
-        F.array_position("_tokens", "but").alias("but_no"),
-        F.exists(words, lambda word: ~is_capitals(word)).alias("mixed_case"),
-    )
-    indexes = F.transform(entries, lambda entry, i: F.when(entry["valence"].isNotNull(), i))
-    return (
-        look_up(split, F.col("_tokens"), _dictionary(lexicon), "_entries")
-        .withColumn("_context", once(context))
-        .withColumn("_sentiment_words", once(F.transform(F.array_compact(indexes), _in_context)))
-    )
+def missing_words(reviews: DataFrame, lexicon: DataFrame, limit: int) -> DataFrame:
+    """The words outside the lexicon whose reviews' mean stars lie furthest from the overall mean.
 
-
-def _dictionary(lexicon: DataFrame) -> DataFrame:
-    """A word has a valence of its own, or it shifts or scales the valences that follow it."""
-    kind = F.col("kind")
-    shift = F.when(kind == "booster", _MODIFIER_BOOST).when(kind == "dampener", -_MODIFIER_BOOST)
-    entry = F.struct(
-        F.when(kind == "valence", F.col("valence")).alias("valence"),
-        shift.alias("shift"),
-        F.when(kind == "negator", _NEGATION_FACTOR).alias("factor"),
-    )
-    return lexicon.select(F.col("token").alias("word"), entry.alias("entry"))
-
-
-def _in_context(index: Column) -> Column:
-    """The sentiment word at `index`, after capitals, modifiers, negation and contrast."""
-    word_no, but_no = index + 1, F.col("_context.but_no")
-    valence = F.get("_entries", index)["valence"]
-    sign = F.signum(valence)
-    earlier = [F.get("_entries", index - back) for back in range(1, len(_MODIFIER_REACH) + 1)]
-
-    stands_out = F.col("_context.mixed_case") & is_capitals(F.get("_words", index))
-    valence += F.when(stands_out, sign * _CAPITALS_BOOST).otherwise(0.0)
-    for entry, reach in zip(earlier, _MODIFIER_REACH):
-        valence += F.coalesce(entry["shift"] * sign * reach, F.lit(0.0))
-    for entry in earlier:
-        valence *= F.coalesce(entry["factor"], F.lit(1.0))
-    valence *= (
-        F.when(word_no < but_no, _BEFORE_BUT)
-        .when((but_no > 0) & (word_no > but_no), _AFTER_BUT)
-        .otherwise(1.0)
+    `evidence` is that distance times the root of the number of reviews, so that a rare word needs
+    a larger distance. Its sign is the sign that the word's valence should have.
+    """
+    rated = reviews.where(is_valid())
+    tokens = F.array_distinct(bare_words(F.lower("text")))
+    per_word = (
+        rated.select(F.explode(tokens).alias("token"), "score")
+        .groupBy("token")
+        .agg(F.count("*").alias("n_reviews"), F.avg("score").alias("avg_score"))
     )
-    token = F.get("_tokens", index)
-    return F.struct(word_no.alias("word_no"), token.alias("token"), valence.alias("valence"))
-
-
-def _emphasis(text: Column) -> Column:
-    text = F.coalesce(text, F.lit(""))
-    questions = occurrences(text, "?")
-    return _PER_EXCLAMATION * F.least(occurrences(text, "!"), F.lit(_MAX_EXCLAMATIONS)) + (
-        F.when(questions < 2, 0.0)
-        .when(questions <= 3, questions * _PER_QUESTION)
-        .otherwise(_MANY_QUESTIONS)
+    distance = F.col("avg_score") - reviews.agg(F.avg("score")).scalar()
+    return (
+        per_word.join(lexicon, "token", "left_anti")
+        .withColumn("evidence", distance * F.sqrt("n_reviews"))
+        .orderBy(F.abs("evidence").desc(), "token")
+        .limit(limit)
     )
 
 
-def _scores(tally: Column) -> dict[str, Column]:
-    def stressed(lead: Column) -> Column:
-        return F.when(lead >= _NOISE, tally["emphasis"]).otherwise(0.0)
-
-    net = tally["up"] - tally["down"]
-    polarity = F.when(F.abs(net) >= _NOISE, net + F.signum(net) * tally["emphasis"]).otherwise(0.0)
-    up, down = tally["up"] + tally["n_up"], tally["down"] + tally["n_down"]
-    positive, negative = up + stressed(up - down), down + stressed(down - up)
-    neutral = tally["n_words"] - tally["n_up"] - tally["n_down"]
-    whole = positive + negative + neutral
-    return {
-        "lex_neg": ratio_or_zero(negative, whole),
-        "lex_neu": ratio_or_zero(neutral, whole),
-        "lex_pos": ratio_or_zero(positive, whole),
-        "lex_compound": polarity / F.sqrt(polarity * polarity + _COMPOUND_SCALE),
-    }
+def _with_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the arrays `_words`, `_tokens` and `_entries`, index by index, and the `_context`."""
+    split = reviews.withColumn("_words", once(bare_words(F.coalesce("text", F.lit("")))))
+    lowered = split.withColumn("_tokens", once(F.expr("transform(_words, word -> lower(word))")))
+    dictionary = lexicon.selectExpr("token AS word", f"{_ENTRY} AS entry")
+    found = look_up(lowered, F.col("_tokens"), dictionary, "_entries")
+    return found.withColumn("_context", once(F.expr(_CONTEXT)))

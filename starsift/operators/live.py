@@ -25,8 +25,8 @@ def in_range(
     live: DataFrame, span: timedelta = DEFAULT_RANGE, now: datetime | None = None
 ) -> DataFrame:
     """The rows in the dashboard's time range, both ends included."""
-    end = _now(live, "processed_at", now)
-    return live.where(F.col("processed_at").between(_now(live, "processed_at", now, span), end))
+    recent = live.where(F.col("processed_at") >= _now(live, "processed_at", now, span))
+    return recent.where(F.col("processed_at") <= now) if now else recent
 
 
 def within_last(

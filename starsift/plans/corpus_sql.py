@@ -1,5 +1,7 @@
 """The corpus reports in DuckDB's SQL."""
 
+from itertools import product
+
 from starsift.plans.shared_sql import SPACE, histogram, star_label
 from starsift.schemas import REVIEWS
 
@@ -10,11 +12,6 @@ _FEATURES = f"""(
             ELSE helpfulness_denominator END AS helpfulness
     FROM reviews)"""
 
-_FEATURE_VALUES = f"""(
-    SELECT review_id, true_label, unnest(['score', 'helpfulness', 'n_chars', 'n_words']) AS feature,
-        unnest([score, helpfulness, n_chars, n_words]::DOUBLE[]) AS value
-    FROM {_FEATURES})"""
-
 RATINGS_OVERVIEW_REPORT = f"""
 WITH rated AS (SELECT *, {star_label()} AS sentiment FROM reviews WHERE score IS NOT NULL),
 dated AS (
@@ -50,9 +47,10 @@ REVIEW_FEATURES = f"SELECT review_id, n_chars, n_words, helpfulness FROM {_FEATU
 
 # The values whose quartiles are estimated.
 SORTED_FEATURE_VALUES = f"""
-SELECT true_label, feature AS measure, list(value ORDER BY value) AS sorted
-FROM {_FEATURE_VALUES}
-WHERE true_label IS NOT NULL AND value IS NOT NULL AND feature <> 'score' GROUP BY ALL
+SELECT true_label, measure, list(value ORDER BY value) AS sorted
+FROM (SELECT true_label, unnest(['helpfulness', 'n_chars', 'n_words']) AS measure,
+    unnest([helpfulness, n_chars, n_words]) AS value FROM {_FEATURES})
+WHERE true_label IS NOT NULL AND value IS NOT NULL GROUP BY ALL
 """
 
 LENGTH_HISTOGRAM = histogram("(SELECT length(text) AS x FROM reviews)", 30)
@@ -72,11 +70,11 @@ SELECT true_label, count(*) AS n, q1, median, q3, min(n_words) FILTER (inside) A
 FROM fenced GROUP BY ALL
 """
 
-FEATURE_CORRELATIONS = f"""
-SELECT x.feature AS feature_x, y.feature AS feature_y, count(x.value + y.value) AS n,
-    nullif(corr(x.value, y.value), 'NaN'::DOUBLE) AS correlation
-FROM {_FEATURE_VALUES} AS x JOIN {_FEATURE_VALUES} AS y USING (review_id) GROUP BY ALL
-"""
+FEATURE_CORRELATIONS = "\nUNION ALL ".join(
+    f"""SELECT '{x}' AS feature_x, '{y}' AS feature_y, regr_count({x}, {y})::BIGINT AS n,
+    nullif(corr({x}, {y}), 'NaN'::DOUBLE) AS correlation FROM {_FEATURES}"""
+    for x, y in product(("score", "helpfulness", "n_chars", "n_words"), repeat=2)
+)
 
 SUMMARY_TERM_FREQUENCIES = r"""
 SELECT term, count(*) AS n, count(*) / max(count(*)) OVER () AS weight

@@ -90,7 +90,7 @@ SELECT coalesce(day, 'all') AS period, count(*) AS n, count(DISTINCT batch_id) A
     count(DISTINCT review_id) AS n_reviews, count(DISTINCT product_id) AS n_products,
     count(DISTINCT user_id) AS n_users
 FROM (SELECT *, strftime(processed_at, '%Y-%m-%d') AS day FROM {LIVE})
-WHERE day IS NOT NULL GROUP BY ROLLUP (day)
+WHERE day IS NOT NULL GROUP BY ROLLUP (day) HAVING n > 0
 """
 
 SORTED_DAILY_LATENCIES = f"""

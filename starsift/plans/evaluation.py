@@ -55,6 +55,11 @@ def f1_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.f1_comparison(_judged(spark, data_dir))
 
 
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the two scorers disagree, and which of them to believe there."""
+    return evaluation.scorer_agreement(_judged(spark, data_dir))
+
+
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model is accurate enough to be promoted. Failing is a result, not an error."""
     return evaluation.promotion_gate(_judged(spark, data_dir))

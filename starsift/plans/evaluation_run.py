@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.concurrency import run_together
 from starsift.functions.labels import PROMOTION_THRESHOLD, Thresholds
-from starsift.models.word_weights import word_weight_model
+from starsift.models.base import MAX_TOKENS
+from starsift.models.locations import keep_model, open_model
 from starsift.operators.evaluation import headline
 from starsift.operators.reviews import first_valid
 from starsift.plans.evaluation import save_reports
@@ -32,7 +33,11 @@ STAGES = ("ingest", "label", "score", "evaluate", "decide")
 
 @dataclass(frozen=True)
 class EvaluationConfig:
-    """The paths and settings of a run. Without a `sample_size` every valid record is evaluated."""
+    """The paths and settings of a run. Without a `sample_size` every valid record is evaluated.
+
+    `source` holds review CSV files, `lexicon` is a Parquet table and `model` is a location that
+    `open_model` understands.
+    """
 
     source: str
     lexicon: str
@@ -42,7 +47,7 @@ class EvaluationConfig:
     sample_size: int | None = None
     positive_threshold: float = Thresholds.positive
     negative_threshold: float = Thresholds.negative
-    max_tokens: int = 512
+    max_tokens: int = MAX_TOKENS
     promotion_threshold: float = PROMOTION_THRESHOLD
     model_name: str = "review-sentiment"
     promote_to: str = STAGING
@@ -78,7 +83,7 @@ class EvaluationRun:
         save_scored(
             spread(self._saved("labelled")),
             self.spark.read.schema(schemas.LEXICON).parquet(config.lexicon),
-            word_weight_model(self._weights(), config.model_name, "candidate", config.max_tokens),
+            open_model(self.spark, config.model, config.model_name, max_tokens=config.max_tokens),
             self._path("scored"),
             self.records,
             Thresholds(config.positive_threshold, config.negative_threshold),
@@ -104,9 +109,8 @@ class EvaluationRun:
             "registered": accuracy >= config.promotion_threshold,
         }
         if decision["registered"]:
-            version = self.versions.register(
-                self._weights(), config.max_tokens, config.run_id, accuracy, config.promote_to
-            )
+            kept = keep_model(self.spark, config.model, self.versions.folder_for(config.run_id))
+            version = self.versions.register(kept, config.max_tokens, config.run_id, config.promote_to)
             decision |= {"model": config.model_name, "version": version, "stage": config.promote_to}
         self.records.save_values("decision", decision)
         log.info("Run %s: %s", config.run_id, decision)
@@ -117,9 +121,6 @@ class EvaluationRun:
         registered = (F.col("scorer") == "model") & passed
         return headline(self.records.read("report")).withColumn("registered", registered)
 
-    def _weights(self) -> DataFrame:
-        return self.spark.read.schema(schemas.MODEL_WEIGHTS).parquet(self.config.model)
-
     def _path(self, stage: str) -> str:
         return f"{self.config.output}/{stage}"
 

@@ -78,6 +78,13 @@ SELECT class_name, max(f1_score) FILTER (scorer = 'lexicon') AS lexicon_f1,
 FROM ({CLASSIFICATION_REPORT}) WHERE class_name NOT IN ('macro', 'weighted') GROUP BY ALL
 """
 
+SCORER_AGREEMENT = f"""
+SELECT lexicon_label, model_label, count(*) AS n,
+    count(*) FILTER (lexicon_label = truth) AS lexicon_correct,
+    count(*) FILTER (model_label = truth) AS model_correct
+FROM {_JUDGED} GROUP BY ALL
+"""
+
 PROMOTION_GATE = f"""
 SELECT count(*) AS n, count(*) FILTER (model_label = truth) AS correct,
     coalesce((20000 * correct + n) // nullif(2 * n, 0), 0) / 10000 AS accuracy,

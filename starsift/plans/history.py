@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import history
 from starsift.operators.distributions import histogram
+from starsift.operators.exploration import top_products
 from starsift.operators.score_analysis import label_mix_by_rating
 from starsift.sources.tables import read_table
 
@@ -66,6 +67,27 @@ def confidence_band_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.band_quality(_history(spark, data_dir))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a confidence can be read as the chance of agreeing with the stars."""
+    return history.calibration(_history(spark, data_dir))
+
+
+def confident_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars beside every high-confidence prediction, for an analysis of its accuracy."""
+    confident = _history(spark, data_dir).where(F.col("confidence") >= history.HIGH_CONFIDENCE)
+    return confident.select("record_id", "score", "prediction", "confidence")
+
+
+def top_scored_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most predictions."""
+    return top_products(_history(spark, data_dir), 10)
+
+
+def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why predictions became dead letters: how often, in how many batches and when."""
+    return history.failure_reasons(_dead_letters(spark, data_dir))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_reviews")
 

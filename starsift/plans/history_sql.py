@@ -68,3 +68,27 @@ SELECT CASE WHEN confidence < 0.6 THEN 'low' WHEN confidence < 0.8 THEN 'medium'
     correct / n AS accuracy
 FROM scored_reviews WHERE confidence IS NOT NULL AND score IS NOT NULL GROUP BY band
 """
+
+CONFIDENCE_CALIBRATION = f"""
+SELECT least(1 + floor(10 * confidence), 10)::INTEGER AS bin, count(*) AS n,
+    avg(confidence) AS avg_confidence,
+    count(*) FILTER (lower(prediction) = {star_label()}) / n AS accuracy,
+    avg_confidence - accuracy AS overconfidence
+FROM scored_reviews WHERE confidence BETWEEN 0 AND 1 AND score IS NOT NULL GROUP BY bin
+"""
+
+CONFIDENT_PREDICTIONS = """
+SELECT record_id, score, prediction, confidence FROM scored_reviews WHERE confidence >= 0.8
+"""
+
+TOP_SCORED_PRODUCTS = """
+SELECT product_id, count(*) AS n,
+    row_number() OVER (ORDER BY count(*) DESC, product_id)::INTEGER AS place
+FROM scored_reviews WHERE product_id IS NOT NULL GROUP BY product_id QUALIFY place <= 10
+"""
+
+FAILURE_REASONS = f"""
+SELECT regexp_replace(error, '[0-9]+', '#', 'g') AS reason, count(*) AS n,
+    count(DISTINCT batch_id) AS n_batches, min(instant) AS first_seen, max(instant) AS last_seen
+FROM (SELECT *, {valid_time("processed_at")} AS instant FROM failed_records) GROUP BY ALL
+"""

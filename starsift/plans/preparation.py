@@ -48,9 +48,9 @@ def save_labelled(raw: DataFrame, path: str) -> DataFrame:
     return labelled
 
 
-def publish(records: DataFrame, topic: Topic) -> None:
-    """Publish numbered CSV records that have a text as keyed JSON events."""
-    topic.publish(events.encode_events(events.build_events(records)))
+def publish(records: DataFrame, topic: Topic, limit: int | None = None) -> None:
+    """Publish numbered CSV records that have a text, or the first `limit`, as keyed JSON events."""
+    topic.publish(events.encode_events(events.build_events(records, limit)))
 
 
 def publish_review_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import STAR_RULE, Thresholds
 from starsift.functions.text import is_ascii_blank
 from starsift.models.base import SentimentModel
+from starsift.models.transformer import TransformerModel
 from starsift.models.word_weights import word_weight_model
 from starsift.operators import score_analysis
 from starsift.operators.inference import PROBABILITY_COLUMNS, with_predictions, with_probabilities
-from starsift.operators.lexicon import SCORE_COLUMNS, with_lexicon_scores, word_valences
+from starsift.operators.lexicon import (
+    SCORE_COLUMNS,
+    missing_words,
+    with_lexicon_scores,
+    word_valences,
+)
 from starsift.operators.reviews import is_valid, with_true_label
 from starsift.sources.files import scratch_folder
 from starsift.sources.runs import RunLog
@@ -73,6 +79,12 @@ def lexicon_sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame
     return score_analysis.label_mix_by_rating(scored, "lexicon_label")
 
 
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 words that the lexicon lacks and that go most clearly with high or low stars."""
+    reviews = read_spread(spark, data_dir, "reviews")
+    return missing_words(reviews, read_table(spark, data_dir, "lexicon"), 100)
+
+
 def model_probabilities(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None
 ) -> DataFrame:
@@ -82,6 +94,11 @@ def model_probabilities(
     return scored.select("review_id", *PROBABILITY_COLUMNS, "model_label")
 
 
+def transformer_probabilities(spark: SparkSession, data_dir: str, export: str) -> DataFrame:
+    """`model_probabilities` by the pretrained transformer in a folder, cut to 512 subword tokens."""
+    return model_probabilities(spark, data_dir, TransformerModel(export))
+
+
 def score_reviews(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the scoring jobs in DuckDB's SQL."""
 
 from starsift.plans.shared_sql import (
+    BARE_WORD,
     collapsed,
     lexicon_scored,
     model_scored,
@@ -25,6 +26,15 @@ SELECT score, lexicon_label, count(*) AS n,
 FROM {lexicon_scored("reviews")} WHERE {collapsed("text")} <> '' GROUP BY score, lexicon_label
 """
 
+LEXICON_GAPS = f"""
+SELECT token, count(*) AS n_reviews, avg(score) AS avg_score,
+    (avg(score) - (SELECT avg(score) FROM reviews)) * sqrt(count(*)) AS evidence
+FROM (SELECT DISTINCT review_id, score,
+    lower(unnest(regexp_extract_all(text, '{BARE_WORD}'))) AS token FROM reviews)
+WHERE score IS NOT NULL AND token NOT IN (SELECT token FROM lexicon)
+GROUP BY token ORDER BY abs(evidence) DESC, token LIMIT 100
+"""
+
 MODEL_PROBABILITIES = f"""
 SELECT review_id, model_neg, model_neu, model_pos, model_label FROM {model_scored("reviews")}
 """

@@ -3,7 +3,7 @@
 from html.entities import html5
 
 SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
-PUNCTUATION = "[:punct:]"
+BARE_WORD = f"[^{SPACE}[:punct:]](?:[^{SPACE}]*[^{SPACE}[:punct:]])?"
 
 LIVE = "(SELECT * REPLACE (timezone('UTC', processed_at) AS processed_at) FROM realtime_predictions)"
 
@@ -101,11 +101,10 @@ EVENTS = f"""(
 
 def words_in_context(rows: str) -> str:
     """Each word of each distinct `text` of the rows, with its valence if it is a sentiment word."""
-    word = f"[^{SPACE}{PUNCTUATION}](?:[^{SPACE}]*[^{SPACE}{PUNCTUATION}])?"
     return rf"""(
     WITH words AS (
         SELECT text, generate_subscripts(found, 1)::INTEGER AS word_no, unnest(found) AS word
-        FROM (SELECT DISTINCT text, regexp_extract_all(text, '{word}') AS found FROM {rows})
+        FROM (SELECT DISTINCT text, regexp_extract_all(text, '{BARE_WORD}') AS found FROM {rows})
     ), looked_up AS (
         SELECT text, word_no, lower(word) AS token,
             CASE WHEN kind = 'valence' THEN valence END AS base,

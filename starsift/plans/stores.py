@@ -39,7 +39,7 @@ def upsert_prediction_history(
     """Merge the feed's successes into the history by review and batch, so replays do not double it."""
     stored = read_table(spark, data_dir, "scored_reviews")
     successes = read_table(spark, data_dir, "prediction_feed").where(~has_failed())
-    store = _merge(output or files.scratch_folder(spark, "history"), stored, successes, "seq")
+    store = _merge(output or files.scratch_folder(spark, "history"), stored, successes)
     values = [c for c in stored.columns if c not in ("record_id", *schemas.PREDICTION_KEY)]
     merged = store.read().select(*schemas.PREDICTION_KEY, *values)
     return bookkeeping.with_origin(merged, stored, successes)
@@ -54,7 +54,7 @@ def route_dead_letters(spark: SparkSession, data_dir: str, output: str | None =
         ("dead_letters", "failed_records", has_failed()),
     ]
     merges = [
-        partial(_merge, f"{output}/{store}", read_table(spark, data_dir, table), feed.where(rule), "seq")
+        partial(_merge, f"{output}/{store}", read_table(spark, data_dir, table), feed.where(rule))
         for store, table, rule in routes
     ]
     scored, failed = run_together(spark, merges)
@@ -69,7 +69,7 @@ def append_live_predictions(
 ) -> DataFrame:
     """Append every feed row, failures included, to the live table that the dashboards read."""
     output = output or files.scratch_folder(spark, "live")
-    if not files.exists(spark, output):
+    if not read_or_empty(spark, output, schemas.LIVE_PREDICTIONS).inputFiles():
         save_table(read_table(spark, data_dir, "realtime_predictions"), output)
     rows = bookkeeping.as_live_rows(read_table(spark, data_dir, "prediction_feed"))
     last_old_id = append_with_ids(rows, output)
@@ -173,12 +173,12 @@ def rescore_history(
 
 def _open_store(path: str, initial: DataFrame) -> PredictionStore:
     store = PredictionStore(initial.sparkSession, path)
-    if not files.is_complete(initial.sparkSession, path):
+    if not store.read().inputFiles():
         store.upsert(initial)
     return store
 
 
-def _merge(path: str, initial: DataFrame, rows: DataFrame, order: str) -> PredictionStore:
+def _merge(path: str, initial: DataFrame, feed: DataFrame) -> PredictionStore:
     store = _open_store(path, initial)
-    store.upsert(rows, order)
+    store.upsert(feed.withColumnRenamed("seq", "record_id"))
     return store

@@ -1,6 +1,5 @@
 """Backfills: run a stream over a stored table until it has caught up, and return what it wrote."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,6 @@ from starsift.streaming.redeliveries import IDENTITY, start_deduplication
 from starsift.streaming.running import replay
 from starsift.streaming.scoring import ScoringOutput, start_scoring
 
-log = logging.getLogger(__name__)
-
 
 def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A named table as a stream of several batches."""
@@ -65,9 +62,8 @@ def file_to_live_sentiment(
 def archive_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every JSON object of the topic, whatever its fields, and count the other messages."""
     path, checkpoint = _locations(spark, "raw-archive")
-    query = archive.start_raw_archive(replay_table(spark, data_dir, "review_topic"), path, checkpoint)
-    query.awaitTermination()
-    log.info("Dropped %d messages that are not JSON objects", archive.dropped_messages(query))
+    messages = replay_table(spark, data_dir, "review_topic")
+    archive.await_raw_archive(archive.start_raw_archive(messages, path, checkpoint))
     return spark.read.parquet(path)
 
 

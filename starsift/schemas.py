@@ -78,6 +78,7 @@ STORE_ROWS = _struct(
 
 # A review event once the stream has scored it.
 SCORED_EVENTS = _struct(
+    id=_LONG,
     msg_offset=_LONG,
     **{**_PREDICTION, "processed_at": _TIME},
     event_time=_TIME,

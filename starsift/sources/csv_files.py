@@ -38,6 +38,8 @@ def read_review_files(spark: SparkSession, path: str, numbered: bool = False) ->
 
     Files with line breaks inside quotes cannot be split, so each is read by one task and a large
     delivery should come as many files. A file whose header differs from the others stops the job.
+    Where a file's records end in CRLF, Spark reads a CRLF inside a field as a line feed.
+
     With `numbered`, `row_no` counts the records from 0 through the files in name order.
     """
     records = spark.read.options(**_DIALECT).csv(

@@ -47,6 +47,16 @@ def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("path", folder)
 
 
+def appending(df: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder.
+
+    Appends normally share one staging folder, so the next would also commit whatever a crashed one
+    left there. An attempt id of its own prevents that.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    return df.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path, reachable by every executor, under `spark.checkpoint.dir`."""
     return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -1,6 +1,6 @@
 """Upserts into a partitioned Parquet table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,42 +31,44 @@ class KeyedTable:
         """The current rows."""
         return read_or_empty(self.spark, self.path, self.schema)
 
+    def read_partitions(self, numbers: Iterable[int]) -> DataFrame | None:
+        """The rows of some partitions, without listing the others; None if they do not exist."""
+        folders = [folder for folder in map(self._folder, numbers) if files.exists(self.spark, folder)]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else None
+
+    def insert(self, rows: DataFrame, partition: int) -> None:
+        """Add rows whose keys are known to be new and to fall in one partition."""
+        files.appending(rows.select(*self.schema.names)).parquet(self._folder(partition))
+
     def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, at most one per key, each replacing the stored row of its key."""
+        """Add rows, at most one per key, each replacing the stored row of its key."""
         rows = rows.select(*self.schema.names)
         if not files.exists(self.spark, self.path):
-            self._write(rows, "append")
+            self._replace_partitions(rows)
             return
         rows.persist()
         try:
-            stored = self._partitions_of(rows)
-            same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-            if stored is None or stored.join(rows.alias("new"), same_key, "left_semi").isEmpty():
-                self._write(rows, "append")
-            else:
-                kept = stored.join(rows.alias("new"), same_key, "left_anti")
-                self._write(kept.unionByName(rows), "overwrite")
+            stored = self.read_partitions(rows.agg(F.collect_set(self.partition)).first()[0])
+            self._replace_partitions(rows if stored is None else self._merged(stored, rows))
         finally:
             rows.unpersist()
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame | None:
-        """The stored rows that share a partition with the given ones, if there are any."""
-        numbers = rows.agg(F.collect_set(self.partition)).first()[0]
-        folders = [f"{self.path}/{_PARTITION}={number}" for number in numbers]
-        folders = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not folders:
-            return None
-        return self.spark.read.schema(self.schema).parquet(*folders).alias("old")
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+        return stored.alias("old").join(rows.alias("new"), same_key, "left_anti").unionByName(rows)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _replace_partitions(self, rows: DataFrame) -> None:
         # Rebalancing gives small partitions one file each and splits large ones across tasks.
         # A dynamic overwrite swaps partitions in at commit, so a retried task still finds the
         # files that it was reading.
         (
             rows.withColumn(_PARTITION, self.partition)
             .hint("rebalance", _PARTITION)
-            .write.mode(mode)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(_PARTITION)
             .parquet(self.path)
         )
+
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{_PARTITION}={partition}"

@@ -5,17 +5,16 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.sources import files
-from starsift.sources.tables import save_table
 
 STAGING, ARCHIVED = "Staging", "Archived"
 
 _FOLDER_NAME = re.compile(r"\w[\w.-]*")
-_VERSION = "version int, stage string, run_id string, accuracy double, max_tokens int"
+_VERSION = "version int, stage string, run_id string, location string, max_tokens int"
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ class RunLog:
 
 @dataclass(frozen=True)
 class ModelVersions:
-    """The numbered versions of one model, each with a copy of its weights. Nothing is rewritten."""
+    """The numbered versions of one model, in a log that only grows."""
 
     spark: SparkSession
     root: str
@@ -68,32 +67,29 @@ class ModelVersions:
         stage = F.when(newest, F.col("stage")).otherwise(ARCHIVED)
         return self.spark.read.json(self._log, _VERSION).withColumn("stage", stage)
 
-    def register(
-        self, weights: DataFrame, max_tokens: int, run_id: str, accuracy: float, stage: str = STAGING
-    ) -> int:
-        """Add a version and return its number. A run that is repeated keeps its first version."""
+    def register(self, location: str, max_tokens: int, run_id: str, stage: str = STAGING) -> int:
+        """Add a version and return its number. A run that is repeated keeps its first number."""
         own = F.max(F.when(F.col("run_id") == run_id, F.col("version")))
         registered, newest = self.read().agg(own, F.max("version")).first()
         if registered:
             return registered
         version = (newest or 0) + 1
-        save_table(weights, self.weights_path(version))
         entry = dict(
-            version=version, stage=stage, run_id=run_id, accuracy=accuracy, max_tokens=max_tokens
+            version=version, stage=stage, run_id=run_id, location=location, max_tokens=max_tokens
         )
-        _json_line(self.spark, entry).write.mode("append").text(self._log)
+        files.appending(_json_line(self.spark, entry)).text(self._log)
         return version
 
-    def in_stage(self, stage: str = STAGING) -> dict:
+    def in_stage(self, stage: str = STAGING) -> Row:
         """The entry of the version that is in a stage."""
         entry = self.read().where(F.col("stage") == stage).orderBy(F.desc("version")).first()
         if entry is None:
             raise LookupError(f"no version of {self.name} is in stage {stage}")
-        return entry.asDict()
+        return entry
 
-    def weights_path(self, version: int) -> str:
-        """Where a version's weights are kept."""
-        return f"{self.root}/{self.name}/weights/version={version}"
+    def folder_for(self, run_id: str) -> str:
+        """Where a run may keep a copy of the model that it registers."""
+        return f"{self.root}/{self.name}/copies/{run_id}"
 
     @property
     def _log(self) -> str:

@@ -24,14 +24,26 @@ class PredictionStore:
         """The current rows."""
         return self._table.read()
 
-    def upsert(self, predictions: DataFrame, order: str = "record_id") -> None:
-        """Store whole rows, replacing those of the same key. Columns that they lack are null.
-
-        `order` is a row's position in its source. The last row of a key wins, and keeps that
-        position as its `record_id`.
-        """
-        rows = predictions.withColumn("record_id", F.col(order)).to(schemas.STORE_ROWS)
-        self._table.upsert(last_per_key(rows, schemas.PREDICTION_KEY, "record_id"))
+    def upsert(self, predictions: DataFrame) -> None:
+        """Store whole rows, replacing those of the same key; see `store_rows`."""
+        self._table.upsert(store_rows(predictions))
+
+    def upsert_batch(self, predictions: DataFrame, batch_id: int) -> None:
+        """`upsert` for the rows of one batch, which rewrites nothing if the batch is new."""
+        partition = batch_id >> _PARTITION_BITS
+        neighbours = self._table.read_partitions([partition])
+        if neighbours is None or neighbours.where(F.col("batch_id") == batch_id).isEmpty():
+            self._table.insert(store_rows(predictions), partition)
+        else:
+            self.upsert(predictions)
+
+
+def store_rows(predictions: DataFrame) -> DataFrame:
+    """One row per key, with the columns of a store; those that the predictions lack are null.
+
+    `record_id` is a row's position in the source that delivers it, and the last row of a key wins.
+    """
+    return last_per_key(predictions.to(schemas.STORE_ROWS), schemas.PREDICTION_KEY, "record_id")
 
 
 def write_documents(stored: DataFrame, folder: str) -> None:

@@ -20,7 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return _read(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,8 +51,8 @@ def scan_bytes(scan: DataFrame) -> int:
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that may not have been written yet."""
     if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return _read(spark, path, schema)
+    return spark.range(0).select().to(schema.toNullable())
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
@@ -75,5 +75,10 @@ def append_with_ids(rows: DataFrame, path: str, id_column: str = "id") -> int:
     highest = stored.agg(F.max(id_column)).first()[0] or 0
     if not rows.isEmpty():
         new_id = F.monotonically_increasing_id() + (highest + 1)
-        rows.select(new_id.alias(id_column), "*").write.mode("append").parquet(path)
+        files.appending(rows.select(new_id.alias(id_column), "*")).parquet(path)
     return highest
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns alone, without any that the names of partition folders add."""
+    return spark.read.schema(schema).parquet(path).to(schema.toNullable())

@@ -56,10 +56,10 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.writer_options()).save()
+        records.write.save(format="kafka", **self.writer_options())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options()))
 
     def writer_options(self) -> dict[str, str]:
         """A message counts as sent once all replicas have it."""

@@ -1,5 +1,7 @@
 """Archives of a topic. Spark's file sink commits each batch once, also across restarts."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,8 @@ from pyspark.sql.types import StructType
 from starsift.operators.events import decode_messages, with_payload
 from starsift.streaming.running import checkpointed
 
+log = logging.getLogger(__name__)
+
 _OBSERVATION = "archive"
 
 
@@ -25,10 +29,17 @@ def start_raw_archive(
     return _start_archive(objects, archive, checkpoint, follow)
 
 
-def dropped_messages(raw_archive: StreamingQuery) -> int:
-    """How many messages of the recent batches were not JSON objects."""
-    observed = (progress.observedMetrics.get(_OBSERVATION) for progress in raw_archive.recentProgress)
-    return sum(counts["dropped"] for counts in observed if counts)
+def await_raw_archive(query: StreamingQuery, poll_s: int = 5) -> int:
+    """Wait for a raw archive, logging what each batch drops, and return the total once it ends."""
+    total, last_batch, ended = 0, -1, False
+    while not ended:
+        ended = query.awaitTermination(poll_s)
+        for progress in query.recentProgress:
+            if progress.batchId > last_batch and _OBSERVATION in progress.observedMetrics:
+                last_batch, dropped = progress.batchId, progress.observedMetrics[_OBSERVATION].dropped
+                log.info("Batch %d dropped %d messages that are not JSON objects", last_batch, dropped)
+                total += dropped
+    return total
 
 
 def start_typed_archive(

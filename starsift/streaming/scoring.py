@@ -7,49 +7,47 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.concurrency import run_together
-from starsift.functions.times import format_time
-from starsift.operators.bookkeeping import batch_metrics, has_failed
+from starsift.operators.bookkeeping import as_stored_rows, batch_metrics, has_failed
 from starsift.operators.events import parse_events
+from starsift.operators.inference import Scorer
 from starsift.operators.reviews import normalize
 from starsift.sources import files
 from starsift.sources.stores import PredictionStore
-from starsift.sources.tables import read_or_empty, save_table
+from starsift.sources.tables import read_or_empty, save_table, table_path
 from starsift.streaming.running import checkpointed
 
-Scorer = Callable[[DataFrame], DataFrame]
-"""Adds predictions to reviews: `with_predictions` or `with_remote_predictions`, made partial."""
-
 Mirror = Callable[[DataFrame], None]
 """Gets each scored batch once it is stored, and gets it again if the batch is replayed."""
 
 
 class ScoringOutput:
-    """The four tables that the scoring stream writes under one folder.
-
-    Batch ids start again when a checkpoint is lost, so live rows and metrics are filed under the
-    id of the stream as well, and a new stream replaces nothing that an old one wrote.
-    """
+    """The four tables of the scoring stream. Their folder is a `data_dir` for all the reports."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
-        self.history = PredictionStore(spark, f"{root}/history")
-        self.dead_letters = PredictionStore(spark, f"{root}/dead_letters")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.history = PredictionStore(spark, table_path(folder, "scored_reviews"))
+        self.dead_letters = PredictionStore(spark, table_path(folder, "failed_records"))
+        self.live_path = table_path(folder, "realtime_predictions")
+        self.metrics_path = table_path(folder, "streaming_metrics")
 
     def live(self) -> DataFrame:
-        """Every scored event, failed ones included. Its offset serves as the dashboards' `id`."""
-        events = read_or_empty(self.spark, f"{self.root}/live", schemas.SCORED_EVENTS)
-        return events.withColumn("id", F.col("msg_offset"))
+        """Every scored event, failed ones included."""
+        return read_or_empty(self.spark, self.live_path, schemas.SCORED_EVENTS)
+
+    def live_stream(self) -> DataFrame:
+        """The live table as a stream, for the monitors. It may be opened before the first batch."""
+        files.make_folder(self.spark, self.live_path)
+        in_files = StructType([field for field in schemas.SCORED_EVENTS if field.name != "batch_id"])
+        schema = in_files.add("stream_id", "string").add("batch_id", "long")
+        return self.spark.readStream.schema(schema).parquet(self.live_path)
 
     def metrics(self) -> DataFrame:
         """The metrics of every batch."""
-        return read_or_empty(self.spark, f"{self.root}/metrics", schemas.BATCH_METRICS)
-
-    def batch_folder(self, table: str, stream_id: str, batch_id: int) -> str:
-        """Where one batch of the table 'live' or 'metrics' lies."""
-        return f"{self.root}/{table}/stream_id={stream_id}/batch_id={batch_id}"
+        return read_or_empty(self.spark, self.metrics_path, schemas.BATCH_METRICS)
 
 
 def start_scoring(
@@ -81,23 +79,26 @@ class _BatchSink:
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         spark, output = events.sparkSession, self.output
+        # Batch ids start again when a checkpoint is lost, but the id of the stream changes too.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        live = output.batch_folder("live", stream_id, batch_id)
+        folder = f"stream_id={stream_id}/batch_id={batch_id}"
+        live = f"{output.live_path}/{folder}"
         if not files.is_complete(spark, live):
             if events.isEmpty():
                 return
-            stamped = self.scorer(events).withColumn("processed_at", F.current_timestamp())
+            stamps = {"id": F.col("msg_offset"), "processed_at": F.current_timestamp()}
+            stamped = self.scorer(events).withColumns(stamps)
             save_table(stamped.to(schemas.SCORED_EVENTS).drop("batch_id"), live)
 
         scored = read_or_empty(spark, live, schemas.SCORED_EVENTS)
         scored = scored.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        records = scored.withColumn("processed_at", format_time(F.col("processed_at")))
-        metric_id = F.xxhash64(F.lit(stream_id), "batch_id", "metric_name", "sentiment")
+        stored, failed = as_stored_rows(scored), has_failed()
+        metric_id = F.xxhash64(F.lit(folder), "metric_name", "sentiment")
         metrics = batch_metrics(scored).withColumn("id", metric_id).drop("batch_id")
         writes = [
-            partial(output.history.upsert, records.where(~has_failed()), "msg_offset"),
-            partial(output.dead_letters.upsert, records.where(has_failed()), "msg_offset"),
-            partial(save_table, metrics, output.batch_folder("metrics", stream_id, batch_id)),
+            partial(output.history.upsert_batch, stored.where(~failed), batch_id),
+            partial(output.dead_letters.upsert_batch, stored.where(failed), batch_id),
+            partial(save_table, metrics, f"{output.metrics_path}/{folder}"),
         ]
         run_together(spark, writes)
         for mirror in self.mirrors:

@@ -1,8 +1,25 @@
 import os
 
+import hypothesis
 import pytest
 
+from starsift import schemas
+from starsift.models.word_weights import word_weight_model
 from starsift.session import build_session
+from tests import odd_tables
+from tests.support import frame
+
+# Each example is a Spark job over a whole list of values, so a few go a long way.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +52,33 @@ def data_dir(tables_root):
 @pytest.fixture(scope="session")
 def small_data_dir(tables_root):
     return f"{tables_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def lexicon(spark):
+    return frame(spark, schemas.LEXICON, odd_tables.LEXICON)
+
+
+@pytest.fixture(scope="session")
+def word_forms(spark):
+    return frame(spark, schemas.WORD_FORMS, odd_tables.WORD_FORMS)
+
+
+@pytest.fixture(scope="session")
+def weights(spark):
+    return frame(spark, schemas.MODEL_WEIGHTS, odd_tables.MODEL_WEIGHTS)
+
+
+@pytest.fixture(scope="session")
+def model(weights):
+    return word_weight_model(weights)

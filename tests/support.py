@@ -1,6 +1,7 @@
 """Build small tables, and compare results with DuckDB's."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,15 +14,15 @@ from pyspark.sql.types import StructType
 from starsift import schemas
 
 
-def arrow_table(schema: StructType, records: list[dict]) -> pa.Table:
-    """A table in which every column that a record leaves out is null."""
+def arrow_table(schema: StructType, records: list) -> pa.Table:
+    """A table of dicts, or of tuples that fill the first columns. What they leave out is null."""
+    records = [r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in records]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, schema: StructType | str, records: list) -> DataFrame:
-    """A DataFrame of dicts, or of tuples that fill the first columns."""
+    """`arrow_table` as a DataFrame."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in records]
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
@@ -73,9 +74,23 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(_close(left[name], right[name]) for name in right), f"{left} != {right}"
 
 
-def physical_plan(df: DataFrame) -> str:
-    """The plan that Spark would start from."""
-    return df._jdf.queryExecution().executedPlan().toString()
+def physical_plan(df: DataFrame, run: bool = False) -> str:
+    """The plan that Spark would start from, or with `run` the one that it ends up with."""
+    execution = df._jdf.queryExecution()
+    if run:
+        execution.toRdd().count()
+    return execution.executedPlan().toString()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, int]]:

@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state gives the same rows as DuckDB."""
+"""Every job whose result SQL can state gives the same rows as DuckDB, also on odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,10 +8,31 @@ from tests.statements import CASES
 from tests.support import assert_matches_sql, assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected comparisons, a few at a time, as one small job leaves most cores idle."""
+
+    def compare(name, folder):
+        job, statement, open_columns = CASES[name]
+        assert_matches_sql(job(spark, folder), statement, folder, open_columns)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_on_the_sample_tables(spark, data_dir, name):
-    job, statement, open_columns = CASES[name]
-    assert_matches_sql(job(spark, data_dir), statement, data_dir, open_columns)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("other", [[{"x": 1.0001}], [{"x": None}], [], [{"x": 1.0}] * 2])
