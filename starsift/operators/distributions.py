@@ -58,32 +58,41 @@ def sketched_quantiles(value: str, quantiles: Mapping[str, float]) -> list[Colum
     return [estimates[i].alias(name) for i, name in enumerate(quantiles)]
 
 
-def exact_quartiles(values: DataFrame, group: str, accuracy: int = _SKETCH_ACCURACY) -> DataFrame:
-    """Exact, linearly interpolated `QUARTILES` of the non-null `value` in each non-null group.
+def exact_quartiles(numbers: DataFrame, accuracy: int = _SKETCH_ACCURACY) -> DataFrame:
+    """Exact, linearly interpolated `QUARTILES` per `column_name` of a table of finite doubles.
 
-    A sketch first brackets each quartile. Clamping the values to the bracket leaves the quartile
-    where it is, but leaves so few distinct values, about 6 in every `accuracy` rows, that they can
-    be counted before the shuffle and ranked exactly after it.
+    A sketch first brackets each quartile. Of the values outside a bracket only the count on either
+    side matters, which leaves about 6 in every `accuracy` values to be shuffled and ranked exactly.
+    Nulls are skipped, and a column without values has no row.
     """
-    value, quantile = F.col("value"), F.col("quantile")
-    values = values.where(value.isNotNull())
-    clamped = (
-        values.join(_brackets(values, group, accuracy), group)
-        .groupBy(group, "quantile", "n", F.least(F.greatest(value, "low"), "high").alias("value"))
+    value = F.col("value")
+    in_bracket = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf)
+    counts = (
+        _bracketed_values(numbers, accuracy)
+        .groupBy("column_name", "p", in_bracket.otherwise(value).alias("value"))
         .agg(F.count("*").alias("copies"))
     )
-    ranked = clamped.withColumn(
-        "rows_so_far", F.sum("copies").over(Window.partitionBy(group, "quantile").orderBy(value))
+    of_quartile = Window.partitionBy("column_name", "p")
+    ranked = counts.withColumns(
+        {
+            "position": F.col("p") * (F.sum("copies").over(of_quartile) - 1),
+            "so_far": F.sum("copies").over(of_quartile.orderBy(value)),
+        }
+    )
+    below = F.min(F.when(F.col("so_far") > F.floor("position"), value))
+    above = F.min(F.when(F.col("so_far") > F.ceil("position"), value))
+    between = below + (above - below) * (F.max("position") % 1)
+    checked = F.when(F.abs(between) < math.inf, between).otherwise(
+        F.raise_error("a quartile is not finite, or lies outside its bracket")
+    )
+    return (
+        ranked.groupBy("column_name", "p")
+        .agg(checked.alias("quartile"))
+        .groupBy("column_name")
+        .pivot("p", list(QUARTILES.values()))
+        .max("quartile")
+        .toDF("column_name", *QUARTILES)
     )
-
-    def interpolated(p: float) -> Column:
-        below, above = (
-            F.min(F.when((quantile == p) & (F.col("rows_so_far") > to_row(p * (F.col("n") - 1))), value))
-            for to_row in (F.floor, F.ceil)
-        )
-        return below + (above - below) * (p * (F.max("n") - 1) % 1)
-
-    return ranked.groupBy(group).agg(*(interpolated(p).alias(q) for q, p in QUARTILES.items()))
 
 
 def box_stats(values: DataFrame, group: str) -> DataFrame:
@@ -156,23 +165,26 @@ def bootstrap_means(
     )
 
 
-def _brackets(values: DataFrame, group: str, accuracy: int) -> DataFrame:
-    """Per group and quartile, `low` and `high` around both values that it lies between."""
-    # One part of the margin covers the error of the sketch and two the neighbouring rows. In a
-    # group with fewer rows than `accuracy` a part is less than a row, so it is left open.
+def _bracketed_values(numbers: DataFrame, accuracy: int) -> DataFrame:
+    """Each value once per quartile `p`, with `low` and `high` around that quartile's neighbours."""
+    # One part of the margin covers the error of the sketch, and two cover the neighbouring rows.
+    # With fewer values than `accuracy` a part is less than a row, so the bracket is left open.
     margin = 3 / accuracy
     ends = [p + side * margin for p in QUARTILES.values() for side in (-1, 1)]
-    sketches = values.groupBy(group).agg(
-        F.count("*").alias("n"), F.percentile_approx("value", ends, accuracy).alias("ends")
+    sketches = [
+        F.when(F.count(name) >= accuracy, F.percentile_approx(name, ends, accuracy))
+        for name in numbers.columns
+    ]
+    index = F.col("index")
+    brackets = as_rows(
+        {"p": p, "low": F.col("ends")[2 * i], "high": F.col("ends")[2 * i + 1]}
+        for i, p in enumerate(QUARTILES.values())
     )
-    found = F.when(F.col("n") >= accuracy, F.col("ends"))
-    return sketches.select(
-        group,
-        "n",
-        as_rows(
-            {"quantile": p, "low": found[2 * i], "high": found[2 * i + 1]}
-            for i, p in enumerate(QUARTILES.values())
-        ),
+    return (
+        numbers.select(F.posexplode(F.array(*numbers.columns)).alias("index", "value"))
+        .where(F.col("value").isNotNull())
+        .withColumn("ends", once(numbers.agg(F.array(*sketches)).scalar()[index]))
+        .select(F.lit(numbers.columns)[index].alias("column_name"), "value", brackets)
     )
 
 

@@ -39,26 +39,22 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def numeric_summary(table: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    numbers = {
-        field.name: F.col(field.name).cast("double")
-        for field in table.schema
-        if isinstance(field.dataType, NumericType)
-    }
-    moments = table.agg(
+    names = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    numbers = table.select(*(F.col(name).cast("double") for name in names))
+    moments = numbers.agg(
         as_rows(
             {
                 "column_name": name,
-                "n": F.count(value),
-                "mean": F.avg(value),
-                "std_dev": F.stddev_samp(value),
-                "min_value": F.min(value),
-                "max_value": F.max(value),
+                "n": F.count(name),
+                "mean": F.avg(name),
+                "std_dev": F.stddev_samp(name),
+                "min_value": F.min(name),
+                "max_value": F.max(name),
             }
-            for name, value in numbers.items()
+            for name in names
         )
     )
-    values = table.select(as_rows({"column_name": n, "value": v} for n, v in numbers.items()))
-    return moments.join(exact_quartiles(values, "column_name"), "column_name", "left").select(
+    return moments.join(F.broadcast(exact_quartiles(numbers)), "column_name", "left").select(
         "column_name", "n", "mean", "std_dev", "min_value", *QUARTILES, "max_value"
     )
 

@@ -27,12 +27,14 @@ FROM {lexicon_scored("reviews")} WHERE {collapsed("text")} <> '' GROUP BY score,
 """
 
 LEXICON_GAPS = f"""
-SELECT token, count(*) AS n_reviews, avg(score) AS avg_score,
-    (avg(score) - (SELECT avg(score) FROM reviews)) * sqrt(count(*)) AS evidence
-FROM (SELECT DISTINCT review_id, score,
-    lower(unnest(regexp_extract_all(text, '{BARE_WORD}'))) AS token FROM reviews)
-WHERE score IS NOT NULL AND token NOT IN (SELECT token FROM lexicon)
-GROUP BY token ORDER BY abs(evidence) DESC, token LIMIT 100
+WITH words AS (
+    SELECT token, count(*) AS n_reviews, avg(score) AS avg_score,
+        (avg(score) - (SELECT avg(score) FROM reviews)) * sqrt(count(*)) AS evidence
+    FROM (SELECT DISTINCT review_id, score,
+        lower(unnest(regexp_extract_all(text, '{BARE_WORD}'))) AS token FROM reviews)
+    WHERE score IS NOT NULL AND token NOT IN (SELECT token FROM lexicon) GROUP BY token
+)
+SELECT * FROM words ORDER BY abs(evidence) DESC, token LIMIT 100
 """
 
 MODEL_PROBABILITIES = f"""

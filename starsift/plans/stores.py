@@ -69,11 +69,11 @@ def append_live_predictions(
 ) -> DataFrame:
     """Append every feed row, failures included, to the live table that the dashboards read."""
     output = output or files.scratch_folder(spark, "live")
-    if not read_or_empty(spark, output, schemas.LIVE_PREDICTIONS).inputFiles():
+    if not read_or_empty(spark, schemas.LIVE_PREDICTIONS, output).inputFiles():
         save_table(read_table(spark, data_dir, "realtime_predictions"), output)
     rows = bookkeeping.as_live_rows(read_table(spark, data_dir, "prediction_feed"))
     last_old_id = append_with_ids(rows, output)
-    live = read_or_empty(spark, output, schemas.LIVE_PREDICTIONS)
+    live = read_or_empty(spark, schemas.LIVE_PREDICTIONS, output)
     return live.withColumn("appended", F.col("id") > last_old_id)
 
 
@@ -82,7 +82,7 @@ def append_batch_metrics(spark: SparkSession, data_dir: str, output: str | None
     output = output or files.scratch_folder(spark, "metrics")
     metrics = bookkeeping.batch_metrics(read_table(spark, data_dir, "prediction_feed"))
     append_with_ids(metrics, output)
-    return read_or_empty(spark, output, metrics.schema)
+    return read_or_empty(spark, metrics.schema, output)
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,12 @@ def appending(df: DataFrame) -> DataFrameWriter:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path, reachable by every executor, under `spark.checkpoint.dir`."""
-    return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach, in `spark.checkpoint.dir`.
+
+    Results may still read from it, so it lives on in a folder named after the application.
+    """
+    root = _scratch_root(spark).rstrip("/")
+    return f"{root}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def _scratch_root(spark: SparkSession) -> str:

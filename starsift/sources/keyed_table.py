@@ -29,12 +29,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return read_or_empty(self.spark, self.path, self.schema)
+        return read_or_empty(self.spark, self.schema, self.path)
 
-    def read_partitions(self, numbers: Iterable[int]) -> DataFrame | None:
-        """The rows of some partitions, without listing the others; None if they do not exist."""
-        folders = [folder for folder in map(self._folder, numbers) if files.exists(self.spark, folder)]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else None
+    def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some partitions, without listing the others."""
+        return read_or_empty(self.spark, self.schema, *map(self._folder, numbers))
 
     def insert(self, rows: DataFrame, partition: int) -> None:
         """Add rows whose keys are known to be new and to fall in one partition."""
@@ -49,7 +48,7 @@ class KeyedTable:
         rows.persist()
         try:
             stored = self.read_partitions(rows.agg(F.collect_set(self.partition)).first()[0])
-            self._replace_partitions(rows if stored is None else self._merged(stored, rows))
+            self._replace_partitions(self._merged(stored, rows))
         finally:
             rows.unpersist()
 

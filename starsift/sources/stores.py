@@ -8,9 +8,8 @@ from starsift.operators.ranking import last_per_key
 from starsift.sources import files
 from starsift.sources.keyed_table import KeyedTable
 
-# A partition holds 2^8 consecutive batches. New batches are appended to it, and only a replay
-# makes it be rewritten.
-_PARTITION_BITS = 8
+# A partition holds 2^10 consecutive batches.
+_PARTITION_BITS = 10
 
 
 class PredictionStore:
@@ -29,13 +28,19 @@ class PredictionStore:
         self._table.upsert(store_rows(predictions))
 
     def upsert_batch(self, predictions: DataFrame, batch_id: int) -> None:
-        """`upsert` for the rows of one batch, which rewrites nothing if the batch is new."""
+        """`upsert` for the rows of one batch, which only appends unless a stored row must change.
+
+        Neither a new batch nor a replay of the same rows then costs more than the batch itself.
+        """
         partition = batch_id >> _PARTITION_BITS
-        neighbours = self._table.read_partitions([partition])
-        if neighbours is None or neighbours.where(F.col("batch_id") == batch_id).isEmpty():
-            self._table.insert(store_rows(predictions), partition)
-        else:
-            self.upsert(predictions)
+        rows, stored = store_rows(predictions), self._table.read_partitions([partition])
+        stored = stored.where(F.col("batch_id") == batch_id)
+        if not stored.isEmpty():
+            rows = rows.select(*stored.columns).subtract(stored)
+            if not rows.join(stored, list(schemas.PREDICTION_KEY), "left_semi").isEmpty():
+                self._table.upsert(rows)
+                return
+        self._table.insert(rows, partition)
 
 
 def store_rows(predictions: DataFrame) -> DataFrame:

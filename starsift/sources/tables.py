@@ -9,7 +9,11 @@ from pyspark.sql.types import StructType
 from starsift import schemas
 from starsift.sources import files
 
+# By default Spark reads files in splits between these sizes.
 _SPLIT_BYTES = 128 * 2**20
+_UNSPLIT_BYTES = 4 * 2**20
+
+# With less compressed text than this, a task costs more than it saves.
 _MIN_TASK_BYTES = 128 * 2**10
 
 
@@ -20,7 +24,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named table with its declared schema."""
-    return _read(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return _read(spark, schemas.TABLES[name], table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,30 +33,30 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of a few small files to the idle cores. Larger scans are not shuffled."""
+    """Deal out a scan that would leave most cores idle. One with enough splits is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan_bytes(scan) >= cores * _SPLIT_BYTES:
+    size = _scan_bytes(scan)
+    if size >= cores * _SPLIT_BYTES:
         return scan
+    busy = len(scan.inputFiles())
+    if busy < cores and size > _UNSPLIT_BYTES * busy:
+        # How far large files split depends on their row groups. Finding out reads no column.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
     tasks = useful_tasks(scan)
-    return scan if len(scan.inputFiles()) >= tasks else scan.repartition(tasks)
+    return scan.repartition(tasks) if 0 < 2 * busy <= tasks else scan
 
 
 def useful_tasks(scan: DataFrame) -> int:
     """How many of the cores a scan has enough data for."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(scan_bytes(scan) / _MIN_TASK_BYTES)))
-
-
-def scan_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a scan, known without running a job."""
-    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(1, min(cores, math.ceil(_scan_bytes(scan) / _MIN_TASK_BYTES)))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that may not have been written yet."""
-    if files.exists(spark, path):
-        return _read(spark, path, schema)
-    return spark.range(0).select().to(schema.toNullable())
+def read_or_empty(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Read folders that may not have been written yet."""
+    if written := [path for path in paths if files.exists(spark, path)]:
+        return _read(spark, schema, *written)
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
@@ -71,7 +75,7 @@ def append_with_ids(rows: DataFrame, path: str, id_column: str = "id") -> int:
 
     The ids have gaps, which spares a shuffle. Without rows nothing is written.
     """
-    stored = read_or_empty(rows.sparkSession, path, StructType().add(id_column, "long"))
+    stored = read_or_empty(rows.sparkSession, StructType().add(id_column, "long"), path)
     highest = stored.agg(F.max(id_column)).first()[0] or 0
     if not rows.isEmpty():
         new_id = F.monotonically_increasing_id() + (highest + 1)
@@ -79,6 +83,11 @@ def append_with_ids(rows: DataFrame, path: str, id_column: str = "id") -> int:
     return highest
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The declared columns alone, without any that the names of partition folders add."""
-    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
+    return spark.read.schema(schema).parquet(*paths).to(schema.toNullable())
+
+
+def _scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, known without running a job."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

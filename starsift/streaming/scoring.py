@@ -36,7 +36,7 @@ class ScoringOutput:
 
     def live(self) -> DataFrame:
         """Every scored event, failed ones included."""
-        return read_or_empty(self.spark, self.live_path, schemas.SCORED_EVENTS)
+        return read_or_empty(self.spark, schemas.SCORED_EVENTS, self.live_path)
 
     def live_stream(self) -> DataFrame:
         """The live table as a stream, for the monitors. It may be opened before the first batch."""
@@ -47,7 +47,7 @@ class ScoringOutput:
 
     def metrics(self) -> DataFrame:
         """The metrics of every batch."""
-        return read_or_empty(self.spark, self.metrics_path, schemas.BATCH_METRICS)
+        return read_or_empty(self.spark, schemas.BATCH_METRICS, self.metrics_path)
 
 
 def start_scoring(
@@ -90,7 +90,7 @@ class _BatchSink:
             stamped = self.scorer(events).withColumns(stamps)
             save_table(stamped.to(schemas.SCORED_EVENTS).drop("batch_id"), live)
 
-        scored = read_or_empty(spark, live, schemas.SCORED_EVENTS)
+        scored = read_or_empty(spark, schemas.SCORED_EVENTS, live)
         scored = scored.withColumn("batch_id", F.lit(batch_id).cast("long"))
         stored, failed = as_stored_rows(scored), has_failed()
         metric_id = F.xxhash64(F.lit(folder), "metric_name", "sentiment")

@@ -130,7 +130,7 @@ def odd_tables(seed: int = 7, size: int = 6 * len(TEXTS)) -> dict[str, list]:
             "error": pick([None, None, "", " ", "timeout after 30 s", "timeout after 5 s"]),
             "api_latency_ms": pick(_LATENCIES),
             "processed_at": pick(_TIME_TEXTS),
-            "batch_id": pick([0, 0, 1, 255, 256, -1, 2**40, 300 + i]),
+            "batch_id": pick([0, 0, 1, 1023, 1024, -1, 2**40, 300 + i]),
         }
 
     def csv_record(i: int) -> str:

@@ -1,6 +1,7 @@
 """Exact and estimated statistics, against brute force."""
 
 from bisect import bisect_left, bisect_right
+from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -24,12 +25,12 @@ def assert_near_rank(estimate, ordered, p):
 @pytest.mark.parametrize("accuracy", [20, 500, 10_000])
 def test_quartiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     random = np.random.default_rng(1)
-    groups = {f"normal {n}": random.normal(size=n) for n in (1, 2, 19, 20, 21, 22, 503, 30_002)}
-    groups["hot value"] = np.where(random.random(12_000) < 0.34, 0.5, random.random(12_000))
-    groups["gap at the median"] = np.repeat([1.0, 9.0], 6000)
-    rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    values = frame(spark, "name string, value double", rows).repartition(5)
-    found = tuples(distributions.exact_quartiles(values, "name", accuracy))
+    groups = {f"normal_{n}": random.normal(size=n) for n in (1, 2, 19, 20, 21, 22, 503, 30_002)}
+    groups["hot_value"] = np.where(random.random(12_000) < 0.34, 0.5, random.random(12_000))
+    groups["gap_at_the_median"] = np.repeat([1.0, 9.0], 6000)
+    columns = ", ".join(f"{name} double" for name in [*groups, "only_nulls"])
+    numbers = frame(spark, columns, list(zip_longest(*groups.values()))).repartition(5)
+    found = tuples(distributions.exact_quartiles(numbers, accuracy))
     assert {name: quartiles for name, *quartiles in found} == {
         name: pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-12)
         for name, values in groups.items()

@@ -21,26 +21,30 @@ def data_files(folder) -> set[Path]:
 
 def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_partition(spark, tmp_path):
     store = PredictionStore(spark, str(tmp_path / "store"))
-    store.upsert(frame(spark, KEYED, [(8, "7", 1, "old"), (9, "07", 1, "kept"), (7, "7", 999, "far")]))
+    store.upsert(frame(spark, KEYED, [(8, "7", 1, "old"), (9, "07", 1, "kept"), (7, "7", 9999, "far")]))
     before = data_files(tmp_path)
     store.upsert(frame(spark, KEYED, [(1, "7", 1, "first"), (2, "7", 1, None), (3, "7", 2, "next")]))
     assert tuples(store.read(), "review_id", "batch_id", "text") == [
         ("07", 1, "kept"),
         ("7", 1, None),
         ("7", 2, "next"),
-        ("7", 999, "far"),
+        ("7", 9999, "far"),
     ]
     assert len(before) == 2 and len(before & data_files(tmp_path)) == 1
 
 
-def test_a_new_batch_rewrites_nothing_and_a_replayed_one_doubles_nothing(spark, tmp_path):
+def test_a_batch_is_appended_unless_it_changes_a_stored_row(spark, tmp_path):
     store = PredictionStore(spark, str(tmp_path))
     store.upsert_batch(frame(spark, KEYED, [(1, "a", 0, "x")]), 0)
-    before = data_files(tmp_path)
-    store.upsert_batch(frame(spark, KEYED, [(2, "a", 1, "y")]), 1)
-    assert before < data_files(tmp_path)
+    first_files = data_files(tmp_path)
+    half_written = [(2, "a", 1, None)]
+    for rows in (half_written, [*half_written, (3, "b", 1, "y")]):
+        store.upsert_batch(frame(spark, KEYED, rows), 1)
+    assert first_files < data_files(tmp_path)
+    assert tuples(store.read(), "record_id", "text") == [(1, "x"), (2, None), (3, "y")]
+
     store.upsert_batch(frame(spark, KEYED, [(2, "a", 1, "z")]), 1)
-    assert tuples(store.read(), "batch_id", "text") == [(0, "x"), (1, "z")]
+    assert tuples(store.read(), "record_id", "text") == [(1, "x"), (2, "z"), (3, "y")]
 
 
 def test_a_feed_applied_piece_by_piece_gives_the_same_store(spark, odd_dir, tmp_path):
