@@ -9,7 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.models.locations import open_model
@@ -28,20 +28,28 @@ from starsift.streaming.mirrors import mirror_to_mongo, mirror_to_sql
 from starsift.streaming.redeliveries import start_deduplication
 from starsift.streaming.scoring import Mirror, ScoringOutput, start_scoring
 
-_HELP = {
-    "--data-dir": "folder with the tables as <name>.parquet",
-    "--source": "review CSV file, or a folder of them",
-    "--topic": "kafka://<servers>/<name>, or a folder",
-    "--model": "table of word weights, onnx:<folder> or stage:<models folder>/<name>/<stage>",
-    "--scorer": "a model (table, onnx:<folder>, stage:<folder>/<name>/<stage>) or a service's URL",
-    "--output": "folder to write to",
-    "--checkpoint": "folder in which the stream records its progress",
-    "--stream-output": "output folder of the scoring stream",
-    "--config": "TOML file with the fields of EvaluationConfig",
-    "--run-id": "name under which the run's records are saved",
-    "--reviews": "Parquet table of reviews",
-    "--texts": "Parquet table with a unique numeric id and a text",
-    "--word-forms": "Parquet table of stop words and lemmas",
+_FLAGS = {
+    "--data-dir": dict(help="folder with the tables as <name>.parquet"),
+    "--source": dict(help="review CSV file, or a folder of them"),
+    "--reviews": dict(help="Parquet table of reviews"),
+    "--texts": dict(help="Parquet table with a unique numeric id and a text"),
+    "--word-forms": dict(help="Parquet table of stop words and lemmas"),
+    "--topic": dict(help="kafka://<servers>/<name>, or a folder"),
+    "--stream-output": dict(help="output folder of the scoring stream"),
+    "--model": dict(help="table of word weights, onnx:<folder> or stage:<folder>/<name>/<stage>"),
+    "--scorer": dict(help="URL of a scoring service, or a model as for `run --model`"),
+    "--output": dict(help="folder to write to"),
+    "--save": dict(help="folder to save the result to as Parquet, instead of showing it"),
+    "--rows": dict(help="how many rows to show", type=int, default=50),
+    "--limit": dict(help="publish only the first events", type=int),
+    "--checkpoint": dict(help="folder in which the stream records its progress"),
+    "--follow": dict(help="keep running once caught up", action="store_true"),
+    "--starting-offsets": dict(help="where a new Kafka stream starts", default="earliest"),
+    "--tasks": dict(help="spread each batch over this many tasks, for a slow model", type=int),
+    "--schema": dict(help="columns such as 'user_id string, label double'"),
+    "--config": dict(help="TOML file with the fields of EvaluationConfig"),
+    "--run-id": dict(help="name under which the run's records are saved"),
+    "--stages": dict(help="run only these", nargs="+", choices=STAGES, default=STAGES),
 }
 _LIVE_MONITORS = {"sentiment": monitors.sentiment_per_minute, "accuracy": monitors.accuracy_windows}
 
@@ -56,11 +64,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job or report, and show or save its result."""
-    result = catalog.jobs()[args.job](spark, args.data_dir)
-    if args.save:
-        save_table(result, args.save)
-    else:
-        result.show(args.rows, truncate=60)
+    job = catalog.jobs()[args.job]
+    options = {name: value for name in ("output", "model") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no --{unknown.pop()}")
+    if args.model:
+        options["model"] = open_model(spark, args.model)
+    _deliver(job(spark, args.data_dir, **options), args)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -105,13 +115,13 @@ def _watch_products(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each product's sentiment mix and newest verdict."""
     messages = open_topic(args.topic, args.starting_offsets).stream(spark)
     monitor = monitors.product_sentiment(messages, open_model(spark, args.model))
-    monitor.start(args.output, args.checkpoint, args.follow).awaitTermination()
+    _watch(monitor, args)
 
 
 def _watch_live(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the live table's sentiment per minute, or of its sliding accuracy."""
     monitor = _LIVE_MONITORS[args.what](ScoringOutput(spark, args.stream_output).live_stream())
-    monitor.start(args.output, args.checkpoint, args.follow).awaitTermination()
+    _watch(monitor, args)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -130,6 +140,18 @@ def _submit(spark: SparkSession, args: Namespace) -> None:
     labels.select("feature_set", "positives").distinct().show()
 
 
+def _watch(monitor: monitors.Monitor, args: Namespace) -> None:
+    monitor.start(args.output, args.checkpoint, args.follow).awaitTermination()
+    _deliver(monitor.table(args.output).read(), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        save_table(result, args.save)
+    else:
+        result.show(args.rows, truncate=60)
+
+
 def _scorer(spark: SparkSession, location: str) -> Scorer:
     if location.startswith(("http://", "https://")):
         return partial(with_remote_predictions, service=HttpService(location))
@@ -150,37 +172,33 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable, *required: str, **options) -> argparse.ArgumentParser:
+    def add(command: Callable, required: str, optional: str = "") -> argparse.ArgumentParser:
         name = command.__name__.strip("_").replace("_", "-")
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **options)
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        for flag in required:
-            sub.add_argument(flag, required=True, help=_HELP[flag])
-        if "--checkpoint" in required:
-            sub.add_argument("--follow", action="store_true", help="keep running once caught up")
-        if {"--checkpoint", "--topic"} <= set(required):
-            sub.add_argument("--starting-offsets", default="earliest", help="for a new Kafka stream")
+        for flag in required.split():
+            sub.add_argument(flag, required=True, **_FLAGS[flag])
+        for flag in optional.split():
+            sub.add_argument(flag, **_FLAGS[flag])
         return sub
 
+    result, stream, from_topic = "--save --rows", "--output --checkpoint", "--starting-offsets"
+    run = add(_run, "--data-dir", f"--output --model {result}")
+    add(_publish, "--source --topic", "--limit")
+    add(_score, "--reviews --scorer --output")
+    add(_score_stream, f"--topic --scorer {stream}", f"--follow {from_topic} --tasks")
+    add(_archive, f"--topic {stream}", f"--follow {from_topic} --schema")
+    add(_deduplicate, f"--topic {stream}", f"--follow {from_topic}")
+    add(_watch_products, f"--topic --model {stream}", f"--follow {from_topic} {result}")
+    watch_live = add(_watch_live, f"--stream-output {stream}", f"--follow {result}")
+    add(_evaluate, "--config --run-id", "--stages")
+    add(_submit, "--reviews --texts --word-forms --output")
+
     jobs = catalog.jobs()
-    listing = "\n".join(f"{n}\n    {inspect.getdoc(job).splitlines()[0]}" for n, job in jobs.items())
-    run = add(_run, "--data-dir", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
     run.add_argument("job", choices=jobs, metavar="job", help="one of the jobs listed below")
-    run.add_argument("--save", help="folder to save the result to, as Parquet")
-    run.add_argument("--rows", type=int, default=50, help="how many rows to show")
-
-    publish = add(_publish, "--source", "--topic")
-    publish.add_argument("--limit", type=int, help="publish only the first events")
-    add(_score, "--reviews", "--scorer", "--output")
-    stream = add(_score_stream, "--topic", "--scorer", "--output", "--checkpoint")
-    stream.add_argument("--tasks", type=int, help="spread each batch out, for a slow model")
-    archiving = add(_archive, "--topic", "--output", "--checkpoint")
-    archiving.add_argument("--schema", help="columns such as 'user_id string, label double'")
-    add(_deduplicate, "--topic", "--output", "--checkpoint")
-    add(_watch_products, "--topic", "--model", "--output", "--checkpoint")
-    watch = add(_watch_live, "--stream-output", "--output", "--checkpoint")
-    watch.add_argument("what", choices=_LIVE_MONITORS)
-    evaluate = add(_evaluate, "--config", "--run-id")
-    evaluate.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    add(_submit, "--reviews", "--texts", "--word-forms", "--output")
+    run.epilog = "\n".join(
+        f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items()
+    )
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
+    watch_live.add_argument("what", choices=_LIVE_MONITORS)
     return parser

@@ -1,7 +1,7 @@
 """Number parsing and arithmetic that never raises on dirty data."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -28,16 +28,11 @@ def round_computed(value: Column, decimals: int) -> Column:
     return F.round(F.round(value, decimals + 8), decimals)
 
 
-def total(values: Iterable[Column]) -> Column:
-    """The sum of several columns of one row."""
-    return reduce(operator.add, values)
-
-
 def softmax(logits: Sequence[Column]) -> list[Column]:
     """Probabilities from logits, without overflow."""
     peak = F.greatest(*logits)
     odds = [F.exp(logit - peak) for logit in logits]
-    whole = total(odds)
+    whole = reduce(operator.add, odds)
     return [odd / whole for odd in odds]
 
 

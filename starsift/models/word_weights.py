@@ -15,6 +15,7 @@ from starsift.functions.labels import CLASSES
 from starsift.functions.text import ascii_words
 from starsift.models.base import MAX_TOKENS, BatchModel, Predict, SentimentModel
 from starsift.operators.lookup import look_up
+from starsift.sources.tables import collect_if_small
 
 MAX_SHIPPED_WORDS = 1_000_000
 
@@ -37,10 +38,10 @@ def word_weight_model(
     A larger table stays distributed and is joined.
     """
     weights = weights.select("token", *_WEIGHT_COLUMNS)
-    head = weights.limit(max_shipped_words + 1).toArrow()
-    if head.num_rows > max_shipped_words:
+    shipped = collect_if_small(weights, max_shipped_words)
+    if shipped is None:
         return JoinedWordWeights(name, version, max_tokens, weights)
-    return ShippedWordWeights(name, version, max_tokens, head)
+    return ShippedWordWeights(name, version, max_tokens, shipped)
 
 
 @dataclass(frozen=True, eq=False)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.times import format_time, parse_time
-from starsift.operators.ranking import last_per_key
+from starsift.operators.keys import last_per_key, without_keys
 from starsift.schemas import LIVE_PREDICTIONS, PREDICTION_KEY
 
 
@@ -41,7 +41,11 @@ def batch_metrics(predictions: DataFrame) -> DataFrame:
         .agg(F.expr(f"IF(grouping(prediction) = 1, {of_batch}, {of_label}) AS metrics"))
         .select(batch, label, F.explode("metrics").alias("metric_name", "metric_value"))
         .selectExpr(
-            "batch_id", "metric_name", "prediction AS sentiment", "metric_value", "now() AS metric_time"
+            "batch_id",
+            "metric_name",
+            "prediction AS sentiment",
+            "metric_value",
+            "now() AS metric_time",
         )
     )
 
@@ -50,7 +54,8 @@ def with_origin(merged: DataFrame, stored: DataFrame, upserted: DataFrame) -> Da
     """Add `origin`: whether upserting into `stored` has 'inserted', 'updated' or 'kept' a row."""
     changed = upserted.select(*PREDICTION_KEY).distinct()
     changes = with_presence(changed, stored, "was_stored").select(
-        *PREDICTION_KEY, F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("origin")
+        *PREDICTION_KEY,
+        F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("origin"),
     )
     return merged.join(changes, list(PREDICTION_KEY), "left").fillna({"origin": "kept"})
 
@@ -101,7 +106,4 @@ def tally_stores(live: DataFrame, stored: DataFrame, metrics: DataFrame) -> Data
 def pending_failures(dead_letters: DataFrame, history: DataFrame) -> DataFrame:
     """The last dead letter of each review that never reached the history, with its `failures`."""
     last = last_per_key(dead_letters, ["review_id"], "record_id", F.count("*").alias("failures"))
-    # Spark drops a plain distinct from the right of an anti join, and with it the protection
-    # against a review that is stored very often. Counting keeps it.
-    stored = history.groupBy("review_id").agg(F.count("*").alias("_stored"))
-    return last.join(stored, "review_id", "left").where(F.col("_stored").isNull()).drop("_stored")
+    return without_keys(last, history, ["review_id"])

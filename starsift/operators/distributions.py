@@ -1,4 +1,4 @@
-"""Histograms, quartiles and confidence intervals that never gather a group's values in one place."""
+"""Histograms, quartiles and confidence intervals that never gather all values in one place."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -148,13 +148,15 @@ def bootstrap_means(
     is_data = F.col("resample") == 0
     draw = _poisson_one(F.xxhash64(F.lit(seed), group, "bucket", "resample"))
     size, total = (F.sum(F.col("times") * F.col(name)) for name in ("n", "total"))
+    mean = F.least(F.greatest(total / size, F.min("low")), F.max("high"))
+    cores = values.sparkSession.sparkContext.defaultParallelism
     means = (
-        sums.repartition(min(buckets, values.sparkSession.sparkContext.defaultParallelism), "bucket")
+        sums.repartition(min(buckets, cores), "bucket")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("times", F.when(is_data, 1).otherwise(draw))
         .where(F.col("times") > 0)
         .groupBy(group, "resample")
-        .agg(size.alias("n"), F.least(F.greatest(total / size, F.min("low")), F.max("high")).alias("mean"))
+        .agg(size.alias("n"), mean.alias("mean"))
     )
     interval = F.percentile(F.when(~is_data, F.col("mean")), [(1 - level) / 2, (1 + level) / 2])
     return means.groupBy(group).agg(

@@ -23,7 +23,7 @@ from starsift.functions.labels import (
     class_name,
     polarity_label,
 )
-from starsift.functions.numbers import ratio_or_zero, round_computed, total
+from starsift.functions.numbers import ratio_or_zero, round_computed
 from starsift.operators.inference import PROBABILITY_COLUMNS
 
 SCORERS = ("lexicon", "model")
@@ -56,7 +56,9 @@ def label_distribution(scored: DataFrame) -> DataFrame:
     """Count `n` and percentage `pct` of each `label` that the stars or a scorer (`source`) give."""
     labels = as_rows({"source": s, "label": F.col(name)} for s, name in _LABEL_COLUMNS.items())
     counts = scored.select(labels).dropna().groupBy("source", "label").agg(F.count("*").alias("n"))
-    return counts.withColumn("pct", 100 * F.col("n") / F.sum("n").over(Window.partitionBy("source")))
+    return counts.withColumn(
+        "pct", 100 * F.col("n") / F.sum("n").over(Window.partitionBy("source"))
+    )
 
 
 def classification_report(scored: DataFrame) -> DataFrame:

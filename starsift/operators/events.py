@@ -23,8 +23,9 @@ def build_events(records: DataFrame, limit: int | None = None) -> DataFrame:
     filled = records.where(~is_blank(F.col("text"))).fillna("")
     if limit:
         filled = filled.orderBy("row_no").limit(limit)
+    review_id = F.coalesce(F.nullif("review_id", F.lit("")), F.col("row_no").cast("string"))
     return filled.select(
-        F.coalesce(F.nullif("review_id", F.lit("")), F.col("row_no").cast("string")).alias("review_id"),
+        review_id.alias("review_id"),
         "product_id",
         "user_id",
         "profile_name",

@@ -99,7 +99,8 @@ def summary_terms(reviews: DataFrame, word_forms: DataFrame, limit: int) -> Data
     """The most frequent words of the summaries, without stop words, weighted against the first."""
     terms = F.regexp_extract_all(F.lower("summary"), F.lit(r"\p{L}(?:[\p{L}']*\p{L})?"), 0)
     stop_words = word_forms.where("is_stop").select(F.col("form").alias("term"))
-    counts = reviews.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    occurrences = reviews.select(F.explode(terms).alias("term"))
+    counts = occurrences.groupBy("term").agg(F.count("*").alias("n"))
     top = counts.join(stop_words, "term", "left_anti").orderBy(F.desc("n"), "term").limit(limit)
     return top.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy()))
 

@@ -46,7 +46,9 @@ def with_predictions(
     text, error, logits = F.col("text"), F.col("error"), _logits()
     invalid = F.when(is_blank(text), BLANK_TEXT_ERROR)
     if max_chars is not None:
-        invalid = invalid.when(F.length(text) > max_chars, f"the text exceeds {max_chars} characters")
+        invalid = invalid.when(
+            F.length(text) > max_chars, f"the text exceeds {max_chars} characters"
+        )
     cleaned = reviews.withColumn("error", invalid).withColumn(
         "cleaned_text", once(F.when(error.isNull(), clean_for_model(text)))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import FALLBACK
-from starsift.operators.ranking import last_per_key
+from starsift.operators.keys import last_per_key
 
 _RESULT_COLUMNS = (*FALLBACK, "error", "api_latency_ms")
 

@@ -74,7 +74,9 @@ _EMPHASIS = f"""({_PER_EXCLAMATION}D * least(_tally.exclamations, {_MAX_EXCLAMAT
            WHEN _tally.questions > 1 THEN {_PER_QUESTION}D * _tally.questions ELSE 0 END)"""
 
 # The emphasis moves the sum away from zero, and goes to whichever side is larger.
-_NET, _UP, _DOWN = "(_tally.up - _tally.down)", "(_tally.up + _tally.n_up)", "(_tally.down + _tally.n_down)"
+_NET = "(_tally.up - _tally.down)"
+_UP = "(_tally.up + _tally.n_up)"
+_DOWN = "(_tally.down + _tally.n_down)"
 _STRESSED = f"""struct(
     IF(abs({_NET}) < {_NOISE}, 0, {_NET} + signum({_NET}) * {_EMPHASIS}) AS net,
     {_DOWN} + IF({_DOWN} - {_UP} < {_NOISE}, 0, {_EMPHASIS}) AS neg,

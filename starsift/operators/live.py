@@ -90,7 +90,10 @@ def rating_points(live: DataFrame, limit: int, min_confidence: float | None = No
     wanted = confidence.isNotNull() if min_confidence is None else confidence >= min_confidence
     points = live.where(F.col("score").isNotNull() & wanted).orderBy("id").limit(limit)
     return points.select(
-        "id", F.col("score").alias("rating"), F.round(confidence, 2).alias("confidence"), "prediction"
+        "id",
+        F.col("score").alias("rating"),
+        F.round(confidence, 2).alias("confidence"),
+        "prediction",
     )
 
 
@@ -129,7 +132,8 @@ def daily_distincts(live: DataFrame) -> DataFrame:
         F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_SKETCH_BITS)).alias(name)
         for name in ids
     ]
-    return daily.withColumn("period", periods).groupBy("period").agg(F.sum("n").alias("n"), *estimates)
+    by_period = daily.withColumn("period", periods).groupBy("period")
+    return by_period.agg(F.sum("n").alias("n"), *estimates)
 
 
 def dashboard(live: DataFrame, metrics: DataFrame, now: datetime | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Ordering without a global sort: top rows, the last row of each key, and row numbers."""
+"""Ordering without a global sort: top rows and row numbers."""
 
 import math
-from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -18,16 +17,6 @@ def top_rows(df: DataFrame, limit: int, *order: Column) -> DataFrame:
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def last_per_key(df: DataFrame, key: Sequence[str], order: str, *extra: Column) -> DataFrame:
-    """The whole row with the highest `order` for each key, beside any `extra` aggregates.
-
-    This is an aggregate rather than a window, so a hot key shrinks before the shuffle.
-    """
-    rest = [name for name in df.columns if name not in key]
-    last = df.groupBy(*key).agg(F.max_by(F.struct(*rest), order).alias("_last"), *extra)
-    return last.select("*", "_last.*").drop("_last")
-
-
 def number_rows(df: DataFrame, order: str, into: str) -> DataFrame:
     """Number the rows from 1, without gaps, by a numeric column that is unique and never null.
 

@@ -79,7 +79,9 @@ def _fill_calls(texts: Iterable[str | None], size: int) -> Iterator[list[str | N
         yield chunk
 
 
-def _score_chunk(chunk: list[str | None], service: ScoringService, policy: CallPolicy) -> list[dict]:
+def _score_chunk(
+    chunk: list[str | None], service: ScoringService, policy: CallPolicy
+) -> list[dict]:
     # The ids are positions in the call, because review ids may repeat.
     items = [{"id": str(i), "text": text} for i, text in enumerate(chunk) if text is not None]
     outcomes = _call_with_retries(items, service, policy) if items else {}

@@ -84,7 +84,7 @@ def contradictions(scored: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def product_scorecard(predicted: DataFrame) -> DataFrame:
-    """Per product: reviews, users, mean stars, the mix of predictions and how many oppose the stars."""
+    """Per product: reviews, users, mean stars, predictions and how many oppose the stars."""
     prediction, truth = F.col("prediction"), star_label(F.col("score"))
     opposed = ((prediction == POSITIVE) & (truth == NEGATIVE)) | (
         (prediction == NEGATIVE) & (truth == POSITIVE)

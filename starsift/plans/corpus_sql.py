@@ -31,7 +31,8 @@ UNION ALL SELECT 'overall_avg_score', 'all', avg(score) FROM rated
 
 COLUMN_PROFILE = "\nUNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {number} AS column_no,
-    MAP {{'BIGINT': 'bigint', 'INTEGER': 'int', 'VARCHAR': 'string'}}[typeof(min({name}))] AS data_type,
+    MAP {{'BIGINT': 'bigint', 'INTEGER': 'int',
+        'VARCHAR': 'string'}}[typeof(min({name}))] AS data_type,
     count({name}) AS non_null, count(*) AS n_rows FROM reviews"""
     for number, name in enumerate(REVIEWS.names, 1)
 )
@@ -39,8 +40,11 @@ COLUMN_PROFILE = "\nUNION ALL ".join(
 NUMERIC_SUMMARY = "\nUNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std_dev,
     min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
-    quantile_cont(x, 0.75) AS q3, max(x) AS max_value FROM (SELECT {name}::DOUBLE AS x FROM reviews)"""
-    for name in ("review_id", "helpfulness_numerator", "helpfulness_denominator", "score", "review_time")
+    quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+        FROM (SELECT {name}::DOUBLE AS x FROM reviews)"""
+    for name in (
+        "review_id", "helpfulness_numerator", "helpfulness_denominator", "score", "review_time"
+    )
 )
 
 REVIEW_FEATURES = f"SELECT review_id, n_chars, n_words, helpfulness FROM {_FEATURES}"
@@ -78,7 +82,8 @@ FEATURE_CORRELATIONS = "\nUNION ALL ".join(
 
 SUMMARY_TERM_FREQUENCIES = r"""
 SELECT term, count(*) AS n, count(*) / max(count(*)) OVER () AS weight
-FROM (SELECT trim(unnest(regexp_extract_all(lower(summary), '[\p{L}'']+')), '''') AS term FROM reviews)
+FROM (SELECT trim(unnest(regexp_extract_all(lower(summary), '[\p{L}'']+')), '''') AS term
+    FROM reviews)
 WHERE term <> '' AND term NOT IN (SELECT form FROM word_forms WHERE is_stop)
 GROUP BY term ORDER BY n DESC, term LIMIT 200
 """

@@ -48,7 +48,14 @@ def recent_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest predictions of the last half hour, each with the start of its review."""
     newest = live.newest(live.in_range(_live(spark, data_dir)), 50)
     return live.with_preview(newest, 100).select(
-        "id", "place", "processed_at", "review_id", "prediction", "confidence", "api_latency_ms", "preview"
+        "id",
+        "place",
+        "processed_at",
+        "review_id",
+        "prediction",
+        "confidence",
+        "api_latency_ms",
+        "preview",
     )
 
 

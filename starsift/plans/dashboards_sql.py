@@ -41,7 +41,8 @@ FROM {_IN_RANGE} GROUP BY ALL
 
 CONFIDENCE_RANKING_IN_RANGE = f"""
 SELECT prediction, count(*) AS n, avg(confidence) AS avg_confidence,
-    row_number() OVER (ORDER BY avg(confidence) DESC NULLS LAST, prediction NULLS LAST)::INTEGER AS place
+    row_number() OVER (ORDER BY avg(confidence) DESC NULLS LAST, prediction NULLS LAST)::INTEGER
+        AS place
 FROM {_IN_RANGE} GROUP BY prediction
 """
 
@@ -94,6 +95,7 @@ WHERE day IS NOT NULL GROUP BY ROLLUP (day) HAVING n > 0
 """
 
 SORTED_DAILY_LATENCIES = f"""
-SELECT processed_at::DATE AS processed_day, list(api_latency_ms ORDER BY api_latency_ms) AS latencies
+SELECT processed_at::DATE AS processed_day,
+    list(api_latency_ms ORDER BY api_latency_ms) AS latencies
 FROM {LIVE} WHERE processed_at IS NOT NULL AND api_latency_ms IS NOT NULL GROUP BY ALL
 """

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.functions.labels import Thresholds
 from starsift.operators import evaluation, score_analysis

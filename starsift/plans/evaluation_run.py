@@ -110,7 +110,9 @@ class EvaluationRun:
         }
         if decision["registered"]:
             kept = keep_model(self.spark, config.model, self.versions.folder_for(config.run_id))
-            version = self.versions.register(kept, config.max_tokens, config.run_id, config.promote_to)
+            version = self.versions.register(
+                kept, config.max_tokens, config.run_id, config.promote_to
+            )
             decision |= {"model": config.model_name, "version": version, "stage": config.promote_to}
         self.records.save_values("decision", decision)
         log.info("Run %s: %s", config.run_id, decision)

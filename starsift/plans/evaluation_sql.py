@@ -4,7 +4,8 @@ from starsift.plans.shared_sql import best_class, class_name, polarity_label, ro
 
 _LABELLED = f"""(
     SELECT *, {polarity_label()} AS lexicon_label,
-        {best_class("model_neg", "model_neu", "model_pos")} AS class_id, {class_name()} AS model_label
+        {best_class("model_neg", "model_neu", "model_pos")} AS class_id,
+            {class_name()} AS model_label
     FROM model_scores)"""
 
 _JUDGED = f"""(
@@ -58,7 +59,8 @@ FROM model_scores LEFT JOIN reviews ON reviews.review_id = model_scores.review_i
 """
 
 LABEL_DISTRIBUTION = f"""
-SELECT source, label, count(*) AS n, 100 * count(*) / sum(count(*)) OVER (PARTITION BY source) AS pct
+SELECT source, label, count(*) AS n,
+    100 * count(*) / sum(count(*)) OVER (PARTITION BY source) AS pct
 FROM (SELECT unnest(['truth', 'lexicon', 'model']) AS source,
     unnest([truth, lexicon_label, model_label]) AS label FROM {_JUDGED})
 WHERE label IS NOT NULL GROUP BY source, label
@@ -98,7 +100,8 @@ WITH judged AS {_JUDGED}, counts AS (
         WHEN lex_compound >= pos_hundredths / 100 THEN 'positive'
         WHEN lex_compound <= neg_hundredths / 100 THEN 'negative'
         WHEN lex_compound IS NOT NULL THEN 'neutral' END) AS correct
-    FROM (SELECT step::INTEGER AS pos_hundredths, -unnest(range(5, 100, 5))::INTEGER AS neg_hundredths
+    FROM (SELECT step::INTEGER AS pos_hundredths,
+        -unnest(range(5, 100, 5))::INTEGER AS neg_hundredths
         FROM range(5, 100, 5) AS steps(step))
 )
 SELECT *, coalesce(correct / (SELECT nullif(count(*), 0) FROM judged), 0) AS accuracy,
@@ -121,7 +124,8 @@ WITH measured AS (
         unnest([lex_neg, lex_neu, lex_pos, model_neg, model_neu, model_pos]) AS value
     FROM {_JUDGED}
 ), binned AS (
-    SELECT *, least(1 + floor(10 * value), 10)::INTEGER AS bin FROM measured WHERE value BETWEEN 0 AND 1
+    SELECT *, least(1 + floor(10 * value), 10)::INTEGER AS bin FROM measured
+        WHERE value BETWEEN 0 AND 1
 )
 SELECT x.measure AS measure_x, y.measure AS measure_y, x.score, x.bin AS x_bin, y.bin AS y_bin,
     count(*) AS n
@@ -138,11 +142,13 @@ RATING_CONTRADICTIONS = "\nUNION ALL ".join(
 
 EXPORT_RUN_REPORTS = f"""
 WITH report AS ({CLASSIFICATION_REPORT}), flat AS (
-    SELECT scorer || '_' || unnest(['f1', 'precision', 'recall', 'support']) || '_' || class_name AS name,
+    SELECT scorer || '_' || unnest(['f1', 'precision', 'recall', 'support']) || '_'
+        || class_name AS name,
         unnest([f1_score, precision_score, recall_score, support]) AS value
     FROM report WHERE class_name NOT IN ('macro', 'weighted')
     UNION ALL
-    SELECT scorer || '_' || unnest(['accuracy', 'weighted_f1', 'weighted_precision', 'weighted_recall']),
+    SELECT scorer || '_'
+        || unnest(['accuracy', 'weighted_f1', 'weighted_precision', 'weighted_recall']),
         unnest([accuracy, f1_score, precision_score, recall_score])
     FROM report WHERE class_name = 'weighted'
 )
@@ -151,6 +157,7 @@ SELECT name AS metric_name, {rounded("value", 4)} AS metric_value FROM flat
 
 EXPORT_SCORED_CSV = """
 SELECT * REPLACE (nullif(product_id, '') AS product_id, nullif(user_id, '') AS user_id,
-    nullif(profile_name, '') AS profile_name, nullif(summary, '') AS summary, nullif(text, '') AS text)
+    nullif(profile_name, '') AS profile_name, nullif(summary, '') AS summary,
+        nullif(text, '') AS text)
 FROM reviews JOIN model_scores USING (review_id)
 """

@@ -63,7 +63,8 @@ GROUP BY bin
 LATENCY_HISTOGRAM = histogram("(SELECT api_latency_ms AS x FROM scored_reviews)", 20)
 
 CONFIDENCE_BAND_QUALITY = f"""
-SELECT CASE WHEN confidence < 0.6 THEN 'low' WHEN confidence < 0.8 THEN 'medium' ELSE 'high' END AS band,
+SELECT CASE WHEN confidence < 0.6 THEN 'low' WHEN confidence < 0.8 THEN 'medium'
+    ELSE 'high' END AS band,
     count(*) AS n, count(*) FILTER (lower(prediction) = {star_label()}) AS correct,
     correct / n AS accuracy
 FROM scored_reviews WHERE confidence IS NOT NULL AND score IS NOT NULL GROUP BY band

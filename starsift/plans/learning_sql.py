@@ -18,7 +18,8 @@ _CORPUS = _tokens("reviews", "review_id")
 _VOCABULARY = f"""(
     SELECT token AS term,
         ln((1 + (SELECT count(text) FROM reviews)) / (1 + count(DISTINCT doc))) + 1 AS idf
-    FROM {_CORPUS} WHERE length(token) >= 2 GROUP BY token ORDER BY count(*) DESC, token LIMIT 5000)"""
+    FROM {_CORPUS}
+        WHERE length(token) >= 2 GROUP BY token ORDER BY count(*) DESC, token LIMIT 5000)"""
 
 
 def _weights(tokens: str) -> str:

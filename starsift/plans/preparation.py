@@ -53,7 +53,9 @@ def publish(records: DataFrame, topic: Topic, limit: int | None = None) -> None:
     topic.publish(events.encode_events(events.build_events(records, limit)))
 
 
-def publish_review_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_review_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish a delivery of raw CSV records to a folder topic, and read its events back."""
     topic = FolderTopic(output or scratch_folder(spark, "topic"))
     publish(parse_review_records(read_spread(spark, data_dir, "review_csv")), topic)
@@ -84,7 +86,7 @@ def topic_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's light preparation: collapse white space, drop empty texts, add the true label."""
+    """Prepare as the stream does: collapse white space, drop empty texts, add the true label."""
     normalized = reviews.normalize(read_spread(spark, data_dir, "reviews"))
     return normalized.select("review_id", "summary", "text", "true_label")
 

@@ -26,8 +26,9 @@ from starsift.streaming.scoring import ScoringOutput, start_scoring
 def score_with_fallback(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None, max_chars: int = 2000
 ) -> DataFrame:
-    """Score each batch of the feed as one request, which falls back as a whole if one text fails."""
-    texts = read_spread(spark, data_dir, "prediction_feed").select("seq", "batch_id", "review_id", "text")
+    """Score each batch of the feed as one request, which falls back whole if one text fails."""
+    feed = read_spread(spark, data_dir, "prediction_feed")
+    texts = feed.select("seq", "batch_id", "review_id", "text")
     predicted = with_predictions(texts, model or default_model(spark, data_dir), max_chars)
     return fail_whole_requests(predicted.drop("text", "cleaned_text"), "batch_id").select(
         "seq",

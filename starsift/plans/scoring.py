@@ -95,14 +95,14 @@ def model_probabilities(
 
 
 def transformer_probabilities(spark: SparkSession, data_dir: str, export: str) -> DataFrame:
-    """`model_probabilities` by the pretrained transformer in a folder, cut to 512 subword tokens."""
+    """`model_probabilities` by a pretrained transformer, which reads 512 subword tokens."""
     return model_probabilities(spark, data_dir, TransformerModel(export))
 
 
 def score_reviews(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None
 ) -> DataFrame:
-    """The prediction service in bulk: validate, clean and classify, and add the lexicon polarity."""
+    """Validate, clean and classify each text as it is served, and add the lexicon polarity."""
     reviews = read_spread(spark, data_dir, "reviews")
     polar = with_lexicon_scores(reviews, read_table(spark, data_dir, "lexicon"))
     failed = F.col("error").isNotNull()
@@ -133,7 +133,9 @@ def score_with_both_models(
         RunLog(spark, f"{output}/runs", uuid.uuid4().hex),
     )
     scores = (*SCORE_COLUMNS, *PROBABILITY_COLUMNS)
-    return scored.select("review_id", "score", "true_label", *scores, "lexicon_label", "model_label")
+    return scored.select(
+        "review_id", "score", "true_label", *scores, "lexicon_label", "model_label"
+    )
 
 
 def product_sentiment_scorecard(

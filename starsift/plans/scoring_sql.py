@@ -56,7 +56,8 @@ FROM {model_scored("polar")} WHERE text IS NOT NULL AND score IS NOT NULL
 """
 
 PRODUCT_SENTIMENT_SCORECARD = f"""
-SELECT product_id, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users, avg(score) AS avg_score,
+SELECT product_id, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users,
+    avg(score) AS avg_score,
     count(*) FILTER (prediction = 'negative') AS n_negative,
     count(*) FILTER (prediction = 'neutral') AS n_neutral,
     count(*) FILTER (prediction = 'positive') AS n_positive,

@@ -5,7 +5,8 @@ from html.entities import html5
 SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 BARE_WORD = f"[^{SPACE}[:punct:]](?:[^{SPACE}]*[^{SPACE}[:punct:]])?"
 
-LIVE = "(SELECT * REPLACE (timezone('UTC', processed_at) AS processed_at) FROM realtime_predictions)"
+LIVE = """(
+    SELECT * REPLACE (timezone('UTC', processed_at) AS processed_at) FROM realtime_predictions)"""
 
 
 def star_label(score: str = "score") -> str:
@@ -83,7 +84,8 @@ CSV_FIELDS = """(
 # Each topic message, with `body` if it is a JSON object.
 MESSAGES = """(
     SELECT *, CASE WHEN json_type(valid) = 'OBJECT' THEN valid END AS body
-    FROM (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS valid FROM review_topic))"""
+    FROM (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS valid
+        FROM review_topic))"""
 
 EVENTS = f"""(
     SELECT * FROM (
@@ -136,7 +138,8 @@ def lexicon_scored(rows: str) -> str:
             count(*) FILTER (coalesce(valence, 0) = 0) AS others,
             length(text) - length(replace(text, '?', '')) AS questions,
             0.292e0 * least(length(text) - length(replace(text, '!', '')), 4) + CASE
-                WHEN questions > 3 THEN 0.96 WHEN questions > 1 THEN 0.18 * questions ELSE 0 END AS e
+                WHEN questions > 3 THEN 0.96 WHEN questions > 1 THEN 0.18 * questions
+                    ELSE 0 END AS e
         FROM {words_in_context(rows)} GROUP BY text
     ), stressed AS (
         SELECT text, others, CASE WHEN abs(net) < 1e-9 THEN 0 ELSE net + sign(net) * e END AS s,
@@ -171,7 +174,9 @@ def model_scored(rows: str, text: str = "text") -> str:
 
 def cleaned(rows: str) -> str:
     """The rows with `cleaned_text`."""
-    entities = " ".join(f"{name}={'+'.join(str(ord(c)) for c in value)}" for name, value in html5.items())
+    entities = " ".join(
+        f"{name}={'+'.join(str(ord(c)) for c in value)}" for name, value in html5.items()
+    )
     legacy = "|".join(sorted((name for name in html5 if ";" not in name), key=len, reverse=True))
     return rf"""(
     WITH entities AS (
@@ -189,7 +194,8 @@ def cleaned(rows: str) -> str:
         SELECT text, string_agg(CASE
             WHEN i = 1 THEN piece
             WHEN digits <> '' THEN chr(CASE WHEN point BETWEEN 1 AND 127
-                OR point BETWEEN 160 AND 55295 THEN point ELSE 65533 END) || piece[length(digits) + 1:]
+                OR point BETWEEN 160 AND 55295 THEN point ELSE 65533 END)
+                    || piece[length(digits) + 1:]
             ELSE coalesce(closed.value || piece[length(closed.name) + 1:],
                 unclosed.value || piece[length(unclosed.name) + 1:], '&' || piece)
             END, '' ORDER BY i) AS plain
@@ -199,7 +205,8 @@ def cleaned(rows: str) -> str:
         GROUP BY text
     )
     SELECT given.*, lower(trim(regexp_replace(regexp_replace(regexp_replace(plain,
-        '<[^>]+>', ' ', 'g'), '(http|www)[^{SPACE}]+', ' ', 'g'), '[^A-Za-z]+', ' ', 'g'))) AS cleaned_text
+        '<[^>]+>', ' ', 'g'), '(http|www)[^{SPACE}]+', ' ', 'g'), '[^A-Za-z]+', ' ', 'g')))
+            AS cleaned_text
     FROM {rows} AS given LEFT JOIN decoded USING (text))"""
 
 
@@ -219,12 +226,15 @@ def served(rows: str) -> str:
 def histogram(values: str, bins: int) -> str:
     """Equal bins from the lowest to the highest of the values `x`."""
     return f"""
-    WITH spanned AS (SELECT x, min(x) OVER () AS a, max(x) OVER () AS b FROM {values} WHERE x IS NOT NULL),
+    WITH spanned AS (SELECT x, min(x) OVER () AS a, max(x) OVER () AS b FROM {values}
+        WHERE x IS NOT NULL),
     counts AS (
-        SELECT CASE WHEN a = b THEN 1 ELSE least(1 + floor({bins} * (x - a) / (b - a)), {bins}) END AS bin,
+        SELECT CASE WHEN a = b THEN 1
+            ELSE least(1 + floor({bins} * (x - a) / (b - a)), {bins}) END AS bin,
             count(*) AS n
         FROM spanned GROUP BY ALL
-    ), bins AS (SELECT unnest(range(1, {bins + 1})) AS bin, a, b FROM (SELECT DISTINCT a, b FROM spanned))
+    ), bins AS (SELECT unnest(range(1, {bins + 1})) AS bin, a, b
+        FROM (SELECT DISTINCT a, b FROM spanned))
     SELECT bins.bin::INTEGER AS bin, a + (bins.bin - 1) * (b - a) / {bins} AS lo,
         a + bins.bin * (b - a) / {bins} AS hi, coalesce(n, 0) AS n
     FROM bins LEFT JOIN counts ON counts.bin = bins.bin"""

@@ -28,6 +28,7 @@ from starsift.sources.tables import (
     read_spread,
     read_table,
     save_table,
+    table_path,
 )
 
 _RESULT_COLUMNS = ("prediction", "class_id", "confidence", "error", "api_latency_ms")
@@ -36,7 +37,7 @@ _RESULT_COLUMNS = ("prediction", "class_id", "confidence", "error", "api_latency
 def upsert_prediction_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the feed's successes into the history by review and batch, so replays do not double it."""
+    """Merge the feed's successes into the history by review and batch, doubling no replay."""
     stored = read_table(spark, data_dir, "scored_reviews")
     successes = read_table(spark, data_dir, "prediction_feed").where(~has_failed())
     store = _merge(output or files.scratch_folder(spark, "history"), stored, successes)
@@ -49,13 +50,13 @@ def route_dead_letters(spark: SparkSession, data_dir: str, output: str | None =
     """Send each feed row to the history or to the dead letters, and return the dead letters."""
     output = output or files.scratch_folder(spark, "stores")
     feed = read_table(spark, data_dir, "prediction_feed")
-    routes = [
-        ("history", "scored_reviews", ~has_failed()),
-        ("dead_letters", "failed_records", has_failed()),
-    ]
+    routes = {
+        "scored_reviews": feed.where(~has_failed()),
+        "failed_records": feed.where(has_failed()),
+    }
     merges = [
-        partial(_merge, f"{output}/{store}", read_table(spark, data_dir, table), feed.where(rule))
-        for store, table, rule in routes
+        partial(_merge, table_path(output, name), read_table(spark, data_dir, name), rows)
+        for name, rows in routes.items()
     ]
     scored, failed = run_together(spark, merges)
     dead_letters = failed.read().select(
@@ -77,7 +78,9 @@ def append_live_predictions(
     return live.withColumn("appended", F.col("id") > last_old_id)
 
 
-def append_batch_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def append_batch_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Append the size, failures, confidence, latency and label counts of each batch of the feed."""
     output = output or files.scratch_folder(spark, "metrics")
     metrics = bookkeeping.batch_metrics(read_table(spark, data_dir, "prediction_feed"))
@@ -120,7 +123,7 @@ def read_prediction_store(
 def numbered_predictions_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export whether each live prediction is positive as a CSV submission, numbered without gaps."""
+    """Export which live predictions are positive as a CSV submission, numbered without gaps."""
     positive = F.col("class_id").eqNullSafe(CLASSES.index(POSITIVE)).cast("int")
     live = read_table(spark, data_dir, "realtime_predictions")
     numbered = number_rows(live.select("id", positive.alias("predicted")), "id", "line_no")
@@ -142,7 +145,9 @@ def redrive_failed_records(
     """Score again the dead letters whose review is not in the history, and store what succeeds."""
     stored = read_table(spark, data_dir, "scored_reviews")
     store = _open_store(output or files.scratch_folder(spark, "history"), stored)
-    pending = bookkeeping.pending_failures(read_table(spark, data_dir, "failed_records"), store.read())
+    pending = bookkeeping.pending_failures(
+        read_table(spark, data_dir, "failed_records"), store.read()
+    )
     rescored = with_predictions(pending, model or default_model(spark, data_dir))
     outcomes = materialize(rescored.withColumn("processed_at", format_time(F.now())), "redrive")
     store.upsert(outcomes.where(~has_failed()))
@@ -168,7 +173,9 @@ def rescore_history(
         stored.withColumn("old_prediction", F.col("prediction")),
         model or default_model(spark, data_dir),
     )
-    return history.label_moves(save_table(rescored, output or files.scratch_folder(spark, "rescored")))
+    return history.label_moves(
+        save_table(rescored, output or files.scratch_folder(spark, "rescored"))
+    )
 
 
 def _open_store(path: str, initial: DataFrame) -> PredictionStore:

@@ -19,9 +19,11 @@ UPSERT_PREDICTION_HISTORY = f"SELECT * FROM {_upserted('scored_reviews', f'NOT (
 
 ROUTE_DEAD_LETTERS = f"""
 WITH history AS ({UPSERT_PREDICTION_HISTORY})
-SELECT review_id, batch_id, product_id, text, prediction, class_id, confidence, error, api_latency_ms,
+SELECT review_id, batch_id, product_id, text, prediction, class_id, confidence, error,
+    api_latency_ms,
     processed_at, EXISTS (SELECT * FROM history
-        WHERE history.review_id = dead.review_id AND history.batch_id = dead.batch_id) AS also_scored
+        WHERE history.review_id = dead.review_id AND history.batch_id = dead.batch_id)
+            AS also_scored
 FROM {_upserted("failed_records", _FAILED)} AS dead
 """
 
@@ -56,14 +58,16 @@ QUALIFY row_number() OVER (PARTITION BY reviews.review_id ORDER BY seq DESC) = 1
 """
 
 READ_PREDICTION_STORE = f"""
-SELECT store, record_id, review_id, batch_id, product_id, score, text, prediction, confidence, error,
+SELECT store, record_id, review_id, batch_id, product_id, score, text, prediction, confidence,
+    error,
     api_latency_ms, {valid_time("processed_at")} AS processed_ts
 FROM (SELECT 'history' AS store, * FROM scored_reviews
     UNION ALL BY NAME SELECT 'dead_letters' AS store, * FROM failed_records)
 """
 
 NUMBERED_PREDICTIONS_EXPORT = """
-SELECT row_number() OVER (ORDER BY id) AS line_no, CASE class_id WHEN 2 THEN 1 ELSE 0 END AS predicted
+SELECT row_number() OVER (ORDER BY id) AS line_no, CASE class_id WHEN 2 THEN 1
+    ELSE 0 END AS predicted
 FROM realtime_predictions
 """
 
@@ -71,7 +75,8 @@ RECONCILE_PREDICTION_STORES = """
 SELECT review_id, batch_id, count(*) FILTER (source = 'live') AS live_rows,
     count(*) FILTER (source = 'history') AS history_rows,
     count(*) FILTER (source = 'failed') AS failed_rows,
-    CASE WHEN live_rows = 0 THEN 'missing_live' WHEN history_rows + failed_rows = 0 THEN 'missing_stored'
+    CASE WHEN live_rows = 0 THEN 'missing_live' WHEN history_rows + failed_rows = 0
+        THEN 'missing_stored'
         WHEN history_rows > 0 AND failed_rows > 0 THEN 'both_stores' ELSE 'repeated' END AS problem
 FROM (SELECT review_id, batch_id, 'live' AS source FROM realtime_predictions
     UNION ALL SELECT review_id, batch_id, 'history' FROM scored_reviews

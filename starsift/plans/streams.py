@@ -52,7 +52,7 @@ def stream_score_reviews(
 def file_to_live_sentiment(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None
 ) -> DataFrame:
-    """The whole live path: publish the CSV records, score the stream, report sentiment by rating."""
+    """The live path: publish the CSV records, score the stream, report sentiment by rating."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
     publish(parse_review_records(read_spread(spark, data_dir, "review_csv")), topic)
     output = _score(topic.stream(spark), model or default_model(spark, data_dir))
@@ -71,7 +71,8 @@ def archive_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every message of the topic under the schema of feature events."""
     path, checkpoint = _locations(spark, "typed-archive")
     messages = replay_table(spark, data_dir, "review_topic")
-    archive.start_typed_archive(messages, schemas.FEATURE_EVENT, path, checkpoint).awaitTermination()
+    query = archive.start_typed_archive(messages, schemas.FEATURE_EVENT, path, checkpoint)
+    query.awaitTermination()
     return spark.read.parquet(path)
 
 

@@ -41,7 +41,9 @@ SELECT msg_offset, body ->> '$.user_id' AS user_id, {json_number("feature1", "DO
 FROM {MESSAGES}
 """
 
-STREAM_DROP_REDELIVERIES = f"SELECT DISTINCT review_id, product_id, user_id, score, text FROM {EVENTS}"
+STREAM_DROP_REDELIVERIES = f"""
+SELECT DISTINCT review_id, product_id, user_id, score, text FROM {EVENTS}
+"""
 
 STREAM_SENTIMENT_PER_MINUTE = f"""
 SELECT date_trunc('minute', processed_at) AS minute_start, prediction, count(*) AS n,

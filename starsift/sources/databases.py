@@ -44,7 +44,9 @@ class MongoDatabase:
 
     def upsert(self, rows: DataFrame, collection: str, key: Sequence[str]) -> None:
         """Store rows, each replacing the document of the same key."""
-        replace = {"operationType": "replace", "upsertDocument": "true", "idFieldList": ",".join(key)}
+        replace = {
+            "operationType": "replace", "upsertDocument": "true", "idFieldList": ",".join(key)
+        }
         rows.write.save(format="mongodb", mode="append", **self._options(collection), **replace)
 
     def _options(self, collection: str) -> dict[str, str]:

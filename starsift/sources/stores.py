@@ -1,46 +1,77 @@
 """The stores of predictions: the history of successes and the dead letters."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift import schemas
-from starsift.operators.ranking import last_per_key
+from starsift.operators.keys import last_per_key, without_keys
+from starsift.schemas import PREDICTION_KEY, STORE_ROWS, STORED_PREDICTIONS
 from starsift.sources import files
-from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.tables import read_or_empty
 
-# A partition holds 2^10 consecutive batches.
-_PARTITION_BITS = 10
+# A store is partitioned into blocks of 2^10 consecutive batches.
+_BLOCK = "batch_block"
+_BLOCK_BITS = 10
 
 
+@dataclass(frozen=True)
 class PredictionStore:
-    """A Parquet table with one prediction per review and batch."""
+    """A Parquet table with one prediction per review and batch, and one writer at a time.
+
+    An upsert lists, reads and rewrites only the blocks that its batches fall in, so its cost does
+    not grow with the rest of the store.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        partition = F.shiftright("batch_id", _PARTITION_BITS)
-        self._table = KeyedTable(spark, path, schemas.STORE_ROWS, schemas.PREDICTION_KEY, partition)
+    spark: SparkSession
+    path: str
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._table.read()
+        return read_or_empty(self.spark, STORE_ROWS, self.path)
 
     def upsert(self, predictions: DataFrame) -> None:
-        """Store whole rows, replacing those of the same key; see `store_rows`."""
-        self._table.upsert(store_rows(predictions))
+        """Store whole rows, replacing those of the same key; see `store_rows`.
+
+        `predictions` is read once whole and twice for its keys, so it should come from a table.
+        """
+        rows = store_rows(predictions)
+        block = F.shiftright("batch_id", _BLOCK_BITS)
+        if files.exists(self.spark, self.path):
+            stored = self._read_blocks(predictions.agg(F.collect_set(block)).first()[0])
+            rows = rows.unionByName(without_keys(stored, predictions, PREDICTION_KEY))
+        # Rebalancing gives a small block one file and splits a large one across tasks. A dynamic
+        # overwrite swaps blocks in at commit, so a retried task still finds the files it reads.
+        (
+            rows.withColumn(_BLOCK, block)
+            .hint("rebalance", _BLOCK)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_BLOCK)
+            .parquet(self.path)
+        )
 
     def upsert_batch(self, predictions: DataFrame, batch_id: int) -> None:
         """`upsert` for the rows of one batch, which only appends unless a stored row must change.
 
         Neither a new batch nor a replay of the same rows then costs more than the batch itself.
         """
-        partition = batch_id >> _PARTITION_BITS
-        rows, stored = store_rows(predictions), self._table.read_partitions([partition])
-        stored = stored.where(F.col("batch_id") == batch_id)
+        block = batch_id >> _BLOCK_BITS
+        rows = store_rows(predictions)
+        stored = self._read_blocks([block]).where(F.col("batch_id") == batch_id)
         if not stored.isEmpty():
-            rows = rows.select(*stored.columns).subtract(stored)
-            if not rows.join(stored, list(schemas.PREDICTION_KEY), "left_semi").isEmpty():
-                self._table.upsert(rows)
+            rows = rows.subtract(stored)
+            if not rows.join(stored, list(PREDICTION_KEY), "left_semi").isEmpty():
+                self.upsert(predictions)
                 return
-        self._table.insert(rows, partition)
+        files.appending(rows).parquet(self._folder(block))
+
+    def _read_blocks(self, blocks: Iterable[int]) -> DataFrame:
+        return read_or_empty(self.spark, STORE_ROWS, *map(self._folder, blocks))
+
+    def _folder(self, block: int) -> str:
+        return f"{self.path}/{_BLOCK}={block}"
 
 
 def store_rows(predictions: DataFrame) -> DataFrame:
@@ -48,7 +79,7 @@ def store_rows(predictions: DataFrame) -> DataFrame:
 
     `record_id` is a row's position in the source that delivers it, and the last row of a key wins.
     """
-    return last_per_key(predictions.to(schemas.STORE_ROWS), schemas.PREDICTION_KEY, "record_id")
+    return last_per_key(predictions.to(STORE_ROWS), PREDICTION_KEY, "record_id").to(STORE_ROWS)
 
 
 def write_documents(stored: DataFrame, folder: str) -> None:
@@ -58,4 +89,4 @@ def write_documents(stored: DataFrame, folder: str) -> None:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a store's JSON documents. A field that a document lacks is null."""
-    return spark.read.schema(schemas.STORED_PREDICTIONS).json(folder)
+    return spark.read.schema(STORED_PREDICTIONS).json(folder)

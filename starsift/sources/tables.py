@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,6 +60,12 @@ def read_or_empty(spark: SparkSession, schema: StructType, *paths: str) -> DataF
     return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
+def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows of a dictionary or a model, or None if it has more than `max_rows`."""
+    head = df.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows else None
+
+
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Save a table, replacing an earlier one, and return it as read from its files."""
     files.replacing(df, path).format("parquet").save()

@@ -42,7 +42,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return read_or_empty(spark, self.path, schemas.TOPIC_MESSAGES)
+        return read_or_empty(spark, schemas.TOPIC_MESSAGES, self.path)
 
 
 @dataclass(frozen=True)

@@ -36,8 +36,9 @@ def await_raw_archive(query: StreamingQuery, poll_s: int = 5) -> int:
         ended = query.awaitTermination(poll_s)
         for progress in query.recentProgress:
             if progress.batchId > last_batch and _OBSERVATION in progress.observedMetrics:
-                last_batch, dropped = progress.batchId, progress.observedMetrics[_OBSERVATION].dropped
-                log.info("Batch %d dropped %d messages that are not JSON objects", last_batch, dropped)
+                last_batch = progress.batchId
+                dropped = progress.observedMetrics[_OBSERVATION].dropped
+                log.info("Batch %d: %d messages were not JSON objects", last_batch, dropped)
                 total += dropped
     return total
 

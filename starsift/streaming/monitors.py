@@ -6,45 +6,41 @@ has one entry per minute, window or product, not per row.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.labels import CLASSES, PROMOTION_THRESHOLD, agrees_with_stars
 from starsift.functions.text import is_blank
-from starsift.functions.times import utc_date
 from starsift.models.base import SentimentModel
 from starsift.operators.events import parse_events
 from starsift.operators.inference import with_predictions
 from starsift.operators.live import minute_trends
-from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.running_table import RunningTable
 from starsift.streaming.running import checkpointed
 
 
 @dataclass(frozen=True, eq=False)
 class Monitor:
-    """A streaming aggregate, with the key and the partitioning of the table that it keeps."""
+    """A streaming aggregate and the key of its rows."""
 
     totals: DataFrame
     key: tuple[str, ...]
-    partition: Column
 
     def start(self, path: str, checkpoint: str, follow: bool = False) -> StreamingQuery:
-        """Upsert the totals that each batch changes. They are whole totals, so a replay is harmless."""
-        table = self.table(path)
+        """Update the table at a path with the totals that each batch changes."""
         writer = checkpointed(self.totals, checkpoint, follow).outputMode("update")
-        return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
+        return writer.foreachBatch(self.table(path).update).start()
 
-    def table(self, path: str) -> KeyedTable:
+    def table(self, path: str) -> RunningTable:
         """The table that `start` keeps at a path."""
-        spark = self.totals.sparkSession
-        return KeyedTable(spark, path, self.totals.schema, self.key, self.partition)
+        return RunningTable(self.totals.sparkSession, path, self.totals.schema, self.key)
 
 
 def sentiment_per_minute(live: DataFrame) -> Monitor:
     """Count, mean confidence and mean latency per minute and prediction."""
     totals = minute_trends(live, "prediction")
-    return Monitor(totals, ("minute_start", "prediction"), _week("minute_start"))
+    return Monitor(totals, ("minute_start", "prediction"))
 
 
 def accuracy_windows(
@@ -71,15 +67,15 @@ def accuracy_windows(
         accuracy.alias("accuracy"),
         (accuracy < threshold).alias("below_gate"),
     )
-    return Monitor(totals, ("window_start",), _week("window_start"))
+    return Monitor(totals, ("window_start",))
 
 
-def product_sentiment(messages: DataFrame, model: SentimentModel, partitions: int = 8) -> Monitor:
+def product_sentiment(messages: DataFrame, model: SentimentModel) -> Monitor:
     """Score topic messages, and keep each product's sentiment mix and its newest verdict.
 
     Newest goes by event time, so a late message never replaces a newer one.
     """
-    events = parse_events(messages).where(F.col("product_id").isNotNull() & ~is_blank(F.col("text")))
+    events = parse_events(messages).dropna(subset="product_id").where(~is_blank(F.col("text")))
     newest = F.max(F.struct("event_time", "msg_offset", "prediction"))
     totals = (
         with_predictions(events, model)
@@ -90,8 +86,4 @@ def product_sentiment(messages: DataFrame, model: SentimentModel, partitions: in
             newest["event_time"].alias("latest_event_time"),
         )
     )
-    return Monitor(totals, ("product_id",), F.pmod(F.xxhash64("product_id"), F.lit(partitions)))
-
-
-def _week(time: str) -> Column:
-    return F.floor(F.unix_date(utc_date(F.col(time))) / 7)
+    return Monitor(totals, ("product_id",))

@@ -41,7 +41,9 @@ class ScoringOutput:
     def live_stream(self) -> DataFrame:
         """The live table as a stream, for the monitors. It may be opened before the first batch."""
         files.make_folder(self.spark, self.live_path)
-        in_files = StructType([field for field in schemas.SCORED_EVENTS if field.name != "batch_id"])
+        in_files = StructType(
+            [field for field in schemas.SCORED_EVENTS if field.name != "batch_id"]
+        )
         schema = in_files.add("stream_id", "string").add("batch_id", "long")
         return self.spark.readStream.schema(schema).parquet(self.live_path)
 

@@ -61,7 +61,12 @@ WORD_FORMS = [
 MODEL_WEIGHTS = [
     (token, *weights, [(i + 1) * (d % 7 - 3) / 8 for d in range(100)])
     for i, (token, *weights) in enumerate(
-        [("good", -1.0, 0.0, 1.5), ("bad", 1.5, 0.0, -1.0), ("awful", 4.0, 0.0, -2.0), ("tea", 0, 0, 0)]
+        [
+            ("good", -1.0, 0.0, 1.5),
+            ("bad", 1.5, 0.0, -1.0),
+            ("awful", 4.0, 0.0, -2.0),
+            ("tea", 0, 0, 0),
+        ]
     )
 ]
 
@@ -155,7 +160,9 @@ def odd_tables(seed: int = 7, size: int = 6 * len(TEXTS)) -> dict[str, list]:
     messages = [*events, *events[:30], *_BROKEN_MESSAGES]
     feed = [prediction(i) for i in rows]
     live = [
-        prediction(i) | {"id": i**7 - 5, "batch_id": pick([None, 0, 1]), "processed_at": pick(_TIMES)}
+        prediction(i) | {
+            "id": i**7 - 5, "batch_id": pick([None, 0, 1]), "processed_at": pick(_TIMES)
+        }
         for i in rows
     ]
     return dictionaries() | {

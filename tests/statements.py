@@ -66,8 +66,12 @@ _PARTIAL_RESULTS = [
     Case(streams.archive_raw_events, streams_sql.ARCHIVED_FIELD_NAMES, ("payload", "processed_at")),
     Case(streams.archive_typed_events, streams_sql.ARCHIVED_FEATURE_EVENTS, ("processed_at",)),
     Case(resilience.score_with_fallback, resilience_sql.REQUEST_OUTCOMES, ("error",)),
-    Case(resilience.enrich_in_batches, resilience_sql.OUTAGE_OUTCOMES, ("call_id", "api_latency_ms")),
-    Case(resilience.stream_resume_scoring, resilience_sql.UNINTERRUPTED_TALLIES, ("stored_reviews",)),
+    Case(
+        resilience.enrich_in_batches, resilience_sql.OUTAGE_OUTCOMES, ("call_id", "api_latency_ms")
+    ),
+    Case(
+        resilience.stream_resume_scoring, resilience_sql.UNINTERRUPTED_TALLIES, ("stored_reviews",)
+    ),
 ]
 
 CASES = {case.job.__name__: case for case in _WHOLE_RESULTS + _PARTIAL_RESULTS}

@@ -98,7 +98,9 @@ def _columns(table: pa.Table) -> list[tuple[str, int]]:
 
 
 def _plain(value):
-    return value.replace(tzinfo=value.tzinfo or UTC).astimezone(UTC) if isinstance(value, datetime) else value
+    if isinstance(value, datetime):
+        return value.replace(tzinfo=value.tzinfo or UTC).astimezone(UTC)
+    return value
 
 
 def _order(record: dict) -> tuple:

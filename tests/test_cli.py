@@ -23,7 +23,9 @@ def source(tmp_path):
     return tmp_path / "reviews.csv"
 
 
-def test_from_a_csv_file_through_every_stream_to_a_report(spark, starsift, source, odd_dir, tmp_path):
+def test_from_a_csv_file_through_every_stream_to_a_report(
+    spark, starsift, source, odd_dir, tmp_path
+):
     topic, model = f"--topic {tmp_path}/topic", f"{odd_dir}/model_weights.parquet"
 
     def stream(command, name):
@@ -36,10 +38,10 @@ def test_from_a_csv_file_through_every_stream_to_a_report(spark, starsift, sourc
     read = spark.read.parquet
     assert tuples(read(f"{tmp_path}/report")) == [(1, "negative", 1), (5, "positive", 1)]
 
-    accuracy = stream(f"watch-live accuracy --stream-output {scored}", "accuracy")
-    assert tuples(read(accuracy), "n", "accuracy") == [(3, 1.0)] * 6
-    products = stream(f"watch-products {topic} --model {model}", "products")
-    assert tuples(read(products), "product_id", "n_negative") == [("p", 2)]
+    stream(f"watch-live accuracy --stream-output {scored} --save {tmp_path}/report", "accuracy")
+    assert tuples(read(f"{tmp_path}/report"), "n", "accuracy") == [(3, 1.0)] * 6
+    stream(f"watch-products {topic} --model {model} --save {tmp_path}/report", "products")
+    assert tuples(read(f"{tmp_path}/report"), "product_id", "n_negative") == [("p", 2)]
     assert tuples(read(stream(f"deduplicate {topic}", "once")), "review_id") == [("0",), ("r",)]
     assert read(stream(f"archive {topic}", "raw")).count() == 3
     typed = stream(f"archive {topic} --schema 'score int'", "typed")

@@ -22,7 +22,9 @@ def scored(spark):
 @pytest.fixture
 def saves(monkeypatch):
     calls = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda self, **options: calls.append((self._df, options)))
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda self, **options: calls.append((self._df, options))
+    )
     return calls
 
 
@@ -60,7 +62,9 @@ def test_mongo_gets_one_document_per_key_and_store(scored, saves):
 
 def test_sql_gets_every_row_and_assigns_the_ids(scored, monkeypatch):
     written = {}
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, _, table, *rest: written.update({table: self._df}))
+    monkeypatch.setattr(
+        DataFrameWriter, "jdbc", lambda self, _, table, *rest: written.update({table: self._df})
+    )
     mirror_to_sql(SqlDatabase("jdbc:postgresql://db.example/reviews"), scored)
     assert {table: df.count() for table, df in written.items()} == {
         "realtime_predictions": 3,

@@ -43,7 +43,9 @@ def test_an_export_reads_back_exactly_in_spark_and_in_python(spark, tmp_path_fac
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @given(values=_FIELD_LISTS)
-def test_files_keep_their_text_but_for_the_spelling_of_their_line_end(spark, tmp_path_factory, line_end, values):
+def test_files_keep_their_text_but_for_the_spelling_of_their_line_end(
+    spark, tmp_path_factory, line_end, values
+):
     rows = [HEADER, *([i, *[value] * 9] for i, value in enumerate(values))]
     path = tmp_path_factory.mktemp("files") / "reviews.csv"
     write_csv(path, rows, lineterminator=line_end)
@@ -56,14 +58,18 @@ def test_files_keep_their_text_but_for_the_spelling_of_their_line_end(spark, tmp
 @given(values=_FIELD_LISTS)
 def test_raw_records_keep_their_text_exactly(spark, values):
     lines = [",".join(['"' + value.replace('"', '""') + '"'] * 10) for value in values]
-    parsed = csv_files.parse_review_records(frame(spark, schemas.CSV_RECORDS, list(enumerate(lines))))
+    parsed = csv_files.parse_review_records(
+        frame(spark, schemas.CSV_RECORDS, list(enumerate(lines)))
+    )
     expected = [(i, value or None, value or None) for i, value in enumerate(values)]
     assert tuples(parsed, "row_no", "review_id", "text") == expected
 
 
 def test_ingest_matches_columns_by_name_and_counts_what_it_drops(spark, tmp_path):
     header = [name for name in reversed(HEADER) if name != "ProfileName"] + ["Extra"]
-    rows = [["fine", "s", "9", "4.9", "1,204", " 2 ", "u", "p", "r1", "x"], ["", "", "", "5"], ["t"]]
+    rows = [
+        ["fine", "s", "9", "4.9", "1,204", " 2 ", "u", "p", "r1", "x"], ["", "", "", "5"], ["t"]
+    ]
     source = write_csv(tmp_path / "in.csv", [header, *rows], encoding="utf-8-sig")
     for _ in range(2):
         result = ingest(spark, source, str(tmp_path / "raw"))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from starsift.operators import distributions, live
 from starsift.operators.exploration import feature_correlations
 from starsift.operators.ranking import number_rows
-from starsift.plans import corpus, corpus_sql, dashboards, dashboards_sql, evaluation, evaluation_sql
+from starsift.plans import (
+    corpus,
+    corpus_sql,
+    dashboards,
+    dashboards_sql,
+    evaluation,
+    evaluation_sql,
+)
 from starsift.schemas import REVIEWS
 from tests.support import assert_matches_sql, assert_same_rows, frame, records, run_sql, tuples
 
@@ -118,8 +125,11 @@ def test_the_bootstrap_is_repeatable_and_stays_within_the_values(spark):
         "id", "least(id DIV 25000, 2) AS g", "IF(id < 25000, sin(id), 0.1D) AS value"
     )
     first, second = (
-        records(distributions.bootstrap_means(values.repartition(n), "g", ["id"]), "g") for n in (2, 7)
+        records(distributions.bootstrap_means(values.repartition(n), "g", ["id"]), "g")
+        for n in (2, 7)
     )
     assert_same_rows(first, second)
-    assert first[0]["ci_hi"] - first[0]["ci_lo"] == pytest.approx(3.92 * (0.5 / 25_000) ** 0.5, rel=0.15)
+    assert first[0]["ci_hi"] - first[0]["ci_lo"] == pytest.approx(
+        3.92 * (0.5 / 25_000) ** 0.5, rel=0.15
+    )
     assert [(row["ci_lo"], row["ci_hi"]) for row in first[1:]] == [(0.1, 0.1)] * 2

@@ -20,7 +20,9 @@ NEG, NEU, POS = "negative", "neutral", "positive"
 def config(tmp_path, odd_dir):
     reviews = [("x", ""), (5, "good"), (1, "awful"), (3, "tea"), (1, "bad"), (5, "not good")]
     with (tmp_path / "reviews.csv").open("w", newline="") as file:
-        rows = ([i, "p", "u", "n", 0, 0, score, 0, "s", text] for i, (score, text) in enumerate(reviews))
+        rows = (
+            [i, "p", "u", "n", 0, 0, score, 0, "s", text] for i, (score, text) in enumerate(reviews)
+        )
         csv.writer(file).writerows([REVIEW_HEADER, *rows])
     return EvaluationConfig(
         source=str(tmp_path / "reviews.csv"),
@@ -44,7 +46,9 @@ def test_a_report_worked_by_hand(spark):
     assert {row[-1] for row in report if row[0] == "lexicon"} == {0}
 
 
-@pytest.mark.parametrize("correct, accuracy, passed", [(79_995, 0.8, True), (79_994, 0.7999, False)])
+@pytest.mark.parametrize(
+    "correct, accuracy, passed", [(79_995, 0.8, True), (79_994, 0.7999, False)]
+)
 def test_the_gate_judges_the_rounded_accuracy(spark, correct, accuracy, passed):
     scored = spark.range(100_000).selectExpr(
         "'neutral' AS true_label", f"IF(id < {correct}, 'neutral', NULL) AS model_label"
@@ -72,7 +76,9 @@ def test_a_passing_run_registers_once_and_the_next_archives_it(spark, config):
     run = EvaluationRun(spark, config)
     run.run()
     run.run(["evaluate", "decide"])
-    assert tuples(run.summary()) == [("lexicon", 5, 0.8, 0.7867, False), ("model", 5, 1.0, 1.0, True)]
+    assert tuples(run.summary()) == [
+        ("lexicon", 5, 0.8, 0.7867, False), ("model", 5, 1.0, 1.0, True)
+    ]
     assert spark.read.csv(f"{config.output}/scored_csv", header=True).count() == 5
     assert tuples(run.records.read("parameters"), "row_count", "max_tokens") == [(5, 512)]
     assert tuples(run.versions.read(), "version", "stage") == [(1, "Staging")]
@@ -92,7 +98,9 @@ def test_a_failed_run_goes_on_from_its_stage_and_may_fail_the_gate(spark, config
     with pytest.raises(FileNotFoundError, match="scored"):
         broken.run(["evaluate"])
 
-    mended = EvaluationRun(spark, replace(config, source="no longer needed", promotion_threshold=1.1))
+    mended = EvaluationRun(
+        spark, replace(config, source="no longer needed", promotion_threshold=1.1)
+    )
     mended.run(STAGES[2:])
     assert tuples(mended.summary(), "registered") == [(False,)] * 2
     with pytest.raises(LookupError):

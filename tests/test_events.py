@@ -32,7 +32,8 @@ def test_a_message_has_all_fields_with_nulls_and_accents_written_out(spark):
 
 def test_the_limit_counts_only_records_with_a_text(spark):
     lines = ["a,,,,,,,,, ", "b,,,,,,,,,text", "c", "d,,,,,,,,,NA", "e,,,,,,,,,text"]
-    assert tuples(events.build_events(csv_records(spark, lines), 2), "review_id") == [("b",), ("d",)]
+    first_two = events.build_events(csv_records(spark, lines), 2)
+    assert tuples(first_two, "review_id") == [("b",), ("d",)]
 
 
 def test_only_one_well_formed_object_is_an_event(spark):
@@ -54,7 +55,9 @@ def test_a_wrong_value_costs_only_its_field_and_the_last_name_counts(spark):
 
 def test_any_schema_can_be_decoded(spark):
     schema = StructType.fromDDL("ok boolean, tags array<string>, size double")
-    values = ['{"ok": true, "tags": ["a"], "size": 2}', '{"ok": "true", "tags": 3, "size": "2"}', "?"]
+    values = [
+        '{"ok": true, "tags": ["a"], "size": 2}', '{"ok": "true", "tags": 3, "size": "2"}', "?"
+    ]
     assert tuples(events.decode_messages(messages(spark, values), schema)) == [
         (0, True, ["a"], 2.0),
         (1, None, None, None),

@@ -88,7 +88,8 @@ def test_a_model_failure_takes_down_its_request_and_no_other(spark, brittle_mode
     reviews = texts(spark, ["a", "poison", "b", "c", "d"])
     requests = reviews.withColumn("request", F.when(F.col("review_id") < 2, 1))
     judged = fail_whole_requests(with_predictions(requests, brittle_model), "request")
-    assert [row[1:] for row in tuples(judged, "review_id", "prediction", "error", "request_failed")] == [
+    rows = tuples(judged, "review_id", "prediction", "error", "request_failed")
+    assert [row[1:] for row in rows] == [
         *[("unknown", "RuntimeError: cannot read this", 2)] * 2,
         *[("positive", None, 0)] * 3,
     ]

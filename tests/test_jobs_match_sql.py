@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives the same rows as DuckDB, also on odd and empty tables."""
+"""Every job that SQL can state gives the same rows as DuckDB, also on odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 

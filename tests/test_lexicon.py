@@ -66,7 +66,7 @@ def test_a_dictionary_beyond_the_limit_is_joined_with_the_same_result(spark, lim
     lists = [["b", "x", "é", "b"], ["b", "x", "é", "b"], [], None]
     rows = frame(spark, "i int, words array<string>", list(enumerate(lists)))
     dictionary = frame(spark, "word string, entry int", [("é", 1), ("b", 2)])
-    found = look_up(rows, F.col("words"), dictionary, "found", limit)
+    found = look_up(rows, F.col("words"), dictionary, "found", max_inline_entries=limit)
     assert [row["found"] for row in records(found, "i")] == [[2, None, 1, 2]] * 2 + [[], None]
     assert found.columns == ["i", "words", "found"]
     assert ("Join" in physical_plan(found)) == joins

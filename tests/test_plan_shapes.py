@@ -63,7 +63,13 @@ def test_costly_work_is_done_once(plan_of, name, work):
 
 @pytest.mark.parametrize(
     "name",
-    ["head_sample", "latest_predictions", "recent_previews", "summary_term_frequencies", "top_products"],
+    [
+        "head_sample",
+        "latest_predictions",
+        "recent_previews",
+        "summary_term_frequencies",
+        "top_products",
+    ],
 )
 def test_top_rows_need_no_global_sort(plan_of, name):
     plan = plan_of(name)

@@ -14,7 +14,9 @@ NO_SLEEP = CallPolicy(sleep=lambda seconds: None)
 
 def score(spark, values, service, policy=NO_SLEEP):
     reviews = texts(spark, values).coalesce(1)
-    return records(with_remote_predictions(reviews, service, policy).sortWithinPartitions("review_id"))
+    return records(
+        with_remote_predictions(reviews, service, policy).sortWithinPartitions("review_id")
+    )
 
 
 @pytest.fixture
@@ -64,7 +66,9 @@ def test_a_reply_that_is_missing_or_an_error_fails_only_its_row(spark, echo):
 
 
 def test_a_garbled_answer_fails_the_call_and_not_the_job(spark):
-    [row] = score(spark, ["a"], lambda items: [{"id": "0", "prediction": "x", "confidence": "high"}])
+    [row] = score(
+        spark, ["a"], lambda items: [{"id": "0", "prediction": "x", "confidence": "high"}]
+    )
     assert (row["prediction"], row["attempts"]) == ("unknown", 3)
 
 
@@ -79,7 +83,9 @@ def test_the_rows_of_a_call_share_its_latency(spark, small_data_dir):
 
 def test_the_http_service_posts_the_items_as_json(monkeypatch):
     def urlopen(request, timeout):
-        assert (request.get_method(), request.full_url, timeout) == ("POST", "http://model.example", 2)
+        assert (request.get_method(), request.full_url, timeout) == (
+            "POST", "http://model.example", 2
+        )
         return io.BytesIO(json.dumps({"predictions": json.loads(request.data)["items"]}).encode())
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.plans import preparation, stores
 from starsift.sources import files
+from starsift.sources.running_table import RunningTable
 from starsift.sources.stores import PredictionStore
 from starsift.sources.tables import append_with_ids, read_table, save_table
 from tests.support import frame, tuples
@@ -21,9 +22,13 @@ def data_files(folder) -> set[Path]:
 
 def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_partition(spark, tmp_path):
     store = PredictionStore(spark, str(tmp_path / "store"))
-    store.upsert(frame(spark, KEYED, [(8, "7", 1, "old"), (9, "07", 1, "kept"), (7, "7", 9999, "far")]))
+    store.upsert(
+        frame(spark, KEYED, [(8, "7", 1, "old"), (9, "07", 1, "kept"), (7, "7", 9999, "far")])
+    )
     before = data_files(tmp_path)
-    store.upsert(frame(spark, KEYED, [(1, "7", 1, "first"), (2, "7", 1, None), (3, "7", 2, "next")]))
+    store.upsert(
+        frame(spark, KEYED, [(1, "7", 1, "first"), (2, "7", 1, None), (3, "7", 2, "next")])
+    )
     assert tuples(store.read(), "review_id", "batch_id", "text") == [
         ("07", 1, "kept"),
         ("7", 1, None),
@@ -128,3 +133,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         files.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_a_running_table_needs_only_its_newest_epoch(spark, tmp_path):
+    changes = [[("a", 1), (None, 1)], [("b", 2)], [(None, 3)], [], [("a", 5)]]
+    batches = [frame(spark, "key string, n int", rows) for rows in changes]
+    table = RunningTable(spark, str(tmp_path), batches[0].schema, ["key"], batches_per_epoch=2)
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        table.update(batches[batch_id], batch_id)
+    assert tuples(table.read()) == [(None, 3), ("a", 5), ("b", 2)]
+    assert all("epoch=2" in name for name in table.read().inputFiles())
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.update(batches[0], 0)
+
+    # As if the last batch were still being written.
+    (tmp_path / "epoch=2" / "batch=4" / "_SUCCESS").unlink()
+    assert tuples(table.read()) == [(None, 3), ("a", 1), ("b", 2)]

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,12 +71,17 @@ def test_all_four_tables_agree_and_feed_the_reports(spark, send, catch_up, outpu
     ]
     assert tuples(output.history.read(), "review_id", "prediction") == [("a", "positive")]
     assert tuples(output.dead_letters.read().dropna(subset="error"), "review_id") == [("b",)]
-    metrics = {row[:2]: row[2] for row in tuples(output.metrics(), "metric_name", "sentiment", "metric_value")}
+    metrics = {
+        row[:2]: row[2]
+        for row in tuples(output.metrics(), "metric_name", "sentiment", "metric_value")
+    }
     assert (len(metrics), metrics["reviews_per_batch", None]) == (7, 3)
     assert metrics["failed_inference_count", None] == metrics["sentiment_count", "unknown"] == 1
 
     [(batch_time,)] = set(tuples(output.live(), "processed_at"))
-    assert tuples(history.predictions_per_day(spark, out), "processed_day") == [(batch_time.date(),)]
+    assert tuples(history.predictions_per_day(spark, out), "processed_day") == [
+        (batch_time.date(),)
+    ]
     assert dashboards.latest_live_predictions(spark, out).count() == 3
     assert dashboards.latest_metrics(spark, out).select("id").distinct().count() == 7
     assert tuples(stores.reconcile_prediction_stores(spark, out)) == [("a", 0, 2, 1, 0, "repeated")]
@@ -87,13 +93,15 @@ def test_a_batch_without_usable_events_writes_nothing(send, catch_up, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_crash_between_the_tables_is_mended_without_scoring_again(send, catch_up, output, monkeypatch):
+def test_a_crash_between_the_tables_is_mended_without_scoring_again(
+    send, catch_up, output, monkeypatch
+):
     def must_not_run(*_):
         raise RuntimeError("made-up crash")
 
     send(event("a", "good"), event("b", "　"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(output.history, "upsert_batch", must_not_run)
+        patch.setattr(output, "history", SimpleNamespace(upsert_batch=must_not_run))
         catch_up()
     first = tuples(output.live())
     catch_up(scorer=must_not_run)
@@ -109,7 +117,9 @@ def test_a_lost_checkpoint_loses_no_rows(spark, send, catch_up, model, output, t
     send(event("a", "good"))
     catch_up()
     other = FolderTopic(str(tmp_path / "other"))
-    other.publish(frame(spark, "msg_key string, msg_value string", [("b", json.dumps(event("b", "x")))]))
+    other.publish(
+        frame(spark, "msg_key string, msg_value string", [("b", json.dumps(event("b", "x")))])
+    )
     scorer = partial(with_remote_predictions, service=InProcessService(model))
     start_scoring(other.stream(spark), scorer, output, str(tmp_path / "new")).awaitTermination()
     for table in (output.live(), output.history.read()):
@@ -121,7 +131,8 @@ def test_a_lost_checkpoint_loses_no_rows(spark, send, catch_up, model, output, t
 
 def test_a_backfill_comes_in_several_batches_with_one_time_each(spark, small_data_dir):
     live = streams.stream_score_reviews(spark, small_data_dir)
-    assert [batch for batch, _ in sorted(set(tuples(live, "batch_id", "processed_at")))] == [0, 1, 2]
+    times = set(tuples(live, "batch_id", "processed_at"))
+    assert sorted(batch for batch, _ in times) == [0, 1, 2]
 
 
 def test_the_raw_archive_counts_what_it_drops_and_resumes(spark, topic, send, out, checkpoint):
@@ -138,14 +149,18 @@ def test_the_raw_archive_counts_what_it_drops_and_resumes(spark, topic, send, ou
 def test_the_typed_archive_resumes(spark, topic, send, out, checkpoint):
     for message in ({"label": 1}, "junk"):
         send(message)
-        query = archive.start_typed_archive(topic.stream(spark), schemas.FEATURE_EVENT, out, checkpoint)
+        query = archive.start_typed_archive(
+            topic.stream(spark), schemas.FEATURE_EVENT, out, checkpoint
+        )
         query.awaitTermination()
     assert tuples(spark.read.parquet(out), "label") == [(None,), (1.0,)]
 
 
 def test_redeliveries_are_remembered_across_a_restart(spark, topic, send, out, checkpoint):
     first = event("a", "good", user_id="u")
-    others = [first | {"text": "Good"}, first | {"product_id": ""}, event("a", "good", product_id="u")]
+    others = [
+        first | {"text": "Good"}, first | {"product_id": ""}, event("a", "good", product_id="u")
+    ]
     for messages in ([first] * 300, [first | {"summary": "sent again"}, *others]):
         send(*messages)
         start_deduplication(topic.stream(spark), out, checkpoint).awaitTermination()
@@ -153,7 +168,9 @@ def test_redeliveries_are_remembered_across_a_restart(spark, topic, send, out, c
 
 
 def test_a_late_message_counts_but_is_not_the_newest(spark, topic, send, model, out, checkpoint):
-    for text, time in [("good", "2025-03-02 00:00:00"), ("bad", "2020-01-01 00:00:00"), ("x", None)]:
+    for text, time in [
+        ("good", "2025-03-02 00:00:00"), ("bad", "2020-01-01 00:00:00"), ("x", None)
+    ]:
         send(event("a", text, product_id="p", event_time=time))
         monitor = monitors.product_sentiment(topic.stream(spark), model)
         monitor.start(out, checkpoint).awaitTermination()
@@ -161,7 +178,9 @@ def test_a_late_message_counts_but_is_not_the_newest(spark, topic, send, model,
     assert tuples(monitor.table(out).read()) == [("p", 1, 1, 1, "positive", newest)]
 
 
-@pytest.mark.parametrize("watch, windows", [(monitors.sentiment_per_minute, 1), (monitors.accuracy_windows, 6)])
+@pytest.mark.parametrize(
+    "watch, windows", [(monitors.sentiment_per_minute, 1), (monitors.accuracy_windows, 6)]
+)
 def test_monitors_count_late_rows_once_even_if_a_batch_is_replayed(
     spark, tmp_path, out, checkpoint, watch, windows
 ):

@@ -18,7 +18,9 @@ _TEXT_LISTS = st.lists(st.lists(st.sampled_from(_PIECES), max_size=12).map("".jo
 
 
 def _letter_words(value):
-    kept = [c for c in value.lower() if unicodedata.category(c)[0] in "LN" or c == "_" or c.isspace()]
+    kept = [
+        c for c in value.lower() if unicodedata.category(c)[0] in "LN" or c == "_" or c.isspace()
+    ]
     return [word for word in "".join(kept).split() if word.isalpha()]
 
 

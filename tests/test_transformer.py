@@ -11,7 +11,9 @@ from tests.support import texts, tuples
 tokenizers = pytest.importorskip("tokenizers")
 pytest.importorskip("onnxruntime")
 
-WEIGHTS = {"[PAD]": (9, 0, 0), "[UNK]": (0, 0, 0), "tast": (0, 1, 0), "##y": (0, 0, 2), "##less": (2, 0, 0)}
+WEIGHTS = {
+    "[PAD]": (9, 0, 0), "[UNK]": (0, 0, 0), "tast": (0, 1, 0), "##y": (0, 0, 2), "##less": (2, 0, 0)
+}
 
 
 def message(*fields: tuple[int, int | str | bytes]) -> bytes:
@@ -66,12 +68,13 @@ def test_subwords_are_cut_padded_and_returned_to_their_rows(spark, export):
     }
     model = TransformerModel(export, texts_per_run=3)
     scored = with_probabilities(texts(spark, list(cases)).coalesce(1), model)
-    for row, logits in zip(tuples(scored, "review_id", *PROBABILITY_COLUMNS), cases.values(), strict=True):
+    for row, logits in zip(
+        tuples(scored, "review_id", *PROBABILITY_COLUMNS), cases.values(), strict=True
+    ):
         assert row[1:] == pytest.approx(np.exp(logits) / np.exp(logits).sum())
 
 
 def test_an_export_is_opened_by_its_location(spark, export):
     model = open_model(spark, f"onnx:file://{export}", max_tokens=2)
-    assert tuples(with_probabilities(texts(spark, ["tasty tastless tastless"]), model), "model_label") == [
-        ("positive",)
-    ]
+    scored = with_probabilities(texts(spark, ["tasty tastless tastless"]), model)
+    assert tuples(scored, "model_label") == [("positive",)]
