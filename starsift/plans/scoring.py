@@ -102,14 +102,19 @@ def transformer_probabilities(spark: SparkSession, data_dir: str, export: str) -
 def score_reviews(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None
 ) -> DataFrame:
-    """Validate, clean and classify each text as it is served, and add the lexicon polarity."""
+    """Validate, clean and classify each text as it is served, and add the lexicon polarity.
+
+    The metadata of `prediction` records the name and the version of the model.
+    """
+    model = model or default_model(spark, data_dir)
     reviews = read_spread(spark, data_dir, "reviews")
     polar = with_lexicon_scores(reviews, read_table(spark, data_dir, "lexicon"))
     failed = F.col("error").isNotNull()
-    return with_predictions(polar, model or default_model(spark, data_dir)).select(
+    made_by = {"model_name": model.name, "model_version": model.version}
+    return with_predictions(polar, model).select(
         "review_id",
         "cleaned_text",
-        "prediction",
+        F.col("prediction").alias("prediction", metadata=made_by),
         "class_id",
         "confidence",
         F.when(~failed, F.col("lex_compound")).alias("lex_compound"),

@@ -1,5 +1,6 @@
 """Backfills: run a stream over a stored table until it has caught up, and return what it wrote."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from starsift.sources.tables import read_spread, read_table, table_path
 from starsift.sources.topics import FolderTopic
 from starsift.streaming import archive, monitors
 from starsift.streaming.redeliveries import IDENTITY, start_deduplication
-from starsift.streaming.running import replay
+from starsift.streaming.running import replay, state_sized_for
 from starsift.streaming.scoring import ScoringOutput, start_scoring
 
 
@@ -80,29 +81,28 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each review of the topic on once, although its sender retries and restarts."""
     path, checkpoint = _locations(spark, "first-deliveries")
     messages = replay_table(spark, data_dir, "review_topic")
-    start_deduplication(messages, path, checkpoint).awaitTermination()
+    with state_sized_for(read_table(spark, data_dir, "review_topic")):
+        query = start_deduplication(messages, path, checkpoint)
+    query.awaitTermination()
     return spark.read.parquet(path).select(*IDENTITY)
 
 
 def stream_sentiment_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each minute's sentiment counts, confidence and latency up to date."""
-    live = replay_table(spark, data_dir, "realtime_predictions")
-    return _catch_up(spark, monitors.sentiment_per_minute(live))
+    return _monitor(spark, data_dir, "realtime_predictions", monitors.sentiment_per_minute)
 
 
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the model's agreement with the stars over sliding half hours, and flag poor ones."""
-    live = replay_table(spark, data_dir, "realtime_predictions")
-    return _catch_up(spark, monitors.accuracy_windows(live))
+    return _monitor(spark, data_dir, "realtime_predictions", monitors.accuracy_windows)
 
 
 def stream_product_sentiment(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None
 ) -> DataFrame:
     """Score events as they arrive, and keep each product's sentiment mix and newest verdict."""
-    messages = replay_table(spark, data_dir, "review_topic")
-    monitor = monitors.product_sentiment(messages, model or default_model(spark, data_dir))
-    return _catch_up(spark, monitor)
+    watch = partial(monitors.product_sentiment, model=model or default_model(spark, data_dir))
+    return _monitor(spark, data_dir, "review_topic", watch)
 
 
 def _score(messages: DataFrame, model: SentimentModel) -> ScoringOutput:
@@ -113,9 +113,14 @@ def _score(messages: DataFrame, model: SentimentModel) -> ScoringOutput:
     return output
 
 
-def _catch_up(spark: SparkSession, monitor: monitors.Monitor) -> DataFrame:
+def _monitor(
+    spark: SparkSession, data_dir: str, table: str, watch: Callable[[DataFrame], monitors.Monitor]
+) -> DataFrame:
     path, checkpoint = _locations(spark, "monitor")
-    monitor.start(path, checkpoint).awaitTermination()
+    monitor = watch(replay_table(spark, data_dir, table))
+    with state_sized_for(read_table(spark, data_dir, table)):
+        query = monitor.start(path, checkpoint)
+    query.awaitTermination()
     return monitor.table(path).read()
 
 

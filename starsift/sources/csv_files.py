@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.columns import once
 from starsift.sources import files
+from starsift.sources.tables import has_large_files, materialize
 
 # The header of a review file, with the column that each field becomes.
 REVIEW_HEADER = {
@@ -36,14 +37,15 @@ class MissingColumnsError(ValueError):
 def read_review_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read headed review files as text columns, matched by name. Empty fields are null.
 
-    Files with line breaks inside quotes cannot be split, so each is read by one task and a large
-    delivery should come as many files. A file whose header differs from the others stops the job.
-    Where a file's records end in CRLF, Spark reads a CRLF inside a field as a line feed.
+    A file whose header differs from the others stops the job. With `numbered`, `row_no` counts the
+    records from 0 through the files in name order.
 
-    With `numbered`, `row_no` counts the records from 0 through the files in name order.
+    Large files are split across tasks, unless a field has a line break. Spark then needs one task
+    per file, so such a delivery should come as many files. Where its records end in CRLF, Spark
+    also reads a CRLF inside a field as a line feed.
     """
     records = spark.read.options(**_DIALECT).csv(
-        path, header=True, multiLine=True, enforceSchema=False
+        path, header=True, multiLine=not _should_split(spark, path), enforceSchema=False
     )
     absent = [name for name in REVIEW_HEADER if name not in records.columns]
     if missing := [name for name in absent if name not in _OPTIONAL_FIELDS]:
@@ -54,7 +56,8 @@ def read_review_files(spark: SparkSession, path: str, numbered: bool = False) ->
     ]
     if not numbered:
         return records.select(*fields)
-    return _number_records(records.select(*fields, F.col("_metadata.file_path").alias("file")))
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    return _number_records(records.select(*fields, split))
 
 
 def parse_review_records(records: DataFrame) -> DataFrame:
@@ -82,14 +85,22 @@ def export_submission(numbered: DataFrame, folder: str) -> DataFrame:
     return read_csv_export(numbered.sparkSession, folder, submission.schema).toDF(*columns)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether the files are large and every line is a whole record, its quotes being paired."""
+    lines = spark.read.text(path)
+    unpaired = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return has_large_files(lines) and lines.where(unpaired).isEmpty()
+
+
 def _number_records(records: DataFrame) -> DataFrame:
-    """A task reads a file in order, so its ids need only be shifted to the file's first number."""
+    """A task reads a split in order, so its ids need only be shifted to where the split starts."""
     records = records.withColumn("read_id", F.monotonically_increasing_id())
-    per_file = records.groupBy("file").agg(F.count("*").alias("n"), F.min("read_id").alias("first"))
-    earlier_records = F.sum("n").over(Window.orderBy("file")) - F.col("n")
-    shifts = per_file.select("file", (earlier_records - F.col("first")).alias("shift"))
+    splits = records.groupBy("split").agg(F.count("*").alias("n"), F.min("read_id").alias("first"))
+    earlier_records = F.sum("n").over(Window.orderBy("split")) - F.col("n")
+    shifts = splits.select("split", (earlier_records - F.col("first")).alias("shift"))
+    # Written down, the shifts have a known size, so the records need no shuffle to meet them.
     return (
-        records.join(shifts, "file")
+        records.join(materialize(shifts, "splits"), "split")
         .withColumn("row_no", F.col("read_id") + F.col("shift"))
-        .drop("file", "read_id", "shift")
+        .drop("split", "read_id", "shift")
     )

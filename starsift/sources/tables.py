@@ -48,9 +48,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def useful_tasks(scan: DataFrame) -> int:
-    """How many of the cores a scan has enough data for."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(_scan_bytes(scan) / _MIN_TASK_BYTES)))
+    """How many tasks a scan has work for: as many cores as it can fill, or one per full split."""
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, _scan_bytes(scan)
+    return max(1, min(cores, math.ceil(size / _MIN_TASK_BYTES)), size // _SPLIT_BYTES)
+
+
+def has_large_files(scan: DataFrame) -> bool:
+    """Whether the files of a scan are, on average, more than one task should read."""
+    return _scan_bytes(scan) > _SPLIT_BYTES * len(scan.inputFiles())
 
 
 def read_or_empty(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:

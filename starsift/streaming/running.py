@@ -1,6 +1,9 @@
 """Start streams, and feed them from stored tables."""
 
 import math
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from starsift.sources import files
 from starsift.sources.tables import useful_tasks
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = threading.Lock()
+
 
 def checkpointed(stream: DataFrame, checkpoint: str, follow: bool) -> DataStreamWriter:
     """A writer that resumes from `checkpoint`. Unless it is to `follow`, it ends once caught up."""
@@ -29,3 +35,19 @@ def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
         table.repartition(n_files).write.parquet(path)
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(path)
+
+
+@contextmanager
+def state_sized_for(table: DataFrame) -> Iterator[None]:
+    """A stream started in here gets no more state partitions than the table has work for.
+
+    Adaptive execution does not merge them, and each writes files on every batch.
+    """
+    settings = table.sparkSession.conf
+    with _SETTING_LOCK:
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, min(int(usual), useful_tasks(table)))
+        try:
+            yield
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)

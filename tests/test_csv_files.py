@@ -5,12 +5,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.plans.preparation import ingest
 from starsift.plans.stores import numbered_predictions_export
-from starsift.sources import csv_files
-from tests.support import frame, records, texts, tuples
+from starsift.sources import csv_files, tables
+from tests.support import frame, records, setting, texts, tuples
 
 HEADER = list(csv_files.REVIEW_HEADER)
 
@@ -109,6 +110,19 @@ def test_records_are_numbered_through_the_files_in_name_order(spark, tmp_path):
     assert tuples(numbered, "row_no", "review_id") == [(i, str(i)) for i in range(520)]
 
 
+@pytest.mark.parametrize("last_text, is_split", [('say "hi", twice', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_has_a_line_break(
+    spark, tmp_path, monkeypatch, last_text, is_split
+):
+    values = [*map(str, range(2000)), last_text]
+    source = write_csv(tmp_path / "large.csv", [HEADER, *([value] * 10 for value in values)])
+    monkeypatch.setattr(tables, "_SPLIT_BYTES", 10_000)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        read = csv_files.read_review_files(spark, source, numbered=True)
+        assert tuples(read, "row_no", "text") == list(enumerate(values))
+        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_a_submission_has_the_expected_header(spark, odd_dir, tmp_path):
     result = numbered_predictions_export(spark, odd_dir, str(tmp_path))
     assert sorted((int(r["ID"]), int(r["Score"])) for r in read_parts(tmp_path)) == tuples(result)
