@@ -21,7 +21,8 @@ from starsift.plans.evaluation_run import STAGES, EvaluationConfig, EvaluationRu
 from starsift.session import build_session
 from starsift.sources.csv_files import read_review_files
 from starsift.sources.databases import MongoDatabase, SqlDatabase
-from starsift.sources.tables import save_table, spread
+from starsift.sources.scans import spread
+from starsift.sources.tables import save_table
 from starsift.sources.topics import open_topic
 from starsift.streaming import archive, monitors
 from starsift.streaming.mirrors import mirror_to_mongo, mirror_to_sql

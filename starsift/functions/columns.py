@@ -24,5 +24,5 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
 
 
 def constant_rows(spark: SparkSession, rows: list[dict[str, object]]) -> DataFrame:
-    """A few fixed rows, to add to an aggregate's input so that its empty groups show up too."""
+    """A few fixed rows, such as the empty cells of a report, without starting Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(rows))

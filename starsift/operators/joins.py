@@ -33,4 +33,5 @@ def attach_reviews(scores: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def with_stars(scores: DataFrame, reviews: DataFrame) -> DataFrame:
     """The rows of scores whose review has a rating, with that rating as `score`."""
-    return scores.join(reviews.select("review_id", "score").dropna(), "review_id")
+    rated = reviews.select("review_id", "score").where(F.col("score").isNotNull())
+    return scores.join(rated, "review_id")

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import as_rows
+from starsift.functions.columns import as_rows, constant_rows
 from starsift.functions.numbers import round_computed
 from starsift.functions.times import DAY, HOUR, MINUTE, period_start, utc_date
 from starsift.operators.distributions import sketched_quantiles
@@ -25,15 +25,15 @@ def in_range(
     live: DataFrame, span: timedelta = DEFAULT_RANGE, now: datetime | None = None
 ) -> DataFrame:
     """The rows in the dashboard's time range, both ends included."""
-    recent = live.where(F.col("processed_at") >= _now(live, "processed_at", now, span))
+    recent = live.where(F.col("processed_at") >= _ago(live, "processed_at", span, now))
     return recent.where(F.col("processed_at") <= now) if now else recent
 
 
 def within_last(
     df: DataFrame, span: timedelta, time: str = "processed_at", now: datetime | None = None
 ) -> DataFrame:
-    """The rows strictly later than `span` ago."""
-    return df.where(F.col(time) > _now(df, time, now, span))
+    """The rows strictly later than `span` ago, up to now."""
+    return df.where(_is_within(df, time, span, now))
 
 
 def newest(df: DataFrame, limit: int, time: str = "processed_at") -> DataFrame:
@@ -84,12 +84,12 @@ def confidence_ranking(live: DataFrame) -> DataFrame:
     return confidence_by(live, "prediction").withColumn("place", F.row_number().over(order))
 
 
-def rating_points(live: DataFrame, limit: int, min_confidence: float | None = None) -> DataFrame:
+def rating_points(live: DataFrame, limit: int) -> DataFrame:
     """The first points of the scatter plot of confidence against stars."""
     confidence = F.col("confidence")
-    wanted = confidence.isNotNull() if min_confidence is None else confidence >= min_confidence
-    points = live.where(F.col("score").isNotNull() & wanted).orderBy("id").limit(limit)
-    return points.select(
+    points = live.where(F.col("score").isNotNull() & confidence.isNotNull())
+    first = points.orderBy("id").limit(limit)
+    return first.select(
         "id",
         F.col("score").alias("rating"),
         F.round(confidence, 2).alias("confidence"),
@@ -132,8 +132,13 @@ def daily_distincts(live: DataFrame) -> DataFrame:
         F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_SKETCH_BITS)).alias(name)
         for name in ids
     ]
-    by_period = daily.withColumn("period", periods).groupBy("period")
-    return by_period.agg(F.sum("n").alias("n"), *estimates)
+    always_present = constant_rows(live.sparkSession, [{"period": "all", "n": 0}])
+    return (
+        daily.withColumn("period", periods)
+        .unionByName(always_present, allowMissingColumns=True)
+        .groupBy("period")
+        .agg(F.sum("n").alias("n"), *estimates)
+    )
 
 
 def dashboard(live: DataFrame, metrics: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -141,12 +146,11 @@ def dashboard(live: DataFrame, metrics: DataFrame, now: datetime | None = None)
 
     All panels come from one pass over the live table, so they agree with each other.
     """
-    time = F.col("processed_at")
     sums = {
         "n": F.count("*"),
         "n_labelled": F.count("prediction"),
-        "n_5_minutes": F.count_if(time > _now(live, "processed_at", now, 5 * MINUTE)),
-        "n_24_hours": F.count_if(time > _now(live, "processed_at", now, DAY)),
+        "n_5_minutes": F.count_if(_is_within(live, "processed_at", 5 * MINUTE, now)),
+        "n_24_hours": F.count_if(_is_within(live, "processed_at", DAY, now)),
         "n_confidence": F.count("confidence"),
         "confidence": F.sum("confidence"),
         "n_latency": F.count("api_latency_ms"),
@@ -204,9 +208,14 @@ def _panels() -> Column:
     )
 
 
-def _now(df: DataFrame, time: str, now: datetime | None, ago: timedelta = timedelta()) -> Column:
+def _is_within(df: DataFrame, time: str, span: timedelta, now: datetime | None) -> Column:
+    is_recent = F.col(time) > _ago(df, time, span, now)
+    return is_recent & (F.col(time) <= now) if now else is_recent
+
+
+def _ago(df: DataFrame, time: str, span: timedelta, now: datetime | None) -> Column:
     """A constant or a bare scalar subquery, either of which Spark pushes into a Parquet scan."""
-    return F.lit(now - ago) if now else df.agg(F.max(time) - ago).scalar()
+    return F.lit(now - span) if now else df.agg(F.max(time) - span).scalar()
 
 
 def _distinct_sketch(value: Column) -> Column:

@@ -24,7 +24,7 @@ from starsift.plans.scoring import save_scored
 from starsift.sources import files
 from starsift.sources.csv_files import export_csv
 from starsift.sources.runs import STAGING, ModelVersions, RunLog
-from starsift.sources.tables import spread
+from starsift.sources.scans import spread
 
 log = logging.getLogger(__name__)
 

@@ -20,9 +20,11 @@ from starsift.operators.ranking import number_rows
 from starsift.plans.scoring import default_model
 from starsift.sources import files
 from starsift.sources.csv_files import export_submission
+from starsift.sources.scans import file_count
 from starsift.sources.stores import PredictionStore, read_documents, write_documents
 from starsift.sources.tables import (
     append_with_ids,
+    highest_id,
     materialize,
     read_or_empty,
     read_spread,
@@ -70,10 +72,11 @@ def append_live_predictions(
 ) -> DataFrame:
     """Append every feed row, failures included, to the live table that the dashboards read."""
     output = output or files.scratch_folder(spark, "live")
-    if not read_or_empty(spark, schemas.LIVE_PREDICTIONS, output).inputFiles():
+    if not file_count(read_or_empty(spark, schemas.LIVE_PREDICTIONS, output)):
         save_table(read_table(spark, data_dir, "realtime_predictions"), output)
-    rows = bookkeeping.as_live_rows(read_table(spark, data_dir, "prediction_feed"))
-    last_old_id = append_with_ids(rows, output)
+    feed, last_old_id = read_table(spark, data_dir, "prediction_feed"), highest_id(spark, output)
+    if not feed.isEmpty():
+        append_with_ids(bookkeeping.as_live_rows(feed), output, last_old_id)
     live = read_or_empty(spark, schemas.LIVE_PREDICTIONS, output)
     return live.withColumn("appended", F.col("id") > last_old_id)
 
@@ -83,8 +86,10 @@ def append_batch_metrics(
 ) -> DataFrame:
     """Append the size, failures, confidence, latency and label counts of each batch of the feed."""
     output = output or files.scratch_folder(spark, "metrics")
-    metrics = bookkeeping.batch_metrics(read_table(spark, data_dir, "prediction_feed"))
-    append_with_ids(metrics, output)
+    feed = read_table(spark, data_dir, "prediction_feed")
+    metrics = bookkeeping.batch_metrics(feed)
+    if not feed.isEmpty():
+        append_with_ids(metrics, output, highest_id(spark, output))
     return read_or_empty(spark, metrics.schema, output)
 
 
@@ -180,7 +185,7 @@ def rescore_history(
 
 def _open_store(path: str, initial: DataFrame) -> PredictionStore:
     store = PredictionStore(initial.sparkSession, path)
-    if not store.read().inputFiles():
+    if not file_count(store.read()):
         store.upsert(initial)
     return store
 

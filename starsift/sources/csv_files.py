@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.columns import once
 from starsift.sources import files
-from starsift.sources.tables import has_large_files, materialize
+from starsift.sources.scans import has_large_files
+from starsift.sources.tables import materialize
 
 # The header of a review file, with the column that each field becomes.
 REVIEW_HEADER = {

@@ -1,14 +1,13 @@
 """Folders on any file system that Spark can reach, and the shared scratch space."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc")
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,9 +40,11 @@ def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
 
     A mistyped path must not cost anyone their files, so a folder with other content is refused.
     """
-    foreign = [n for n in list_names(df.sparkSession, folder) if not _SPARK_OUTPUT.fullmatch(n)]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not an earlier output")
+    file_system, location = _locate(df.sparkSession, folder)
+    if file_system.exists(location):
+        outputs = file_system.globStatus(location.suffix(f"/{_SPARK_OUTPUT}")) or []
+        if len(outputs) != len(file_system.listStatus(location)):
+            raise FileExistsError(f"{folder} holds something other than an earlier output")
     return df.write.mode("overwrite").option("path", folder)
 
 

@@ -1,6 +1,5 @@
 """JSON records of evaluation runs, and the model versions that passed them."""
 
-import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.functions.columns import constant_rows
 from starsift.sources import files
 
 STAGING, ARCHIVED = "Staging", "Archived"
@@ -39,7 +39,7 @@ class RunLog:
 
     def save_values(self, record: str, values: Mapping[str, object]) -> None:
         """Save plain values, such as parameters, as one JSON object."""
-        files.replacing(_json_line(self.spark, values), self._folder(record)).format("text").save()
+        self.save(record, constant_rows(self.spark, [dict(values)]))
 
     def read(self, record: str, schema: StructType | None = None) -> DataFrame:
         """A record of this run."""
@@ -62,13 +62,13 @@ class ModelVersions:
 
     def read(self) -> DataFrame:
         """All versions. Only the newest of a stage is still in it; those before are archived."""
-        files.make_folder(self.spark, self._log)
         newest = F.col("version") == F.max("version").over(Window.partitionBy("stage"))
         stage = F.when(newest, F.col("stage")).otherwise(ARCHIVED)
         return self.spark.read.json(self._log, _VERSION).withColumn("stage", stage)
 
     def register(self, location: str, max_tokens: int, run_id: str, stage: str = STAGING) -> int:
         """Add a version and return its number. A run that is repeated keeps its first number."""
+        files.make_folder(self.spark, self._log)
         own = F.max(F.when(F.col("run_id") == run_id, F.col("version")))
         registered, newest = self.read().agg(own, F.max("version")).first()
         if registered:
@@ -77,15 +77,16 @@ class ModelVersions:
         entry = dict(
             version=version, stage=stage, run_id=run_id, location=location, max_tokens=max_tokens
         )
-        files.appending(_json_line(self.spark, entry)).text(self._log)
+        files.appending(constant_rows(self.spark, [entry])).json(self._log)
         return version
 
     def in_stage(self, stage: str = STAGING) -> Row:
         """The entry of the version that is in a stage."""
-        entry = self.read().where(F.col("stage") == stage).orderBy(F.desc("version")).first()
-        if entry is None:
-            raise LookupError(f"no version of {self.name} is in stage {stage}")
-        return entry
+        if files.exists(self.spark, self._log):
+            staged = self.read().where(F.col("stage") == stage)
+            if entry := staged.orderBy(F.desc("version")).first():
+                return entry
+        raise LookupError(f"no version of {self.name} is in stage {stage}")
 
     def folder_for(self, run_id: str) -> str:
         """Where a run may keep a copy of the model that it registers."""
@@ -96,10 +97,6 @@ class ModelVersions:
         return f"{self.root}/{self.name}/versions"
 
 
-def _json_line(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.lit(json.dumps(values)).alias("value"))
-
-
 def _check_name(name: str) -> None:
     if not _FOLDER_NAME.fullmatch(name):
         raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")

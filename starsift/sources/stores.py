@@ -1,7 +1,8 @@
 """The stores of predictions: the history of successes and the dead letters."""
 
+import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.operators.keys import last_per_key, without_keys
 from starsift.schemas import PREDICTION_KEY, STORE_ROWS, STORED_PREDICTIONS
 from starsift.sources import files
+from starsift.sources.scans import file_count
 from starsift.sources.tables import read_or_empty
 
 # A store is partitioned into blocks of 2^10 consecutive batches.
@@ -26,6 +28,7 @@ class PredictionStore:
 
     spark: SparkSession
     path: str
+    _last_batches: dict[int, float] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -36,6 +39,7 @@ class PredictionStore:
 
         `predictions` is read once whole and twice for its keys, so it should come from a table.
         """
+        self._last_batches.clear()
         rows = store_rows(predictions)
         block = F.shiftright("batch_id", _BLOCK_BITS)
         if files.exists(self.spark, self.path):
@@ -59,19 +63,28 @@ class PredictionStore:
         """
         block = batch_id >> _BLOCK_BITS
         rows = store_rows(predictions)
-        stored = self._read_blocks([block]).where(F.col("batch_id") == batch_id)
-        if not stored.isEmpty():
+        if self._may_hold(block, batch_id):
+            stored = self._read_blocks([block]).where(F.col("batch_id") == batch_id)
             rows = rows.subtract(stored)
             if not rows.join(stored, list(PREDICTION_KEY), "left_semi").isEmpty():
                 self.upsert(predictions)
                 return
-        files.appending(rows).parquet(self._folder(block))
+        in_block = rows.withColumn(_BLOCK, F.lit(block))
+        files.appending(in_block).partitionBy(_BLOCK).parquet(self.path)
+
+    def _may_hold(self, block: int, batch_id: int) -> bool:
+        """Whether a batch may be stored already. Its block is read only when it is first met."""
+        if block not in self._last_batches:
+            stored = self._read_blocks([block])
+            last = stored.agg(F.max("batch_id")).first()[0] if file_count(stored) else -math.inf
+            self._last_batches[block] = last
+        known = batch_id <= self._last_batches[block]
+        self._last_batches[block] = max(batch_id, self._last_batches[block])
+        return known
 
     def _read_blocks(self, blocks: Iterable[int]) -> DataFrame:
-        return read_or_empty(self.spark, STORE_ROWS, *map(self._folder, blocks))
-
-    def _folder(self, block: int) -> str:
-        return f"{self.path}/{_BLOCK}={block}"
+        folders = (f"{self.path}/{_BLOCK}={block}" for block in blocks)
+        return read_or_empty(self.spark, STORE_ROWS, *folders)
 
 
 def store_rows(predictions: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Parquet tables: named inputs, saved stages and append-only logs."""
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +7,7 @@ from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.sources import files
-
-# By default Spark reads files in splits between these sizes.
-_SPLIT_BYTES = 128 * 2**20
-_UNSPLIT_BYTES = 4 * 2**20
-
-# With less compressed text than this, a task costs more than it saves.
-_MIN_TASK_BYTES = 128 * 2**10
+from starsift.sources.scans import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,31 +25,6 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle. One with enough splits is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = _scan_bytes(scan)
-    if size >= cores * _SPLIT_BYTES:
-        return scan
-    busy = len(scan.inputFiles())
-    if busy < cores and size > _UNSPLIT_BYTES * busy:
-        # How far large files split depends on their row groups. Finding out reads no column.
-        busy = scan.select(F.spark_partition_id()).distinct().count()
-    tasks = useful_tasks(scan)
-    return scan.repartition(tasks) if 0 < 2 * busy <= tasks else scan
-
-
-def useful_tasks(scan: DataFrame) -> int:
-    """How many tasks a scan has work for: as many cores as it can fill, or one per full split."""
-    cores, size = scan.sparkSession.sparkContext.defaultParallelism, _scan_bytes(scan)
-    return max(1, min(cores, math.ceil(size / _MIN_TASK_BYTES)), size // _SPLIT_BYTES)
-
-
-def has_large_files(scan: DataFrame) -> bool:
-    """Whether the files of a scan are, on average, more than one task should read."""
-    return _scan_bytes(scan) > _SPLIT_BYTES * len(scan.inputFiles())
-
-
 def read_or_empty(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read folders that may not have been written yet."""
     if written := [path for path in paths if files.exists(spark, path)]:
@@ -82,24 +49,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return save_table(df, files.scratch_folder(df.sparkSession, label))
 
 
-def append_with_ids(rows: DataFrame, path: str, id_column: str = "id") -> int:
-    """Append rows under unique ids above all those in the table, and return the old highest.
+def highest_id(spark: SparkSession, path: str, id_column: str = "id") -> int:
+    """The highest id of a table, or 0 if it has none."""
+    ids = read_or_empty(spark, StructType().add(id_column, "long"), path)
+    return ids.agg(F.max(id_column)).first()[0] or 0
 
-    The ids have gaps, which spares a shuffle. Without rows nothing is written.
-    """
-    stored = read_or_empty(rows.sparkSession, StructType().add(id_column, "long"), path)
-    highest = stored.agg(F.max(id_column)).first()[0] or 0
-    if not rows.isEmpty():
-        new_id = F.monotonically_increasing_id() + (highest + 1)
-        files.appending(rows.select(new_id.alias(id_column), "*")).parquet(path)
-    return highest
+
+def append_with_ids(rows: DataFrame, path: str, after: int, id_column: str = "id") -> None:
+    """Append rows under unique ids above `after`. The ids have gaps, which spares a shuffle."""
+    new_id = F.monotonically_increasing_id() + (after + 1)
+    files.appending(rows.select(new_id.alias(id_column), "*")).parquet(path)
 
 
 def _read(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The declared columns alone, without any that the names of partition folders add."""
     return spark.read.schema(schema).parquet(*paths).to(schema.toNullable())
-
-
-def _scan_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a scan, known without running a job."""
-    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.sources import files
-from starsift.sources.tables import append_with_ids, read_or_empty
+from starsift.sources.tables import append_with_ids, highest_id, read_or_empty
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
@@ -33,10 +32,10 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         received = messages.select("msg_key", "msg_value", F.now().alias("received_at"))
-        append_with_ids(received, self.path, "msg_offset")
+        last_offset = highest_id(messages.sparkSession, self.path, "msg_offset")
+        append_with_ids(received, self.path, last_offset, "msg_offset")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        files.make_folder(spark, self.path)
         reader = spark.readStream.schema(schemas.TOPIC_MESSAGES)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 

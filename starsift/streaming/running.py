@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.sources import files
-from starsift.sources.tables import useful_tasks
+from starsift.sources.scans import file_count, useful_tasks
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTING_LOCK = threading.Lock()
@@ -28,7 +28,7 @@ def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
     fewer is first cut into more, in scratch space.
     """
     spark = table.sparkSession
-    n_files = len(table.inputFiles())
+    n_files = file_count(table)
     if n_files < batches:
         n_files = batches * math.ceil(useful_tasks(table) / batches)
         path = files.scratch_folder(spark, "replay")

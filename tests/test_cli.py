@@ -1,5 +1,6 @@
 import csv
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -68,3 +69,22 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     assert set(catalog.jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_the_docs_describe_every_job():
+    docs = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in catalog.jobs() if f"| `{name}` |" not in docs] == []
+
+
+def test_a_job_refuses_a_flag_that_it_cannot_use(starsift, odd_dir, tmp_path):
+    with pytest.raises(SystemExit, match="takes no --output"):
+        starsift(f"run top_products --data-dir {odd_dir} --output {tmp_path}")
+
+
+def test_submissions_label_every_text_however_odd(spark, starsift, odd_dir, tmp_path):
+    texts = f"{odd_dir}/realtime_predictions.parquet"
+    tables = f"--reviews {odd_dir}/reviews.parquet --word-forms {odd_dir}/word_forms.parquet"
+    starsift(f"submit {tables} --texts {texts} --output {tmp_path}")
+    for name in ("tfidf", "word2vec"):
+        lines = spark.read.csv(str(tmp_path / name), header=True).dropna()
+        assert lines.count() == spark.read.parquet(texts).count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.plans.preparation import ingest
 from starsift.plans.stores import numbered_predictions_export
-from starsift.sources import csv_files, tables
+from starsift.sources import csv_files, scans
 from tests.support import frame, records, setting, texts, tuples
 
 HEADER = list(csv_files.REVIEW_HEADER)
@@ -116,7 +116,7 @@ def test_a_large_file_is_split_unless_a_field_has_a_line_break(
 ):
     values = [*map(str, range(2000)), last_text]
     source = write_csv(tmp_path / "large.csv", [HEADER, *([value] * 10 for value in values)])
-    monkeypatch.setattr(tables, "_SPLIT_BYTES", 10_000)
+    monkeypatch.setattr(scans, "_SPLIT_BYTES", 10_000)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
         read = csv_files.read_review_files(spark, source, numbered=True)
         assert tuples(read, "row_no", "text") == list(enumerate(values))

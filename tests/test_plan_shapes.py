@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.inference import fail_whole_requests
 from starsift.plans import catalog
-from starsift.sources import tables
+from starsift.sources import scans
 from tests.support import physical_plan, setting
 
 JOBS = catalog.jobs()
@@ -27,7 +27,7 @@ PYTHON_ROW_JOBS = ["clean_model_text", "document_vectors", "model_probabilities"
 @pytest.fixture
 def plan_of(spark, data_dir, monkeypatch):
     """The plan of a job as if its tables were too large to spread out or to broadcast."""
-    monkeypatch.setattr(tables, "_SPLIT_BYTES", 1)
+    monkeypatch.setattr(scans, "_SPLIT_BYTES", 1)
 
     def plan(name, run=False):
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):

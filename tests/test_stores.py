@@ -43,8 +43,9 @@ def test_a_batch_is_appended_unless_it_changes_a_stored_row(spark, tmp_path):
     store.upsert_batch(frame(spark, KEYED, [(1, "a", 0, "x")]), 0)
     first_files = data_files(tmp_path)
     half_written = [(2, "a", 1, None)]
-    for rows in (half_written, [*half_written, (3, "b", 1, "y")]):
-        store.upsert_batch(frame(spark, KEYED, rows), 1)
+    store.upsert_batch(frame(spark, KEYED, half_written), 1)
+    restarted = PredictionStore(spark, str(tmp_path))
+    restarted.upsert_batch(frame(spark, KEYED, [*half_written, (3, "b", 1, "y")]), 1)
     assert first_files < data_files(tmp_path)
     assert tuples(store.read(), "record_id", "text") == [(1, "x"), (2, None), (3, "y")]
 
@@ -99,13 +100,13 @@ def test_an_empty_feed_writes_nothing(spark, empty_dir, tmp_path):
 
 def test_an_append_does_not_commit_what_a_crashed_one_left(spark, tmp_path):
     rows = frame(spark, "x int", [(1,)])
-    append_with_ids(rows, str(tmp_path))
+    append_with_ids(rows, str(tmp_path), after=0)
     # What a writer leaves when it dies after its task commits but before its job does.
     leftover = tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000"
     leftover.mkdir(parents=True)
     for i, part in enumerate(list(tmp_path.glob("part-*"))):
         shutil.copy(part, leftover / f"part-leftover-{i}.parquet")
-    append_with_ids(rows, str(tmp_path))
+    append_with_ids(rows, str(tmp_path), after=0)
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
@@ -120,7 +121,7 @@ def test_labelling_saves_all_columns_reports_counts_and_is_idempotent(spark, tmp
 
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    with pytest.raises(FileExistsError, match="something other"):
         save_table(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
