@@ -47,6 +47,7 @@ _FLAGS = {
     "--follow": dict(help="keep running once caught up", action="store_true"),
     "--starting-offsets": dict(help="where a new Kafka stream starts", default="earliest"),
     "--tasks": dict(help="spread each batch over this many tasks, for a slow model", type=int),
+    "--reload": dict(help="open the model again for each batch", action="store_true"),
     "--schema": dict(help="columns such as 'user_id string, label double'"),
     "--config": dict(help="TOML file with the fields of EvaluationConfig"),
     "--run-id": dict(help="name under which the run's records are saved"),
@@ -91,6 +92,8 @@ def _score_stream(spark: SparkSession, args: Namespace) -> None:
     if args.tasks:
         messages = messages.repartition(args.tasks)
     scorer, output = _scorer(spark, args.scorer), ScoringOutput(spark, args.output)
+    if args.reload:
+        scorer = partial(_score_with_fresh_model, spark, args.scorer)
     query = start_scoring(messages, scorer, output, args.checkpoint, args.follow, _mirrors())
     query.awaitTermination()
 
@@ -159,6 +162,10 @@ def _scorer(spark: SparkSession, location: str) -> Scorer:
     return partial(with_predictions, model=open_model(spark, location))
 
 
+def _score_with_fresh_model(spark: SparkSession, location: str, reviews: DataFrame) -> DataFrame:
+    return _scorer(spark, location)(reviews)
+
+
 def _mirrors() -> list[Mirror]:
     """Database addresses hold passwords, so they come from the environment and not from flags."""
     mirrors = []
@@ -187,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, "--data-dir", f"--output --model {result}")
     add(_publish, "--source --topic", "--limit")
     add(_score, "--reviews --scorer --output")
-    add(_score_stream, f"--topic --scorer {stream}", f"--follow {from_topic} --tasks")
+    add(_score_stream, f"--topic --scorer {stream}", f"--follow {from_topic} --tasks --reload")
     add(_archive, f"--topic {stream}", f"--follow {from_topic} --schema")
     add(_deduplicate, f"--topic {stream}", f"--follow {from_topic}")
     add(_watch_products, f"--topic --model {stream}", f"--follow {from_topic} {result}")

@@ -17,6 +17,15 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def task_lane(lanes: int = 128) -> Column:
+    """A salt that is the same for all rows of a task.
+
+    Every task makes a sketch of each group, and with a million tasks one reducer cannot merge them
+    all. Grouping by the lane first merges them in two steps, without making more of them.
+    """
+    return F.spark_partition_id() % lanes
+
+
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """Turn each input row into one row per mapping of column names to columns or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]

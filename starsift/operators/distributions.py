@@ -1,36 +1,36 @@
-"""Histograms, quartiles and confidence intervals that never gather all values in one place."""
+"""Histograms, box plots and confidence intervals that never gather all values in one place."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import as_rows, constant_rows, once
+from starsift.functions.columns import constant_rows, once
 from starsift.functions.numbers import equal_bin
-
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
-# A quantile sketch of this accuracy misses a rank by at most the row count divided by it.
-_SKETCH_ACCURACY = 10_000
+from starsift.operators.quantiles import QUARTILES
 
 
 def histogram(
-    df: DataFrame, value: Column, bins: int, span: tuple[float, float] | None = None
+    df: DataFrame,
+    column: str,
+    bins: int,
+    span: tuple[float, float] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Count values in equal bins: `bin` from 1, `lo`, `hi` and `n`, empty bins included.
+    """Count a column's values in equal bins: `bin` from 1, `lo`, `hi` and `n`, empty bins too.
 
-    Values outside `span` are left out. Without a span, the bins reach from the lowest value to the
-    highest, and there are none if there are no values.
+    A row counts `weight` times, or once. Values outside `span` are left out. Without a span, the
+    bins reach from the lowest value to the highest, and there are none if there are no values.
     """
-    values = df.select(value.cast("double").alias("value"))
+    n = F.col(weight) if weight else F.lit(1)
+    counts = df.select(F.col(column).cast("double").alias("value"), n.alias("n"))
     if span:
-        counts = values.withColumn("n", F.lit(1))
         extremes = F.struct(F.lit(span[0]).alias("low"), F.lit(span[1]).alias("high"))
     else:
-        counts = values.groupBy("value").agg(F.count("*").alias("n"))
-        # Asking for the total too makes this the same shuffle as below, so `df` is read once.
+        # With the total, this needs the same columns as the count below. If `df` is an
+        # aggregate, Spark can then reuse its shuffle instead of scanning again.
         found = F.struct(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n"))
         extremes = counts.agg(found).scalar()
     low, high, number = F.col("span.low"), F.col("span.high"), F.col("bin")
@@ -52,49 +52,6 @@ def histogram(
     )
 
 
-def sketched_quantiles(value: str, quantiles: Mapping[str, float]) -> list[Column]:
-    """Named aggregates that estimate quantiles from one mergeable sketch. Each is a real value."""
-    estimates = F.percentile_approx(value, list(quantiles.values()), _SKETCH_ACCURACY)
-    return [estimates[i].alias(name) for i, name in enumerate(quantiles)]
-
-
-def exact_quartiles(numbers: DataFrame, accuracy: int = _SKETCH_ACCURACY) -> DataFrame:
-    """Exact, linearly interpolated `QUARTILES` per `column_name` of a table of finite doubles.
-
-    A sketch first brackets each quartile. Of the values outside a bracket only the count on either
-    side matters, which leaves about 6 in every `accuracy` values to be shuffled and ranked exactly.
-    Nulls are skipped, and a column without values has no row.
-    """
-    value = F.col("value")
-    in_bracket = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf)
-    counts = (
-        _bracketed_values(numbers, accuracy)
-        .groupBy("column_name", "p", in_bracket.otherwise(value).alias("value"))
-        .agg(F.count("*").alias("copies"))
-    )
-    of_quartile = Window.partitionBy("column_name", "p")
-    ranked = counts.withColumns(
-        {
-            "position": F.col("p") * (F.sum("copies").over(of_quartile) - 1),
-            "so_far": F.sum("copies").over(of_quartile.orderBy(value)),
-        }
-    )
-    below = F.min(F.when(F.col("so_far") > F.floor("position"), value))
-    above = F.min(F.when(F.col("so_far") > F.ceil("position"), value))
-    between = below + (above - below) * (F.max("position") % 1)
-    checked = F.when(F.abs(between) < math.inf, between).otherwise(
-        F.raise_error("a quartile is not finite, or lies outside its bracket")
-    )
-    return (
-        ranked.groupBy("column_name", "p")
-        .agg(checked.alias("quartile"))
-        .groupBy("column_name")
-        .pivot("p", list(QUARTILES.values()))
-        .max("quartile")
-        .toDF("column_name", *QUARTILES)
-    )
-
-
 def box_stats(values: DataFrame, group: str) -> DataFrame:
     """Box plot figures of a non-null `value` with few distinct values, such as a word count.
 
@@ -167,29 +124,6 @@ def bootstrap_means(
     )
 
 
-def _bracketed_values(numbers: DataFrame, accuracy: int) -> DataFrame:
-    """Each value once per quartile `p`, with `low` and `high` around that quartile's neighbours."""
-    # One part of the margin covers the error of the sketch, and two cover the neighbouring rows.
-    # With fewer values than `accuracy` a part is less than a row, so the bracket is left open.
-    margin = 3 / accuracy
-    ends = [p + side * margin for p in QUARTILES.values() for side in (-1, 1)]
-    sketches = [
-        F.when(F.count(name) >= accuracy, F.percentile_approx(name, ends, accuracy))
-        for name in numbers.columns
-    ]
-    index = F.col("index")
-    brackets = as_rows(
-        {"p": p, "low": F.col("ends")[2 * i], "high": F.col("ends")[2 * i + 1]}
-        for i, p in enumerate(QUARTILES.values())
-    )
-    return (
-        numbers.select(F.posexplode(F.array(*numbers.columns)).alias("index", "value"))
-        .where(F.col("value").isNotNull())
-        .withColumn("ends", once(numbers.agg(F.array(*sketches)).scalar()[index]))
-        .select(F.lit(numbers.columns)[index].alias("column_name"), "value", brackets)
-    )
-
-
 def _poisson_one(random_bits: Column) -> Column:
     """A Poisson(1) draw from a uniform 64-bit integer, by inverting the distribution."""
     most = 12

@@ -10,12 +10,8 @@ from starsift.functions.columns import as_rows, constant_rows
 from starsift.functions.labels import star_label
 from starsift.functions.text import word_count
 from starsift.functions.times import epoch_year
-from starsift.operators.distributions import (
-    QUARTILES,
-    box_stats,
-    exact_quartiles,
-    sketched_quantiles,
-)
+from starsift.operators.distributions import box_stats
+from starsift.operators.quantiles import QUARTILES, estimate_quantiles, exact_quartiles
 from starsift.operators.ranking import top_rows
 from starsift.operators.reviews import FEATURE_COLUMNS, is_valid, with_features, with_true_label
 
@@ -63,12 +59,8 @@ def feature_quartiles(reviews: DataFrame) -> DataFrame:
     """Estimated quartiles of length, word count and helpfulness per true sentiment, in one pass."""
     rated = with_features(with_true_label(reviews.where(F.col("score").isNotNull())))
     measures = as_rows({"measure": c, "value": F.col(c).cast("double")} for c in FEATURE_COLUMNS)
-    return (
-        rated.select("true_label", measures)
-        .where(F.col("value").isNotNull())
-        .groupBy("true_label", "measure")
-        .agg(F.count("*").alias("n"), *sketched_quantiles("value", QUARTILES))
-    )
+    values = rated.select("true_label", measures)
+    return estimate_quantiles(values, ["true_label", "measure"], QUARTILES).drop("highest")
 
 
 def word_count_boxes(reviews: DataFrame) -> DataFrame:

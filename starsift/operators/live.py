@@ -9,10 +9,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import as_rows, constant_rows
+from starsift.functions.columns import as_rows, constant_rows, task_lane
 from starsift.functions.numbers import round_computed
 from starsift.functions.times import DAY, HOUR, MINUTE, period_start, utc_date
-from starsift.operators.distributions import sketched_quantiles
+from starsift.operators.quantiles import estimate_quantiles
 from starsift.operators.ranking import top_rows
 
 DEFAULT_RANGE = timedelta(minutes=30)
@@ -99,15 +99,13 @@ def rating_points(live: DataFrame, limit: int) -> DataFrame:
 
 def latency_percentiles(live: DataFrame) -> DataFrame:
     """Each day's estimated median and tail latency, with the exact count and maximum."""
-    return (
-        live.where(F.col("processed_at").isNotNull() & F.col("api_latency_ms").isNotNull())
-        .groupBy(utc_date(F.col("processed_at")).alias("processed_day"))
-        .agg(
-            F.count("*").alias("n"),
-            *sketched_quantiles("api_latency_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}),
-            F.max("api_latency_ms").alias("max_ms"),
-        )
+    latencies = live.where(F.col("processed_at").isNotNull()).select(
+        utc_date(F.col("processed_at")).alias("processed_day"),
+        F.col("api_latency_ms").alias("value"),
     )
+    percentiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    daily = estimate_quantiles(latencies, ["processed_day"], percentiles)
+    return daily.withColumnRenamed("highest", "max_ms")
 
 
 def daily_distincts(live: DataFrame) -> DataFrame:
@@ -122,22 +120,22 @@ def daily_distincts(live: DataFrame) -> DataFrame:
         "n_products": F.col("product_id"),
         "n_users": F.col("user_id"),
     }
+    merged = [F.sum("n").alias("n")]
+    merged += [F.theta_union_agg(name, _DISTINCT_SKETCH_BITS).alias(name) for name in ids]
     daily = (
         live.where(F.col("processed_at").isNotNull())
-        .groupBy(utc_date(F.col("processed_at")).alias("day"))
+        .groupBy(utc_date(F.col("processed_at")).alias("day"), task_lane().alias("lane"))
         .agg(F.count("*").alias("n"), *(_distinct_sketch(c).alias(name) for name, c in ids.items()))
+        .groupBy("day")
+        .agg(*merged)
     )
-    periods = F.explode(F.array(F.col("day").cast("string"), F.lit("all")))
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_SKETCH_BITS)).alias(name)
-        for name in ids
-    ]
     always_present = constant_rows(live.sparkSession, [{"period": "all", "n": 0}])
     return (
-        daily.withColumn("period", periods)
+        daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
         .unionByName(always_present, allowMissingColumns=True)
         .groupBy("period")
-        .agg(F.sum("n").alias("n"), *estimates)
+        .agg(*merged)
+        .withColumns({name: F.theta_sketch_estimate(name) for name in ids})
     )
 
 

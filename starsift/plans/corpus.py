@@ -37,7 +37,9 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review length in thirty equal bins from the shortest to the longest."""
-    return histogram(read_table(spark, data_dir, "reviews"), F.length("text"), 30)
+    reviews = read_table(spark, data_dir, "reviews")
+    lengths = reviews.groupBy(F.length("text").alias("length")).count()
+    return histogram(lengths, "length", 30, weight="count")
 
 
 def word_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

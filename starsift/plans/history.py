@@ -54,12 +54,12 @@ def sentiment_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's confidence in ten equal bins from 0 to 1."""
-    return histogram(_history(spark, data_dir), F.col("confidence"), 10, span=(0.0, 1.0))
+    return histogram(_history(spark, data_dir), "confidence", 10, span=(0.0, 1.0))
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring latency in twenty equal bins from the lowest to the highest."""
-    return histogram(_history(spark, data_dir), F.col("api_latency_ms"), 20)
+    return histogram(_history(spark, data_dir), "api_latency_ms", 20)
 
 
 def confidence_band_quality(spark: SparkSession, data_dir: str) -> DataFrame:

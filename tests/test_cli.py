@@ -34,7 +34,7 @@ def test_from_a_csv_file_through_every_stream_to_a_report(
         return f"{tmp_path}/{name}"
 
     starsift(f"publish --source {source} {topic}")
-    scored = stream(f"score-stream {topic} --scorer {model} --tasks 2", "scored")
+    scored = stream(f"score-stream {topic} --scorer {model} --tasks 2 --reload", "scored")
     starsift(f"run sentiment_by_rating --data-dir {scored} --save {tmp_path}/report")
     read = spark.read.parquet
     assert tuples(read(f"{tmp_path}/report")) == [(1, "negative", 1), (5, "positive", 1)]

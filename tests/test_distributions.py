@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import distributions, live
+from starsift.operators import distributions, live, quantiles
 from starsift.operators.exploration import feature_correlations
 from starsift.operators.ranking import number_rows
 from starsift.plans import (
@@ -29,21 +29,32 @@ def assert_near_rank(estimate, ordered, p):
     assert first - slack <= p * len(ordered) <= last + slack
 
 
-@pytest.mark.parametrize("accuracy", [20, 500, 10_000])
-def test_quartiles_are_exact_however_coarse_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("steps, max_ranked", [(1000, 50_000), (1000, 0), (20, 0)])
+def test_quartiles_are_exact_after_any_number_of_passes(spark, monkeypatch, steps, max_ranked):
+    monkeypatch.setattr(quantiles, "_STEPS", steps)
     random = np.random.default_rng(1)
-    groups = {f"normal_{n}": random.normal(size=n) for n in (1, 2, 19, 20, 21, 22, 503, 30_002)}
+    groups = {f"normal_{n}": random.normal(size=n) for n in (1, 2, 40, 41, 2001, 30_002)}
     groups["hot_value"] = np.where(random.random(12_000) < 0.34, 0.5, random.random(12_000))
     groups["gap_at_the_median"] = np.repeat([1.0, 9.0], 6000)
+    groups["constant"] = np.zeros(9000)
     columns = ", ".join(f"{name} double" for name in [*groups, "only_nulls"])
     numbers = frame(spark, columns, list(zip_longest(*groups.values()))).repartition(5)
-    found = tuples(distributions.exact_quartiles(numbers, accuracy))
+    found = tuples(quantiles.exact_quartiles(numbers, max_ranked))
     assert {name: quartiles for name, *quartiles in found} == {
         name: pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-12)
         for name, values in groups.items()
     }
 
 
+def test_estimates_stay_close_in_rank_when_many_sketches_are_merged(spark):
+    size, ranks = 2_000_000, {"low": 0.25, "middle": 0.5, "tail": 0.99}
+    values = spark.range(size, numPartitions=150).selectExpr(f"double(id * 7919 % {size}) AS value")
+    [found] = records(quantiles.estimate_quantiles(values, [], ranks))
+    assert (found["n"], found["highest"]) == (size, size - 1)
+    for name, p in ranks.items():
+        assert_near_rank(found[name], range(size), p)
+
+
 def test_equal_values_fall_in_the_first_bin(spark):
     values = frame(spark, "x int", [(7,), (7,), (None,)])
     assert tuples(distributions.histogram(values, F.col("x"), 2)) == [(1, 7, 7, 2), (2, 7, 7, 0)]
