@@ -22,8 +22,8 @@ _BLOCK_BITS = 10
 class PredictionStore:
     """A Parquet table with one prediction per review and batch, and one writer at a time.
 
-    An upsert lists, reads and rewrites only the blocks that its batches fall in, so its cost does
-    not grow with the rest of the store.
+    An upsert reads only the blocks that its batches fall in, and rewrites only those in which it
+    replaces a row, so its cost does not grow with the rest of the store.
     """
 
     spark: SparkSession
@@ -37,24 +37,22 @@ class PredictionStore:
     def upsert(self, predictions: DataFrame) -> None:
         """Store whole rows, replacing those of the same key; see `store_rows`.
 
-        `predictions` is read once whole and twice for its keys, so it should come from a table.
+        `predictions` is read several times, mostly for its keys, so it should come from a table.
         """
         self._last_batches.clear()
-        rows = store_rows(predictions)
-        block = F.shiftright("batch_id", _BLOCK_BITS)
-        if files.exists(self.spark, self.path):
-            stored = self._read_blocks(predictions.agg(F.collect_set(block)).first()[0])
-            rows = rows.unionByName(without_keys(stored, predictions, PREDICTION_KEY))
-        # Rebalancing gives a small block one file and splits a large one across tasks. A dynamic
-        # overwrite swaps blocks in at commit, so a retried task still finds the files it reads.
-        (
-            rows.withColumn(_BLOCK, block)
-            .hint("rebalance", _BLOCK)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_BLOCK)
-            .parquet(self.path)
-        )
+        rows = _in_blocks(store_rows(predictions))
+        if not files.exists(self.spark, self.path):
+            self._replace_blocks(rows)
+            return
+        touched = _blocks_of(predictions)
+        keys = predictions.select(*PREDICTION_KEY).distinct()
+        changed = _blocks_of(self._read_blocks(touched).join(keys, list(PREDICTION_KEY)))
+        is_changed = F.col(_BLOCK).isin(changed)
+        if changed:
+            kept = without_keys(self._read_blocks(changed), predictions, PREDICTION_KEY)
+            self._replace_blocks(rows.where(is_changed).unionByName(_in_blocks(kept)))
+        if touched != changed:
+            self._append(rows.where(~is_changed).hint("rebalance", _BLOCK))
 
     def upsert_batch(self, predictions: DataFrame, batch_id: int) -> None:
         """`upsert` for the rows of one batch, which only appends unless a stored row must change.
@@ -69,8 +67,16 @@ class PredictionStore:
             if not rows.join(stored, list(PREDICTION_KEY), "left_semi").isEmpty():
                 self.upsert(predictions)
                 return
-        in_block = rows.withColumn(_BLOCK, F.lit(block))
-        files.appending(in_block).partitionBy(_BLOCK).parquet(self.path)
+        self._append(rows.withColumn(_BLOCK, F.lit(block)))
+
+    def _append(self, rows: DataFrame) -> None:
+        files.appending(rows).partitionBy(_BLOCK).parquet(self.path)
+
+    def _replace_blocks(self, rows: DataFrame) -> None:
+        # Rebalancing gives a small block one file and splits a large one across tasks. A dynamic
+        # overwrite swaps blocks in at commit, so a retried task still finds the files it reads.
+        writer = rows.hint("rebalance", _BLOCK).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(_BLOCK).parquet(self.path)
 
     def _may_hold(self, block: int, batch_id: int) -> bool:
         """Whether a batch may be stored already. Its block is read only when it is first met."""
@@ -103,3 +109,12 @@ def write_documents(stored: DataFrame, folder: str) -> None:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a store's JSON documents. A field that a document lacks is null."""
     return spark.read.schema(STORED_PREDICTIONS).json(folder)
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_BLOCK, F.shiftright("batch_id", _BLOCK_BITS))
+
+
+def _blocks_of(rows: DataFrame) -> set[int]:
+    """The numbers of the partition folders that the rows belong in."""
+    return set(_in_blocks(rows).agg(F.collect_set(_BLOCK)).first()[0])

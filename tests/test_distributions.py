@@ -5,7 +5,6 @@ from itertools import zip_longest
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.operators import distributions, live, quantiles
 from starsift.operators.exploration import feature_correlations
@@ -57,7 +56,7 @@ def test_estimates_stay_close_in_rank_when_many_sketches_are_merged(spark):
 
 def test_equal_values_fall_in_the_first_bin(spark):
     values = frame(spark, "x int", [(7,), (7,), (None,)])
-    assert tuples(distributions.histogram(values, F.col("x"), 2)) == [(1, 7, 7, 2), (2, 7, 7, 0)]
+    assert tuples(distributions.histogram(values, "x", 2)) == [(1, 7, 7, 2), (2, 7, 7, 0)]
 
 
 def test_a_constant_feature_has_no_correlation(spark):

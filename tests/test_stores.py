@@ -20,20 +20,19 @@ def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
-def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_partition(spark, tmp_path):
+def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_blocks(spark, tmp_path):
     store = PredictionStore(spark, str(tmp_path / "store"))
-    store.upsert(
-        frame(spark, KEYED, [(8, "7", 1, "old"), (9, "07", 1, "kept"), (7, "7", 9999, "far")])
-    )
+    old = [(8, "7", 1, "old"), (9, "07", 1, "kept"), (7, "7", 9999, "far")]
+    store.upsert(frame(spark, KEYED, old))
     before = data_files(tmp_path)
-    store.upsert(
-        frame(spark, KEYED, [(1, "7", 1, "first"), (2, "7", 1, None), (3, "7", 2, "next")])
-    )
+    new = [(1, "7", 1, "first"), (2, "7", 1, None), (3, "7", 2, "next"), (4, "8", 9999, "added")]
+    store.upsert(frame(spark, KEYED, new))
     assert tuples(store.read(), "review_id", "batch_id", "text") == [
         ("07", 1, "kept"),
         ("7", 1, None),
         ("7", 2, "next"),
         ("7", 9999, "far"),
+        ("8", 9999, "added"),
     ]
     assert len(before) == 2 and len(before & data_files(tmp_path)) == 1
 
