@@ -70,7 +70,7 @@ def letter_words(text: Column) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode HTML5 character entities once. Only texts with an ampersand are sent to Python."""
     decode = F.arrow_udf(_unescape, StringType())
-    return F.coalesce(decode(F.when(text.contains("&"), text)), text)
+    return F.coalesce(decode(F.when(text.contains("&"), F.make_valid_utf8(text))), text)
 
 
 def clean_for_model(text: Column) -> Column:
@@ -79,14 +79,15 @@ def clean_for_model(text: Column) -> Column:
     has_markup = decoded.contains("<")
     for prefix in _LINK_PREFIXES:
         has_markup |= decoded.contains(prefix)
-    untagged = F.regexp_replace(decoded, _TAG, " ")
+    # Each match starts where the last one ended, so a '<' that is never closed is tried only once.
+    untagged = F.regexp_replace(decoded, rf"\G((?:[^<]++|<>)*+){_TAG}", "$1 ")
     unlinked = F.regexp_replace(untagged, f"{_LINK_START}{_NON_SPACE}+", " ")
     return _ascii_letters(F.when(has_markup, unlinked).otherwise(decoded))
 
 
 def clean_one_for_model(text: str) -> str:
     """`clean_for_model` for a single text, for services that run outside a query."""
-    unlinked = re.sub(rf"{_LINK_START}\S+", " ", re.sub(_TAG, " ", html.unescape(text)))
+    unlinked = re.sub(rf"{_LINK_START}\S+", " ", re.sub(_TAG, " ", _unescape_one(text)))
     return " ".join(re.findall("[A-Za-z]+", unlinked)).lower()
 
 
@@ -104,4 +105,9 @@ def _ascii_letters(text: Column) -> Column:
 
 
 def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+    return pa.array([text and _unescape_one(text) for text in texts.to_pylist()], pa.string())
+
+
+def _unescape_one(text: str) -> str:
+    # Python refuses to parse thousands of digits, and eight are beyond any code point already.
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))

@@ -60,8 +60,8 @@ def with_remote_predictions(
             yield pa.array(_score_chunk(chunk, service, policy), pa.struct(_OUTCOME))
 
     outcome = F.arrow_udf(call_service, from_arrow_type(pa.struct(_OUTCOME))).asNondeterministic()
-    text = F.col("text")
-    answered = reviews.withColumn("_outcome", outcome(F.when(~is_blank(text), text)))
+    sent = F.when(~is_blank(F.col("text")), F.make_valid_utf8("text"))
+    answered = reviews.withColumn("_outcome", outcome(sent))
     columns = {name: F.col("_outcome")[name] for name in _OUTCOME}
     return with_fallback(answered.withColumns(columns).drop("_outcome"))
 

@@ -14,6 +14,9 @@ from starsift.sources.scans import file_count, useful_tasks
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTING_LOCK = threading.Lock()
 
+# A huge backfill takes more batches, so that a restart repeats only a bounded amount of work.
+_MAX_FILES_PER_BATCH = 10_000
+
 
 def checkpointed(stream: DataFrame, checkpoint: str, follow: bool) -> DataStreamWriter:
     """A writer that resumes from `checkpoint`. Unless it is to `follow`, it ends once caught up."""
@@ -34,7 +37,8 @@ def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
         path = files.scratch_folder(spark, "replay")
         table.repartition(n_files).write.parquet(path)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(path)
+    per_batch = min(math.ceil(n_files / batches), _MAX_FILES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 @contextmanager

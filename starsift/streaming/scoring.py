@@ -41,10 +41,8 @@ class ScoringOutput:
     def live_stream(self) -> DataFrame:
         """The live table as a stream, for the monitors. It may be opened before the first batch."""
         files.make_folder(self.spark, self.live_path)
-        in_files = StructType(
-            [field for field in schemas.SCORED_EVENTS if field.name != "batch_id"]
-        )
-        schema = in_files.add("stream_id", "string").add("batch_id", "long")
+        in_files = [field for field in schemas.SCORED_EVENTS if field.name != "batch_id"]
+        schema = StructType(in_files).add("stream_id", "string").add("batch_id", "long")
         return self.spark.readStream.schema(schema).parquet(self.live_path)
 
     def metrics(self) -> DataFrame:
@@ -81,9 +79,7 @@ class _BatchSink:
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         spark, output = events.sparkSession, self.output
-        # Batch ids start again when a checkpoint is lost, but the id of the stream changes too.
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        folder = f"stream_id={stream_id}/batch_id={batch_id}"
+        folder = f"stream_id={_stream_id(spark)}/batch_id={batch_id}"
         live = f"{output.live_path}/{folder}"
         if not files.is_complete(spark, live):
             if events.isEmpty():
@@ -105,3 +101,11 @@ class _BatchSink:
         run_together(spark, writes)
         for mirror in self.mirrors:
             mirror(scored)
+
+
+def _stream_id(spark: SparkSession) -> str:
+    """Batch ids start again when a checkpoint is lost, but then this id changes too."""
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if stream_id is None:
+        raise RuntimeError("the id of the stream is unknown; leave PYSPARK_PIN_THREAD switched on")
+    return stream_id

@@ -1,5 +1,6 @@
 import re
 import string
+import time
 import unicodedata
 
 import pytest
@@ -12,7 +13,7 @@ from tests.support import evaluate
 
 _PIECES = [
     *"aZ9_ '.,!<>&#;-\t\n\v\r\x1c\x85\xa0 　​́éÉßİΣ½茶\N{COOKIE}\N{KELVIN SIGN}",
-    *["http", "www", "HTTP", "&amp;", "&lt", "&#65;", "&nbsp;", "<br />", "  ", "good"],
+    *["http", "www", "HTTP", "&amp;", "&lt", "&#65;", "&nbsp;", "<br />", "<>", "  ", "good"],
 ]
 _TEXT_LISTS = st.lists(st.lists(st.sampled_from(_PIECES), max_size=12).map("".join), min_size=150)
 
@@ -66,3 +67,27 @@ def test_cleaning_decodes_once_and_before_it_removes_markup(spark):
         "5/5 !!!": "",
     }
     assert evaluate(spark, text.clean_for_model, list(cases)) == list(cases.values())
+
+
+def test_hostile_texts_neither_fail_nor_stall(spark):
+    # Made up to hit quadratic matching and Python's limit on the digits of a number.
+    size = 500_000
+    cases = {
+        "<b>" + "<" * size + "a": "a",
+        "<>" * size + "<b>a": "a",
+        "&#" + "9" * size + ";a": "a",
+        "&#" + "0" * size + "98;": "b",
+        "a" + "!" * size + " " * size + "b": "a b",
+    }
+    started = time.monotonic()
+    assert evaluate(spark, text.clean_for_model, list(cases)) == list(cases.values())
+    for function in _IN_PLAIN_PYTHON:
+        evaluate(spark, function, list(cases))
+    assert time.monotonic() - started < 120
+
+
+def test_invalid_utf8_is_cleaned_like_any_other_noise(spark):
+    def clean(value):
+        return text.clean_for_model(value.cast("string"))
+
+    assert evaluate(spark, clean, [b"tea \xff&amp; jam"], "binary") == ["tea jam"]
