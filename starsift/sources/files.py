@@ -35,6 +35,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """Into how many pieces a Parquet file can be split at most, read from its footer."""
+    file_system, location = _locate(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return len(reader.readFooter(file_system.getConf(), location).getBlocks())
+
+
 def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
     """A writer whose `save()` replaces an earlier output in the folder, and nothing else.
 

@@ -3,7 +3,8 @@
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from starsift.sources import files
 
 # By default Spark reads files in splits between these sizes.
 _SPLIT_BYTES = 128 * 2**20
@@ -14,16 +15,12 @@ _MIN_TASK_BYTES = 128 * 2**10
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle. One with enough splits is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = _scan_bytes(scan)
-    if size >= cores * _SPLIT_BYTES:
+    """Deal out a Parquet scan that would leave most cores idle. Any other is not shuffled."""
+    spark, size, tasks = scan.sparkSession, _scan_bytes(scan), useful_tasks(scan)
+    if size >= spark.sparkContext.defaultParallelism * _SPLIT_BYTES or 2 * file_count(scan) > tasks:
         return scan
-    busy = file_count(scan)
-    if busy < cores and size > _UNSPLIT_BYTES * busy:
-        # How far large files split depends on their row groups. Finding out reads no column.
-        busy = scan.select(F.spark_partition_id()).distinct().count()
-    tasks = useful_tasks(scan)
+    row_groups = sum(files.row_groups(spark, path) for path in scan.inputFiles())
+    busy = max(file_count(scan), min(row_groups, math.ceil(size / _UNSPLIT_BYTES)))
     return scan.repartition(tasks) if 0 < 2 * busy <= tasks else scan
 
 

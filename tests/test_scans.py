@@ -5,26 +5,28 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
-from starsift.sources.scans import spread
+from starsift.sources import scans
 from starsift.streaming.running import checkpointed, replay, state_sized_for
-from tests.support import physical_plan, setting, tuples
+from tests.support import physical_plan, tuples
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @pytest.mark.parametrize(
     "kilobytes, row_groups, shuffled",
-    [(10, 1, False), (1000, 1, True), (6000, 1, True), (6000, 100, False)],
+    [(10, 1, False), (1000, 1, True), (1000, 2, True), (1000, 100, False)],
 )
 def test_a_file_is_spread_only_if_it_leaves_cores_idle(
-    spark, tmp_path, kilobytes, row_groups, shuffled
+    spark, tmp_path, monkeypatch, kilobytes, row_groups, shuffled
 ):
     table = pa.table({"noise": [os.urandom(1000) for _ in range(kilobytes)]})
     pq.write_table(table, tmp_path / "table.parquet", row_group_size=kilobytes // row_groups)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "60000"):
-        plan = physical_plan(spread(spark.read.parquet(str(tmp_path))))
-    assert ("Exchange" in plan) == (shuffled and spark.sparkContext.defaultParallelism > 1)
+    monkeypatch.setattr(scans, "_UNSPLIT_BYTES", 10_000)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    plan = physical_plan(scans.spread(spark.read.parquet(str(tmp_path))))
+    assert ("Exchange" in plan) == shuffled
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
