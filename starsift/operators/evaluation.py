@@ -1,4 +1,4 @@
-"""Judge the lexicon scorer and the model against the stars.
+"""Measure the lexicon scorer and the model against the stars.
 
 The input is a scored table with `true_label`, `lexicon_label` and `model_label`. Each report counts
 it down to a handful of rows in one pass, and has all its lines even when a class is missing. A

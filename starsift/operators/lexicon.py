@@ -61,11 +61,10 @@ _VALENCES = f"""transform(_entries.valence, (base, i) -> CASE WHEN base IS NOT N
     END)"""
 
 _TALLY = """struct(
-    aggregate(_valences, 0D, (sum, v) -> IF(v > 0, sum + v, sum)) AS up,
-    aggregate(_valences, 0D, (sum, v) -> IF(v < 0, sum - v, sum)) AS down,
-    size(filter(_valences, v -> v > 0)) AS n_up,
-    size(filter(_valences, v -> v < 0)) AS n_down,
-    size(_words) AS n_words,
+    aggregate(_valences, 0D, (sum, v) -> sum + v) AS net,
+    aggregate(_valences, 0D, (sum, v) -> IF(v < 0, sum + 1 - v, sum)) AS neg,
+    size(_words) - size(filter(_valences, v -> v <> 0)) AS neu,
+    aggregate(_valences, 0D, (sum, v) -> IF(v > 0, sum + 1 + v, sum)) AS pos,
     octet_length(text) - octet_length(replace(text, '!')) AS exclamations,
     octet_length(text) - octet_length(replace(text, '?')) AS questions)"""
 
@@ -74,14 +73,11 @@ _EMPHASIS = f"""({_PER_EXCLAMATION}D * least(_tally.exclamations, {_MAX_EXCLAMAT
            WHEN _tally.questions > 1 THEN {_PER_QUESTION}D * _tally.questions ELSE 0 END)"""
 
 # The emphasis moves the sum away from zero, and goes to whichever side is larger.
-_NET = "(_tally.up - _tally.down)"
-_UP = "(_tally.up + _tally.n_up)"
-_DOWN = "(_tally.down + _tally.n_down)"
 _STRESSED = f"""struct(
-    IF(abs({_NET}) < {_NOISE}, 0, {_NET} + signum({_NET}) * {_EMPHASIS}) AS net,
-    {_DOWN} + IF({_DOWN} - {_UP} < {_NOISE}, 0, {_EMPHASIS}) AS neg,
-    _tally.n_words - _tally.n_up - _tally.n_down AS neu,
-    {_UP} + IF({_UP} - {_DOWN} < {_NOISE}, 0, {_EMPHASIS}) AS pos)"""
+    IF(abs(_tally.net) < {_NOISE}, 0, _tally.net + signum(_tally.net) * {_EMPHASIS}) AS net,
+    _tally.neg + IF(_tally.neg - _tally.pos < {_NOISE}, 0, {_EMPHASIS}) AS neg,
+    _tally.neu AS neu,
+    _tally.pos + IF(_tally.pos - _tally.neg < {_NOISE}, 0, {_EMPHASIS}) AS pos)"""
 
 _SCORES = {
     **{

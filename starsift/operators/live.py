@@ -87,9 +87,8 @@ def confidence_ranking(live: DataFrame) -> DataFrame:
 def rating_points(live: DataFrame, limit: int) -> DataFrame:
     """The first points of the scatter plot of confidence against stars."""
     confidence = F.col("confidence")
-    points = live.where(F.col("score").isNotNull() & confidence.isNotNull())
-    first = points.orderBy("id").limit(limit)
-    return first.select(
+    points = live.where(F.col("score").isNotNull() & confidence.isNotNull()).orderBy("id")
+    return points.limit(limit).select(
         "id",
         F.col("score").alias("rating"),
         F.round(confidence, 2).alias("confidence"),
@@ -157,8 +156,8 @@ def dashboard(live: DataFrame, metrics: DataFrame, now: datetime | None = None)
     per_label = live.groupBy("prediction").agg(
         *(value.alias(name) for name, value in sums.items()), F.max("confidence").alias("best")
     )
-    # Each label also counts towards the headline, which the row of the metrics table keeps in
-    # being even when there are no predictions.
+    # Each label also counts towards the headline. The metrics always add a row to it, so the
+    # headline is there even without predictions.
     scopes = as_rows(
         [{"headline": False, "label": F.col("prediction")}, {"headline": True, "label": "all"}]
     )

@@ -78,20 +78,27 @@ class EvaluationRun:
         save_labelled(chosen.drop("row_no"), self._path("labelled"))
 
     def score(self) -> None:
-        """Save both scorers' results and the parameters that they were made with."""
+        """Save both scorers' results and the parameters that they were made with.
+
+        The model is set aside first, so that what is promoted later is what was evaluated.
+        """
         config = self.config
+        candidate = keep_model(self.spark, config.model, self.versions.new_folder())
         save_scored(
-            spread(self._saved("labelled")),
+            spread(self._saved("labelled")).withMetadata("true_label", {"run_id": config.run_id}),
             self.spark.read.schema(schemas.LEXICON).parquet(config.lexicon),
-            open_model(self.spark, config.model, config.model_name, max_tokens=config.max_tokens),
+            open_model(self.spark, candidate, config.model_name, max_tokens=config.max_tokens),
             self._path("scored"),
             self.records,
             Thresholds(config.positive_threshold, config.negative_threshold),
+            model_location=candidate,
         )
 
     def evaluate(self) -> None:
         """Save the reports and metrics as JSON, and the scored table as CSV."""
         scored = self._saved("scored")
+        if scored.schema["true_label"].metadata["run_id"] != self.config.run_id:
+            raise ValueError(f"the scored stage in {self.config.output} belongs to another run")
         jobs = [
             lambda: save_reports(scored, self.records),
             lambda: export_csv(scored, self._path("scored_csv")),
@@ -109,9 +116,9 @@ class EvaluationRun:
             "registered": accuracy >= config.promotion_threshold,
         }
         if decision["registered"]:
-            kept = keep_model(self.spark, config.model, self.versions.folder_for(config.run_id))
+            scoring = self.records.read("parameters").first()
             version = self.versions.register(
-                kept, config.max_tokens, config.run_id, config.promote_to
+                scoring.model_location, scoring.max_tokens, config.run_id, config.promote_to
             )
             decision |= {"model": config.model_name, "version": version, "stage": config.promote_to}
         self.records.save_values("decision", decision)

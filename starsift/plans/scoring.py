@@ -36,6 +36,7 @@ def save_scored(
     path: str,
     run: RunLog,
     thresholds: Thresholds = Thresholds(),
+    **more_parameters: object,
 ) -> DataFrame:
     """Save reviews with both scorers' results, from one pass, and record how they were scored."""
     both = with_probabilities(with_lexicon_scores(labelled, lexicon, thresholds), model)
@@ -44,6 +45,7 @@ def save_scored(
         "model_name": model.name,
         "model_version": model.version,
         "max_tokens": model.max_tokens,
+        **more_parameters,
     }
     run.save_values("parameters", run_parameters(scored.count(), thresholds) | of_model)
     return scored

@@ -1,6 +1,7 @@
 """JSON records of evaluation runs, and the model versions that passed them."""
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -67,9 +68,10 @@ class ModelVersions:
         return self.spark.read.json(self._log, _VERSION).withColumn("stage", stage)
 
     def register(self, location: str, max_tokens: int, run_id: str, stage: str = STAGING) -> int:
-        """Add a version and return its number. A run that is repeated keeps its first number."""
+        """Add a version and return its number. Registering it again changes nothing."""
         files.make_folder(self.spark, self._log)
-        own = F.max(F.when(F.col("run_id") == run_id, F.col("version")))
+        is_same = (F.col("run_id") == run_id) & (F.col("location") == location)
+        own = F.max(F.when(is_same, F.col("version")))
         registered, newest = self.read().agg(own, F.max("version")).first()
         if registered:
             return registered
@@ -88,9 +90,9 @@ class ModelVersions:
                 return entry
         raise LookupError(f"no version of {self.name} is in stage {stage}")
 
-    def folder_for(self, run_id: str) -> str:
-        """Where a run may keep a copy of the model that it registers."""
-        return f"{self.root}/{self.name}/copies/{run_id}"
+    def new_folder(self) -> str:
+        """Where a copy of a candidate can be kept. No version's copy is ever written again."""
+        return f"{self.root}/{self.name}/copies/{uuid.uuid4().hex}"
 
     @property
     def _log(self) -> str:

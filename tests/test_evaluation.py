@@ -105,3 +105,16 @@ def test_a_failed_run_goes_on_from_its_stage_and_may_fail_the_gate(spark, config
     assert tuples(mended.summary(), "registered") == [(False,)] * 2
     with pytest.raises(LookupError):
         mended.versions.in_stage("Staging")
+
+
+def test_only_the_model_that_was_scored_can_be_promoted(spark, config, weights, tmp_path):
+    config = replace(config, model=str(tmp_path / "model"))
+    weights.write.parquet(config.model)
+    run = EvaluationRun(spark, config)
+    run.run(STAGES[:3])
+    with pytest.raises(ValueError, match="another run"):
+        EvaluationRun(spark, replace(config, run_id="other")).run(STAGES[3:])
+
+    weights.limit(1).write.mode("overwrite").parquet(config.model)
+    run.run(STAGES[3:])
+    assert spark.read.parquet(run.versions.in_stage().location).count() == weights.count()

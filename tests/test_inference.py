@@ -1,7 +1,10 @@
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -93,3 +96,13 @@ def test_a_model_failure_takes_down_its_request_and_no_other(spark, brittle_mode
         *[("unknown", "RuntimeError: cannot read this", 2)] * 2,
         *[("positive", None, 0)] * 3,
     ]
+
+
+def test_a_model_runs_where_the_package_is_not_installed(model, tmp_path):
+    script = """
+import pickle, sys, pyarrow
+sys.modules["starsift"] = None
+print(pickle.load(sys.stdin.buffer).load()(pyarrow.array(["good"])).argmax())
+"""
+    worker = [sys.executable, "-c", script]
+    assert subprocess.check_output(worker, input=cloudpickle.dumps(model), cwd=tmp_path) == b"2\n"
