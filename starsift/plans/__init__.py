@@ -1,7 +1,7 @@
 """Ready-made jobs and reports.
 
 A function of `(spark, data_dir)` reads its tables from `<data_dir>/<table>.parquet` and returns a
-DataFrame. One that writes takes an `output` folder too, by default a new one in scratch space.
+DataFrame. A batch job that writes also takes an `output` folder, by default in scratch space.
 
 Beside each module, `<module>_sql` states the same results independently, in DuckDB's SQL.
 """

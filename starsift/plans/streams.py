@@ -1,4 +1,8 @@
-"""Backfills: run a stream over a stored table until it has caught up, and return what it wrote."""
+"""Backfills: run a stream over a stored table until it has caught up, and return what it wrote.
+
+Each writes to new scratch space. The functions in `starsift.streaming`, and the commands built on
+them, take a source, an output and a checkpoint of the caller's choice.
+"""
 
 from collections.abc import Callable
 from functools import partial

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import Thresholds
 from starsift.operators.lexicon import SCORE_COLUMNS, with_lexicon_scores, word_valences
-from starsift.operators.lookup import look_up
+from starsift.operators.lookup import MAX_INLINE_ENTRIES, look_up
+from starsift.operators.tokens import with_tokens
+from tests.odd_tables import TEXTS
 from tests.support import frame, physical_plan, records, texts, tuples
 
 
@@ -70,3 +72,18 @@ def test_a_dictionary_beyond_the_limit_is_joined_with_the_same_result(spark, lim
     assert [row["found"] for row in records(found, "i")] == [[2, None, 1, 2]] * 2 + [[], None]
     assert found.columns == ["i", "words", "found"]
     assert ("Join" in physical_plan(found)) == joins
+
+
+@pytest.mark.parametrize(
+    "operator, dictionary, filler",
+    [
+        (with_lexicon_scores, "lexicon", ["'valence'", "1D"]),
+        (with_tokens, "word_forms", ["'lemma'", "false"]),
+    ],
+)
+def test_a_huge_dictionary_changes_no_result(spark, request, operator, dictionary, filler):
+    small = request.getfixturevalue(dictionary)
+    huge = small.union(spark.range(MAX_INLINE_ENTRIES).selectExpr("concat('unused', id)", *filler))
+    joined, inlined = (operator(texts(spark, TEXTS), table) for table in (huge, small))
+    assert "Join" in physical_plan(joined)
+    assert records(joined, "review_id") == records(inlined, "review_id")

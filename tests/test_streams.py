@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starsift import schemas
 from starsift.models.services import InProcessService
+from starsift.models.word_weights import word_weight_model
 from starsift.operators.inference import with_predictions
 from starsift.operators.remote import with_remote_predictions
 from starsift.plans import dashboards, history, stores, streams
@@ -87,6 +88,12 @@ def test_all_four_tables_agree_and_feed_the_reports(spark, send, catch_up, outpu
     assert tuples(stores.reconcile_prediction_stores(spark, out)) == [("a", 0, 2, 1, 0, "repeated")]
 
 
+def test_the_stream_can_use_a_model_that_is_too_large_to_ship(send, catch_up, weights, output):
+    send(event("a", "awful"))
+    catch_up(partial(with_predictions, model=word_weight_model(weights, max_shipped_words=1)))
+    assert tuples(output.history.read(), "prediction") == [("negative",)]
+
+
 def test_a_batch_without_usable_events_writes_nothing(send, catch_up, tmp_path):
     send("not json", event("a", "\t"))
     catch_up()
