@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A hot key is joined in this many lanes, one for each bit of a long. Adaptive execution splits a
+# lane further if it is still too large.
+_LANES = 64
+
 
 def last_per_key(df: DataFrame, key: Sequence[str], order: str, *extra: Column) -> DataFrame:
     """The whole row with the highest `order` for each key, beside any `extra` aggregates."""
@@ -18,3 +22,44 @@ def without_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFra
     # Spark drops a `distinct` from the right of an anti join. A count that is used must stay.
     counts = other.groupBy(*key).agg(F.count("*").alias("_matches"))
     return df.join(counts, list(key), "left").where(F.col("_matches").isNull()).drop("_matches")
+
+
+def with_lane(df: DataFrame, *salt: Column | str) -> DataFrame:
+    """Add `_lane`, which deals out the rows of a key by columns that differ between them."""
+    return df.withColumn("_lane", F.pmod(F.xxhash64(*salt), F.lit(_LANES)).cast("int"))
+
+
+def aggregate_for_lanes(
+    laned: DataFrame, key: Sequence[str], *values: Column, having: Column | None = None
+) -> DataFrame:
+    """The aggregates of each whole group, repeated for every lane that the group has rows in."""
+    groups = laned.groupBy(*key).agg(*values, F.expr("bit_or(shiftleft(1L, _lane)) AS _lanes"))
+    if having is not None:
+        groups = groups.where(having)
+    used = F.expr(f"filter(sequence(0, {_LANES - 1}), lane -> getbit(_lanes, lane) = 1)")
+    return groups.withColumn("_lane", F.explode(used)).drop("_lanes")
+
+
+def with_group_values(
+    df: DataFrame,
+    key: Sequence[str],
+    *values: Column,
+    salt: Column | str,
+    having: Column | None = None,
+) -> DataFrame:
+    """Add the aggregates of its group to each row, without bringing any group to one task.
+
+    Rows with a null in the key, and those of groups that fail `having`, are left out.
+    """
+    laned = with_lane(df, salt)
+    groups = aggregate_for_lanes(laned, key, *values, having=having)
+    return laned.join(groups, [*key, "_lane"]).drop("_lane")
+
+
+def join_in_lanes(
+    df: DataFrame, table: DataFrame, key: Sequence[str], salt: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows, many of which may share a key, to a table of any size with one row per key."""
+    laned = with_lane(df, salt)
+    wanted = laned.select(*key, "_lane").distinct().join(table, list(key))
+    return laned.join(wanted, [*key, "_lane"], how).drop("_lane")

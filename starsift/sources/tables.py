@@ -1,5 +1,9 @@
 """Parquet tables: named inputs, saved stages and append-only logs."""
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +53,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return save_table(df, files.scratch_folder(df.sparkSession, label))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` for intermediate results, which are removed on leaving."""
+    with files.temporary_folder(spark, label) as folder:
+        yield lambda df: save_table(df, f"{folder}/{uuid.uuid4().hex}")
+
+
 def highest_id(spark: SparkSession, path: str, id_column: str = "id") -> int:
     """The highest id of a table, or 0 if it has none."""
     ids = read_or_empty(spark, StructType().add(id_column, "long"), path)
