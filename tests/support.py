@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift import schemas
-
 
 def arrow_table(schema: StructType, records: list) -> pa.Table:
     """A table of dicts, or of tuples that fill the first columns. What they leave out is null."""
@@ -51,10 +49,9 @@ def evaluate(spark: SparkSession, function, values: list, data_type: str = "stri
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
         return pa.table(connection.sql(statement))
 
 
