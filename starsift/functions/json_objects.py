@@ -2,8 +2,10 @@
 
 Spark's parser is lenient: it takes single quotes, ignores whatever follows the first value and
 keeps the fields that it read before an error. Here a message is well-formed or it is rejected.
+Only the parser's limits remain: about 1,000 levels of nesting and 20 million characters a string.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,14 +14,12 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
-    IntegralType,
     MapType,
     NumericType,
     StringType,
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 from starsift.functions.times import parse_time
@@ -30,6 +30,19 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# A name that no sender can know, and that therefore no message holds.
+_SEAL = f"seal_{secrets.token_hex(12)}"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|(?s:".*+)'
+
+# The parser refuses numbers of over 1,000 digits, so the long ones are handed to it in quotes.
+_LONG_NUMBER_CHARS = 999
+_LONG_NUMBER = (
+    rf'\G((?:[^"\d-]++|"{_STRING_BODY}"|[-+.\deE]{{1,{_LONG_NUMBER_CHARS}}}+(?![-+.\deE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+
 
 def decode_object(text: Column, schema: StructType) -> Column:
     """The fields of `schema` as a struct, or null unless the text is one JSON object.
@@ -37,12 +50,17 @@ def decode_object(text: Column, schema: StructType) -> Column:
     Names match exactly and the last of a repeated name counts. A value of the wrong kind makes
     only its own field null, except that a text field takes any value as compact JSON.
     """
-    untyped = StructType([StructField(field.name, _carrier(field.dataType)) for field in schema])
-    return _parse_whole(
-        text,
-        untyped,
-        lambda body: F.struct(*(_typed(body[f.name], f.dataType).alias(f.name) for f in schema)),
-    )
+    # Every field is read as text, which no value can fail. To tell 5 from "5", a copy of the
+    # message with all its strings emptied is read as well.
+    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, _SEAL]])
+    all_text = all(isinstance(field.dataType, StringType | TimestampType) for field in schema)
+    copies = [] if all_text else [F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")]
+
+    def typed(body: Column, emptied: Column) -> Column:
+        fields = (_typed(body[f.name], emptied[f.name], f.dataType).alias(f.name) for f in schema)
+        return F.struct(*fields)
+
+    return _parse_whole(text, as_text, typed, *copies)
 
 
 def field_names(text: Column) -> Column:
@@ -50,64 +68,70 @@ def field_names(text: Column) -> Column:
     return _parse_whole(
         text,
         MapType(StringType(), StringType()),
-        lambda body: F.sort_array(F.array_distinct(F.map_keys(body))),
+        lambda body, _: F.sort_array(F.array_distinct(F.map_keys(body))),
     )
 
 
 def without_field(text: Column, name: str) -> Column:
-    """A JSON object rewritten without one of its top-level fields."""
-    return _parse_whole(
-        text,
-        MapType(StringType(), VariantType()),
-        lambda body: F.to_json(F.map_from_entries(_last_entries(body, except_name=name))),
-    )
+    """A well-formed JSON object without the top-level members of a name, the rest as it was sent."""
+    tokens = F.regexp_extract_all(text, F.lit(rf'"{_STRING_BODY}"|[^"\[\]{{}},]++|.'), 0)
+
+    def state(depth: Column, member: Column, members: Column) -> Column:
+        return F.struct(depth.alias("depth"), member.alias("member"), members.alias("members"))
+
+    def read(so_far: Column, token: Column) -> Column:
+        depth, member, members = so_far["depth"], so_far["member"], so_far["members"]
+        after = depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        ends_member = (depth == 1) & token.isin(",", "}")
+        return (
+            F.when(ends_member, state(after, F.lit(""), F.array_append(members, member)))
+            .when(depth == 0, state(after, member, members))
+            .otherwise(state(after, F.concat(member, token), members))
+        )
+
+    def has_other_name(member: Column) -> Column:
+        written = F.regexp_extract(member, f'"{_STRING_BODY}"', 0)
+        return F.try_variant_get(F.try_parse_json(written), "$", "string") != name
+
+    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    members = F.aggregate(tokens, start, read)["members"]
+    return F.concat(F.lit("{"), F.array_join(F.filter(members, has_other_name), ","), F.lit("}"))
+
+
+def _parse_whole(
+    text: Column, data_type: DataType, use: Callable[[Column, Column], Column], *copy: Column
+) -> Column:
+    """Parse a list of the text, a seal and perhaps a copy, and pass the first and last to `use`.
+
+    The seal comes second only if the text is exactly one value. A text that closes the list, opens
+    another or holds two values cannot put a seal of its own there.
+    """
+    envelope = StructType().add("items", ArrayType(data_type)).add("rejected", StringType())
+    items = F.concat_ws(",", text, F.lit(f'{{"{_SEAL}":1}}'), *copy)
 
-
-def _parse_whole(text: Column, data_type: DataType, use: Callable[[Column], Column]) -> Column:
-    """Parse the text inside an envelope, which only closes properly around exactly one value."""
-    envelope = (
-        StructType()
-        .add("body", ArrayType(data_type))
-        .add("closed", BooleanType())
-        .add("rejected", StringType())
-    )
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    def parse(items: Column) -> Column:
+        quoted = F.regexp_replace(items, _LONG_NUMBER, '$1"$2"')
+        safe = F.when(F.octet_length(items) > _LONG_NUMBER_CHARS, quoted).otherwise(items)
+        return F.from_json(F.concat(F.lit('{"items":['), safe, F.lit("]}")), envelope, _STRICT)
 
     def unwrap(parsed: Column) -> Column:
-        body = F.get(parsed["body"], 0)
-        whole = parsed["rejected"].isNull() & parsed["closed"] & (F.size(parsed["body"]) == 1)
-        return F.when(whole & body.isNotNull(), use(body))
-
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), unwrap), 0)
-
-
-def _last_entries(fields: Column, except_name: str) -> Column:
-    """The entries of a parsed object, keeping only the last of a repeated name."""
-    names = F.map_keys(fields)
-
-    def is_kept(entry: Column, index: Column) -> Column:
-        later_names = F.slice(names, index + 2, F.size(names))
-        return (entry["key"] != except_name) & ~F.array_contains(later_names, entry["key"])
-
-    return F.filter(F.map_entries(fields), is_kept)
-
+        body, seal, last = (F.get(parsed["items"], place) for place in range(3))
+        is_whole = parsed["rejected"].isNull() & seal[_SEAL].isNotNull()
+        return F.when(is_whole & body.isNotNull(), use(body, last))
 
-def _carrier(data_type: DataType) -> DataType:
-    """A type that accepts any JSON value, so that a mismatch does not reject the message."""
-    return StringType() if isinstance(data_type, StringType | TimestampType) else VariantType()
+    return F.get(F.transform(F.transform(F.array(items), parse), unwrap), 0)
 
 
-def _typed(value: Column, data_type: DataType) -> Column:
+def _typed(value: Column, emptied: Column, data_type: DataType) -> Column:
+    """A field from its text. `emptied` is empty exactly if the field was a JSON string."""
     if isinstance(data_type, StringType):
         return value
     if isinstance(data_type, TimestampType):
         return parse_time(value)
-    converted = F.try_variant_get(value, "$", data_type.simpleString())
-    kind = F.schema_of_variant(value)
-    if isinstance(data_type, IntegralType):
-        return F.when(kind == "BIGINT", converted)
+    unquoted = F.when(emptied != "", value)
     if isinstance(data_type, NumericType):
-        return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), converted)
+        # The parser puts the infinity that a huge exponent gives in quotes.
+        return F.btrim(unquoted, F.lit('"')).try_cast(data_type)
     if isinstance(data_type, BooleanType):
-        return F.when(kind == "BOOLEAN", converted)
-    return converted
+        return F.when(unquoted.isin("true", "false"), unquoted == "true")
+    return F.try_variant_get(F.try_parse_json(unquoted), "$", data_type.simpleString())

@@ -54,16 +54,16 @@ def decode_messages(messages: DataFrame, schema: StructType, keep: str = "msg_of
     return _with_body(messages, schema).select(keep, "_body.*")
 
 
-def parse_events(messages: DataFrame) -> DataFrame:
-    """The review events that have an id and a text, each with its `msg_offset`."""
-    return decode_messages(messages, REVIEW_EVENT).dropna(subset=["review_id", "text"])
+def parse_events(messages: DataFrame, keep: str = "msg_offset") -> DataFrame:
+    """The review events that have an id and a text, each with the column `keep` of its message."""
+    return decode_messages(messages, REVIEW_EVENT, keep).dropna(subset=["review_id", "text"])
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
     """Add the message's JSON object as `payload`, and its `field_names`; null for other messages.
 
-    An archive has a `processed_at` of its own, so a field of that name is removed. Only then is
-    the object rewritten; otherwise it is kept as it was sent.
+    An archive has a `processed_at` of its own, so a top-level field of that name is cut out.
+    Everything else is kept as it was sent.
     """
     value, names = F.col("msg_value"), F.col("_names")
     rewritten = F.when(F.array_contains(names, _STAMP), without_field(value, _STAMP))

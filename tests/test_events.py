@@ -1,6 +1,7 @@
 """Building, encoding and decoding events. The broken messages are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql.types import StructType
@@ -41,15 +42,18 @@ def test_only_one_well_formed_object_is_an_event(spark):
     broken = [good[:-1], good + "x", good + good, f"{good},{good}", f"{good}]", f"[{good}]"]
     broken += [good.replace('"', "'"), good.replace("ok", "o\nk"), json.dumps(good)]
     broken += [good[:-1] + tail for tail in (', "x": NaN}', ', "x": 01}', ', "x": "\\q"}', ",}")]
+    broken += [good + tail for tail in ('],"closed":true} not json', '],"x":[1', ",{}]}", ',"')]
+    broken += [good[:-1] + tail for tail in (f", {'1' * 1200}: 1}}", f', "x": 0{"1" * 1200}}}')]
     parsed = events.parse_events(messages(spark, [f" \n{good}\t", *broken]))
     assert tuples(parsed, "msg_offset") == [(0,)]
 
 
 def test_a_wrong_value_costs_only_its_field_and_the_last_name_counts(spark):
-    fields = ['"5"', "4.0", "true", "2147483648", "[5]", '5, "score": "x"', '"x", "score": 5']
+    fields = ['"5"', "4.0", "5e0", "true", "2147483648", "[5]", '{"a": 1, "a": 2}', "9" * 1200]
+    fields += ['5, "score": "5"', '"x", "score": 5']
     values = [f'{{"review_id": 17, "score": {field}, "text": {{"a": [1, 2]}}}}' for field in fields]
     parsed = records(events.parse_events(messages(spark, values)), "msg_offset")
-    assert [event["score"] for event in parsed] == [None] * 6 + [5]
+    assert [event["score"] for event in parsed] == [None] * 9 + [5]
     assert {(event["review_id"], event["text"]) for event in parsed} == {("17", '{"a":[1,2]}')}
 
 
@@ -72,3 +76,42 @@ def test_a_payload_loses_nothing_but_its_own_stamp(spark):
     for row in (plain, stamped):
         assert (json.loads(row["payload"]), row["field_names"]) == (body, "A,b,big")
     assert other["payload"] is None
+
+
+def test_the_stamp_is_cut_out_and_the_rest_stays_as_it_was_sent(spark):
+    kept = f'"n": {{"a": 1, "a": [2, {{}}]}},"big": 1e400, "long": {"7" * 1200}, "s": "}},\\""'
+    values = [
+        f'{{"processed_at": {{"x": [1, 2]}},{kept}}}',
+        f' {{{kept}, "processed\\u005fat": 1, "processed_at": null}} ',
+        '{ "processed_at" : "only" }',
+    ]
+    found = tuples(events.with_payload(messages(spark, values)), "payload", "field_names")
+    assert found == [(f"{{{kept}}}", "big,long,n,s")] * 2 + [("{}", "")]
+
+
+def test_mutated_messages_are_judged_as_a_strict_parser_judges_them(spark):
+    def strict(value):
+        try:
+            body = json.loads(value, parse_constant=int)
+        except ValueError:
+            return None
+        return body if isinstance(body, dict) else None
+
+    def mutated(rng):
+        value = '{"review_id":"7","text":"a \\"b\\":","score":4,"more":{"x":[1,2.5,null]}}'
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randint(0, len(value))
+            value = value[:at] + rng.choice(pieces) + value[at + rng.choice([0, 0, 1, 2, 9]) :]
+        return value
+
+    pieces = [*'{}[]",:\\ -.e01\n\x00/', "", "", "]}", '"score":', "true", "NaN", "1" * 1100]
+    values = [mutated(random.Random(seed)) for seed in range(20_000)]
+    table = messages(spark, values)
+    names = tuples(events.with_payload(table), "msg_offset", "field_names")
+    typed = tuples(events.decode_messages(table, StructType.fromDDL("text string, score int")))
+    for value, (_, found_names), (_, text, score) in zip(values, names, typed, strict=True):
+        body = strict(value)
+        assert found_names == (None if body is None else ",".join(sorted(body))), value
+        sent_text, sent_score = ((body or {}).get(name) for name in ("text", "score"))
+        assert text == sent_text or not isinstance(sent_text, str | None), value
+        assert score == (sent_score if type(sent_score) is int and sent_score < 2**31 else None), value
