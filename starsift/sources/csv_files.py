@@ -1,13 +1,14 @@
 """CSV in its standard dialect: doubled quotes, line breaks inside quotes, plain backslashes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.columns import once
 from starsift.sources import files
-from starsift.sources.scans import has_large_files
-from starsift.sources.tables import materialize
+from starsift.sources.csv_records import read_records
 
 # The header of a review file, with the column that each field becomes.
 REVIEW_HEADER = {
@@ -39,33 +40,29 @@ def read_review_files(spark: SparkSession, path: str, numbered: bool = False) ->
     """Read headed review files as text columns, matched by name. Empty fields are null.
 
     A file whose header differs from the others stops the job. With `numbered`, `row_no` counts the
-    records from 0 through the files in name order.
-
-    Large files are split across tasks, unless a field has a line break. Spark then needs one task
-    per file, so such a delivery should come as many files. Where its records end in CRLF, Spark
-    also reads a CRLF inside a field as a line feed.
+    records from 0 through the files in name order. Any large file is read by many tasks.
     """
-    records = spark.read.options(**_DIALECT).csv(
-        path, header=True, multiLine=not _should_split(spark, path), enforceSchema=False
-    )
-    absent = [name for name in REVIEW_HEADER if name not in records.columns]
-    if missing := [name for name in absent if name not in _OPTIONAL_FIELDS]:
+    found = read_records(spark, path)
+    headers = {tuple(next(csv.reader([header]))) for header in found.headers}
+    if len(headers) > 1:
+        raise ValueError(f"in {path}, one file's header does not conform to that of another")
+    header = next(iter(headers), ())
+    if missing := [n for n in REVIEW_HEADER if n not in header and n not in _OPTIONAL_FIELDS]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
-    fields = [
-        (F.lit(None).cast("string") if name in absent else F.col(name)).alias(column)
-        for name, column in REVIEW_HEADER.items()
-    ]
-    if not numbered:
-        return records.select(*fields)
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    return _number_records(records.select(*fields, split))
+    reviews = parse_review_records(found.records, header)
+    return reviews if numbered else reviews.drop("row_no")
 
 
-def parse_review_records(records: DataFrame) -> DataFrame:
+def parse_review_records(
+    records: DataFrame, header: tuple[str, ...] = tuple(REVIEW_HEADER)
+) -> DataFrame:
     """Split raw records (`row_no`, `csv_record`) into the columns of `read_review_files`."""
-    schema = ", ".join(f"{column} string" for column in REVIEW_HEADER.values())
+    schema = ", ".join(f"at_{place} string" for place in range(len(header)))
     fields = once(F.from_csv("csv_record", schema, _DIALECT))
-    return records.select("row_no", fields.alias("fields")).select("fields.*", "row_no")
+    by_name = {name: F.col(f"fields.at_{header.index(name)}") for name in header}
+    absent = F.lit(None).cast("string")
+    columns = (by_name.get(name, absent).alias(column) for name, column in REVIEW_HEADER.items())
+    return records.select("row_no", fields.alias("fields")).select(*columns, "row_no")
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
@@ -84,24 +81,3 @@ def export_submission(numbered: DataFrame, folder: str) -> DataFrame:
     submission = numbered.select(*columns).toDF("ID", "Score")
     export_csv(submission, folder)
     return read_csv_export(numbered.sparkSession, folder, submission.schema).toDF(*columns)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large and every line is a whole record, its quotes being paired."""
-    lines = spark.read.text(path)
-    unpaired = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return has_large_files(lines) and lines.where(unpaired).isEmpty()
-
-
-def _number_records(records: DataFrame) -> DataFrame:
-    """A task reads a split in order, so its ids need only be shifted to where the split starts."""
-    records = records.withColumn("read_id", F.monotonically_increasing_id())
-    splits = records.groupBy("split").agg(F.count("*").alias("n"), F.min("read_id").alias("first"))
-    earlier_records = F.sum("n").over(Window.orderBy("split")) - F.col("n")
-    shifts = splits.select("split", (earlier_records - F.col("first")).alias("shift"))
-    # Written down, the shifts have a known size, so the records need no shuffle to meet them.
-    return (
-        records.join(materialize(shifts, "splits"), "split")
-        .withColumn("row_no", F.col("read_id") + F.col("shift"))
-        .drop("split", "read_id", "shift")
-    )

@@ -30,11 +30,6 @@ def useful_tasks(scan: DataFrame) -> int:
     return max(1, min(cores, math.ceil(size / _MIN_TASK_BYTES)), size // _SPLIT_BYTES)
 
 
-def has_large_files(scan: DataFrame) -> bool:
-    """Whether the files of a scan are, on average, more than one task should read."""
-    return _scan_bytes(scan) > _SPLIT_BYTES * file_count(scan)
-
-
 def file_count(scan: DataFrame) -> int:
     """How many files a scan reads, without fetching their names."""
     return len(scan._jdf.inputFiles())

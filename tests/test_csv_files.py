@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.plans.preparation import ingest
 from starsift.plans.stores import numbered_predictions_export
-from starsift.sources import csv_files, scans
+from starsift.sources import csv_files, csv_records
 from tests.support import frame, records, setting, texts, tuples
 
 HEADER = list(csv_files.REVIEW_HEADER)
@@ -44,14 +44,11 @@ def test_an_export_reads_back_exactly_in_spark_and_in_python(spark, tmp_path_fac
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @given(values=_FIELD_LISTS)
-def test_files_keep_their_text_but_for_the_spelling_of_their_line_end(
-    spark, tmp_path_factory, line_end, values
-):
+def test_files_keep_their_text_exactly(spark, tmp_path_factory, line_end, values):
     rows = [HEADER, *([i, *[value] * 9] for i, value in enumerate(values))]
     path = tmp_path_factory.mktemp("files") / "reviews.csv"
     write_csv(path, rows, lineterminator=line_end)
     read = csv_files.read_review_files(spark, str(path), numbered=True)
-    values = [value.replace(line_end, "\n") for value in values]
     expected = [(i, value or None, value or None) for i, value in enumerate(values)]
     assert tuples(read, "row_no", "summary", "text") == expected
 
@@ -110,17 +107,31 @@ def test_records_are_numbered_through_the_files_in_name_order(spark, tmp_path):
     assert tuples(numbered, "row_no", "review_id") == [(i, str(i)) for i in range(520)]
 
 
-@pytest.mark.parametrize("last_text, is_split", [('say "hi", twice', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_has_a_line_break(
-    spark, tmp_path, monkeypatch, last_text, is_split
-):
-    values = [*map(str, range(2000)), last_text]
-    source = write_csv(tmp_path / "large.csv", [HEADER, *([value] * 10 for value in values)])
-    monkeypatch.setattr(scans, "_SPLIT_BYTES", 10_000)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
-        read = csv_files.read_review_files(spark, source, numbered=True)
-        assert tuples(read, "row_no", "text") == list(enumerate(values))
-        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+@pytest.mark.parametrize("line_end, split_bytes", [("\n", 170), ("\r\n", 411), ("\r\n", 10**6)])
+def test_one_file_gives_the_same_rows_in_any_number_of_tasks(spark, tmp_path, line_end, split_bytes):
+    spellings = {
+        "good\rstuff": "good\rstuff",
+        '5" wide': '5" wide',
+        '"a\r\nb"': "a\r\nb",
+        '"say ""hi"",\n""twice""\n"': 'say "hi",\n"twice"\n',
+        '"' + "1,2,3\n\n" * 90 + '"': "1,2,3\n\n" * 90,
+        "plain": "plain",
+    }
+    lines = [f"{i},,,,,,,,{field},{field}" for i, field in enumerate([*spellings] * 2)]
+    lines = ["", ",".join(HEADER), *lines, "", 'last,,,,,,,,x,"never\nclosed']
+    (tmp_path / "one.csv").write_bytes(line_end.join(lines).encode())
+    expected = [(i, text, text) for i, text in enumerate([*spellings.values()] * 2)]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        read = csv_files.read_review_files(spark, str(tmp_path), numbered=True)
+        assert tuples(read, "row_no", "summary", "text") == [*expected, (12, "x", "never\nclosed")]
+        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == (split_bytes < 1000)
+
+
+def test_a_quote_that_stays_open_too_long_is_an_error(spark, tmp_path, monkeypatch):
+    (tmp_path / "open.csv").write_text(",".join(HEADER) + '\n1,"open\n' + "2,next\n" * 100)
+    monkeypatch.setattr(csv_records, "MAX_OPEN_BYTES", 200)
+    with pytest.raises(Exception, match="a quote stays open"):
+        csv_files.read_review_files(spark, str(tmp_path))
 
 
 def test_a_submission_has_the_expected_header(spark, odd_dir, tmp_path):
