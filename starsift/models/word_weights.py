@@ -8,21 +8,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starsift.functions.labels import CLASSES
-from starsift.functions.text import ascii_words
-from starsift.models.base import MAX_TOKENS, BatchModel, Predict, SentimentModel
-from starsift.operators.lookup import look_up
+from starsift.models.base import MAX_TOKENS, BatchModel, Predict
 from starsift.sources.tables import collect_if_small
 
-MAX_SHIPPED_WORDS = 1_000_000
+MAX_WORDS = 2_000_000
 
-_WEIGHT_COLUMNS = ("w_neg", "w_neu", "w_pos")
+WEIGHT_COLUMNS = ("w_neg", "w_neu", "w_pos")
 
-# The logits of a text without known words, which is therefore neutral.
-_BIAS = (0.0, 0.5, 0.0)
+# The row of this token holds the logits that every text starts from. Without one, a text with no
+# known word is neutral.
+START_TOKEN = "<start>"
+_DEFAULT_START = (0.0, 0.5, 0.0)
 
 
 def word_weight_model(
@@ -30,22 +28,21 @@ def word_weight_model(
     name: str = "word-weights",
     version: str = "1",
     max_tokens: int = MAX_TOKENS,
-    max_shipped_words: int = MAX_SHIPPED_WORDS,
-) -> SentimentModel:
+    max_words: int = MAX_WORDS,
+) -> BatchModel:
     """The model of a table with a unique `token` and its `w_neg`, `w_neu` and `w_pos`.
 
-    Up to `max_shipped_words` the table is sent to the executors, and scoring shuffles nothing.
-    A larger table stays distributed and is joined.
+    The table is sent to the executors, so scoring shuffles nothing and works on streams. One with
+    over `max_words` rows is refused.
     """
-    weights = weights.select("token", *_WEIGHT_COLUMNS)
-    shipped = collect_if_small(weights, max_shipped_words)
+    shipped = collect_if_small(weights.select("token", *WEIGHT_COLUMNS), max_words)
     if shipped is None:
-        return JoinedWordWeights(name, version, max_tokens, weights)
-    return ShippedWordWeights(name, version, max_tokens, shipped)
+        raise ValueError(f"a model may have at most {max_words} word weights")
+    return WordWeights(name, version, max_tokens, shipped)
 
 
 @dataclass(frozen=True, eq=False)
-class ShippedWordWeights(BatchModel):
+class WordWeights(BatchModel):
     """The model with its weights in the memory of each worker."""
 
     name: str
@@ -55,7 +52,9 @@ class ShippedWordWeights(BatchModel):
 
     def load(self) -> Predict:
         tokens = self.weights["token"].combine_chunks()
-        weights = [self.weights[column].to_numpy() for column in _WEIGHT_COLUMNS]
+        weights = [self.weights[column].to_numpy() for column in WEIGHT_COLUMNS]
+        start_row = tokens.index(START_TOKEN).as_py()
+        start = _DEFAULT_START if start_row < 0 else [weight[start_row] for weight in weights]
 
         def predict(texts: pa.Array) -> np.ndarray:
             letters = pc.ascii_lower(pc.replace_substring_regex(texts, "[^A-Za-z ]+", " "))
@@ -66,32 +65,6 @@ class ShippedWordWeights(BatchModel):
             counts = (token >= 0) & (position < self.max_tokens)
             row, token = row[counts], token[counts]
             sums = [np.bincount(row, weight[token], len(texts)) for weight in weights]
-            return np.column_stack(sums) + _BIAS
+            return np.column_stack(sums) + start
 
         return predict
-
-
-@dataclass(frozen=True, eq=False)
-class JoinedWordWeights(SentimentModel):
-    """The model with its weights in a table of any size. It has no latency to report."""
-
-    name: str
-    version: str
-    max_tokens: int
-    weights: DataFrame
-
-    def with_inference(self, df: DataFrame, text: Column) -> DataFrame:
-        entries = self.weights.select(
-            F.col("token").alias("word"), F.struct(*_WEIGHT_COLUMNS).alias("entry")
-        )
-        known = F.array_compact("_weights")
-        inference = F.struct(
-            *(
-                F.aggregate(known[column], F.lit(bias), lambda s, weight: s + weight).alias(label)
-                for label, column, bias in zip(CLASSES, _WEIGHT_COLUMNS, _BIAS)
-            ),
-            F.lit(None).cast("string").alias("error"),
-            F.lit(None).cast("double").alias("latency_ms"),
-        )
-        found = look_up(df, F.slice(ascii_words(text), 1, self.max_tokens), entries, "_weights")
-        return found.withColumn("inference", inference).drop("_weights")

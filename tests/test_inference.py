@@ -8,16 +8,16 @@ from pyspark import cloudpickle
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from starsift import schemas
 from starsift.models.base import BatchModel
-from starsift.models.word_weights import JoinedWordWeights, word_weight_model
+from starsift.models.word_weights import START_TOKEN, word_weight_model
 from starsift.operators.inference import (
     PROBABILITY_COLUMNS,
     fail_whole_requests,
     with_predictions,
     with_probabilities,
 )
-from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows, records, texts, tuples
+from tests.support import frame, records, texts, tuples
 
 
 @pytest.fixture
@@ -48,12 +48,16 @@ def test_probabilities_are_the_softmax_of_the_first_words(spark, model):
     assert rows[3:] == [(1.0, 0.0, 0.0, "negative"), (None, None, None, None)]
 
 
-@pytest.mark.parametrize("score", [with_probabilities, with_predictions])
-def test_weights_beyond_the_limit_are_joined_with_the_same_result(spark, weights, model, score):
-    joined = word_weight_model(weights, max_shipped_words=2)
-    assert isinstance(joined, JoinedWordWeights)
-    results = [score(texts(spark, TEXTS), m).drop("api_latency_ms") for m in (joined, model)]
-    assert_same_rows(*map(records, results))
+def test_weights_beyond_the_limit_are_refused_before_any_scoring(weights):
+    word_weight_model(weights, max_words=weights.count())
+    with pytest.raises(ValueError, match="at most 2 word weights"):
+        word_weight_model(weights, max_words=2)
+
+
+def test_a_model_may_bring_its_own_starting_logits(spark):
+    weights = frame(spark, schemas.MODEL_WEIGHTS, [(START_TOKEN, 1, 0, 0), ("start", 0, 0, 2)])
+    scored = with_probabilities(texts(spark, ["", START_TOKEN]), word_weight_model(weights))
+    assert tuples(scored, "review_id", "model_label") == [(0, "negative"), (1, "positive")]
 
 
 def test_a_text_that_breaks_the_model_gets_nulls_alone(spark, brittle_model):

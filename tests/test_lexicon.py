@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import Thresholds
 from starsift.operators.lexicon import SCORE_COLUMNS, with_lexicon_scores, word_valences
-from starsift.operators.lookup import MAX_INLINE_ENTRIES, look_up
+from starsift.operators.lookup import MAX_ENTRIES, look_up
 from starsift.operators.tokens import with_tokens
 from tests.odd_tables import TEXTS
 from tests.support import frame, physical_plan, records, texts, tuples
@@ -63,15 +63,15 @@ def test_thresholds_can_be_moved_and_rows_need_no_key(spark, lexicon):
     ]
 
 
-@pytest.mark.parametrize("limit, joins", [(2, False), (1, True)])
-def test_a_dictionary_beyond_the_limit_is_joined_with_the_same_result(spark, limit, joins):
+def test_a_dictionary_is_used_without_a_join_up_to_the_limit_and_refused_beyond(spark):
     lists = [["b", "x", "é", "b"], ["b", "x", "é", "b"], [], None]
     rows = frame(spark, "i int, words array<string>", list(enumerate(lists)))
     dictionary = frame(spark, "word string, entry int", [("é", 1), ("b", 2)])
-    found = look_up(rows, F.col("words"), dictionary, "found", max_inline_entries=limit)
+    found = look_up(rows, F.col("words"), dictionary, "found", max_entries=2)
     assert [row["found"] for row in records(found, "i")] == [[2, None, 1, 2]] * 2 + [[], None]
-    assert found.columns == ["i", "words", "found"]
-    assert ("Join" in physical_plan(found)) == joins
+    assert found.columns == ["i", "words", "found"] and "Join" not in physical_plan(found)
+    with pytest.raises(ValueError, match="at most 1 entries"):
+        look_up(rows, F.col("words"), dictionary, "found", max_entries=1)
 
 
 @pytest.mark.parametrize(
@@ -81,9 +81,8 @@ def test_a_dictionary_beyond_the_limit_is_joined_with_the_same_result(spark, lim
         (with_tokens, "word_forms", ["'lemma'", "false"]),
     ],
 )
-def test_a_huge_dictionary_changes_no_result(spark, request, operator, dictionary, filler):
+def test_the_largest_dictionary_changes_no_result(spark, request, operator, dictionary, filler):
     small = request.getfixturevalue(dictionary)
-    huge = small.union(spark.range(MAX_INLINE_ENTRIES).selectExpr("concat('unused', id)", *filler))
-    joined, inlined = (operator(texts(spark, TEXTS), table) for table in (huge, small))
-    assert "Join" in physical_plan(joined)
-    assert records(joined, "review_id") == records(inlined, "review_id")
+    unused = spark.range(MAX_ENTRIES - small.count()).selectExpr("concat('unused', id)", *filler)
+    results = [operator(texts(spark, TEXTS), table) for table in (small.union(unused), small)]
+    assert records(results[0], "review_id") == records(results[1], "review_id")
