@@ -185,8 +185,7 @@ def rescore_history(
 
 def _open_store(path: str, initial: DataFrame) -> PredictionStore:
     store = PredictionStore(initial.sparkSession, path)
-    if not file_count(store.read()):
-        store.upsert(initial)
+    store.start_from(initial)
     return store
 
 

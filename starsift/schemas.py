@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -112,6 +113,16 @@ BATCH_METRICS = _struct(
     sentiment=_TEXT,
 )
 
+DAILY_FIGURES = _struct(
+    processed_day=DateType(),
+    product_id=_TEXT,
+    prediction=_TEXT,
+    n=_LONG,
+    avg_score=_DOUBLE,
+    avg_confidence=_DOUBLE,
+    avg_latency_ms=_DOUBLE,
+)
+
 MODEL_SCORES = _struct(
     review_id=_LONG,
     lex_neg=_DOUBLE,
@@ -145,3 +156,6 @@ TABLES = {
     "word_forms": WORD_FORMS,
     "model_weights": MODEL_WEIGHTS,
 }
+
+# The tables that the scoring stream lays out by day, and the time that decides a row's day.
+TIME_COLUMNS = {"realtime_predictions": "processed_at", "streaming_metrics": "metric_time"}

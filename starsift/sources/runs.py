@@ -42,7 +42,7 @@ class RunLog:
         """Save plain values, such as parameters, as one JSON object."""
         self.save(record, constant_rows(self.spark, [dict(values)]))
 
-    def read(self, record: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, record: str, schema: StructType | str | None = None) -> DataFrame:
         """A record of this run."""
         return self.spark.read.json(self._folder(record), schema)
 

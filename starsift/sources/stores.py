@@ -1,96 +1,79 @@
 """The stores of predictions: the history of successes and the dead letters."""
 
-import math
-from collections.abc import Iterable
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.keys import last_per_key, without_keys
+from starsift.operators.keys import last_per_key
 from starsift.schemas import PREDICTION_KEY, STORE_ROWS, STORED_PREDICTIONS
 from starsift.sources import files
-from starsift.sources.scans import file_count
-from starsift.sources.tables import read_or_empty
+from starsift.sources.versioned_table import VersionedTable, by_partition, in_partitions
 
 # A store is partitioned into blocks of 2^10 consecutive batches.
-_BLOCK = "batch_block"
 _BLOCK_BITS = 10
 
+_KEY = list(PREDICTION_KEY)
+_ROWS_PER_PARTITION = 2**33
+
 
-@dataclass(frozen=True)
 class PredictionStore:
-    """A Parquet table with one prediction per review and batch, and one writer at a time.
+    """A versioned table with one prediction per review and batch, each with a unique `record_id`.
 
     An upsert reads only the blocks that its batches fall in, and rewrites only those in which it
-    replaces a row, so its cost does not grow with the rest of the store.
+    replaces a row, so its cost does not grow with the rest of the store. It takes effect whole or
+    not at all.
     """
 
-    spark: SparkSession
-    path: str
-    _last_batches: dict[int, float] = field(default_factory=dict, init=False, repr=False)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = VersionedTable(spark, path, STORE_ROWS, F.shiftright("batch_id", _BLOCK_BITS))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return read_or_empty(self.spark, STORE_ROWS, self.path)
+        return self.table.read()
+
+    def start_from(self, stored: DataFrame) -> None:
+        """Fill a store that has never been written with rows that keep their `record_id`."""
+        if self.table.version().number < 0:
+            folders = self.table.rewrite(store_rows(stored))
+            _, highest = _id_range(self.table.read_folders(folders), {})
+            self.table.commit(folders, **highest)
 
     def upsert(self, predictions: DataFrame) -> None:
         """Store whole rows, replacing those of the same key; see `store_rows`.
 
-        `predictions` is read several times, mostly for its keys, so it should come from a table.
+        A replaced row keeps its id, and new rows get ids above all others. So a replay changes
+        nothing.
         """
-        self._last_batches.clear()
-        rows = _in_blocks(store_rows(predictions))
-        if not files.exists(self.spark, self.path):
-            self._replace_blocks(rows)
+        self._upsert(predictions, is_one_batch=False)
+
+    def upsert_batch(self, predictions: DataFrame) -> None:
+        """`upsert` for the rows of one batch, which need not be dealt out to blocks."""
+        self._upsert(predictions, is_one_batch=True)
+        self.table.merge_appends()
+
+    def _upsert(self, predictions: DataFrame, is_one_batch: bool) -> None:
+        """The rows are reduced and written once. Blocks without a clash just take those files."""
+        table, version = self.table, self.table.version()
+        rows = _with_ids_above(store_rows(predictions), version.notes.get("record_id") or 0)
+        written = table.write(rows) if is_one_batch else table.rewrite(rows)
+        if not written:
+            return
+        new = table.read_folders(written)
+        first_batch, highest = _id_range(new, version.notes)
+        if not version.folders or first_batch > version.notes["batch_id"]:
+            table.commit(written, **highest)
             return
-        touched = _blocks_of(predictions)
-        keys = predictions.select(*PREDICTION_KEY).distinct()
-        changed = _blocks_of(self._read_blocks(touched).join(keys, list(PREDICTION_KEY)))
-        is_changed = F.col(_BLOCK).isin(changed)
-        if changed:
-            kept = without_keys(self._read_blocks(changed), predictions, PREDICTION_KEY)
-            self._replace_blocks(rows.where(is_changed).unionByName(_in_blocks(kept)))
-        if touched != changed:
-            self._append(rows.where(~is_changed).hint("rebalance", _BLOCK))
-
-    def upsert_batch(self, predictions: DataFrame, batch_id: int) -> None:
-        """`upsert` for the rows of one batch, which only appends unless a stored row must change.
 
-        Neither a new batch nor a replay of the same rows then costs more than the batch itself.
-        """
-        block = batch_id >> _BLOCK_BITS
-        rows = store_rows(predictions)
-        if self._may_hold(block, batch_id):
-            stored = self._read_blocks([block]).where(F.col("batch_id") == batch_id)
-            rows = rows.subtract(stored)
-            if not rows.join(stored, list(PREDICTION_KEY), "left_semi").isEmpty():
-                self.upsert(predictions)
-                return
-        self._append(rows.withColumn(_BLOCK, F.lit(block)))
-
-    def _append(self, rows: DataFrame) -> None:
-        files.appending(rows).partitionBy(_BLOCK).parquet(self.path)
-
-    def _replace_blocks(self, rows: DataFrame) -> None:
-        # Rebalancing gives a small block one file and splits a large one across tasks. A dynamic
-        # overwrite swaps blocks in at commit, so a retried task still finds the files it reads.
-        writer = rows.hint("rebalance", _BLOCK).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(_BLOCK).parquet(self.path)
-
-    def _may_hold(self, block: int, batch_id: int) -> bool:
-        """Whether a batch may be stored already. Its block is read only when it is first met."""
-        if block not in self._last_batches:
-            stored = self._read_blocks([block])
-            last = stored.agg(F.max("batch_id")).first()[0] if file_count(stored) else -math.inf
-            self._last_batches[block] = last
-        known = batch_id <= self._last_batches[block]
-        self._last_batches[block] = max(batch_id, self._last_batches[block])
-        return known
-
-    def _read_blocks(self, blocks: Iterable[int]) -> DataFrame:
-        folders = (f"{self.path}/{_BLOCK}={block}" for block in blocks)
-        return read_or_empty(self.spark, STORE_ROWS, *folders)
+        stored = table.read_folders(in_partitions(version.folders, set(by_partition(written))))
+        clashes = stored.select(*_KEY, F.col("record_id").alias("old_id")).join(new, _KEY, "semi")
+        changed = table.partitions_of(clashes)
+        old, clashing = in_partitions(version.folders, changed), in_partitions(written, changed)
+        if changed:
+            kept = table.read_folders(old).join(clashes, _KEY, "anti")
+            replacing = table.read_folders(clashing).join(clashes, _KEY, "left")
+            replacing = replacing.withColumn("record_id", F.coalesce("old_id", "record_id"))
+            merged = table.rewrite(kept.unionByName(replacing.drop("old_id")))
+            written = sorted(set(written) - set(clashing)) + merged
+        table.commit(written, old, **highest)
 
 
 def store_rows(predictions: DataFrame) -> DataFrame:
@@ -111,10 +94,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(STORED_PREDICTIONS).json(folder)
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_BLOCK, F.shiftright("batch_id", _BLOCK_BITS))
+def _with_ids_above(rows: DataFrame, highest: int) -> DataFrame:
+    """Give rows new ids without a shuffle. The partitions take turns, which keeps the gaps small."""
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    new_id = highest + 1 + place * width + F.spark_partition_id()
+    return rows.coalesce(width).withColumn("record_id", new_id)
 
 
-def _blocks_of(rows: DataFrame) -> set[int]:
-    """The numbers of the partition folders that the rows belong in."""
-    return set(_in_blocks(rows).agg(F.collect_set(_BLOCK)).first()[0])
+def _id_range(rows: DataFrame, before: dict) -> tuple[int | None, dict]:
+    """The first batch of some rows, and the highest ids among them and those `before`."""
+    names = "record_id", "batch_id"
+    highest = (F.greatest(F.max(name), F.lit(before.get(name))) for name in names)
+    first_batch, *values = rows.agg(F.min("batch_id"), *highest).first()
+    return first_batch, dict(zip(names, values))

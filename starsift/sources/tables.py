@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.sources import files
+from starsift.sources.daily_log import DailyLog
 from starsift.sources.scans import spread
+from starsift.sources.versioned_table import VersionedTable, is_versioned
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,8 +23,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a named table with its declared schema."""
-    return _read(spark, schemas.TABLES[name], table_path(data_dir, name))
+    """Read a named table, plain or versioned, with its declared schema."""
+    schema, path = schemas.TABLES[name], table_path(data_dir, name)
+    if is_versioned(spark, path):
+        return VersionedTable(spark, path, schema).read()
+    return _read(spark, schema, path)
+
+
+def read_span(
+    spark: SparkSession, data_dir: str, name: str, span: timedelta, end: datetime | None = None
+) -> DataFrame:
+    """At least the rows of a span up to `end`. Of a `DailyLog`, only their days are opened."""
+    schema, path = schemas.TABLES[name], table_path(data_dir, name)
+    if is_versioned(spark, path):
+        return DailyLog(spark, path, schema, schemas.TIME_COLUMNS[name]).read_span(span, end)
+    return _read(spark, schema, path)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

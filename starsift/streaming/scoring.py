@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.concurrency import run_together
@@ -15,9 +14,9 @@ from starsift.operators.bookkeeping import as_stored_rows, batch_metrics, has_fa
 from starsift.operators.events import parse_events
 from starsift.operators.inference import Scorer
 from starsift.operators.reviews import normalize
-from starsift.sources import files
+from starsift.sources.daily_log import DailyLog
 from starsift.sources.stores import PredictionStore
-from starsift.sources.tables import read_or_empty, save_table, table_path
+from starsift.sources.tables import table_path
 from starsift.streaming.running import checkpointed
 
 Mirror = Callable[[DataFrame], None]
@@ -28,26 +27,33 @@ class ScoringOutput:
     """The four tables of the scoring stream. Their folder is a `data_dir` for all the reports."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
         self.history = PredictionStore(spark, table_path(folder, "scored_reviews"))
         self.dead_letters = PredictionStore(spark, table_path(folder, "failed_records"))
-        self.live_path = table_path(folder, "realtime_predictions")
-        self.metrics_path = table_path(folder, "streaming_metrics")
+        self.live_log = live_log(spark, table_path(folder, "realtime_predictions"))
+        metrics_path = table_path(folder, "streaming_metrics")
+        self.metrics_log = DailyLog(spark, metrics_path, schemas.BATCH_METRICS, "metric_time")
 
     def live(self) -> DataFrame:
         """Every scored event, failed ones included."""
-        return read_or_empty(self.spark, schemas.SCORED_EVENTS, self.live_path)
+        return self.live_log.read()
 
     def live_stream(self) -> DataFrame:
         """The live table as a stream, for the monitors. It may be opened before the first batch."""
-        files.make_folder(self.spark, self.live_path)
-        in_files = [field for field in schemas.SCORED_EVENTS if field.name != "batch_id"]
-        schema = StructType(in_files).add("stream_id", "string").add("batch_id", "long")
-        return self.spark.readStream.schema(schema).parquet(self.live_path)
+        return self.live_log.table.stream_added()
 
     def metrics(self) -> DataFrame:
         """The metrics of every batch."""
-        return read_or_empty(self.spark, schemas.BATCH_METRICS, self.metrics_path)
+        return self.metrics_log.read()
+
+    def compact(self) -> None:
+        """Merge the closed days of the live table and the metrics that are not compact yet."""
+        self.live_log.compact()
+        self.metrics_log.compact()
+
+
+def live_log(spark: SparkSession, path: str) -> DailyLog:
+    """The live table at a path."""
+    return DailyLog(spark, path, schemas.SCORED_EVENTS, "processed_at")
 
 
 def start_scoring(
@@ -69,8 +75,8 @@ class _BatchSink:
     """Stores a batch so that the tables agree although they share no transaction.
 
     The scores go to the live table first, and the other tables are filled from what was written
-    there. A replayed batch finds its scores, so no row is scored twice, and every later write
-    replaces its own earlier result.
+    there. A replayed batch finds its scores, so no row is scored twice, and no later write takes
+    effect twice. The first batch of a day also compacts the day before.
     """
 
     scorer: Scorer
@@ -78,29 +84,29 @@ class _BatchSink:
     mirrors: Sequence[Mirror]
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
+        if events.isEmpty():
+            return
         spark, output = events.sparkSession, self.output
-        folder = f"stream_id={_stream_id(spark)}/batch_id={batch_id}"
-        live = f"{output.live_path}/{folder}"
-        if not files.is_complete(spark, live):
-            if events.isEmpty():
-                return
-            stamps = {"id": F.col("msg_offset"), "processed_at": F.current_timestamp()}
-            stamped = self.scorer(events).withColumns(stamps)
-            save_table(stamped.to(schemas.SCORED_EVENTS).drop("batch_id"), live)
-
-        scored = read_or_empty(spark, schemas.SCORED_EVENTS, live)
-        scored = scored.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        piece = _stream_id(spark), batch_id
+        stamps = {
+            "id": F.col("msg_offset"),
+            "batch_id": F.lit(batch_id).cast("long"),
+            "processed_at": F.current_timestamp(),
+        }
+        scored = output.live_log.append(*piece, lambda: self.scorer(events).withColumns(stamps))
+
         stored, failed = as_stored_rows(scored), has_failed()
-        metric_id = F.xxhash64(F.lit(folder), "metric_name", "sentiment")
-        metrics = batch_metrics(scored).withColumn("id", metric_id).drop("batch_id")
+        metric_id = F.xxhash64(*map(F.lit, piece), "metric_name", "sentiment")
+        metrics = batch_metrics(scored).withColumn("id", metric_id)
         writes = [
-            partial(output.history.upsert_batch, stored.where(~failed), batch_id),
-            partial(output.dead_letters.upsert_batch, stored.where(failed), batch_id),
-            partial(save_table, metrics, f"{output.metrics_path}/{folder}"),
+            partial(output.history.upsert_batch, stored.where(~failed)),
+            partial(output.dead_letters.upsert_batch, stored.where(failed)),
+            partial(output.metrics_log.append, *piece, lambda: metrics),
         ]
         run_together(spark, writes)
         for mirror in self.mirrors:
             mirror(scored)
+        output.compact()
 
 
 def _stream_id(spark: SparkSession) -> str:

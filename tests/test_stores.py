@@ -1,5 +1,4 @@
 import shutil
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,15 +15,15 @@ from tests.support import frame, tuples
 KEYED = "record_id long, review_id string, batch_id long, text string"
 
 
-def data_files(folder) -> set[Path]:
-    return set(Path(folder).rglob("part-*"))
+def data_files(store) -> set[str]:
+    return set(store.read().inputFiles())
 
 
 def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_blocks(spark, tmp_path):
     store = PredictionStore(spark, str(tmp_path / "store"))
     old = [(8, "7", 1, "old"), (9, "07", 1, "kept"), (7, "7", 9999, "far")]
     store.upsert(frame(spark, KEYED, old))
-    before = data_files(tmp_path)
+    before = data_files(store)
     new = [(1, "7", 1, "first"), (2, "7", 1, None), (3, "7", 2, "next"), (4, "8", 9999, "added")]
     store.upsert(frame(spark, KEYED, new))
     assert tuples(store.read(), "review_id", "batch_id", "text") == [
@@ -34,22 +33,45 @@ def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_blocks(spark, tmp
         ("7", 9999, "far"),
         ("8", 9999, "added"),
     ]
-    assert len(before) == 2 and len(before & data_files(tmp_path)) == 1
+    assert len(before) == 2 and len(before & data_files(store)) == 1
 
 
 def test_a_batch_is_appended_unless_it_changes_a_stored_row(spark, tmp_path):
     store = PredictionStore(spark, str(tmp_path))
-    store.upsert_batch(frame(spark, KEYED, [(1, "a", 0, "x")]), 0)
-    first_files = data_files(tmp_path)
-    half_written = [(2, "a", 1, None)]
-    store.upsert_batch(frame(spark, KEYED, half_written), 1)
-    restarted = PredictionStore(spark, str(tmp_path))
-    restarted.upsert_batch(frame(spark, KEYED, [*half_written, (3, "b", 1, "y")]), 1)
-    assert first_files < data_files(tmp_path)
-    assert tuples(store.read(), "record_id", "text") == [(1, "x"), (2, None), (3, "y")]
+    store.upsert_batch(frame(spark, KEYED, [(1, "a", 0, "x")]))
+    first_files = data_files(store)
+    store.upsert_batch(frame(spark, KEYED, [(2, "a", 1, None), (3, "b", 1, "y")]))
+    assert first_files < data_files(store)
+    ids = tuples(store.read(), "review_id", "batch_id", "record_id")
 
-    store.upsert_batch(frame(spark, KEYED, [(2, "a", 1, "z")]), 1)
-    assert tuples(store.read(), "record_id", "text") == [(1, "x"), (2, "z"), (3, "y")]
+    PredictionStore(spark, str(tmp_path)).upsert_batch(frame(spark, KEYED, [(2, "a", 1, "z")]))
+    assert tuples(store.read(), "batch_id", "text") == [(0, "x"), (1, "y"), (1, "z")]
+    assert tuples(store.read(), "review_id", "batch_id", "record_id") == ids
+
+
+def test_an_interrupted_commit_loses_no_row_and_disturbs_no_reader(spark, tmp_path, monkeypatch):
+    store = PredictionStore(spark, str(tmp_path))
+    store.start_from(frame(spark, KEYED, [(1, "a", 0, "old"), (2, "b", 0, "kept")]))
+    reader, change = store.read(), frame(spark, KEYED, [(1, "a", 0, "new")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "publish_text", lambda *_: 1 / 0)
+        store.upsert(change)
+    assert tuples(store.read(), "record_id", "text") == [(1, "old"), (2, "kept")]
+    store.upsert(change)
+    assert tuples(store.read(), "record_id", "text") == [(1, "new"), (2, "kept")]
+    assert tuples(reader, "record_id", "text") == [(1, "old"), (2, "kept")]
+    unused = store.table.unused_folders()
+    assert unused and not any(folder in file for folder in unused for file in data_files(store))
+
+
+@pytest.mark.parametrize("job", [stores.upsert_prediction_history, stores.redrive_failed_records])
+def test_stored_rows_keep_their_ids_and_new_ones_get_higher(spark, data_dir, tmp_path, job):
+    stored = read_table(spark, data_dir, "scored_reviews")
+    old = {row[:2]: row[2] for row in tuples(stored, *schemas.PREDICTION_KEY, "record_id")}
+    job(spark, data_dir, str(tmp_path))
+    rows = tuples(PredictionStore(spark, str(tmp_path)).read(), *schemas.PREDICTION_KEY, "record_id")
+    assert len({row[2] for row in rows}) == len(rows) > len(old)
+    assert all(r[2] == old[r[:2]] if r[:2] in old else r[2] > max(old.values()) for r in rows)
 
 
 def test_a_feed_applied_piece_by_piece_gives_the_same_store(spark, odd_dir, tmp_path):
@@ -58,7 +80,7 @@ def test_a_feed_applied_piece_by_piece_gives_the_same_store(spark, odd_dir, tmp_
     whole.upsert(feed)
     for part in ("record_id < 50", "record_id BETWEEN 50 AND 99", "false", "record_id > 99"):
         pieces.upsert(feed.where(part))
-    assert tuples(pieces.read()) == tuples(whole.read())
+    assert tuples(pieces.read().drop("record_id")) == tuples(whole.read().drop("record_id"))
 
 
 def test_a_failed_upsert_leaves_the_store_as_it_was(spark, tmp_path):

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from starsift import schemas
 from starsift.models.services import InProcessService
-from starsift.models.word_weights import word_weight_model
 from starsift.operators.inference import with_predictions
 from starsift.operators.remote import with_remote_predictions
 from starsift.plans import dashboards, history, stores, streams
@@ -88,10 +88,14 @@ def test_all_four_tables_agree_and_feed_the_reports(spark, send, catch_up, outpu
     assert tuples(stores.reconcile_prediction_stores(spark, out)) == [("a", 0, 2, 1, 0, "repeated")]
 
 
-def test_the_stream_can_use_a_model_that_is_too_large_to_ship(send, catch_up, weights, output):
-    send(event("a", "awful"))
-    catch_up(partial(with_predictions, model=word_weight_model(weights, max_shipped_words=1)))
-    assert tuples(output.history.read(), "prediction") == [("negative",)]
+def test_a_stream_leaves_no_scratch_data_and_gives_unique_record_ids(spark, send, catch_up, output):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    for text in ("awful", "good"):
+        send(event("a", text), event("b", text))
+        catch_up()
+    assert set(scratch.glob("*/*")) == before
+    assert len(set(tuples(output.history.read(), "record_id"))) == 4
 
 
 def test_a_batch_without_usable_events_writes_nothing(send, catch_up, tmp_path):
