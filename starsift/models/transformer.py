@@ -1,7 +1,10 @@
 """A pretrained transformer, exported to ONNX. Needs `onnxruntime` and `tokenizers` on executors."""
 
-from dataclasses import dataclass
+import os
+import sys
+from dataclasses import astuple, dataclass
 from pathlib import PurePosixPath
+from types import ModuleType
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -12,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from starsift.functions.labels import CLASSES
 from starsift.models.base import MAX_TOKENS, BatchModel, Predict
 
+_KEPT_NETWORK = "starsift_kept_network"
+
 
 @dataclass(frozen=True)
 class TransformerModel(BatchModel):
@@ -35,11 +40,20 @@ class TransformerModel(BatchModel):
         return super().with_inference(df, text)
 
     def load(self) -> Predict:
+        """A worker keeps the network that it loaded last, and reuses it for its later tasks."""
+        path = PurePosixPath(urlsplit(self.folder).path)
+        folder = SparkFiles.get(path.name) if self._is_remote() else str(path)
+        # This package is unpickled anew for each task, so the network lives in a module of its own.
+        kept = vars(sys.modules.setdefault(_KEPT_NETWORK, ModuleType(_KEPT_NETWORK)))
+        key = astuple(self), os.path.getmtime(f"{folder}/model.onnx")
+        if kept.get("key") != key:
+            kept.update(predict=self._open(folder), key=key)
+        return kept["predict"]
+
+    def _open(self, folder: str) -> Predict:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        path = PurePosixPath(urlsplit(self.folder).path)
-        folder = SparkFiles.get(path.name) if self._is_remote() else path
         tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
         pad_id = (tokenizer.padding or {}).get("pad_id", 0)
         tokenizer.no_padding()
@@ -52,7 +66,7 @@ class TransformerModel(BatchModel):
         input_names = [node.name for node in network.get_inputs()]
 
         def predict(texts: pa.Array) -> np.ndarray:
-            encoded = [tokenizer.encode(text).ids for text in texts.to_pylist()]
+            encoded = [tokens.ids for tokens in tokenizer.encode_batch(texts.to_pylist())]
             logits = np.empty((len(encoded), len(CLASSES)))
             # Texts of like length run together, so little of the work is padding.
             by_length = np.argsort([len(ids) for ids in encoded], kind="stable")
