@@ -7,6 +7,7 @@ import os
 import tomllib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,12 @@ from starsift.streaming.mirrors import mirror_to_mongo, mirror_to_sql
 from starsift.streaming.redeliveries import start_deduplication
 from starsift.streaming.scoring import Mirror, ScoringOutput, start_scoring
 
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 _FLAGS = {
     "--data-dir": dict(help="folder with the tables as <name>.parquet"),
     "--source": dict(help="review CSV file, or a folder of them"),
@@ -42,7 +49,9 @@ _FLAGS = {
     "--output": dict(help="folder to write to"),
     "--save": dict(help="folder to save the result to as Parquet, instead of showing it"),
     "--rows": dict(help="how many rows to show", type=int, default=50),
-    "--limit": dict(help="publish only the first events", type=int),
+    "--limit": dict(help="how many events to publish, or rows to list", type=int),
+    "--start": dict(help="start of the time range, in ISO form and by default UTC", type=_instant),
+    "--end": dict(help="end of the time range; by default the latest time", type=_instant),
     "--checkpoint": dict(help="folder in which the stream records its progress"),
     "--follow": dict(help="keep running once caught up", action="store_true"),
     "--starting-offsets": dict(help="where a new Kafka stream starts", default="earliest"),
@@ -67,7 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job or report, and show or save its result."""
     job = catalog.jobs()[args.job]
-    options = {name: value for name in ("output", "model") if (value := getattr(args, name))}
+    names = "output", "model", "start", "end", "limit"
+    options = {name: value for name in names if (value := getattr(args, name)) is not None}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.job} takes no --{unknown.pop()}")
     if args.model:
@@ -98,6 +108,15 @@ def _score_stream(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the closed days of a stopped scoring stream, and list the folders no longer needed."""
+    output = ScoringOutput(spark, args.stream_output)
+    output.compact()
+    for owner in (output.live_log, output.metrics_log, output.history, output.dead_letters):
+        for folder in owner.table.unused_folders():
+            print(folder)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive a topic: its JSON objects as they are, or every message under a schema."""
     messages = open_topic(args.topic, args.starting_offsets).stream(spark)
@@ -191,10 +210,11 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     result, stream, from_topic = "--save --rows", "--output --checkpoint", "--starting-offsets"
-    run = add(_run, "--data-dir", f"--output --model {result}")
+    run = add(_run, "--data-dir", f"--output --model --start --end --limit {result}")
     add(_publish, "--source --topic", "--limit")
     add(_score, "--reviews --scorer --output")
     add(_score_stream, f"--topic --scorer {stream}", f"--follow {from_topic} --tasks --reload")
+    add(_compact, "--stream-output")
     add(_archive, f"--topic {stream}", f"--follow {from_topic} --schema")
     add(_deduplicate, f"--topic {stream}", f"--follow {from_topic}")
     add(_watch_products, f"--topic --model {stream}", f"--follow {from_topic} {result}")

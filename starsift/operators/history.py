@@ -1,6 +1,7 @@
 """Reports over the stored history and dead letters, whose `processed_at` is text."""
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,6 +89,22 @@ def newest(history: DataFrame, limit: int) -> DataFrame:
     return top_rows(with_processed_ts(history), limit, *order)
 
 
+def cards(history: DataFrame, recent: DataFrame) -> DataFrame:
+    """The `figure`s of the six cards of the history dashboard. `recent` comes from `newest`."""
+    by_label, of_row = confidence_by(history, "prediction"), ("prediction", "record_id", "score")
+    tables = {
+        "total": history.selectExpr("count(*) AS figure"),
+        "sentiment": by_label.selectExpr("prediction", "n AS figure"),
+        "confidence": by_label.selectExpr("prediction", "avg_confidence AS figure"),
+        "daily": per_day(history).selectExpr("processed_day", "n AS figure"),
+        "scatter": history.where("score IS NOT NULL").selectExpr(*of_row, "confidence AS figure"),
+        "recent": recent.selectExpr(*of_row, "place AS figure"),
+    }
+    named = (table.withColumn("card", F.lit(name)) for name, table in tables.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return stacked.select("card", "prediction", "processed_day", "record_id", "score", "figure")
+
+
 def sentiment_by_entity(history: DataFrame) -> DataFrame:
     """Count `n` and `share` of each prediction, for every product and every user."""
     entities = as_rows(

@@ -181,6 +181,30 @@ def dashboard(live: DataFrame, metrics: DataFrame, now: datetime | None = None)
     return totals.select("label", _panels()).where("shown").select("panel", "label", "figure")
 
 
+def range_panels(in_span: DataFrame, low_confidence: float) -> DataFrame:
+    """The `figure`s of the six panels of a time range, by minute, prediction or listed `id`.
+
+    The four aggregates come from one pass.
+    """
+    minute, label = F.col("minute_start"), F.col("prediction")
+    figures = """CASE grouping_id()
+        WHEN 0 THEN map('sentiment_trend', double(count(*)))
+        WHEN 1 THEN map('confidence_trend', avg(confidence))
+        ELSE map('sentiment_count', double(count(*)), 'sentiment_confidence', avg(confidence))
+    END AS figures"""
+    panels = (
+        in_span.withColumn("minute_start", period_start(F.col("processed_at"), MINUTE))
+        .groupingSets([[minute, label], [minute], [label]], minute, label)
+        .agg(F.expr(figures))
+        .select(minute, label, F.explode("figures").alias("panel", "figure"))
+    )
+    doubtful = in_span.where(F.col("confidence") < low_confidence)
+    for name, rows in {"recent": newest(in_span, 50), "low_confidence": newest(doubtful, 30)}.items():
+        listed = rows.selectExpr(f"'{name}' AS panel", "prediction", "id", "double(place) AS figure")
+        panels = panels.unionByName(listed, allowMissingColumns=True)
+    return panels.select("panel", minute, label, "id", "figure")
+
+
 def _panels() -> Column:
     headline, n = F.col("headline"), F.col("n")
     n_recent, n_confidence = F.col("n_24_hours"), F.col("n_confidence")

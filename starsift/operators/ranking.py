@@ -1,4 +1,4 @@
-"""Ordering without a global sort: top rows and row numbers."""
+"""Ordering without a global sort: top rows, row numbers and sorted ranges."""
 
 import math
 from itertools import accumulate
@@ -7,6 +7,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.sources.tables import materialize
+
 
 def top_rows(df: DataFrame, limit: int, *order: Column) -> DataFrame:
     """The first rows in an order without ties, with their `place` from 1.
@@ -33,3 +35,12 @@ def number_rows(df: DataFrame, order: str, into: str) -> DataFrame:
     start = F.get(F.lit(starts), F.col("_range").cast("int")).cast("long")
     in_range = F.row_number().over(Window.partitionBy("_range").orderBy(order))
     return ranged.withColumn(into, start + in_range).drop("_range")
+
+
+def in_sorted_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """Add `range`, which rises with the order and holds about equally many rows.
+
+    The result is written down, so that all its readers, and retried tasks, see the same ranges.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    return materialize(ranged, "ranges")

@@ -13,9 +13,11 @@ from starsift.plans import (
     learning,
     preparation,
     resilience,
+    retraining,
     scoring,
     stores,
     streams,
+    upkeep,
 )
 
 _MODULES = (
@@ -24,11 +26,13 @@ _MODULES = (
     resilience,
     streams,
     stores,
+    upkeep,
     dashboards,
     history,
     corpus,
     evaluation,
     learning,
+    retraining,
 )
 
 

@@ -1,12 +1,21 @@
-"""The live dashboard and the stream health dashboard."""
+"""The live dashboard and the stream health dashboard.
+
+A time range includes both ends. By default it ends at the table's latest time and starts half an
+hour before its end.
+"""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.times import DAY, HOUR
-from starsift.operators import live
+from starsift.functions.times import DAY, HOUR, MINUTE
+from starsift.operators import health, live
+from starsift.operators.events import parse_events
 from starsift.operators.history import MEDIUM_CONFIDENCE
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_span, read_spread, read_table
+
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,26 +23,46 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.dashboard(_live(spark, data_dir), _metrics(spark, data_dir))
 
 
+def range_dashboard(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """All six panels of a time range, from one state of the live table."""
+    return live.range_panels(_in_range(spark, data_dir, start, end), MEDIUM_CONFIDENCE)
+
+
+def range_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six panels for the last week, short of the five minutes that may still be filling."""
+    newest = read_span(spark, data_dir, "realtime_predictions", timedelta())
+    micros = newest.agg(F.unix_micros(F.max("processed_at"))).first()[0]
+    latest = _EPOCH + timedelta(microseconds=micros or 0)
+    return range_dashboard(spark, data_dir, latest - 7 * DAY, latest - 5 * MINUTE)
+
+
 def minute_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, mean confidence and mean latency per minute of the last 24 hours."""
-    trends = live.minute_trends(live.within_last(_live(spark, data_dir), DAY))
+    last_days = read_span(spark, data_dir, "realtime_predictions", DAY)
+    trends = live.minute_trends(live.within_last(last_days, DAY))
     return trends.withColumnRenamed("n", "predictions")
 
 
-def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions per minute and sentiment in the last half hour."""
-    trends = live.minute_trends(live.in_range(_live(spark, data_dir)), "prediction")
+def sentiment_trend(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Predictions per minute and sentiment in a time range."""
+    trends = live.minute_trends(_in_range(spark, data_dir, start, end), "prediction")
     return trends.select("minute_start", "prediction", "n")
 
 
-def confidence_ranking_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiments of the last half hour, ranked by their mean confidence."""
-    return live.confidence_ranking(live.in_range(_live(spark, data_dir)))
+def confidence_ranking_in_range(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """The sentiments of a time range, ranked by their mean confidence."""
+    return live.confidence_ranking(_in_range(spark, data_dir, start, end))
 
 
-def latest_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 newest live rows, with confidence and latency rounded for display."""
-    return live.newest(_live(spark, data_dir), 50).select(
+def latest_live_predictions(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The newest live rows, with confidence and latency rounded for display."""
+    return live.newest(_live(spark, data_dir), limit).select(
         "id",
         "place",
         "processed_at",
@@ -44,9 +73,15 @@ def latest_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recent_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 newest predictions of the last half hour, each with the start of its review."""
-    newest = live.newest(live.in_range(_live(spark, data_dir)), 50)
+def recent_previews(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    limit: int = 50,
+) -> DataFrame:
+    """The newest predictions of a time range, each with the start of its review."""
+    newest = live.newest(_in_range(spark, data_dir, start, end), limit)
     return live.with_preview(newest, 100).select(
         "id",
         "place",
@@ -59,22 +94,28 @@ def recent_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def low_confidence_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 newest doubtful predictions of the last half hour, for a person to check."""
-    doubtful = live.in_range(_live(spark, data_dir)).where(F.col("confidence") < MEDIUM_CONFIDENCE)
-    return live.with_preview(live.newest(doubtful, 30), 120).select(
+def low_confidence_queue(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    limit: int = 30,
+) -> DataFrame:
+    """The newest doubtful predictions of a time range, for a person to check."""
+    doubtful = _in_range(spark, data_dir, start, end).where(F.col("confidence") < MEDIUM_CONFIDENCE)
+    return live.with_preview(live.newest(doubtful, limit), 120).select(
         "id", "place", "processed_at", "review_id", "prediction", "confidence", "preview"
     )
 
 
-def rating_confidence_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 500 points for the scatter plot of confidence against stars."""
-    return live.rating_points(_live(spark, data_dir), 500)
+def rating_confidence_points(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
+    """The first points for the scatter plot of confidence against stars."""
+    return live.rating_points(_live(spark, data_dir), limit)
 
 
-def latest_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions per hour, for the 72 newest hours that have any."""
-    return live.latest_hours(_live(spark, data_dir), 72)
+def latest_hourly_counts(spark: SparkSession, data_dir: str, limit: int = 72) -> DataFrame:
+    """Predictions per hour, for the newest hours that have any."""
+    return live.latest_hours(_live(spark, data_dir), limit)
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +130,48 @@ def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric point of the last hour."""
-    recent = live.within_last(_metrics(spark, data_dir), HOUR, "metric_time")
+    metrics = read_span(spark, data_dir, "streaming_metrics", HOUR)
+    recent = live.within_last(metrics, HOUR, "metric_time")
     return recent.select("id", "metric_time", "metric_name", "metric_value")
 
 
-def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 newest metric rows."""
-    return live.newest(_metrics(spark, data_dir), 50, "metric_time").select(
+def latest_metrics(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The newest metric rows."""
+    return live.newest(_metrics(spark, data_dir), limit, "metric_time").select(
         "id", "place", "batch_id", "metric_time", "metric_name", "metric_value", "sentiment"
     )
 
 
+def event_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long after their event time messages reach the topic, to choose a watermark."""
+    messages = read_spread(spark, data_dir, "review_topic")
+    return health.lag_percentiles(parse_events(messages, keep="received_at"))
+
+
+def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of over five minutes in which the live table got no predictions."""
+    return health.outages(_live(spark, data_dir), 5 * MINUTE)
+
+
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's mix of sentiments lies from the overall mix, which needs no stars."""
+    return health.drift(_live(spark, data_dir))
+
+
+def metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell in which scoring was slow, unsure or failing, with its ends and worst value."""
+    return health.alerts(_metrics(spark, data_dir))
+
+
+def _in_range(
+    spark: SparkSession, data_dir: str, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    if start and not end:
+        end = datetime(9999, 1, 1, tzinfo=start.tzinfo)
+    span = end - start if start else live.DEFAULT_RANGE
+    return live.in_range(read_span(spark, data_dir, "realtime_predictions", span, end), span, end)
+
+
 def _live(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "realtime_predictions")
 

@@ -1,6 +1,6 @@
 """The dashboards' results in DuckDB's SQL."""
 
-from starsift.plans.shared_sql import LIVE, rounded
+from starsift.plans.shared_sql import EVENTS, LIVE, rounded
 
 _METRICS = "(SELECT * REPLACE (timezone('UTC', metric_time) AS metric_time) FROM streaming_metrics)"
 _NOW = f"(SELECT max(processed_at) FROM {LIVE})"
@@ -99,3 +99,68 @@ SELECT processed_at::DATE AS processed_day,
     list(api_latency_ms ORDER BY api_latency_ms) AS latencies
 FROM {LIVE} WHERE processed_at IS NOT NULL AND api_latency_ms IS NOT NULL GROUP BY ALL
 """
+
+
+def _range_panels(start: str, end: str) -> str:
+    return f"""
+WITH ranged AS (SELECT *, date_trunc('minute', processed_at) AS minute FROM {LIVE}
+    WHERE processed_at BETWEEN {_NOW} - INTERVAL {start} AND {_NOW} - INTERVAL {end})
+SELECT 'confidence_trend' AS panel, minute AS minute_start, NULL::VARCHAR AS prediction,
+    NULL::BIGINT AS id, avg(confidence) AS figure FROM ranged GROUP BY minute
+UNION ALL SELECT 'sentiment_trend', minute, prediction, NULL, count(*) FROM ranged GROUP BY 2, 3
+UNION ALL SELECT 'sentiment_count', NULL, prediction, NULL, count(*) FROM ranged GROUP BY 3
+UNION ALL SELECT 'sentiment_confidence', NULL, prediction, NULL, avg(confidence) FROM ranged
+    GROUP BY 3
+UNION ALL SELECT 'recent', NULL, prediction, id, {_PLACE} FROM ranged QUALIFY place <= 50
+UNION ALL SELECT 'low_confidence', NULL, prediction, id, {_PLACE} FROM ranged
+    WHERE confidence < 0.6 QUALIFY place <= 30
+"""
+
+
+RANGE_DASHBOARD = _range_panels("30 MINUTE", "0 MINUTE")
+
+RANGE_DASHBOARD_REFRESH = _range_panels("7 DAY", "5 MINUTE")
+
+EVENT_LAG_PERCENTILES = f"""
+SELECT received::DATE AS received_day, count(*) AS n, quantile_cont(lag_s, 0.5) AS p50_s,
+    quantile_cont(lag_s, 0.95) AS p95_s, quantile_cont(lag_s, 0.99) AS p99_s, max(lag_s) AS max_s
+FROM (SELECT timezone('UTC', received_at) AS received,
+        (epoch_us(received) - epoch_us(event_time)) / 1e6 AS lag_s
+    FROM {EVENTS} JOIN review_topic USING (msg_offset) WHERE event_time IS NOT NULL)
+GROUP BY ALL
+"""
+
+STREAM_OUTAGES = f"""
+SELECT *, (epoch_us(outage_end) - epoch_us(outage_start)) / 1e6 AS duration_s
+FROM (SELECT lag(processed_at) OVER (ORDER BY processed_at) AS outage_start,
+        processed_at AS outage_end
+    FROM {LIVE})
+WHERE duration_s > 300
+"""
+
+PREDICTION_DRIFT = f"""
+WITH taken AS (SELECT processed_at::DATE AS processed_day, (label = 'negative')::INT AS negative,
+        (label = 'neutral')::INT AS neutral, (label = 'positive')::INT AS positive
+    FROM (SELECT *, lower(prediction) AS label FROM {LIVE})
+    WHERE processed_at IS NOT NULL AND label IN ('negative', 'neutral', 'positive'))
+SELECT processed_day, count(*) AS n, avg(negative) AS negative_share,
+    avg(neutral) AS neutral_share, avg(positive) AS positive_share,
+    (abs(negative_share - (SELECT avg(negative) FROM taken))
+        + abs(neutral_share - (SELECT avg(neutral) FROM taken))
+        + abs(positive_share - (SELECT avg(positive) FROM taken))) / 2 AS drift
+FROM taken GROUP BY processed_day
+"""
+
+METRIC_ALERTS = f"""
+WITH judged AS (SELECT *, CASE metric_name WHEN 'avg_api_latency_ms' THEN metric_value >= 500
+        WHEN 'average_confidence' THEN metric_value < 0.6
+        WHEN 'failed_inference_count' THEN metric_value > 0 END AS bad
+    FROM {_METRICS} WHERE metric_time IS NOT NULL AND bad IS NOT NULL),
+ordered AS (SELECT *, row_number() OVER own AS place, sum((NOT bad)::INT) OVER own AS run,
+        lead(metric_time) OVER own AS next_time
+    FROM judged WINDOW own AS (PARTITION BY metric_name ORDER BY metric_time, id))
+SELECT metric_name, arg_min(id, place) AS first_id, min(metric_time) AS started_at,
+    arg_max_null(next_time, place) AS cleared_at, count(*) AS n,
+    if(metric_name = 'average_confidence', min(metric_value), max(metric_value)) AS worst_value
+FROM ordered WHERE bad GROUP BY metric_name, run
+"""

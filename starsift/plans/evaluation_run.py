@@ -116,7 +116,7 @@ class EvaluationRun:
             "registered": accuracy >= config.promotion_threshold,
         }
         if decision["registered"]:
-            scoring = self.records.read("parameters").first()
+            scoring = self.records.read("parameters", "model_location string, max_tokens int").first()
             version = self.versions.register(
                 scoring.model_location, scoring.max_tokens, config.run_id, config.promote_to
             )
@@ -126,7 +126,7 @@ class EvaluationRun:
 
     def summary(self) -> DataFrame:
         """One line per scorer of a finished run, and whether it was `registered`."""
-        passed = self.records.read("decision").select("registered").scalar()
+        passed = self.records.read("decision", "registered boolean").scalar()
         registered = (F.col("scorer") == "model") & passed
         return headline(self.records.read("report")).withColumn("registered", registered)
 

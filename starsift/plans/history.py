@@ -7,7 +7,17 @@ from starsift.operators import history
 from starsift.operators.distributions import histogram
 from starsift.operators.exploration import top_products
 from starsift.operators.score_analysis import label_mix_by_rating
-from starsift.sources.tables import read_table
+from starsift.sources.files import scratch_folder
+from starsift.sources.tables import read_table, save_table
+
+
+def history_dashboard_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = 100
+) -> DataFrame:
+    """All six cards from one state of the history. Its newest rows are saved with every column."""
+    stored = _history(spark, data_dir)
+    newest = history.newest(stored, limit).drop("processed_ts")
+    return history.cards(stored, save_table(newest, output or scratch_folder(spark, "newest")))
 
 
 def analytics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +45,9 @@ def predictions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.per_day(_history(spark, data_dir))
 
 
-def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten newest predictions with their text, confidence and stars."""
-    return history.newest(_history(spark, data_dir), 10).select(
+def latest_predictions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """The newest predictions, by default ten, with their text, confidence and stars."""
+    return history.newest(_history(spark, data_dir), limit).select(
         "record_id", "place", "text", "prediction", "confidence", "score", "processed_at"
     )
 

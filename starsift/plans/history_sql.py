@@ -93,3 +93,18 @@ SELECT regexp_replace(error, '[0-9]+', '#', 'g') AS reason, count(*) AS n,
     count(DISTINCT batch_id) AS n_batches, min(instant) AS first_seen, max(instant) AS last_seen
 FROM (SELECT *, {valid_time("processed_at")} AS instant FROM failed_records) GROUP BY ALL
 """
+
+HISTORY_DASHBOARD_REFRESH = f"""
+SELECT 'total' AS card, NULL::VARCHAR AS prediction, NULL::DATE AS processed_day,
+    NULL::BIGINT AS record_id, NULL::INTEGER AS score, count(*)::DOUBLE AS figure
+FROM scored_reviews
+UNION ALL SELECT 'sentiment', prediction, NULL, NULL, NULL, count(*) FROM scored_reviews GROUP BY 2
+UNION ALL SELECT 'confidence', prediction, NULL, NULL, NULL, avg(confidence) FROM scored_reviews
+    GROUP BY 2
+UNION ALL SELECT 'daily', NULL, processed_day, NULL, NULL, n FROM ({PREDICTIONS_PER_DAY})
+UNION ALL SELECT 'scatter', prediction, NULL, record_id, score, confidence FROM scored_reviews
+    WHERE score IS NOT NULL
+UNION ALL SELECT 'recent', prediction, NULL, record_id, score,
+    row_number() OVER (ORDER BY instant DESC NULLS LAST, record_id DESC) AS place
+    FROM {_TIMED} QUALIFY place <= 100
+"""

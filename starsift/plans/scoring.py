@@ -2,13 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import STAR_RULE, Thresholds
 from starsift.functions.text import is_ascii_blank
 from starsift.models.base import SentimentModel
-from starsift.models.transformer import TransformerModel
 from starsift.models.word_weights import word_weight_model
 from starsift.operators import score_analysis
 from starsift.operators.inference import PROBABILITY_COLUMNS, with_predictions, with_probabilities
@@ -40,14 +39,15 @@ def save_scored(
 ) -> DataFrame:
     """Save reviews with both scorers' results, from one pass, and record how they were scored."""
     both = with_probabilities(with_lexicon_scores(labelled, lexicon, thresholds), model)
-    scored = save_table(both, path)
+    counted = Observation()
+    scored = save_table(both.observe(counted, F.count("*").alias("rows")), path)
     of_model = {
         "model_name": model.name,
         "model_version": model.version,
         "max_tokens": model.max_tokens,
         **more_parameters,
     }
-    run.save_values("parameters", run_parameters(scored.count(), thresholds) | of_model)
+    run.save_values("parameters", run_parameters(counted.get["rows"], thresholds) | of_model)
     return scored
 
 
@@ -96,11 +96,6 @@ def model_probabilities(
     return scored.select("review_id", *PROBABILITY_COLUMNS, "model_label")
 
 
-def transformer_probabilities(spark: SparkSession, data_dir: str, export: str) -> DataFrame:
-    """`model_probabilities` by a pretrained transformer, which reads 512 subword tokens."""
-    return model_probabilities(spark, data_dir, TransformerModel(export))
-
-
 def score_reviews(
     spark: SparkSession, data_dir: str, model: SentimentModel | None = None
 ) -> DataFrame:

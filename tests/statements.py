@@ -24,6 +24,8 @@ from starsift.plans import (
     stores_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
 )
 
 
@@ -43,6 +45,7 @@ _MODULES = [
     (stores, stores_sql),
     (streams, streams_sql),
     (learning, learning_sql),
+    (upkeep, upkeep_sql),
 ]
 
 # A statement that gives a job's whole result bears the job's name.
@@ -57,6 +60,7 @@ _WHOLE_RESULTS = [
 _PARTIAL_RESULTS = [
     Case(preparation.publish_review_events, preparation_sql.PUBLISHED_EVENTS, ("event_time",)),
     Case(stores.append_live_predictions, stores_sql.APPENDED_LIVE_ROWS, ("id",)),
+    Case(upkeep.compact_live_table, upkeep_sql.LIVE_ROWS_BY_DAY, ("data_file",)),
     Case(stores.append_batch_metrics, stores_sql.BATCH_METRICS, ("metric_time",)),
     Case(
         streams.stream_score_reviews,

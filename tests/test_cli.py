@@ -88,3 +88,12 @@ def test_submissions_label_every_text_however_odd(spark, starsift, odd_dir, tmp_
     for name in ("tfidf", "word2vec"):
         lines = spark.read.csv(str(tmp_path / name), header=True).dropna()
         assert lines.count() == spark.read.parquet(texts).count()
+
+
+def test_a_range_and_a_limit_reach_the_job(spark, starsift, data_dir, tmp_path):
+    span = "--start 2025-03-01 --end 2025-03-03T00:00+02:00 --limit 3"
+    starsift(f"run recent_previews --data-dir {data_dir} {span} --save {tmp_path}")
+    live = spark.read.parquet(f"{data_dir}/realtime_predictions.parquet")
+    earlier = live.where("processed_at <= timestamp '2025-03-02 22:00:00Z'")
+    found = tuples(spark.read.parquet(str(tmp_path)), "processed_at", "id")
+    assert found == tuples(earlier, "processed_at", "id")[-3:]
