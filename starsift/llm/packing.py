@@ -86,17 +86,29 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def best_plan(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """The plan with the fewest sequences, among those that allow a slack of 0, 1, 2, 4 and so on.
+
+    Closing every last gap can use up short pieces that later sequences need more.
+    """
+    slacks = [0, *(1 << power for power in range(capacity.bit_length() - 1))]
+    plans = (list(plan_sequences(counts, capacity, slack)) for slack in slacks)
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def plan_sequences(
+    counts: Mapping[int, int], capacity: int, slack: int = 0
+) -> Iterator[tuple[Counter, int]]:
     """Combinations of lengths, each with the number of sequences that it fills.
 
     A sequence starts with the longest piece left and is filled as fully as any choice of the others
-    allows. That choice stays the fullest while its pieces last, so it is removed that often.
+    allows, or until at most `slack` is free. That choice is removed as often as its pieces last.
     """
     left = Counter(dict(sorted(counts.items(), reverse=True)))
     while left:
         longest = next(iter(left))
         left[longest] -= 1
-        combination = Counter([longest, *_fullest(left, capacity - longest)])
+        combination = Counter([longest, *_fullest(left, capacity - longest, slack)])
         left[longest] += 1
         repeats = min(left[length] // n for length, n in combination.items())
         yield combination, repeats
@@ -106,14 +118,14 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[C
                 del left[length]
 
 
-def _fullest(available: Mapping[int, int], room: int) -> Iterator[int]:
+def _fullest(available: Mapping[int, int], room: int, slack: int) -> Iterator[int]:
     """The lengths with the largest sum that fits. Bit s of `reachable` says that sum s is possible.
 
     Long pieces are offered first, which saves the short ones for filling later gaps.
     """
     fitting, reachable, offers = (2 << room) - 1, 1, []
     for length, count in available.items():
-        if reachable >> room:
+        if reachable >> max(room - slack, 1):
             break
         for _ in range(min(count, room // length)):
             offers.append((length, reachable))
@@ -128,7 +140,7 @@ def _fullest(available: Mapping[int, int], room: int) -> Iterator[int]:
 def _slots(counts: Mapping[int, int], capacity: int) -> pa.Table:
     """Where each range of ranks of a length goes. Each combination all but uses up a length."""
     slots, used, sequence = [], Counter(), 0
-    for combination, repeats in plan_sequences(counts, capacity):
+    for combination, repeats in best_plan(counts, capacity):
         offset = 0
         for length, n in combination.items():
             slots.append((length, used[length], used[length] + n * repeats, n, sequence, offset))
