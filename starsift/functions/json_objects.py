@@ -73,7 +73,7 @@ def field_names(text: Column) -> Column:
 
 
 def without_field(text: Column, name: str) -> Column:
-    """A well-formed JSON object without the top-level members of a name, the rest as it was sent."""
+    """A well-formed JSON object without its top-level members of a name; the rest is as sent."""
     tokens = F.regexp_extract_all(text, F.lit(rf'"{_STRING_BODY}"|[^"\[\]{{}},]++|.'), 0)
 
     def state(depth: Column, member: Column, members: Column) -> Column:

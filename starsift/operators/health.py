@@ -71,7 +71,8 @@ def outages(live: DataFrame, min_gap: timedelta) -> DataFrame:
     time, gap = F.unix_micros("processed_at"), min_gap // timedelta(microseconds=1)
     ends = F.min("first").alias("first"), F.max("last").alias("last")
     times = live.select(time.alias("first"), time.alias("last")).dropna()
-    periods = times.groupBy((F.col("first") - F.pmod("first", F.lit(gap))).alias("period")).agg(*ends)
+    period = (F.col("first") - F.pmod("first", F.lit(gap))).alias("period")
+    periods = times.groupBy(period).agg(*ends)
     periods = periods.withColumn("stretch", F.expr(f"period div {1000 * gap}"))
 
     def gaps(spans: DataFrame, *within: str) -> DataFrame:
@@ -88,7 +89,7 @@ def outages(live: DataFrame, min_gap: timedelta) -> DataFrame:
 
 
 def drift(live: DataFrame) -> DataFrame:
-    """Each day's shares of the three sentiments, and their total variation from the overall ones."""
+    """Each day's shares of the three sentiments, and their distance from the overall shares."""
     label, n = F.lower("prediction"), F.col("n")
     days = (
         live.where(F.col("processed_at").isNotNull() & label.isin(*CLASSES))
@@ -96,7 +97,8 @@ def drift(live: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), *(F.count_if(label == name).alias(name) for name in CLASSES))
     )
     all_days = Window.partitionBy()
-    gaps = [F.abs(F.col(c) / n - F.sum(c).over(all_days) / F.sum(n).over(all_days)) for c in CLASSES]
+    overall = {name: F.sum(name).over(all_days) / F.sum(n).over(all_days) for name in CLASSES}
+    gaps = [F.abs(F.col(name) / n - share) for name, share in overall.items()]
     shares = ((F.col(name) / n).alias(f"{name}_share") for name in CLASSES)
     return days.select("processed_day", n, *shares, (sum(gaps) / 2).alias("drift"))
 
@@ -111,7 +113,8 @@ def alerts(metrics: DataFrame, rules: Mapping[str, AlertRule] = ALERT_RULES) ->
     is_bad = F.coalesce(*(F.when(name == n, F.expr(rule.is_bad)) for n, rule in rules.items()))
     watched = metrics.where(name.isin(*rules)).dropna(subset=["metric_time", "metric_value"])
     place = F.struct("metric_time", "id")
-    reports = watched.select(name, value, place.alias("place"), F.when(~is_bad, place).alias("good"))
+    good = F.when(~is_bad, place).alias("good")
+    reports = watched.select(name, value, place.alias("place"), good)
     reports = in_sorted_ranges(reports, "metric_name", "place")
 
     backwards = Window.partitionBy(name).orderBy(F.desc("range"))

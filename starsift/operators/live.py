@@ -199,8 +199,9 @@ def range_panels(in_span: DataFrame, low_confidence: float) -> DataFrame:
         .select(minute, label, F.explode("figures").alias("panel", "figure"))
     )
     doubtful = in_span.where(F.col("confidence") < low_confidence)
-    for name, rows in {"recent": newest(in_span, 50), "low_confidence": newest(doubtful, 30)}.items():
-        listed = rows.selectExpr(f"'{name}' AS panel", "prediction", "id", "double(place) AS figure")
+    lists = {"recent": newest(in_span, 50), "low_confidence": newest(doubtful, 30)}
+    for name, rows in lists.items():
+        listed = rows.selectExpr(f"'{name}' AS panel", "prediction", "id", "place AS figure")
         panels = panels.unionByName(listed, allowMissingColumns=True)
     return panels.select("panel", minute, label, "id", "figure")
 

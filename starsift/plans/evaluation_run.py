@@ -116,7 +116,8 @@ class EvaluationRun:
             "registered": accuracy >= config.promotion_threshold,
         }
         if decision["registered"]:
-            scoring = self.records.read("parameters", "model_location string, max_tokens int").first()
+            needed = "model_location string, max_tokens int"
+            scoring = self.records.read("parameters", needed).first()
             version = self.versions.register(
                 scoring.model_location, scoring.max_tokens, config.run_id, config.promote_to
             )

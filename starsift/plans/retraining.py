@@ -36,20 +36,17 @@ def retrain(
     scored = with_predictions(rated, served).where("error IS NULL")
     held_out = (F.pmod(F.xxhash64("cleaned_text"), F.lit(4)) == 0).alias("held_out")
     with temporary_tables(spark, "retraining") as save:
-        rows = save(scored.select("review_id", "true_label", held_out, "prediction", "cleaned_text"))
+        rows = scored.select("review_id", "true_label", held_out, "prediction", "cleaned_text")
+        rows = save(rows.withColumnRenamed("prediction", "old_prediction"))
         save_table(fit_word_weights(rows.where("NOT held_out")), folder)
         learned = open_model(spark, folder, versions.name)
-        both = with_probabilities(rows.withColumnRenamed("cleaned_text", "text"), learned).selectExpr(
-            *("review_id", "true_label", "held_out"),
-            "prediction AS old_prediction",
-            "model_label AS new_prediction",
-        )
+        both = with_probabilities(rows.withColumnRenamed("cleaned_text", "text"), learned)
+        both = both.select(*rows.columns[:-1], F.col("model_label").alias("new_prediction"))
         both = materialize(both, "retrained")
 
-    accuracies = [
-        round_computed(F.avg(F.expr(f"int({age}_prediction = true_label)")), 4) for age in ("old", "new")
-    ]
-    old, new = (accuracy or 0.0 for accuracy in both.where("held_out").agg(*accuracies).first())
+    right = (F.expr(f"int({age}_prediction = true_label)") for age in ("old", "new"))
+    accuracies = both.where("held_out").agg(*(round_computed(F.avg(hit), 4) for hit in right))
+    old, new = (accuracy or 0.0 for accuracy in accuracies.first())
     decision = {"old_accuracy": old, "new_accuracy": new, "registered": new >= threshold}
     if decision["registered"]:
         versions.register(folder, learned.max_tokens, run.run_id)
@@ -63,7 +60,7 @@ def retrain_served_model(
     output: str | None = None,
     model: SentimentModel | None = None,
 ) -> DataFrame:
-    """Learn a new model from the stars, compare it with the served one, and stage it if it passes."""
+    """Learn a model from the stars, compare it with the served one, and stage it if it passes."""
     output = output or scratch_folder(spark, "retraining")
     return retrain(
         read_spread(spark, data_dir, "reviews"),

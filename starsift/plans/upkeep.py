@@ -71,7 +71,8 @@ def compact_live_table(
     stored = log.read().select(*rows.columns, F.col("_metadata.file_path").alias("data_file"))
     day = utc_date(F.col("processed_at"))
     closed = F.coalesce(day < F.lit(max(log.days(), default=None)).cast("date"), F.lit(False))
-    return stored.select(*rows.columns, day.alias("stored_day"), closed.alias("closed"), "data_file")
+    placed = day.alias("stored_day"), closed.alias("closed"), "data_file"
+    return stored.select(*rows.columns, *placed)
 
 
 def _counted_columns(predictions: DataFrame, *more: str) -> DataFrame:

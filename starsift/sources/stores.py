@@ -95,7 +95,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_ids_above(rows: DataFrame, highest: int) -> DataFrame:
-    """Give rows new ids without a shuffle. The partitions take turns, which keeps the gaps small."""
+    """Give rows new ids without a shuffle. The partitions take turns, which keeps gaps small."""
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
     new_id = highest + 1 + place * width + F.spark_partition_id()

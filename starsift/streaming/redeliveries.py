@@ -1,5 +1,9 @@
 """Pass each review on once, however often and however late its sender repeats it."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,20 +15,15 @@ from starsift.streaming.running import checkpointed
 IDENTITY = ("review_id", "product_id", "user_id", "score", "text")
 
 
-def first_deliveries(events: DataFrame, lanes: int = 64) -> DataFrame:
+def first_deliveries(events: DataFrame) -> DataFrame:
     """Keep one event per review. The state holds a 32-byte digest of it rather than its text.
 
     Spark does not thin out duplicates before it shuffles a stream, so a sender stuck on one review
-    would flood one task. Copies are therefore first dropped within each of several lanes.
+    would flood one task. Each task therefore first drops the copies among its own rows.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*IDENTITY)), 256))
-    lane = F.pmod(F.xxhash64("msg_offset"), F.lit(lanes))
-    return (
-        events.withColumns({"_digest": digest, "_lane": lane})
-        .dropDuplicates(["_digest", "_lane"])
-        .dropDuplicates(["_digest"])
-        .drop("_digest", "_lane")
-    )
+    digested = events.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*IDENTITY)), 256)))
+    thinned = digested.mapInArrow(_drop_local_copies, digested.schema)
+    return thinned.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def start_deduplication(
@@ -33,3 +32,8 @@ def start_deduplication(
     """Append each review event of a topic to a table when it is first seen."""
     events = first_deliveries(parse_events(messages))
     return checkpointed(events, checkpoint, follow).format("parquet").start(output)
+
+
+def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["_digest"].unique(), batch["_digest"]))

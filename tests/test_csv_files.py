@@ -108,7 +108,7 @@ def test_records_are_numbered_through_the_files_in_name_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end, split_bytes", [("\n", 170), ("\r\n", 411), ("\r\n", 10**6)])
-def test_one_file_gives_the_same_rows_in_any_number_of_tasks(spark, tmp_path, line_end, split_bytes):
+def test_one_file_gives_the_same_rows_however_it_is_split(spark, tmp_path, line_end, split_bytes):
     spellings = {
         "good\rstuff": "good\rstuff",
         '5" wide': '5" wide',

@@ -114,4 +114,5 @@ def test_mutated_messages_are_judged_as_a_strict_parser_judges_them(spark):
         assert found_names == (None if body is None else ",".join(sorted(body))), value
         sent_text, sent_score = ((body or {}).get(name) for name in ("text", "score"))
         assert text == sent_text or not isinstance(sent_text, str | None), value
-        assert score == (sent_score if type(sent_score) is int and sent_score < 2**31 else None), value
+        fits = type(sent_score) is int and abs(sent_score) < 2**31
+        assert score == (sent_score if fits else None), value

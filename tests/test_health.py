@@ -22,5 +22,6 @@ def test_many_small_ranges_change_nothing(spark, data_dir, name):
 def test_an_outage_is_longer_than_the_gap_and_may_span_months(spark):
     start = datetime(1969, 12, 31, 23, 58, tzinfo=UTC)
     rows = [{"processed_at": start + timedelta(seconds=s)} for s in (0, 0, 300, 600.000001, 1e7)]
-    found = health.outages(frame(spark, schemas.LIVE_PREDICTIONS, [*rows, {}]), timedelta(minutes=5))
+    live = frame(spark, schemas.LIVE_PREDICTIONS, [*rows, {}])
+    found = health.outages(live, timedelta(minutes=5))
     assert tuples(found, "duration_s") == [(300.000001,), (9_999_399.999999,)]

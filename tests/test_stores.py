@@ -69,7 +69,8 @@ def test_stored_rows_keep_their_ids_and_new_ones_get_higher(spark, data_dir, tmp
     stored = read_table(spark, data_dir, "scored_reviews")
     old = {row[:2]: row[2] for row in tuples(stored, *schemas.PREDICTION_KEY, "record_id")}
     job(spark, data_dir, str(tmp_path))
-    rows = tuples(PredictionStore(spark, str(tmp_path)).read(), *schemas.PREDICTION_KEY, "record_id")
+    store = PredictionStore(spark, str(tmp_path))
+    rows = tuples(store.read(), *schemas.PREDICTION_KEY, "record_id")
     assert len({row[2] for row in rows}) == len(rows) > len(old)
     assert all(r[2] == old[r[:2]] if r[:2] in old else r[2] > max(old.values()) for r in rows)
 

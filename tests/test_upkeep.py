@@ -44,7 +44,8 @@ def test_a_panel_opens_only_the_days_of_its_range(spark, append, tmp_path):
     append(1, (4, 45))
     assert set(files_by_day(dashboards.sentiment_trend(spark, str(tmp_path)))) == {"04"}
     start = datetime(2025, 3, 2, tzinfo=UTC)
-    assert set(files_by_day(dashboards.range_dashboard(spark, str(tmp_path), start, start))) == {"02"}
+    one_instant = dashboards.range_dashboard(spark, str(tmp_path), start, start)
+    assert set(files_by_day(one_instant)) == {"02"}
     assert dashboards.recent_previews(spark, str(tmp_path), start).count() == 4
 
 
@@ -66,7 +67,7 @@ def test_compaction_survives_a_crash_a_replay_and_late_rows(log, append, monkeyp
     assert len(after["01"]) == 1 and (after["02"], after["03"]) == (before["02"], before["03"])
 
 
-def test_many_appends_leave_few_folders_and_reach_a_monitor_once(log, append, monkeypatch, tmp_path):
+def test_appends_leave_few_folders_and_reach_a_monitor_once(log, append, monkeypatch, tmp_path):
     monkeypatch.setattr(versioned_table, "_MERGE_FACTOR", 3)
     monkeypatch.setattr(versioned_table, "_COMMITS_PER_FOLDER", 4)
     for piece in range(10):
