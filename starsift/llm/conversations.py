@@ -8,7 +8,7 @@ message is in exactly one conversation, and no thread is ever brought to one tas
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import once
-from starsift.llm.frames import map_values, one_per_id, saved_steps, utf8
+from starsift.llm.frames import Save, map_values, one_per_id, saved_steps, utf8
 from starsift.operators.keys import join_in_lanes, with_group_values
 from starsift.sources.tables import materialize
 
@@ -144,7 +144,7 @@ def _replies(parsed: DataFrame) -> DataFrame:
     return parents.selectExpr("order.message_id", "order", "best.original.message_id AS parent_id")
 
 
-def _places(replies: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _places(replies: DataFrame, save: Save) -> DataFrame:
     """The `head` of its chain and its `position`, for each message that continues one.
 
     In each round a message takes over the pointer of the one it points to, so a chain of n
@@ -154,8 +154,8 @@ def _places(replies: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataF
     ranked = with_group_values(replies, ["parent_id"], earliest, salt="message_id")
     first_replies = ranked.where("order = earliest").selectExpr("message_id", "parent_id AS head")
     is_reply = first_replies.selectExpr("message_id AS head", "true AS goes_on")
-    started = first_replies.join(is_reply, "head", "left")
-    places = save(started.selectExpr("message_id", "head", "1L AS position", "goes_on IS NULL AS done"))
+    started = first_replies.join(is_reply, "head", "left").withColumn("done", F.isnull("goes_on"))
+    places = save(started.selectExpr("message_id", "head", "1L AS position", "done"))
     while not places.where("NOT done").isEmpty():
         ahead = places.toDF("head", "next_head", "distance", "next_done")
         jumped = places.where("NOT done").join(ahead, "head")

@@ -64,7 +64,8 @@ def near_duplicates(
     with saved_steps(vectors.sparkSession, "embeddings") as save:
         totals = F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
         grouped = with_group_values(vectors.where(_USABLE), ["embedding"], *totals, salt="vec_id")
-        members = save(grouped.withColumn("embedding", F.expr("if(vec_id = node, embedding, NULL)")))
+        stored_once = F.when(F.col("vec_id") == F.col("node"), F.col("embedding"))
+        members = save(grouped.withColumn("embedding", stored_once))
         distinct = members.where("vec_id = node").select("node", "copies", "embedding")
 
         pivots = _choose_pivots(distinct, index.sample_size, min_cosine)
@@ -81,11 +82,15 @@ def near_duplicates(
         )
         duplicates = materialize(labelled.where("n_links > 0"), "linked-vectors")
     return vectors.join(duplicates, "vec_id", "left").selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(component_id, vec_id) AS component_id",
     )
 
 
-def _choose_pivots(distinct: DataFrame, sample_size: int, min_cosine: float) -> dict[int, np.ndarray]:
+def _choose_pivots(
+    distinct: DataFrame, sample_size: int, min_cosine: float
+) -> dict[int, np.ndarray]:
     """For each length of vector, sampled directions that lie twice the linking angle apart.
 
     Closer pivots would be seen in a different order even by vectors that link.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starsift.llm.frames import WHITE_SPACE, one_per_id, saved_steps, without_ids
+from starsift.llm.frames import WHITE_SPACE, Save, one_per_id, saved_steps, without_ids
 from starsift.operators.keys import join_in_lanes, with_group_values, with_lane
 from starsift.session import STATE_ON_DISK, changed_settings
 from starsift.sources import files
@@ -26,6 +26,9 @@ from starsift.streaming.running import checkpointed
 _DOCUMENTS = "doc_id long, text string"
 _VERDICTS = "doc_id long, locator struct<file: string, row: long>, digest string, variant string"
 
+# A file stream would otherwise skip a file that arrives with a time stamp over a week old.
+_ANY_AGE = "36500d"
+
 # By default every state partition of an executor has caches and write buffers of its own.
 _STATE_SETTINGS = {
     **STATE_ON_DISK,
@@ -64,9 +67,8 @@ class DedupStream:
         # A file stream reads a single file only if it is named by a pattern.
         parent, _, name = self.source.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(_DOCUMENTS)
-        docs = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(
-            f"{parent or '.'}/{{{name}}}"
-        )
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
+        docs = reader.parquet(f"{parent or '.'}/{{{name}}}")
         arrivals = docs.where("doc_id IS NOT NULL").select(
             self.digest(normalised(F.col("text"))).alias("digest"), "doc_id", _locator()
         )
@@ -104,21 +106,27 @@ class DedupStream:
         `variant` is empty for the text that its digest stands for, and otherwise holds the text.
         """
         with saved_steps(self.spark, "exact-dedup") as save:
-            # Batch sessions of a stateful stream plan without adaptive execution; the caller's does.
-            with files.temporary_folder(self.spark, "arrivals") as landed:
-                save_table(batch, landed)
-                rows = self.spark.read.schema(batch.schema).parquet(landed)
-                arrivals = rows.where("first IS NULL").drop("first")
-                entries = rows.where("first IS NOT NULL").selectExpr("digest", "first.locator AS first")
-                matched = save(join_in_lanes(arrivals, entries, ["digest"], salt="locator"))
-            differing = self._differing(matched.where("locator <> first").select("locator", "first"))
-            verdicts = matched.join(differing, "locator", "left").fillna({"variant": ""})
-            save_table(verdicts.drop("first"), f"{self.folder}/verdicts/batch={batch_id}")
+            matched = self._with_first_locator(batch, save)
+            hits = matched.where("locator <> first").select("locator", "first")
+            verdicts = matched.join(self._differing(hits), "locator", "left").drop("first")
+            save_table(verdicts.fillna({"variant": ""}), f"{self.folder}/verdicts/batch={batch_id}")
+
+    def _with_first_locator(self, batch: DataFrame, save: Save) -> DataFrame:
+        """The arrivals of a batch, each with the locator that the state holds for its digest."""
+        with files.temporary_folder(self.spark, "arrivals") as landed:
+            save_table(batch, landed)
+            # The session of a stateful stream has no adaptive execution, so this is read anew.
+            rows = self.spark.read.schema(batch.schema).parquet(landed)
+            arrivals = rows.where("first IS NULL").drop("first")
+            entries = rows.where("first IS NOT NULL").selectExpr("digest", "first.locator AS first")
+            return save(join_in_lanes(arrivals, entries, ["digest"], salt="locator"))
 
     def _differing(self, hits: DataFrame) -> DataFrame:
         """The hits whose text is not that of the first, reading only the files that they name."""
         named = hits.select(F.explode(F.array("locator.file", "first.file"))).distinct()
-        paths = [unquote(row[0]) for row in named.collect()] or [self.source]
+        paths = [unquote(row[0]) for row in named.collect()]
+        if not paths:
+            return hits.select("locator", F.lit("").alias("variant"))
         docs = self.spark.read.schema(_DOCUMENTS).parquet(*paths)
         contents = docs.select(_locator(), F.coalesce("text", F.lit("")).alias("text"))
 

@@ -2,19 +2,22 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from starsift.operators import python_rows
 from starsift.session import changed_settings
 from starsift.sources.tables import temporary_tables
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+Save = Callable[[DataFrame], DataFrame]
+"""Writes a step down and returns it as read back; see `saved_steps`."""
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -44,7 +47,7 @@ def utf8(text: Column | str) -> Column:
 
 
 @contextmanager
-def saved_steps(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def saved_steps(spark: SparkSession, label: str) -> Iterator[Save]:
     """A function that writes a step to shared scratch space and reads it back.
 
     A lost executor then costs no more than the current step. The shuffle files of a step are
@@ -66,17 +69,9 @@ def map_rows(
     schema: str,
     rows_per_batch: int = 1024,
 ) -> DataFrame:
-    """Stream the rows of each partition through a Python generator, in Arrow batches."""
+    """`python_rows.map_rows` for rows that may hold long texts."""
     use_small_batches(df.sparkSession)
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
-        for results in batched(function(rows), rows_per_batch):
-            yield pa.record_batch(list(zip(*results)), schema=arrow_schema)
-
-    run.__name__ = function.__name__
-    return df.mapInArrow(run, schema)
+    return python_rows.map_rows(df, function, schema, rows_per_batch)
 
 
 def map_values(value: Column, function: Callable, data_type: str) -> Column:
@@ -85,14 +80,7 @@ def map_values(value: Column, function: Callable, data_type: str) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.array([function(item) for item in _values(values)], arrow_type)
+        return pa.array([function(item) for item in python_rows.python_values(values)], arrow_type)
 
     run.__name__ = function.__name__
     return F.arrow_udf(run, data_type)(value)
-
-
-def _values(column: pa.Array) -> list:
-    """Python values, with NumPy arrays for lists. NumPy is faster, but has no null for numbers."""
-    if column.null_count and pa.types.is_primitive(column.type):
-        return column.to_pylist()
-    return column.to_numpy(zero_copy_only=False).tolist()

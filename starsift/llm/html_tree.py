@@ -213,7 +213,8 @@ def _kind(tag: str, attributes: str, in_article: bool) -> str | None:
 
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     role = values.get("role", "").lower()
-    if role in _FURNITURE_ROLES or "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")):
+    is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
+    if role in _FURNITURE_ROLES or is_hidden:
         return FURNITURE
     names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
     telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_CLASSES))

@@ -69,7 +69,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum for each piece's ids. The folder defaults to TOKENIZER_DIR."""
+    """Pack documents, with a checksum of each piece. The folder defaults to TOKENIZER_DIR."""
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_pieces(docs, tokenizer_path, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

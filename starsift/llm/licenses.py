@@ -93,10 +93,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     joined = F.split(F.array_join("lines", "\n"), "\n\n+")
     paragraphs = F.transform(joined, lambda lines: F.array_join(F.split(lines, "\n"), ""))
     parts = F.transform(F.concat(paragraphs, F.col("lines")), _digest)
-    units = whole.select(
-        "doc_id", "whole", F.posexplode(F.array_prepend(parts, F.col("whole"))).alias("at", "digest")
-    )
-    matched = units.join(F.broadcast(digests), "digest", "left").where("at = 0 OR license IS NOT NULL")
+    unit = F.posexplode(F.array_prepend(parts, F.col("whole"))).alias("at", "digest")
+    looked_up = whole.select("doc_id", "whole", unit).join(F.broadcast(digests), "digest", "left")
+    matched = looked_up.where("at = 0 OR license IS NOT NULL")
     return matched.groupBy("doc_id", F.col("whole").alias("digest")).agg(
         F.min(F.when(F.col("at") == 0, F.col("license"))).alias("license"),
         F.sort_array(F.collect_set("license")).alias("licenses"),

@@ -7,7 +7,7 @@ fractions until one is whole, keeping the words they add up to and the chance th
 1998). A block of documents leaves one undecided, and those meet in the next level of a tree.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate, groupby
 from operator import attrgetter
@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.frames import WHITE_SPACE, map_rows, one_per_id, saved_steps
+from starsift.llm.frames import WHITE_SPACE, Save, map_rows, one_per_id, saved_steps
 from starsift.operators.keys import join_in_lanes
 from starsift.sources.tables import materialize
 
@@ -93,9 +93,7 @@ def mix(docs: DataFrame, weights: Weights, max_copies: int = 3, seed: int = 0) -
     return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
-def _weighted(
-    sources: DataFrame, weights: Weights, save: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _weighted(sources: DataFrame, weights: Weights, save: Save) -> DataFrame:
     """Add each source's `weight`. There may be any number of sources."""
     name = F.col("origin.source")
     if isinstance(weights, Mapping):

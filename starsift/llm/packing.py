@@ -26,7 +26,9 @@ _PIECES_PER_LANE = 1_000_000
 _SLOT_COLUMNS = "length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024
+) -> DataFrame:
     """Tokenize each `text`, end it with `end_id`, and cut it if it is longer than `capacity`.
 
     Only the first piece of a document may be shorter than that. The result has `doc_id`, `piece`

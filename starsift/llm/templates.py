@@ -78,13 +78,14 @@ def _subtrees(pages: DataFrame) -> DataFrame:
                 digests = {_ANY_PAGE, *(element.digest for element in page.elements)}
                 yield page_id, host[1], xxhash.xxh64_intdigest(article.encode()) >> 1, [*digests]
 
-    return map_rows(pages, hash_subtrees, "page_id long, host string, article long, all array<long>")
+    schema = "page_id long, host string, article long, digests array<long>"
+    return map_rows(pages, hash_subtrees, schema)
 
 
 def _recurring(subtrees: DataFrame, rules: TemplateRules) -> DataFrame:
     """Per page, those of its digests that recur on its host, and on how many pages."""
     found = subtrees.select(
-        "page_id", F.xxhash64("host").alias("host"), "article", F.explode("all").alias("digest")
+        "page_id", F.xxhash64("host").alias("host"), "article", F.explode("digests").alias("digest")
     )
     counted = with_group_values(
         found,
@@ -93,8 +94,9 @@ def _recurring(subtrees: DataFrame, rules: TemplateRules) -> DataFrame:
         salt="page_id",
         having=F.col("n_pages") >= min(rules.min_pages, rules.min_site_pages),
     )
-    listed = counted.groupBy("page_id").agg(F.collect_list(F.struct("digest", "n_pages")).alias("r"))
-    return listed.select("page_id", "r.digest", "r.n_pages")
+    listed = F.collect_list(F.struct("digest", "n_pages")).alias("listed")
+    per_page = counted.groupBy("page_id").agg(listed)
+    return per_page.select("page_id", "listed.digest", "listed.n_pages")
 
 
 class _Remains:
@@ -127,14 +129,14 @@ def _main_text(page: Page, recurrence: Mapping[int, int], rules: TemplateRules)
     remains.delete(template)
     _delete_furniture(remains)
 
-    scope, prose = _find_article(page, remains)
+    scope, paragraphs = _find_article(page, remains)
+    protected = _with_ancestors(paragraphs)
     recurring = [e for e in page.elements if recurrence.get(e.digest, 0) >= rules.min_pages]
-    template += [element for element in recurring if element not in prose]
+    template += [element for element in recurring if element not in protected]
     remains.delete(template)
 
-    within = sorted({at for element in scope for at in range(element.first, element.end)})
-    blocks = [page.blocks[at] for at in within if remains.kept[at]]
-    lines = [b.text for b in blocks if b.owner in prose or 2 * b.plain_chars > len(b.text)]
+    blocks = [page.blocks[at] for at in sorted(_block_numbers(scope)) if remains.kept[at]]
+    lines = [b.text for b in blocks if b.owner in paragraphs or 2 * b.plain_chars > len(b.text)]
     without_template = _Remains(page)
     without_template.delete(template)
     return "\n".join(lines), without_template.kept.count(0)
@@ -155,39 +157,45 @@ def _delete_furniture(remains: _Remains) -> None:
 
 
 def _find_article(page: Page, remains: _Remains) -> tuple[list[Element], set[Element]]:
-    """The elements that the article lies in, and those that are or hold its prose."""
+    """The elements that the article lies in, and those that are surely its paragraphs."""
     elements = remains.elements()
     if not elements:
         return [], set()
     titles = [e for e in elements if e.tag == "h1"]
-    marked = [e for e in elements if e.kind == ARTICLE] or [e for e in elements if e.kind == MAIN]
-    largest = max(marked or elements[-1:], key=remains.chars)
+    articles = [e for e in elements if e.kind == ARTICLE]
+    mains = [e for e in elements if e.kind == MAIN]
+    largest = max(articles or mains or elements[-1:], key=remains.chars)
     body, paragraph_tag = _body(page, remains, largest)
 
-    if marked:
+    if articles:
         # Much smaller articles beside the main one are teasers.
-        scope = homes = [e for e in marked if 4 * remains.chars(e) >= remains.chars(largest)]
+        scope = homes = [e for e in articles if 4 * remains.chars(e) >= remains.chars(largest)]
+    elif mains:
+        scope, homes = [largest], [body]
     else:
         # The article is the smallest part with a title and most of the text, or the whole page.
-        homes, outer = [body], body
-        while outer.parent and not (
-            2 * remains.chars(outer) > remains.chars(largest) and any(map(outer.holds, titles))
-        ):
-            outer = outer.parent
-        scope = [outer]
+        most = [e for e in elements if 2 * remains.chars(e) > remains.chars(largest)]
+        titled = [e for e in most if e.holds(body) and any(map(e.holds, titles))]
+        scope, homes = [*titled, largest][:1], [body]
     if not any(home.holds(title) for home in homes for title in titles):
         title = [e for e in titles if e.first <= body.first][-1:]
         scope, homes = scope + title, homes + title
 
-    at_home = {at for home in homes for at in range(home.first, home.end)}
-    prose = set()
+    at_home, tags = _block_numbers(homes), _PROSE_TAGS | {paragraph_tag}
+    return scope, {e for e in elements if e.tag in tags and e.first in at_home}
+
+
+def _block_numbers(elements: Iterable[Element]) -> set[int]:
+    return {at for element in elements for at in range(element.first, element.end)}
+
+
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
     for element in elements:
-        is_paragraph = element.tag in _PROSE_TAGS or element.tag == paragraph_tag
-        if is_paragraph and element.first in at_home:
-            while element and element not in prose:
-                prose.add(element)
-                element = element.parent
-    return scope, prose
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
 
 
 def _body(page: Page, remains: _Remains, within: Element) -> tuple[Element, str]:

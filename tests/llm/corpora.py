@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for columns of their own.
 CLASHING = """anchor bits block component_id copies count data digest end fingerprint first guess id
-    kept lane length lines locator node offset origin rank row score size start whole _lane""".split()
+    kept lane length lines locator node offset origin rank row score size start _lane""".split()
 
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:

@@ -13,7 +13,8 @@ def link(spark, rows):
 
 
 def test_levels_are_parsed_and_attributions_dropped():
-    text = "On Monday, Kim wrote:\r\n> Lee wrote:\n> > Tea?\n>>Now?\n> Yes.\n\nGood.\n> Cake?\nAs I said:"
+    text = "On Monday, Kim wrote:\r\n> Lee wrote:\n> > Tea?\n>>Now?\n> Yes.\n"
+    text += "\nGood.\n> Cake?\nAs I said:"
     assert conversations.split_levels(text) == {
         0: ["Good.", "As I said:"],
         1: [" Yes.", " Cake?"],
@@ -57,7 +58,8 @@ def test_a_long_chain_comes_back_in_order_beside_a_much_quoted_message(spark):
     parts = conversations.transcripts(link(spark, rows), "%s %s|", turns_per_part=32)
     chain = records(parts.where(f"conversation_id = {ids[1]}"), "part")
     assert [len(part["message_ids"]) for part in chain] == [32, 32, 5]
-    assert "".join(p["text"] for p in chain) == "".join(f"user {prose(i, 9)}|" for i in range(1, 70))
+    whole = "".join(f"user {prose(i, 9)}|" for i in range(1, 70))
+    assert "".join(part["text"] for part in chain) == whole
     assert parts.where(f"replies_to = {ids[5]}").count() == 50
 
 

@@ -17,6 +17,7 @@ from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, stored_texts, with_clashes
 from tests.support import frame, records, tuples
 
 PIECE = "doc_id", "piece", "start", "length", "ids_crc32"
+AWKWARD_PARTS = [" ", "  ", "\n", "'s", "\x1c", "\x85", "<|endoftext|>"]
 
 
 def tokenizer_path(name=jobs.TOKENIZER_FILE):
@@ -71,7 +72,8 @@ def test_sequences_give_back_odd_and_repeated_documents(spark, plain_ids):
 
 
 def test_it_fills_sequences_where_best_fit_decreasing_would_not(spark):
-    pieces = frame(spark, "length long, offset string", [(n, "old") for n in [3, 3, 2, 2, 2, 2] * 50])
+    lengths = [3, 3, 2, 2, 2, 2] * 50
+    pieces = frame(spark, "length long, offset string", [(n, "old") for n in lengths])
     assert fill_levels(packing.pack(pieces, 7)) == [7] * 100
 
 
@@ -90,13 +92,14 @@ def test_each_sequence_is_the_fullest_that_holds_the_longest_piece(lengths):
             *others, longest = sorted(left.elements())
             sums = {sum(some) for n in range(len(others) + 1) for some in combinations(others, n)}
             assert combination <= left and longest in combination
-            assert sum(combination.elements()) == longest + max(s for s in sums if s <= 30 - longest)
+            fullest = longest + max(s for s in sums if s <= 30 - longest)
+            assert sum(combination.elements()) == fullest
             left -= combination
     assert not left
 
 
 @settings(max_examples=500)
-@given(st.lists(st.text() | st.sampled_from([" ", "  ", "\n", "'s", "\x1c", "\x85", "<|endoftext|>"])))
+@given(st.lists(st.text() | st.sampled_from(AWKWARD_PARTS)))
 def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encode, plain_ids, parts):
     assert encode("".join(parts)).tolist() == plain_ids("".join(parts))
 

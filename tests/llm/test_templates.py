@@ -61,7 +61,8 @@ def test_markup_alone_cleans_pages_without_a_site(spark):
 def test_recurring_subtrees_go_on_their_own_host_only(spark):
     notices = [prose(100 + i, 60) for i in range(3)]
     articles = [f"<p>{prose(i, 90)}</p><p>{'Said often.' if i < 6 else i}</p>" for i in range(12)]
-    rows = [(i, f"http://Big.example/{i}", unmarked(articles[i], notices[i % 3])) for i in range(12)]
+    sources = [unmarked(article, notices[i % 3]) for i, article in enumerate(articles)]
+    rows = [(i, f"http://Big.example/{i}", source) for i, source in enumerate(sources)]
     rows.append((12, "https://small.example/", rows[0][2]))
     found = extract(spark, rows)
     assert found[:12] == [(i, re.sub("</p><p>", "\n", articles[i])[3:-4], 2) for i in range(12)]
