@@ -68,7 +68,7 @@ def compact_live_table(
         log.append("load", piece, partial(rows.where, f"pmod(xxhash64(id), {pieces}) = {piece}"))
     log.compact()
 
-    stored = log.read().select(*rows.columns, F.col("_metadata.file_path").alias("data_file"))
+    stored = log.read().select(*rows.columns, F.input_file_name().alias("data_file"))
     day = utc_date(F.col("processed_at"))
     closed = F.coalesce(day < F.lit(max(log.days(), default=None)).cast("date"), F.lit(False))
     placed = day.alias("stored_day"), closed.alias("closed"), "data_file"

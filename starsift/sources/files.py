@@ -47,8 +47,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # Joined in the JVM, the names take one call rather than several each.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    statuses = file_system.listStatus(location)
+    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
@@ -66,7 +67,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def row_groups(spark: SparkSession, path: str) -> int:
     """Into how many pieces a Parquet file can be split at most, read from its footer."""
     file_system, location = _locate(spark, path)
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    reader = _jvm_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     return len(reader.readFooter(file_system.getConf(), location).getBlocks())
 
 
@@ -128,5 +129,10 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _jvm_class(spark: SparkSession, name: str):
+    """One call to the JVM, where attribute access takes one per part of the name."""
+    return getattr(spark._jvm, name)
