@@ -13,6 +13,6 @@
 | `mixing` | Mix sources to target weights |
 | `packing` | Pack tokens into sequences |
 
-Each takes DataFrames and ignores columns that it does not name. `jobs` applies them to the tables
-of a data folder. Nothing else in the library depends on this package.
+Each takes DataFrames whose ids are whole numbers, and ignores columns that it does not name. `jobs`
+applies them to the tables of a data folder. Nothing else in the library depends on this package.
 """

@@ -7,15 +7,19 @@ paragraph and line, which finds the notices inside other texts. Everything here
 functions, and only digests that matched are shuffled.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import constant_rows, once
+from starsift.functions.columns import once
 from starsift.llm.license_texts import known_texts
-from starsift.sources.tables import collect_if_small
+from starsift.sources.tables import materialize
 
 MAX_KNOWN_TEXTS = 200_000
 
+_KNOWN = "license: string, text: string"
+
 # Spellings that mean the same in a licence, after the SPDX matching guidelines. Those that differ
 # only in a space or a hyphen, such as "sub-license", need no entry.
 _SPELLINGS = {
@@ -66,7 +70,8 @@ _RIGHTS_RESERVED = "allrightsreserved"
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
     """`license` and `text` of common short licences, file headers and one-line notices."""
-    return constant_rows(spark, known_texts())
+    texts = F.from_json(F.lit(json.dumps(known_texts())), f"array<struct<{_KNOWN}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(texts))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,10 +113,10 @@ def _known_digests(known: DataFrame) -> DataFrame:
     forms = F.array(_entire(F.col("lines")), F.array_join("lines", ""))
     wordings = lined.select("license", F.explode(forms).alias("form")).where("form <> ''")
     by_digest = wordings.groupBy(_digest(F.col("form")).alias("digest"))
-    digests = collect_if_small(by_digest.agg(F.min("license").alias("license")), MAX_KNOWN_TEXTS)
-    if digests is None:
+    digests = materialize(by_digest.agg(F.min("license").alias("license")), "license-digests")
+    if digests.count() > MAX_KNOWN_TEXTS:
         raise ValueError(f"more than {MAX_KNOWN_TEXTS} known licence texts")
-    return known.sparkSession.createDataFrame(digests)
+    return digests
 
 
 def _canonical_lines(text: Column) -> Column:
