@@ -34,7 +34,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEGMENTS_PER_FLUSH = 100_000
 
 # Anchors are added to a suffix array until it has this many segments. Small ones stay in the cache.
-_SEGMENTS_PER_ARRAY = 200
+_SEGMENTS_PER_ARRAY = 50
 
 
 class _Segment(NamedTuple):
@@ -70,26 +70,28 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 4096
 def _find_segments(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ranges of window starts that share an anchor, and the anchors, for a text with a window."""
     anchor_bytes = (min_bytes + 1) // 2
-    hashes = np.frombuffer(data, np.uint8) * _MIX
-    for step in _doubling_steps(anchor_bytes):
-        hashes = (hashes ^ (hashes >> np.uint64(29)))[:-step] * _MIX + hashes[step:]
-    anchors = hashes
-    for step in _doubling_steps(min_bytes - anchor_bytes + 1):
+    width = 8 if anchor_bytes >= 8 else 1
+    hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) * _MIX
+    hashes ^= hashes >> np.uint64(32)
+    for step in _doubling_steps(width, anchor_bytes):
+        hashes = hashes[:-step] * (_MIX + np.uint64(2 * step)) + hashes[step:]
+    anchors = hashes = hashes.view(np.int64)
+    for step in _doubling_steps(1, min_bytes - anchor_bytes + 1):
         anchors = np.minimum(anchors[:-step], anchors[step:])
 
     # In periodic text an anchor leaves the window and its own copy takes over. Ending a segment
     # there now and then keeps segments short, and makes the anchor count as occurring again.
     changes = anchors[1:] != anchors[:-1]
-    cuts = np.flatnonzero(changes | (hashes[: len(changes)] == anchors[:-1]))
-    stretch = np.cumsum(changes[cuts]) - changes[cuts] + cuts // min_bytes
-    cuts = cuts[changes[cuts] | (np.diff(stretch, prepend=-1) > 0)]
-    ends = np.append(cuts + 1, len(anchors))
-    return np.append(0, ends[:-1]), ends, anchors[ends - 1].view(np.int64)
+    (cuts,) = (changes | (hashes[: len(changes)] == anchors[:-1])).nonzero()
+    if not (changed := changes[cuts]).all():
+        stretch = np.cumsum(changed) - changed + cuts // min_bytes
+        cuts = cuts[changed | (np.diff(stretch, prepend=-1) > 0)]
+    bounds = np.concatenate(([0], cuts + 1, [len(anchors)]))
+    return bounds[:-1], bounds[1:], anchors[bounds[:-1]]
 
 
-def _doubling_steps(width: int) -> Iterator[int]:
-    """Shifts that widen a sliding summary from one item to `width`."""
-    covered = 1
+def _doubling_steps(covered: int, width: int) -> Iterator[int]:
+    """Shifts that widen a sliding summary of `covered` items to `width`."""
     while covered < width:
         step = min(covered, width - covered)
         yield step

@@ -23,48 +23,42 @@ def _group_by_lyndon_prefix(symbols: np.ndarray) -> tuple[list[int], list[int]]:
     """
     n = len(symbols)
     counts = np.bincount(symbols)
-    first_slots = (np.cumsum(counts) - counts)[symbols]
-    by_symbol = np.argsort(symbols, kind="stable")
-    slots = np.empty(n, np.int64)
-    slots[by_symbol] = np.arange(n)
-
-    order, slot = by_symbol.tolist(), slots.tolist()
-    size = np.bincount(first_slots, minlength=n).tolist()
+    first_slots = np.cumsum(counts) - counts
+    by_symbol = np.argsort(symbols, kind="stable").tolist()
     # Position -1 lies before the text and belongs to a group below all others.
-    group = [*first_slots.tolist(), -1]
+    group = [*first_slots[symbols].tolist(), -1]
     previous_smaller = [-1] * n
+    # A group lists its suffixes in text order. Those that have moved on are skipped when it is met.
+    listed, size = [None] * n, [0] * n
+    for first, count in zip(first_slots[counts > 0].tolist(), counts[counts > 0].tolist()):
+        listed[first], size[first] = (first, by_symbol[first : first + count]), count
 
-    end = n
-    while end:
-        start = group[order[end - 1]]
-        extended, last, times = [[]], -1, 0
-        for suffix in sorted(order[start:end]):
-            before = suffix - 1
-            while group[before] >= start:
-                before = previous_smaller[before]
-            previous_smaller[suffix] = before
-            if before != last:
-                extended[0].append(before)
-                last, times = before, 0
-            elif before >= 0:
-                times += 1
-                if times == len(extended):
-                    extended.append([])
-                extended[times].append(before)
+    for start, suffixes in filter(None, reversed(listed)):
+        extended, last, times = {}, -1, 0
+        for suffix in suffixes:
+            if group[suffix] == start:
+                before = suffix - 1
+                while (first := group[before]) >= start:
+                    before = previous_smaller[before]
+                previous_smaller[suffix] = before
+                if before != last:
+                    last, times = before, 0
+                    if first in extended:
+                        extended[first].append(before)
+                    else:
+                        extended[first] = [before]
+                elif before >= 0:
+                    times += 1
+                    extended.setdefault((first, times), []).append(before)
 
-        for rising in extended:
-            for suffix in rising:
-                first = group[suffix]
-                size[first] = remaining = size[first] - 1
-                here, top = slot[suffix], first + remaining
-                order[here] = displaced = order[top]
-                order[top] = suffix
-                slot[displaced], slot[suffix] = here, top
-            for suffix in rising:
-                group[suffix] += size[group[suffix]]
+        for rising in extended.values():
+            first = group[rising[0]]
+            size[first] -= len(rising)
+            first += size[first]
+            listed[first], size[first] = (first, rising), len(rising)
             for suffix in rising:
-                size[group[suffix]] += 1
-        end = start
+                group[suffix] = first
+        listed[start] = None
     return group, previous_smaller
 
 
