@@ -12,7 +12,7 @@ from starsift.sources.tables import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component_id`, the smallest node that it reaches, from links `a` and `b`.
 
-    The smallest node of a component has no row. In each round a node's link to its smallest
+    The smallest node of a component has no row. In each step a node's link to its smallest
     neighbour skips one generation, and its other links move to that neighbour. Paths halve, the
     links never grow in number, and in the end every component is a star.
     """

@@ -147,8 +147,8 @@ def _replies(parsed: DataFrame) -> DataFrame:
 def _places(replies: DataFrame, save: Save) -> DataFrame:
     """The `head` of its chain and its `position`, for each message that continues one.
 
-    In each round a message takes over the pointer of the one it points to, so a chain of n
-    messages takes log n rounds. Unfinished pointers all differ, so the join has no hot key.
+    In each step a message takes over the pointer of the one it points to, so a chain of n
+    messages takes log n steps. Unfinished pointers all differ, so the join has no hot key.
     """
     earliest = F.min("order").alias("earliest")
     ranked = with_group_values(replies, ["parent_id"], earliest, salt="message_id")
