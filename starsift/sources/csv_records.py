@@ -44,7 +44,7 @@ class CsvRecords:
 def read_records(spark: SparkSession, path: str) -> CsvRecords:
     """Read a file or a folder of them. The result is the same for any size of split.
 
-    The driver keeps an entry per split, as Spark itself does, with at most part of one record.
+    One entry per split is collected, as Spark itself lists them, with at most part of one record.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
