@@ -15,6 +15,9 @@ from starsift.sources.tables import temporary_tables
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+# About 100 MB in memory, for an id and a number a row.
+MAX_BROADCAST_ROWS = 2_000_000
+
 Save = Callable[[DataFrame], DataFrame]
 """Writes a step down and returns it as read back; see `saved_steps`."""
 
@@ -37,8 +40,14 @@ def one_per_id(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` is not among the dropped."""
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The documents, with all their columns, whose `doc_id` is not in a saved table of them."""
+    ids = broadcast_if_few(dropped.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def broadcast_if_few(decisions: DataFrame) -> DataFrame:
+    """Send a saved table of ids and numbers to the texts if it is small; else both are shuffled."""
+    return F.broadcast(decisions) if decisions.count() <= MAX_BROADCAST_ROWS else decisions
 
 
 def utf8(text: Column | str) -> Column:

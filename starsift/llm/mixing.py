@@ -16,7 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.frames import WHITE_SPACE, Save, map_rows, one_per_id, saved_steps
+from starsift.llm.frames import (
+    WHITE_SPACE,
+    Save,
+    broadcast_if_few,
+    map_rows,
+    one_per_id,
+    saved_steps,
+)
 from starsift.operators.keys import join_in_lanes
 from starsift.sources.tables import materialize
 
@@ -89,7 +96,7 @@ def mix(docs: DataFrame, weights: Weights, max_copies: int = 3, seed: int = 0) -
     """Each document, with all its columns and its own id, as often as `plan_mix` takes it."""
     docs = one_per_id(docs)
     taken = plan_mix(docs, weights, max_copies, seed).where("copies > 0").select("doc_id", "copies")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_few(taken), "doc_id")
     return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

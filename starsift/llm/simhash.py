@@ -60,7 +60,8 @@ def drop_near_duplicates(
     """The document with the smallest id of each component, with all its columns."""
     docs = one_per_id(docs)
     found = near_duplicates(docs, shingle_words, max_distance)
-    return without_ids(docs, found.where("doc_id <> component_id"))
+    dropped = found.where("doc_id <> component_id").select("doc_id")
+    return without_ids(docs, materialize(dropped, "near-copies"))
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from starsift.llm import conversations, jobs
+from starsift.llm import conversations, frames, jobs
 from starsift.sources.tables import materialize
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, with_clashes
 from tests.llm.test_conversations import MESSAGES
@@ -19,7 +19,7 @@ def empty_corpus(tmp_path_factory, small_data_dir):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     clean = [(i, prose(i + 1, 400), "en", ["a", "a", "b", None][i % 4]) for i in range(40)]
     text = clean[0][1]
     rows = [*clean, clean[1], (None, "no id"), (40, None, "en"), (41, "12 34"), (42, ODD_TEXTS[-1])]
@@ -37,6 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept[2] == Counter([*range(40), 42])
     assert set(kept[3]) < set(kept[2]) and max(kept[3].values()) == 3
 
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     packed = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
     assert Counter(doc_id for (doc_id,) in tuples(packed, "doc_id")) == kept[3]
 
