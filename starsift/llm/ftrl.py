@@ -44,7 +44,7 @@ class Ftrl:
         for _ in range(self.epochs):
             for index in random.permutation(len(examples)):
                 features, values, label = examples[index]
-                seen, norms = evidence[features], gradient_norms[features]
+                seen, norms = evidence.take(features, 0), gradient_norms.take(features, 0)
                 weights = self._leader(seen, norms)
                 errors = softmax(values @ weights)
                 errors[label] -= 1

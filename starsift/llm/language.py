@@ -52,20 +52,17 @@ class LanguageModel:
         text = _words(data)
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        logits = self.logits(*_tfidf(text, self.idf))
+        features, values = _tfidf(text, self.idf)
+        logits = values @ self.weights.take(self.rows[features], axis=0)
         chances = softmax(logits.astype(np.float64) / self.temperature)
         return self.languages[chances.argmax()], float(chances.max())
 
-    def logits(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The uncalibrated score of each language for a sparse vector."""
-        return values @ self.weights.take(self.rows[features], axis=0)
-
 
 def train(docs: DataFrame, max_examples: int = 3000, learner: Ftrl = Ftrl()) -> LanguageModel:
     """Learn from the rows that have both a `text` and a `lang`; repeated rows each count.
 
-    The classifier sees at most `max_examples` texts, about equally many of each language. Without
-    any labelled text the model knows no language and calls everything undetermined.
+    One task fits the classifier on at most `max_examples` texts, about equally many of each
+    language. Without any labelled text the model calls everything undetermined.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     labelled = labelled.select("lang", utf8("text").alias("data"))
@@ -75,20 +72,21 @@ def train(docs: DataFrame, max_examples: int = 3000, learner: Ftrl = Ftrl()) ->
     sizes = dict(zip(*sizes.to_pydict().values()))
     languages = tuple(sorted(sizes))
     idf = _idf(labelled.select("data"), sum(sizes.values()))
+    rows = np.zeros(N_FEATURES, np.int32)
+    if not languages:
+        return LanguageModel(languages, idf, rows, np.zeros((1, 0), np.float32))
 
-    fitting, calibrating, seen = [], [], Counter()
-    for lang, vectors in _sample_vectors(labelled, sizes, idf, max_examples):
-        seen[lang] += 1
-        examples = fitting if seen[lang] % _CALIBRATION_STEP else calibrating
-        examples += (Example(*vector, languages.index(lang)) for vector in vectors)
+    def fit_sample(sample: Iterator[tuple]) -> Iterator[tuple]:
+        weights, temperature = _fit(sample, languages, idf, learner)
+        (used,) = weights.any(axis=1).nonzero()
+        yield used, weights[used].ravel(), temperature
 
-    weights = learner.fit(fitting, N_FEATURES, len(languages))
-    used = weights.any(axis=1)
-    rows = (np.cumsum(used) * used).astype(np.int32)
-    model = LanguageModel(languages, idf, rows, np.insert(weights[used], 0, 0, axis=0))
-    logits = [model.logits(example.features, example.values) for example in calibrating]
-    temperature = fit_temperature(logits, [example.label for example in calibrating])
-    return LanguageModel(languages, idf, rows, model.weights, temperature)
+    sample = _sample(labelled, sizes, max_examples).repartition(1).sortWithinPartitions("lot")
+    schema = "features array<long>, weights array<float>, temperature double"
+    (features,), (weights,), (temperature,) = map_rows(sample, fit_sample, schema).toArrow().columns
+    rows[features.values.to_numpy()] = np.arange(len(features)) + 1
+    weights = np.insert(weights.values.to_numpy().reshape(-1, len(languages)), 0, 0, axis=0)
+    return LanguageModel(languages, idf, rows, weights, temperature.as_py())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -134,34 +132,36 @@ def _idf(texts: DataFrame, n_texts: int) -> np.ndarray:
     return (np.log((1 + n_texts) / (1 + frequencies)) + 1).astype(np.float32)
 
 
-def _sample_vectors(
-    labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, max_examples: int
-) -> Iterator[tuple[str, list[tuple[np.ndarray, np.ndarray]]]]:
-    """The language and the vectors of each sampled text, the same for any order of the rows.
+def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
+    """At most so many rows, each with its `lot`, the same for any order of the rows.
 
     A text draws a lot from its hash, so that its copies count once. Lots are stretched by the
     size of the language, and the lowest win.
     """
-    if not sizes:
-        return
     size = F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))[F.col("lang")]
     drawn = labelled.withColumn("lot", (F.xxhash64("data", "lang") / 2.0**64 + 0.5) * size)
     lowest = drawn.select("lot").distinct().orderBy("lot").limit(max_examples)
     winners = drawn.where(F.col("lot") <= lowest.agg(F.max("lot")).first()[0])
+    return winners.dropDuplicates(["lot"])
+
 
-    def vectorise(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for lang, data, lot in rows:
-            text = _words(data)
-            words, random = text.split(), Random(lot)
-            starts = {n: random.randrange(len(words) - n) for n in _EXCERPT_WORDS if n < len(words)}
-            excerpts = [" ".join(words[start : start + n]) for n, start in starts.items()]
-            yield lot, lang, *zip(*(_tfidf(example, idf) for example in [text, *excerpts]))
-
-    schema = "lot double, lang string, features array<array<int>>, values array<array<float>>"
-    sample = map_rows(winners.dropDuplicates(["lot"]), vectorise, schema, 256).toArrow()
-    for row in np.argsort(sample["lot"].to_numpy()).tolist():
-        lists = (sample[name][row].values.to_numpy(False) for name in ("features", "values"))
-        yield sample["lang"][row].as_py(), list(zip(*lists))
+def _fit(
+    sample: Iterator[tuple], languages: tuple[str, ...], idf: np.ndarray, learner: Ftrl
+) -> tuple[np.ndarray, float]:
+    """The weights, and the temperature that suits the texts held back from fitting them."""
+    fitting, calibrating, seen = [], [], Counter()
+    for lang, data, lot in sample:
+        text = _words(data)
+        words, random = text.split(), Random(lot)
+        starts = {n: random.randrange(len(words) - n) for n in _EXCERPT_WORDS if n < len(words)}
+        excerpts = [" ".join(words[start : start + n]) for n, start in starts.items()]
+        seen[lang] += 1
+        examples = fitting if seen[lang] % _CALIBRATION_STEP else calibrating
+        examples += (Example(*_tfidf(t, idf), languages.index(lang)) for t in [text, *excerpts])
+
+    weights = learner.fit(fitting, N_FEATURES, len(languages))
+    logits = [example.values @ weights[example.features] for example in calibrating]
+    return weights, fit_temperature(logits, [example.label for example in calibrating])
 
 
 def _words(data: bytes) -> str:
