@@ -29,10 +29,12 @@ _VERDICTS = "doc_id long, locator struct<file: string, row: long>, digest string
 # A file stream would otherwise skip a file that arrives with a time stamp over a week old.
 _ANY_AGE = "36500d"
 
-# By default every state partition of an executor has caches and write buffers of its own.
+# By default every state partition has caches and write buffers of its own, and reserves megabytes
+# of disk however little it holds.
 _STATE_SETTINGS = {
     **STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
