@@ -6,7 +6,9 @@ and each pivot's list is divided by a second pivot, so that millions of lists st
 thousand could not. Members of a list that share enough pivots are verified by their exact cosine.
 
 Equal vectors are indexed once, long lists are cut into blocks, and a task hands on counts and
-spanning links rather than pairs.
+spanning links rather than pairs. A crowd of near copies would still take quadratic work. But those
+within half the linking angle of one pivot all link, and link with none as close to another pivot.
+So the members of such a crowd are counted, and compared only with vectors outside any crowd.
 """
 
 import math
@@ -32,6 +34,9 @@ _USABLE = """
 """
 _LIST = ["dimensions", "first_pivot", "second_pivot"]
 
+# Cosines with pivots are in single precision. This margin is far above their rounding error.
+_MARGIN = 1e-4
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -60,6 +65,8 @@ def near_duplicates(
     with nothing; nor do vectors of different lengths. Null and repeated ids are settled by
     `one_per_id`, and no rows give no rows.
     """
+    if not 0 < min_cosine <= 1:
+        raise ValueError("min_cosine must be above 0 and at most 1")
     vectors = one_per_id(vectors.select("vec_id", "embedding"), "vec_id")
     with saved_steps(vectors.sparkSession, "embeddings") as save:
         totals = F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
@@ -69,8 +76,10 @@ def near_duplicates(
         distinct = members.where("vec_id = node").select("node", "copies", "embedding")
 
         pivots = _choose_pivots(distinct, index.sample_size, min_cosine)
-        signatures = save(_signatures(distinct, pivots, index))
-        found = save(_verify(_tiles(signatures, distinct, index), index, min_cosine))
+        signatures = save(_signatures(distinct, pivots, index, min_cosine))
+        crowded = save(_crowds(signatures, index.block_size))
+        tiles = _tiles(signatures, crowded, distinct, index)
+        found = save(_verify(tiles, index, min_cosine)).unionByName(crowded)
         components = connected_components(found.selectExpr("node AS a", "root AS b"))
 
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -113,48 +122,76 @@ def _choose_pivots(
     return pivots
 
 
-def _signatures(distinct: DataFrame, pivots: dict[int, np.ndarray], index: PivotIndex) -> DataFrame:
-    """Each vector's nearest pivots. With too few to tell vectors apart, all get the same ones."""
+def _signatures(
+    distinct: DataFrame, pivots: dict[int, np.ndarray], index: PivotIndex, min_cosine: float
+) -> DataFrame:
+    """Each vector's nearest pivots, and its `centre`: the one within half the linking angle.
+
+    With too few pivots to tell vectors apart, all get the same signature and so are all compared.
+    """
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
+    centre_cosine = math.cos(math.acos(min_cosine) / 2) + _MARGIN
 
-    def nearest_pivots(vectors: list[np.ndarray]) -> np.ndarray:
-        points = shared.value.get(len(vectors[0]), ())
+    def describe(vectors: list[np.ndarray]) -> Iterator[tuple]:
+        points = shared.value.get(len(vectors[0]), np.zeros((1, len(vectors[0]))))
+        cosines = _directions(vectors).astype(np.float32) @ points.T
         if len(points) <= index.nearest:
-            return np.tile(np.arange(index.nearest), (len(vectors), 1))
-        distances = -_directions(vectors).astype(np.float32) @ points.T
-        nearest = np.argpartition(distances, index.nearest)[:, : index.nearest]
-        return np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1)
+            nearest = np.tile(np.arange(index.nearest), (len(vectors), 1))
+        else:
+            best = np.argpartition(cosines, -index.nearest)[:, -index.nearest :]
+            nearest = np.take_along_axis(best, np.argsort(-np.take_along_axis(cosines, best, 1)), 1)
+        centres = np.where(cosines.max(axis=1) >= centre_cosine, cosines.argmax(axis=1), None)
+        return zip(nearest.tolist(), centres.tolist())
 
     def sign_vectors(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for length, same_length in groupby(rows, lambda row: len(row[1])):
+        for length, same_length in groupby(rows, lambda row: len(row[2])):
             for batch in batched(same_length, 256):
-                nodes, vectors = zip(*batch)
-                for node, signature in zip(nodes, nearest_pivots(vectors).tolist()):
-                    yield node, length, signature
+                for row, description in zip(batch, describe([row[2] for row in batch])):
+                    yield *row[:2], length, *description
+
+    schema = "node long, copies long, dimensions int, signature array<int>, centre int"
+    return map_rows(distinct, sign_vectors, schema)
 
-    schema = "node long, dimensions int, signature array<int>"
-    return map_rows(distinct.select("node", "embedding"), sign_vectors, schema)
+
+def _crowds(signatures: DataFrame, block_size: int) -> DataFrame:
+    """Like `_verify`, for the links among more than a block of vectors with one centre."""
+    totals = F.count("*").alias("size"), F.sum("copies").alias("rows"), F.min("node").alias("root")
+    centred = signatures.where("centre IS NOT NULL")
+    crowded = with_group_values(
+        centred, ["dimensions", "centre"], *totals, salt="node", having=F.col("size") > block_size
+    )
+    return crowded.selectExpr("node", "rows - copies AS n_links", "root")
 
 
-def _tiles(signatures: DataFrame, distinct: DataFrame, index: PivotIndex) -> DataFrame:
+def _tiles(
+    signatures: DataFrame, crowded: DataFrame, distinct: DataFrame, index: PivotIndex
+) -> DataFrame:
     """The members of each pair of blocks of each list, sorted together. Most lists are one block.
 
-    Vectors are fetched only for lists with more than one member.
+    The blocks of crowded vectors follow those of loose ones, and are not paired with each other.
+    Vectors are fetched only for lists in which there is something to compare.
     """
-    leading = F.sort_array(F.slice("signature", 1, index.listed))
     keys = as_rows(
         {"first_pivot": F.col("leading")[i], "second_pivot": F.col("leading")[j]}
         for i, j in combinations(range(index.listed), 2)
     )
-    postings = signatures.withColumn("leading", leading).select("node", "dimensions", keys)
-    size = F.count("*").alias("size")
-    shared = with_group_values(postings, _LIST, size, salt="node", having=F.col("size") > 1)
-
-    n_blocks = F.ceil(F.col("size") / index.block_size)
-    blocked = shared.join(signatures.drop("dimensions").join(distinct, "node"), "node").withColumns(
+    postings = (
+        signatures.join(crowded, "node", "left")
+        .withColumn("leading", F.sort_array(F.slice("signature", 1, index.listed)))
+        .select("node", F.isnull("root").alias("is_loose"), "dimensions", keys)
+    )
+    is_loose = F.col("is_loose")
+    sizes = F.count_if(is_loose).alias("n_loose"), F.count_if(~is_loose).alias("n_crowded")
+    has_pairs = F.expr("n_loose > 0 AND n_loose + n_crowded > 1")
+    shared = with_group_values(postings, _LIST, *sizes, salt="node", having=has_pairs)
+
+    loose, tight = (F.ceil(F.col(n) / index.block_size) for n in ("n_loose", "n_crowded"))
+    lot = F.xxhash64("node")
+    described = signatures.select("node", "signature").join(distinct, "node")
+    blocked = shared.join(described, "node").withColumns(
         {
-            "block": F.pmod(F.xxhash64("node"), n_blocks),
-            "other": F.explode(F.sequence(F.lit(0), n_blocks - 1)),
+            "block": F.when(is_loose, F.pmod(lot, loose)).otherwise(loose + F.pmod(lot, tight)),
+            "other": F.explode(F.sequence(F.lit(0), loose + tight * is_loose.cast("int") - 1)),
         }
     )
     tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from starsift.llm import jobs
+from starsift.llm import embeddings, jobs
 from starsift.llm.embeddings import PivotIndex, near_duplicates
 from tests.llm.corpora import smallest_reachable, with_clashes
 from tests.support import frame, tuples
@@ -45,13 +45,29 @@ def test_recall_at_the_threshold_without_a_link_below_it(spark, dimensions):
 def test_a_crowd_of_near_and_exact_copies_is_counted_across_blocks(spark):
     rng = np.random.default_rng(1)
     base = unit(rng.normal(size=(400, 32)))
-    crowd = turned(rng, np.tile(base[0], (200, 1)), rng.uniform(0.99, 1, 200))
+    crowd = turned(rng, np.tile(base[0], (200, 1)), np.linspace(0.985, 0.9999, 200))
     angles = np.arange(8) * 0.2
     chain = np.outer(np.cos(angles), base[1]) + np.outer(np.sin(angles), base[2])
     vectors = rng.permutation(np.vstack([base, crowd, np.tile(crowd[0], (30, 1)), 5 * chain]))
     assert search(spark, vectors, block_size=60) == all_pairs(vectors)
 
 
+def test_a_huge_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    shipped, verify = [], embeddings._verify
+
+    def counting(tiles, *settings):
+        shipped.append(tiles.count())
+        return verify(tiles, *settings)
+
+    monkeypatch.setattr(embeddings, "_verify", counting)
+    rng = np.random.default_rng(2)
+    base = unit(rng.normal(size=(100, 32)))
+    crowd = turned(rng, np.tile(base[0], (3000, 1)), np.full(3000, 0.999))
+    found = search(spark, np.vstack([crowd, base[1:]]), block_size=50)
+    assert found == [(i, 2999, 0) if i < 3000 else (i, 0, i) for i in range(3099)]
+    assert shipped[0] < 2 * 28 * 3099
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = list(enumerate(odd * 2))
