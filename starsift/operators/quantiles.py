@@ -4,10 +4,10 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import as_rows, constant_rows, task_lane
+from starsift.functions.columns import as_rows, task_lane
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -26,6 +26,11 @@ class _Bracket(NamedTuple):
     high: float
     size: int
 
+    def inside(self) -> Column:
+        """The value if it lies between the ends, and otherwise null."""
+        value = F.col(self.column)
+        return F.when((value > self.low) & (value < self.high), value)
+
 
 def estimate_quantiles(
     values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
@@ -34,110 +39,114 @@ def estimate_quantiles(
 
     Each estimate is one of the values.
     """
-    summaries = _summarize(values.where(F.col("value").isNotNull()), keys, [*quantiles.values()])
-    estimates = (F.col("estimates")[i].alias(name) for i, name in enumerate(quantiles))
-    return summaries.select(*keys, "n", *estimates, "highest")
+    value = F.col("value")
+    by_lane = values.where(value.isNotNull()).groupBy(*keys, task_lane().alias("lane"))
+    lanes = by_lane.agg(_sketch(value).alias("sketch"), F.max(value).alias("highest"))
+    summary = _estimates(F.col("sketch"), [*quantiles.values()]).alias("summary")
+    summaries = lanes.groupBy(*keys).agg(summary, F.max("highest").alias("highest"))
+    estimates = (F.col("summary.estimates")[i].alias(name) for i, name in enumerate(quantiles))
+    return summaries.select(*keys, "summary.n", *estimates, "highest")
 
 
 def exact_quartiles(numbers: DataFrame, max_ranked: int = 10_000) -> DataFrame:
     """Exact, linearly interpolated `QUARTILES` per `column_name` of a table of finite doubles.
 
     Each quartile is bracketed, and each pass of sketches narrows the bracket about a hundredfold,
-    until it holds at most `max_ranked` values. Only those are shuffled and ranked. Nulls are
-    skipped, and a column without values has no row.
+    until it holds at most `max_ranked` values. Only those are shuffled and sorted; all others are
+    just counted. Nulls are skipped, and a column without values has no row.
     """
-    sizes = numbers.agg(*map(F.count, numbers.columns)).first()
-    targets = [(name, q) for name in numbers.columns for q in QUARTILES]
-    positions = [p * (size - 1) for size in sizes for p in QUARTILES.values()]
-    brackets = [
-        _Bracket(name, -math.inf, math.inf, size)
-        for name, size in zip(numbers.columns, sizes)
-        for _ in QUARTILES
-    ]
+    sizes = dict(zip(numbers.columns, numbers.agg(*map(F.count, numbers.columns)).first()))
+    targets = [(name, q) for name in sizes for q in QUARTILES]
+    positions = [QUARTILES[q] * (sizes[name] - 1) for name, q in targets]
+    brackets = [_Bracket(name, -math.inf, math.inf, sizes[name]) for name, _ in targets]
     while wide := {b for b in brackets if b.size > max(max_ranked, 2 * _STEPS)}:
         brackets = _narrowed(numbers, brackets, positions, sorted(wide))
 
-    distinct = sorted(set(brackets))
-    wanted = [
-        {"column_name": name, "quartile": q, "bracket": distinct.index(bracket), "at": position}
+    names = {bracket: f"bracket_{i}" for i, bracket in enumerate(sorted(set(brackets)))}
+    contents = numbers.agg(*(_content(bracket).alias(name) for bracket, name in names.items()))
+    wanted = as_rows(
+        {"column_name": name, "quartile": q, "at": position, "content": F.col(names[bracket])}
         for (name, q), bracket, position in zip(targets, brackets, positions)
-    ]
-    ranked = _ranked(numbers, distinct).join(
-        F.broadcast(constant_rows(numbers.sparkSession, wanted)), "bracket"
     )
-    return ranked.groupBy("column_name").agg(*(_interpolated(q).alias(q) for q in QUARTILES))
+    found = contents.select(wanted).where("at >= 0").withColumn("value", _interpolated())
+    quartiles = (F.max(F.when(F.col("quartile") == q, F.col("value"))).alias(q) for q in QUARTILES)
+    return found.groupBy("column_name").agg(*quartiles)
 
 
-def _summarize(values: DataFrame, keys: Sequence[str], ranks: Sequence[float]) -> DataFrame:
-    """Per group: its `rows`, and the `n`, `highest` and quantile `estimates` of its `value`s."""
-    lanes = values.groupBy(*keys, task_lane().alias("lane")).agg(
-        F.count("*").alias("rows"),
-        F.count("value").alias("n"),
-        F.max("value").alias("highest"),
-        F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
-    )
-    sketch = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
-    at = F.from_json(F.lit(str(list(ranks))), "array<double>")
-    return lanes.groupBy(*keys).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("n").alias("n"),
-        F.max("highest").alias("highest"),
-        F.when(F.sum("n") > 0, F.kll_sketch_get_quantile_double(sketch, at)).alias("estimates"),
-    )
+def _sketch(value: Column) -> Column:
+    """Aggregate the non-null values of a lane into their number and a sketch."""
+    kll = F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+    return F.struct(F.count(value).alias("n"), kll.alias("kll"))
 
 
-def _by_bracket(numbers: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    """Each non-null value once for each bracket of its column."""
-    rows = as_rows(
-        {"bracket": i, "value": F.col(bracket.column), "low": bracket.low, "high": bracket.high}
-        for i, bracket in enumerate(brackets)
-    )
-    return numbers.select(rows).where(F.col("value").isNotNull())
+def _estimates(sketch: Column, ranks: Sequence[float]) -> Column:
+    """Merge the sketches of lanes into `n` and the `estimates` at those ranks."""
+    n, merged = F.sum(sketch["n"]), F.kll_merge_agg_double(sketch["kll"], _SKETCH_SIZE)
+    at = F.from_json(F.lit(str(list(ranks))), "array<double>")
+    estimates = F.when(n > 0, F.kll_sketch_get_quantile_double(merged, at))
+    return F.struct(n.alias("n"), estimates.alias("estimates"))
 
 
 def _narrowed(
     numbers: DataFrame, brackets: list[_Bracket], positions: list[float], wide: list[_Bracket]
 ) -> list[_Bracket]:
     """Close the wide brackets in on their positions. Ties at the ends do not count as inside."""
-    value = F.col("value")
-    below_high = _by_bracket(numbers, wide).where(value < F.col("high"))
-    inside = below_high.withColumn("value", F.when(value > F.col("low"), value))
+    summaries = [
+        F.struct(
+            F.count_if(F.col(bracket.column) <= bracket.low).alias("before"),
+            _sketch(bracket.inside()).alias("sketch"),
+        )
+        for bracket in wide
+    ]
+    lanes = numbers.groupBy(task_lane()).agg(F.array(*summaries).alias("summaries"))
+    by_bracket = lanes.select(F.posexplode("summaries").alias("bracket", "lane")).groupBy("bracket")
     steps = [step / _STEPS for step in range(_STEPS + 1)]
-    summaries = {wide[row.bracket]: row for row in _summarize(inside, ["bracket"], steps).collect()}
+    merged = by_bracket.agg(F.sum("lane.before"), _estimates(F.col("lane.sketch"), steps))
+    found = {wide[bracket]: (before, *inside) for bracket, before, inside in merged.collect()}
 
     def narrow(bracket: _Bracket, position: float) -> _Bracket:
-        summary = summaries.get(bracket)
-        if summary is None or summary.n <= 2 * _STEPS:
-            return bracket._replace(size=summary.n if summary else 0)
-        step = round((position - (summary.rows - summary.n)) / summary.n * _STEPS)
+        before, n, estimates = found[bracket]
+        if n <= 2 * _STEPS:
+            return bracket._replace(size=n)
+        step = round((position - before) / n * _STEPS)
         first, last = min(step - _MARGIN_STEPS, _STEPS), max(step + _MARGIN_STEPS, 0)
         return bracket._replace(
-            low=summary.estimates[first] if first > 0 else bracket.low,
-            high=summary.estimates[last] if last < _STEPS else bracket.high,
-            size=summary.n * (2 * _MARGIN_STEPS + 1) // _STEPS,
+            low=estimates[first] if first > 0 else bracket.low,
+            high=estimates[last] if last < _STEPS else bracket.high,
+            size=n * (2 * _MARGIN_STEPS + 1) // _STEPS,
         )
 
-    return [narrow(b, position) if b in wide else b for b, position in zip(brackets, positions)]
+    return [narrow(b, position) if b in found else b for b, position in zip(brackets, positions)]
 
 
-def _ranked(numbers: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    """How many values are at most each value of a bracket. Those outside it count as infinite."""
-    value = F.col("value")
-    outside = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf)
-    counts = (
-        _by_bracket(numbers, brackets)
-        .groupBy("bracket", outside.otherwise(value).alias("value"))
-        .count()
+def _content(bracket: _Bracket) -> Column:
+    """Aggregate a column into the sorted values inside a bracket, and the ranks of its ends."""
+    value = F.col(bracket.column)
+    return F.struct(
+        F.count_if(value < bracket.low).alias("below"),
+        F.count_if(value <= bracket.low).alias("up_to_low"),
+        F.count_if(value <= bracket.high).alias("up_to_high"),
+        F.lit(bracket.low).alias("low"),
+        F.sort_array(F.collect_list(bracket.inside())).alias("inside"),
+        F.lit(bracket.high).alias("high"),
     )
-    in_order = Window.partitionBy("bracket").orderBy(value)
-    return counts.withColumn("so_far", F.sum("count").over(in_order))
 
 
-def _interpolated(quartile: str) -> Column:
-    at = F.when(F.col("quartile") == quartile, F.col("at"))
-    below = F.min(F.when(F.col("so_far") > F.floor(at), F.col("value")))
-    above = F.min(F.when(F.col("so_far") > F.ceil(at), F.col("value")))
-    between = below + (above - below) * (F.max(at) % 1)
+def _interpolated() -> Column:
+    below, above = _value_at(F.floor("at")), _value_at(F.ceil("at"))
+    between = below + (above - below) * (F.col("at") % 1)
     return F.when(F.abs(between) < math.inf, between).otherwise(
         F.raise_error("a quartile is not finite, or lies outside its bracket")
     )
+
+
+def _value_at(rank: Column) -> Column:
+    """The value that has so many before it in its column, or null if the bracket misses it."""
+    content = F.col("content")
+    place = rank - content["up_to_low"]
+    return (
+        F.when((rank < content["below"]) | (rank >= content["up_to_high"]), None)
+        .when(place < 0, content["low"])
+        .when(place < F.size(content["inside"]), F.get(content["inside"], place.cast("int")))
+        .otherwise(content["high"])
+    )
