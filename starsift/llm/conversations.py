@@ -8,7 +8,6 @@ message is in exactly one conversation, and no thread is ever brought to one tas
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import once
-from starsift.llm.frames import Save, map_values, one_per_id, saved_steps, utf8
+from starsift.llm.frames import Save, broadcast_if_few, map_values, one_per_id, saved_steps, utf8
 from starsift.operators.keys import join_in_lanes, with_group_values
 from starsift.sources.tables import materialize
 
@@ -30,9 +29,12 @@ _SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 # Shorter sentences, such as "Thanks.", are no evidence unless they are all that is quoted.
 _MIN_SENTENCE_CHARS = 16
 
-_PARSED = """struct<
-    text: string, said: array<long>, quoted: array<struct<level: int, digest: long, weight: long>>
->"""
+_QUOTE = "struct<level: int, digest: long, weight: long>"
+_DIGESTS = f"struct<said: array<long>, quoted: array<{_QUOTE}>>"
+_PARSED = f"struct<text: string, decisive: {_DIGESTS}, complete: {_DIGESTS}>"
+
+# For each level of quoting, the weight of each digest.
+_Evidence = dict[int, dict[int, int]]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     parsed = messages.withColumn("text", once(map_values(utf8("text"), _parse, _PARSED)))
     with saved_steps(messages.sparkSession, "conversations") as save:
         parsed = save(parsed.select("message_id", "thread", "sent", "role", "text.*"))
-        replies = save(_replies(parsed))
+        replies = _replies(parsed, save)
         places = _places(replies, save)
         linked = parsed.join(replies.drop("order"), "message_id", "left")
         turns = linked.join(places, "message_id", "left").selectExpr(
@@ -102,41 +104,73 @@ def split_levels(text: str) -> dict[int, list[str]]:
     return dict(passages)
 
 
-def _parse(data: bytes) -> tuple[str, list[int], list[tuple[int, int, int]]]:
-    """A message's own text, the digests of what it says, and those of what it quotes."""
+def _parse(data: bytes) -> tuple[str, tuple, tuple]:
+    """A message's own text, the digests that settle a link if they match, and all its digests."""
     levels = split_levels(data.decode(errors="replace"))
     plain = {
         level: [" ".join(passage.casefold().split()) for passage in passages]
         for level, passages in levels.items()
     }
-    evidence = {level: dict(_evidence(plain[level], plain.get(level + 1))) for level in plain}
-    said = list(evidence.pop(0, ()))
-    quoted = [(level, *item) for level, weights in evidence.items() for item in weights.items()]
-    return "\n\n".join(levels.get(0, ())), said, quoted
+    wholes = {level: _whole_digests(plain[level], plain.get(level + 1)) for level in plain}
+    outermost = min(plain.keys() - {0}, default=0)
+    decisive = {level: weights for level, weights in wholes.items() if level <= outermost}
+    complete = {level: _sentence_digests(plain[level]) | wholes[level] for level in plain}
+    return "\n\n".join(levels.get(0, ())), _said_and_quoted(decisive), _said_and_quoted(complete)
+
+
+def _sentence_digests(passages: list[str]) -> dict[int, int]:
+    """Sentences find partial quotes. Each weighs its length."""
+    sentences = (sentence for passage in passages for sentence in _SENTENCE_END.split(passage))
+    return {_digest(f"sentence {s}"): len(s) for s in sentences if len(s) >= _MIN_SENTENCE_CHARS}
 
 
-def _evidence(passages: list[str], context: list[str] | None) -> Iterator[tuple[int, int]]:
-    """Digests and weights for one level: its sentences, all of it, and that with what it quotes.
+def _whole_digests(passages: list[str], context: list[str] | None) -> dict[int, int]:
+    """All of a level outweighs its sentences, and with what it quotes it outweighs both.
 
-    Sentences find partial quotes. The context tells apart messages with the same words. Each kind
-    outweighs all of the kinds before it.
+    The context tells apart messages with the same words.
     """
     whole = " ".join(passages)
-    sentences = (sentence for passage in passages for sentence in _SENTENCE_END.split(passage))
-    units = [(f"sentence {s}", len(s)) for s in sentences if len(s) >= _MIN_SENTENCE_CHARS]
-    units.append((f"whole {whole}", 2 * len(whole)))
+    weights = {_digest(f"whole {whole}"): 2 * len(whole)}
     if context:
-        units.append((f"whole {whole}\n{' '.join(context)}", 4 * len(whole)))
-    return ((xxhash.xxh64_intdigest(unit.encode()) >> 1, weight) for unit, weight in units)
+        weights[_digest(f"whole {whole}\n{' '.join(context)}")] = 4 * len(whole)
+    return weights
+
 
+def _digest(unit: str) -> int:
+    return xxhash.xxh64_intdigest(unit.encode()) >> 1
 
-def _replies(parsed: DataFrame) -> DataFrame:
-    """`message_id`, its `order` and its `parent_id`, for the messages that have a parent."""
+
+def _said_and_quoted(evidence: _Evidence) -> tuple[list[int], list[tuple[int, int, int]]]:
+    quoted = [(level, *item) for level in evidence if level for item in evidence[level].items()]
+    return list(evidence.get(0, ())), quoted
+
+
+def _replies(parsed: DataFrame, save: Save) -> DataFrame:
+    """`message_id`, its `order` and its `parent_id`, for the messages that have a parent.
+
+    Most replies quote their parent whole, which no other evidence can outweigh. So sentences and
+    deeper levels are shuffled only for the threads in which that leaves a quote unexplained.
+    """
     # Inside a struct, the null thread joins like any other.
     keys = F.struct("thread").alias("scope"), F.struct("sent", "message_id").alias("order")
-    said = parsed.select(*keys, F.explode("said").alias("digest"))
+    decisive = parsed.select("message_id", *keys, "decisive.*")
+    settled = save(_parents(decisive, decisive))
+
+    quoting = decisive.where(F.size("quoted") > 0)
+    quoting = quoting.select("message_id", F.xxhash64("scope").alias("thread_hash"))
+    unsettled = save(quoting.join(settled, "message_id", "left_anti"))
+    threads = broadcast_if_few(unsettled.select("thread_hash"))
+    complete = parsed.select("message_id", *keys, "complete.*")
+    nearby = complete.join(threads, F.xxhash64("scope") == F.col("thread_hash"), "left_semi")
+    by_parts = _parents(nearby.join(unsettled, "message_id", "left_semi"), nearby)
+    return settled.unionByName(save(by_parts))
+
+
+def _parents(quoting: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Like `_replies`, from the digests that some messages have `quoted` and others `said`."""
+    said = candidates.select("scope", "order", F.explode("said").alias("digest"))
     originals = said.groupBy("digest", "scope").agg(F.min("order").alias("original"))
-    quoted = parsed.select(*keys, F.inline("quoted"))
+    quoted = quoting.select("scope", "order", F.inline("quoted"))
     found = join_in_lanes(quoted, originals, ["digest", "scope"], salt="order")
     votes = found.where("original < order").groupBy("order", "level", "original").sum("weight")
     best = F.max(F.struct(-F.col("level"), "sum(weight)", "original")).alias("best")
