@@ -1,5 +1,9 @@
 """The messages here are made up."""
 
+import textwrap
+from collections import Counter
+from random import Random
+
 from starsift.llm import conversations
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashes
 from tests.support import frame, records, tuples
@@ -51,6 +55,33 @@ def test_replies_find_their_parents(spark):
     assert rendered == [(7, 0, None, [7, 6, 5], text)]
 
 
+def parents_by_all_evidence(rows):
+    """One vote over every digest, message by message, for rows in the order they were sent."""
+    first_said = {}
+    for message_id, thread, _, _, text in rows:
+        *_, (said, quoted) = conversations._parse(text.encode())
+        votes = Counter()
+        for level, digest, weight in quoted:
+            if (thread, digest) in first_said:
+                votes[level, first_said[thread, digest]] += weight
+        ranked = [(-level, weight, parent) for (level, parent), weight in votes.items()]
+        yield message_id, max(ranked)[2] if ranked else None
+        for digest in said:
+            first_said.setdefault((thread, digest), message_id)
+
+
+def test_settling_whole_quotes_first_changes_no_parent(spark):
+    random, rows = Random(3), []
+    sentences = [f"This is remark number {i}." for i in range(6)]
+    for i in range(400):
+        thread = str(random.randrange(40))
+        earlier = random.choice([row[4] for row in rows if row[1] == thread] + [""])
+        quote = random.choice([earlier] * 6 + [earlier[:24], earlier[5:]])
+        own = " ".join(random.sample(sentences, random.randrange(4)))
+        rows.append((i, thread, i, "user", f"{own}\n{textwrap.indent(quote, '> ')}"))
+    assert tuples(link(spark, rows), *PLACE[:2]) == list(parents_by_all_evidence(rows))
+
+
 def test_a_long_chain_comes_back_in_order_beside_a_much_quoted_message(spark):
     ids = [(i * 37) % 101 for i in range(70)]
     rows = [(ids[i], None, i, None, f"{prose(i, 9)}\n> {prose(i - 1, 9)}") for i in range(1, 70)]
