@@ -14,18 +14,19 @@ Hashes only decide what is compared. Every cut rests on equal bytes.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.frames import map_rows, one_per_id, saved_steps, utf8
 from starsift.llm.suffix_array import suffix_array
-from starsift.operators.keys import with_group_values
 from starsift.sources.tables import materialize
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -33,6 +34,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A task thins out this many segments at a time before the shuffle.
 _SEGMENTS_PER_FLUSH = 100_000
 
+# Anchors are counted in buckets of at most about this many.
+_ANCHORS_PER_BUCKET = 1_000_000
+
 # Anchors are added to a suffix array until it has this many segments. Small ones stay in the cache.
 _SEGMENTS_PER_ARRAY = 50
 
@@ -58,8 +62,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 4096
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     docs = one_per_id(docs.select("doc_id", "text")).select("doc_id", utf8("text").alias("data"))
+    with saved_steps(docs.sparkSession, "anchors") as save:
+        chunks = save(_anchored_chunks(docs, min_bytes))
+        contested = materialize(_contested(chunks, group_size), "contested-windows")
     with saved_steps(docs.sparkSession, "substrings") as save:
-        contested = materialize(_contested(docs, min_bytes, group_size), "contested-windows")
         segments = _segments(docs.join(contested, "doc_id"), min_bytes)
         candidates = save(_earliest_windows(segments, min_bytes))
         originals = materialize(_originals(candidates), "original-windows")
@@ -98,25 +104,101 @@ def _doubling_steps(covered: int, width: int) -> Iterator[int]:
         covered += step
 
 
-def _contested(docs: DataFrame, min_bytes: int, group_size: int) -> DataFrame:
-    """Per document, lists of its contested segments: ranges of window starts, and their anchors."""
+def _anchored_chunks(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The segments of many documents in a row, named `chunk` after the first of them.
+
+    There is a segment for every few dozen bytes of text, so their `ends` and `anchors` are packed
+    as bytes, which Spark copies whole. `sizes` has the number of segments of each document.
+    """
+    chunk_size = _SEGMENTS_PER_FLUSH
+
+    def packed(found: list[tuple]) -> tuple:
+        ids, _, ends, anchors = zip(*found)
+        sizes = [*map(len, ends)]
+        return ids[0], sum(sizes), ids, sizes, _pack(np.hstack(ends)), _pack(np.hstack(anchors))
 
     def find_anchors(rows: Iterator[tuple]) -> Iterator[tuple]:
+        found, n_segments = [], 0
         for doc_id, data in rows:
             if len(data) >= min_bytes:
-                yield doc_id, *_find_segments(data, min_bytes)
+                found.append((doc_id, *_find_segments(data, min_bytes)))
+                n_segments += len(found[-1][1])
+            if n_segments >= chunk_size:
+                yield packed(found)
+                found, n_segments = [], 0
+        if found:
+            yield packed(found)
 
-    schema = "doc_id long, start array<long>, end array<long>, anchor array<long>"
-    listed = map_rows(docs, find_anchors, schema, rows_per_batch=256)
-    segments = listed.select("doc_id", F.inline(F.arrays_zip("start", "end", "anchor")))
-    repeated = with_group_values(
-        segments, ["anchor"], F.count("*").alias("n"), salt="doc_id", having=F.col("n") > 1
-    )
-    segment = F.struct("start", "end", "anchor", F.ceil(F.col("n") / group_size).alias("parts"))
-    per_doc = repeated.repartition("doc_id").groupBy("doc_id")
-    return per_doc.agg(F.collect_list(segment).alias("s")).select(
-        "doc_id", "s.start", "s.end", "s.anchor", "s.parts"
-    )
+    schema = "chunk long, n long, ids array<long>, sizes array<long>, ends binary, anchors binary"
+    return map_rows(docs, find_anchors, schema, rows_per_batch=1)
+
+
+def _repeated_anchors(chunks: DataFrame) -> DataFrame:
+    """Per chunk, packed lists of its anchors that occur again anywhere, and of their `totals`.
+
+    A chunk reports each anchor once, with its count, so the commonest anchor fills no bucket.
+    """
+    n_segments = chunks.agg(F.sum("n")).first()[0] or 0
+    cores = chunks.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(cores, 1 + n_segments // _ANCHORS_PER_BUCKET)
+
+    def count_anchors(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for chunk, packed in rows:
+            anchors, counts = np.unique(_unpack(packed), return_counts=True)
+            order = np.argsort(anchors % n_buckets)
+            buckets, firsts = np.unique(anchors[order] % n_buckets, return_index=True)
+            for bucket, own in zip(buckets.tolist(), np.split(order, firsts[1:])):
+                yield bucket, chunk, _pack(anchors[own]), _pack(counts[own])
+
+    def add_counts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        if not (reports := list(rows)):
+            return
+        _, senders, packed, counts = zip(*reports)
+        anchors, places = np.unique(_unpack(*packed), return_inverse=True)
+        totals = np.bincount(places, _unpack(*counts))
+        ends = np.cumsum([len(_unpack(report)) for report in packed])
+        for chunk, own in zip(senders, np.split(places, ends[:-1])):
+            if len(repeated := own[totals[own] > 1]):
+                yield chunk, _pack(anchors[repeated]), _pack(totals[repeated])
+
+    schema = "bucket int, chunk long, anchors binary, counts binary"
+    counted = map_rows(chunks.select("chunk", "anchors"), count_anchors, schema, rows_per_batch=64)
+    schema = "chunk long, repeated binary, totals binary"
+    added = map_rows(counted.repartitionById(n_buckets, "bucket"), add_counts, schema)
+    per_chunk = added.repartition("chunk").groupBy("chunk")
+    lists = F.collect_list(F.struct("repeated", "totals")).alias("r")
+    return per_chunk.agg(lists).select("chunk", "r.repeated", "r.totals")
+
+
+def _contested(chunks: DataFrame, group_size: int) -> DataFrame:
+    """Per document, lists of its contested segments: ranges of window starts, and their anchors."""
+
+    def pick_contested(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, _, ids, sizes, ends, anchors, repeated, totals in rows:
+            ends, anchors, repeated = _unpack(ends), _unpack(anchors), _unpack(*repeated)
+            firsts = np.cumsum(sizes) - sizes
+            starts = np.roll(ends, 1)
+            starts[firsts] = 0
+            places = pc.index_in(anchors, pa.array(repeated)).fill_null(-1).to_numpy()
+            (picked,) = (places >= 0).nonzero()
+            parts = -(-_unpack(*totals)[places[picked]] // group_size)
+            lists = starts[picked], ends[picked], anchors[picked], parts
+            bounds = [*picked.searchsorted(firsts).tolist(), len(picked)]
+            for doc_id, (first, last) in zip(ids.tolist(), pairwise(bounds)):
+                if first < last:
+                    yield doc_id, *(values[first:last] for values in lists)
+
+    lists = ", ".join(f"{name} array<long>" for name in ("start", "end", "anchor", "parts"))
+    answered = chunks.join(_repeated_anchors(chunks), "chunk")
+    return map_rows(answered, pick_contested, f"doc_id long, {lists}")
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return numbers.astype("<i8", copy=False).tobytes()
+
+
+def _unpack(*packed: bytes) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), "<i8")
 
 
 def _segments(contested_docs: DataFrame, min_bytes: int) -> DataFrame:

@@ -61,3 +61,19 @@ def test_a_repeated_row_does_not_erase_itself(spark):
     docs = frame(spark, DOCUMENTS, [(-4, text), (-4, text), (None, text), (2**62, text)])
     found = substrings.remove_repeats(docs)
     assert tuples(found, "doc_id", "kept") == [(-4, text.encode()), (2**62, b"")]
+
+
+def test_texts_are_anchored_once_and_meet_across_chunks_and_buckets(spark, monkeypatch):
+    anchored, find_segments = spark.sparkContext.accumulator(0), substrings._find_segments
+
+    def counting(data, min_bytes):
+        anchored.add(1)
+        return find_segments(data, min_bytes)
+
+    monkeypatch.setattr(substrings, "_find_segments", counting)
+    monkeypatch.setattr(substrings, "_SEGMENTS_PER_FLUSH", 40)
+    monkeypatch.setattr(substrings, "_ANCHORS_PER_BUCKET", 50)
+    texts = [f"{prose(i, 30)} {prose(100 + i % 7, 40)} {prose(200 + i, 30)}" for i in range(50)]
+    found = substrings.remove_repeats(documents(spark, texts))
+    assert records(found, "doc_id") == list(with_a_set(dict(enumerate(texts)), 100))
+    assert anchored.value == len(texts)
