@@ -1,3 +1,5 @@
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -5,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from starsift.llm import exact_dedup, jobs, jobs_sql
 from starsift.llm.exact_dedup import DedupStream
+from starsift.sources import files
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, with_clashes
-from tests.support import arrow_table, assert_matches_sql, frame, tuples
+from tests.support import arrow_table, assert_matches_sql, frame, physical_plan, setting, tuples
 
 GROUPS = "doc_id", "keep_id", "group_size", "kept"
 
@@ -22,6 +25,21 @@ def caught_up(stream):
     return query
 
 
+@pytest.fixture
+def fetches(monkeypatch):
+    """For each pass over the source: whether it shuffles, and the text of each row it hands on."""
+    seen, appending = [], files.appending
+
+    def record(df):
+        shuffles = "Exchange hashpartitioning" in physical_plan(df)
+        texts = {row.locator: row.text for row in df.collect()}
+        seen.append((shuffles, sorted(texts.values())))
+        return appending(df)
+
+    monkeypatch.setattr(files, "appending", record)
+    return seen
+
+
 def test_the_job_matches_its_sql(spark, data_dir):
     found = jobs.exact_duplicate_groups(spark, data_dir)
     assert_matches_sql(found, jobs_sql.EXACT_DUPLICATE_GROUPS, data_dir)
@@ -66,6 +84,59 @@ def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path):
     assert [row[1] for row in tuples(stream.groups(), *GROUPS)] == [1, 2, 1, 2, 5, 5, 1]
 
 
+def test_texts_without_a_copy_never_leave_their_scan(spark, tmp_path, fetches):
+    deliver(tmp_path / "in", "first", list(enumerate(["a b", "c", "d", "a  b", "e"])))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        caught_up(DedupStream(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+    assert fetches == [(False, ["a  b", "a b"])]
+
+
+def test_more_copies_take_more_passes_and_no_larger_broadcast(
+    spark, tmp_path, fetches, monkeypatch
+):
+    monkeypatch.setattr(exact_dedup, "_REQUESTS_PER_PASS", 3)
+    for number, texts in enumerate(["abx", "cccc", "ay", "bz", "w", "dddd"]):
+        deliver(tmp_path / "documents.parquet", number, list(enumerate(texts, 10 * number)))
+    found = jobs.exact_duplicate_groups(spark, str(tmp_path))
+    assert fetches == [(False, list("aab")), (False, list("b")), (True, list("ccccdddd"))]
+    assert_matches_sql(found, jobs_sql.EXACT_DUPLICATE_GROUPS, str(tmp_path))
+
+
+@pytest.mark.parametrize("keys", [1, 2**62])
+def test_odd_rows_keep_their_groups_when_digests_and_short_keys_collide(
+    spark, tmp_path, monkeypatch, keys
+):
+    monkeypatch.setattr(exact_dedup, "_short_key", lambda *of: F.xxhash64(*of) % keys)
+    deliver(tmp_path / "in", "first", [(1, "aa"), (2, "bb"), (2, "bb"), (3, None), (None, "aa")])
+    deliver(tmp_path / "in", "second", [(1, "c"), (4, ""), (5, "aa"), (6, "d"), (7, "eee")])
+    deliver(tmp_path / "in", "third", [])
+
+    def length(text):
+        return F.length(text).cast("string")
+
+    stream = DedupStream(spark, str(tmp_path / "in"), str(tmp_path / "out"), length)
+    caught_up(stream)
+    assert tuples(stream.groups(), *GROUPS) == [
+        (1, 1, 1, True),
+        (1, 1, 2, True),
+        (2, 2, 2, False),
+        (2, 2, 2, True),
+        (3, 3, 2, True),
+        (4, 3, 2, False),
+        (5, 1, 2, False),
+        (6, 6, 1, True),
+        (7, 7, 1, True),
+    ]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "a")], [(1, "a"), (2, None)]])
+def test_a_batch_without_copies_fetches_no_text(spark, tmp_path, fetches, rows):
+    deliver(tmp_path / "in", "first", rows)
+    found = exact_dedup.exact_duplicates(spark, str(tmp_path / "in"))
+    assert tuples(found, *GROUPS) == [(i, i, 1, True) for i, _ in rows if i is not None]
+    assert fetches == []
+
+
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path):
     class Crashing(DedupStream):
         def _judge_batch(self, batch, batch_id):
