@@ -111,21 +111,25 @@ class DedupStream:
 
         `variant` is empty for the text that its digest stands for, and otherwise holds the text.
         """
-        with saved_steps(self.spark, "exact-dedup") as save:
-            matched = self._with_first_locator(batch, save)
-            hits = matched.where("locator <> first").select("locator", "first")
-            verdicts = matched.join(self._differing(hits, save), "locator", "left").drop("first")
-            save_table(verdicts.fillna({"variant": ""}), f"{self.folder}/verdicts/batch={batch_id}")
-
-    def _with_first_locator(self, batch: DataFrame, save: Save) -> DataFrame:
-        """The arrivals of a batch, each with the locator that the state holds for its digest."""
-        with files.temporary_folder(self.spark, "arrivals") as landed:
+        with (
+            saved_steps(self.spark, "exact-dedup") as save,
+            files.temporary_folder(self.spark, "arrivals") as landed,
+        ):
             save_table(batch, landed)
             # The session of a stateful stream has no adaptive execution, so this is read anew.
             rows = self.spark.read.schema(batch.schema).parquet(landed)
-            arrivals = rows.where("first IS NULL").drop("first")
+            arrivals = rows.where("first IS NULL AND digest IS NOT NULL").drop("first")
             entries = rows.where("first IS NOT NULL").selectExpr("digest", "first.locator AS first")
-            return save(join_in_lanes(arrivals, entries, ["digest"], salt="locator"))
+            hits = self._with_first_locator(arrivals, entries, save)
+            verdicts = arrivals.join(self._differing(hits, save), "locator", "left")
+            save_table(verdicts.fillna({"variant": ""}), f"{self.folder}/verdicts/batch={batch_id}")
+
+    def _with_first_locator(self, arrivals: DataFrame, entries: DataFrame, save: Save) -> DataFrame:
+        """The arrivals that hit a digest, each with the locator that the state holds for it."""
+        # An arrival that the state itself points to has nothing to be compared with.
+        hits = save(arrivals.join(entries.selectExpr("first AS locator"), "locator", "left_anti"))
+        matched = join_in_lanes(hits, entries, ["digest"], salt="locator")
+        return save(matched.select("locator", "first"))
 
     def _differing(self, hits: DataFrame, save: Save) -> DataFrame:
         """The hits whose text is not that of the first. Only the texts compared are shuffled."""
@@ -147,7 +151,7 @@ class DedupStream:
             variant = F.concat(F.lit(":"), normalised(text)).alias("variant")
             differing = pairs.where(differ).select("locator", "first", variant)
             # Short keys that collide add pairs but lose none, so the locators have the last word.
-            asked_for = differing.join(hits, ["locator", "first"], "left_semi")
+            asked_for = differing.join(hits.hint("merge"), ["locator", "first"], "left_semi")
             return save(asked_for.drop("first").distinct())
 
     def _fetch_texts(self, requests: DataFrame, folder: str) -> DataFrame:

@@ -91,6 +91,34 @@ def test_texts_without_a_copy_never_leave_their_scan(spark, tmp_path, fetches):
     assert fetches == [(False, ["a  b", "a b"])]
 
 
+def test_only_hits_look_up_the_first_copy(spark, tmp_path, monkeypatch):
+    looked_up, join_in_lanes = [], exact_dedup.join_in_lanes
+
+    def record(rows, *args, **options):
+        looked_up.append(tuples(rows, "doc_id"))
+        return join_in_lanes(rows, *args, **options)
+
+    monkeypatch.setattr(exact_dedup, "join_in_lanes", record)
+    stream = DedupStream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    deliver(tmp_path / "in", "first", [(2, "a"), (3, "b"), (4, "a"), (5, None), (5, None)])
+    caught_up(stream)
+    deliver(tmp_path / "in", "second", [(1, "b"), (6, "c"), (None, "c")])
+    caught_up(stream)
+    assert looked_up == [[(4,), (5,)], [(1,)]]
+    assert [row[1] for row in tuples(stream.groups(), *GROUPS)] == [1, 2, 1, 2, 5, 5, 6]
+
+
+def test_rows_without_a_digest_are_left_out(spark, tmp_path):
+    deliver(tmp_path / "in", "first", [(1, "a"), (2, None), (3, "")])
+
+    def unless_empty(text):
+        return F.nullif(text, F.lit(""))
+
+    stream = DedupStream(spark, str(tmp_path / "in"), str(tmp_path / "out"), unless_empty)
+    caught_up(stream)
+    assert tuples(stream.groups(), *GROUPS) == [(1, 1, 1, True)]
+
+
 def test_more_copies_take_more_passes_and_no_larger_broadcast(
     spark, tmp_path, fetches, monkeypatch
 ):
