Send totals back only to texts with copies in exact_duplicate_groups

Symptom: Every group sent its keeper and size back to its rows, also the many groups of one document.
Evidence: That shuffle held 253,710 rows and 23 MB for 256,410 documents, of which 20,334 are copies.
Fix: Groups of one are dropped before the shuffle, and their document is its own keeper. For this, with_group_values can now join left; its default is unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 521 -> 460 s, shuffle 1.10 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 117 MB; at 6 GB of input CPU 1733 -> 1639 s, shuffle 10.98 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 20.58 -> 22.07 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 185 -> 268 MB; with hot keys, at 0.6 GB of input CPU 401 -> 395 s, shuffle 0.47 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.76 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -46,14 +46,16 @@ def with_group_values(
     *values: Column,
     salt: Column | str,
     having: Column | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Add the aggregates of its group to each row, without bringing any group to one task.
 
-    Rows with a null in the key, and those of groups that fail `having`, are left out.
+    Rows with a null in the key, and those of groups that fail `having`, are left out. If `how` is
+    "left" they stay, with nulls for the aggregates.
     """
     laned = with_lane(df, salt)
     groups = aggregate_for_lanes(laned, key, *values, having=having)
-    return laned.join(groups, [*key, "_lane"]).drop("_lane")
+    return laned.join(groups, [*key, "_lane"], how).drop("_lane")
 
 
 def join_in_lanes(

@@ -1,4 +1,4 @@
-import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +108,18 @@ def test_only_hits_look_up_the_first_copy(spark, tmp_path, monkeypatch):
     assert [row[1] for row in tuples(stream.groups(), *GROUPS)] == [1, 2, 1, 2, 5, 5, 6]
 
 
+def test_only_groups_with_copies_send_their_totals_back(spark, tmp_path):
+    deliver(tmp_path / "in", "first", [(1, "a"), (1, "b"), (2, "a"), (3, None), (None, "b")])
+    found = exact_dedup.exact_duplicates(spark, str(tmp_path / "in"))
+    assert re.search(r"Filter .*group_size#\d+L > 1", physical_plan(found))
+    assert tuples(found, *GROUPS) == [
+        (1, 1, 1, True),
+        (1, 1, 2, True),
+        (2, 1, 2, False),
+        (3, 3, 1, True),
+    ]
+
+
 def test_rows_without_a_digest_are_left_out(spark, tmp_path):
     deliver(tmp_path / "in", "first", [(1, "a"), (2, None), (3, "")])
 
